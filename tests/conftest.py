@@ -1,0 +1,118 @@
+from __future__ import annotations
+
+import functools
+import os
+from pathlib import Path
+
+import duckdb
+import pytest
+from pyspark.sql import SparkSession
+
+from tests import odd_tables
+from tests.brute_force import Expected
+from textlens import runtime
+from textlens.queries.warehouse import Warehouse
+from textlens.sources.tables import SCHEMAS
+
+# Costly inputs that depend only on the folder. The tests build each once and share it among queries.
+SHARED_INPUTS = (
+    "analyzer",
+    "vocabulary",
+    "matrix",
+    "concept_model",
+    "saved_concept_model",
+    "segmenter",
+    "review_features",
+    "review_statistics",
+    "rating_model",
+    "saved_rating_model",
+    "dump_files",
+    "review_files",
+    "stop_word_file",
+)
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="check the queries on this folder instead of the sample with odd rows added")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Far from UTC, so that a result which depends on the time zone fails.
+        .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config(runtime.CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def nothing_is_broadcast(spark):
+    """Sends every operator down the route that it takes for side tables too large to broadcast."""
+    settings = {runtime.BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_route(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("nothing_is_broadcast")
+
+
+@pytest.fixture(scope="session")
+def sample_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(request, sample_data, tmp_path_factory) -> str:
+    return request.config.getoption("--tables", None) or odd_tables.build(
+        sample_data / "sf0.001", tmp_path_factory.mktemp("tables")
+    )
+
+
+@pytest.fixture(scope="session")
+def expected(tables) -> Expected:
+    return Expected(tables)
+
+
+@pytest.fixture(scope="session")
+def run(spark, tables):
+    """``run(query)`` gives the rows of a query as tuples; each query runs once per folder."""
+    first_of = functools.cache(lambda folder: Warehouse(spark, folder))
+
+    def shared(build):
+        once = functools.cache(lambda folder: build(first_of(folder)))
+        return property(lambda warehouse: once(warehouse.folder))
+
+    @functools.cache
+    def rows(query, folder=tables):
+        table = query(spark, str(folder)).toArrow()
+        return list(zip(*(column.to_pylist() for column in table.columns)))
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in SHARED_INPUTS:
+            patch.setattr(Warehouse, name, shared(getattr(Warehouse, name).func))
+        yield rows
+
+
+@pytest.fixture(scope="session")
+def sql(tables):
+    """``sql(text)`` gives the rows of a DuckDB query on the same tables."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{tables}/{name}.parquet')")
+        yield lambda text: database.execute(text).fetchall()

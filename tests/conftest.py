@@ -6,12 +6,12 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.brute_force import Expected
 from textlens import runtime
 from textlens.queries.warehouse import Warehouse
+from textlens.session import session_builder
 from textlens.sources.tables import SCHEMAS
 
 # Costly inputs that depend only on the folder. The tests build each once and share it among queries.
@@ -39,12 +39,12 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result which depends on the time zone fails.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config(runtime.CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))

@@ -10,15 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import english
 from textlens.functions.text import is_term, sentences, tokens, without_possessive
-from textlens.runtime import broadcast_if_small
+from textlens.runtime import broadcast_if_small, broadcast_limit, checkpoint, measure
 
 DOC_KEY = ("doc_id",)
 
+# A stop list up to this size travels in the plan and is applied without taking documents apart.
+_INLINE_STOP_LIST_BYTES = 100_000
+
 
 def tokenize_sentences(documents: DataFrame) -> DataFrame:
     """One row per sentence that holds a token, with ``sentence_no`` from 0 and its ``tokens``."""
@@ -38,22 +42,25 @@ def normalize_terms(documents: DataFrame) -> DataFrame:
 def lemmatize(documents: DataFrame, lexicon: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
     """The ``lemmas`` of each document, one per token. A token that the lexicon lacks stays as it is."""
     layout = _TokenLayout(documents, key)
-    rows = _with_lemma(layout.rows(), _commonest_lemmas(lexicon), guess_english=False)
-    return layout.gather(rows, _in_order(F.col("lemma")).alias("lemmas"))
+    rows = _look_up(layout.rows(), broadcast_if_small(checkpoint(_commonest_lemmas(lexicon))))
+    return layout.gather(rows, _in_order(F.coalesce("lemma", "token")).alias("lemmas"))
 
 
 def remove_stop_words(
     documents: DataFrame, stop_words: DataFrame, key: Sequence[str] = DOC_KEY, *, case_sensitive: bool = True
 ) -> DataFrame:
     """The ``tokens`` of each document that are not in the stop list, and the number ``removed``."""
-    counted = documents.withColumn("text", tokens(F.col("text"))).withColumn("before", F.size("text"))
-    layout = _TokenLayout(counted, key)
-    kept = _StopList(stop_words, case_sensitive).remove_from(layout.rows(F.col("text")), F.col("token"))
-    return (
-        layout.gather(kept, _in_order(F.col("token")).alias("tokens"))
-        .withColumn("removed", (F.col("before") - F.size("tokens")).cast("bigint"))
-        .drop("before")
-    )
+    tokenized = documents.withColumn("text", tokens(F.col("text"))).withColumn("before", F.size("text"))
+    entries = stop_words.select("word").dropna()
+    if measure(entries).bytes <= min(_INLINE_STOP_LIST_BYTES, broadcast_limit(documents.sparkSession)):
+        listed = entries.toArrow()["word"].to_pylist()
+        remover = StopWordsRemover(inputCol="text", outputCol="tokens", stopWords=listed, locale="en_US")
+        kept = remover.setCaseSensitive(case_sensitive).transform(tokenized).drop("text")
+    else:
+        layout = _TokenLayout(tokenized, key)
+        rows = _StopList(entries, case_sensitive).remove_from(layout.rows(F.col("text")), F.col("token"))
+        kept = layout.gather(rows, _in_order(F.col("token")).alias("tokens"))
+    return kept.withColumn("removed", (F.col("before") - F.size("tokens")).cast("bigint")).drop("before")
 
 
 def filter_min_terms(documents: DataFrame, min_terms: int = 2) -> DataFrame:
@@ -79,9 +86,13 @@ class Analyzer:
     def __init__(
         self, lexicon: DataFrame, stop_words: DataFrame, *, case_sensitive: bool = True, guess_english: bool = False
     ):
-        self._lemmas = _commonest_lemmas(lexicon)
         self._stop_list = _StopList(stop_words, case_sensitive)
         self._guess_english = guess_english
+        # The tests for a term are made once per lexicon entry, which spares most tokens from them.
+        lemma = F.col("lemma")
+        judged = self._stop_list.mark(_commonest_lemmas(lexicon), lemma)
+        term = F.when(~F.col("is_stop_word") & is_term(lemma), F.lower(lemma))
+        self._listed_terms = broadcast_if_small(checkpoint(judged.select("form", term.alias("term"))))
 
     def terms(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with its ``terms`` in order, repeats kept; the list may be empty."""
@@ -94,9 +105,11 @@ class Analyzer:
         return layout.gather_bags(self._term_rows(layout))
 
     def _term_rows(self, layout: _TokenLayout) -> DataFrame:
-        lemma = F.col("lemma")
-        rows = self._stop_list.remove_from(_with_lemma(layout.rows(), self._lemmas, self._guess_english), lemma)
-        return rows.withColumn("term", F.when(is_term(lemma), F.lower(lemma)))
+        token, guess, unlisted = F.col("token"), F.col("guess"), F.col("form").isNull()
+        rows = _look_up(layout.rows(), self._listed_terms).where(unlisted | F.col("term").isNotNull())
+        guessed = rows.withColumn("guess", F.when(unlisted, english.base_form(token) if self._guess_english else token))
+        term = F.coalesce("term", F.when(is_term(guess), F.lower(guess)))
+        return self._stop_list.remove_from(guessed, guess).withColumn("term", term)
 
 
 class _TokenLayout:
@@ -138,6 +151,11 @@ class _StopList:
     def remove_from(self, rows: DataFrame, word: Column) -> DataFrame:
         return rows.join(self._entries, self._fold(word) == F.col("stop_word"), "left_anti")
 
+    def mark(self, rows: DataFrame, word: Column) -> DataFrame:
+        """Add ``is_stop_word``."""
+        matched = rows.join(self._entries.distinct(), self._fold(word) == F.col("stop_word"), "left")
+        return matched.withColumn("is_stop_word", F.col("stop_word").isNotNull()).drop("stop_word")
+
     def _fold(self, word: Column) -> Column:
         return word if self._case_sensitive else F.lower(word)
 
@@ -148,18 +166,13 @@ def reading_order() -> Column:
 
 
 def _commonest_lemmas(lexicon: DataFrame) -> DataFrame:
-    readings = lexicon.select("form", "lemma", "freq").dropna(subset=["form", "lemma"])
-    best = readings.groupBy("form").agg(F.min(reading_order())["lemma"].alias("listed_lemma"))
-    return broadcast_if_small(best, no_larger_than=readings)
+    readings = lexicon.dropna(subset=["form", "lemma"])
+    return readings.groupBy("form").agg(F.min(reading_order())["lemma"].alias("lemma"))
 
 
-def _with_lemma(rows: DataFrame, lemmas: DataFrame, guess_english: bool) -> DataFrame:
-    token = F.col("token")
-    return (
-        rows.withColumn("token", without_possessive(token))
-        .join(lemmas, F.lower(token) == F.col("form"), "left")
-        .withColumn("lemma", F.coalesce("listed_lemma", english.base_form(token) if guess_english else token))
-    )
+def _look_up(rows: DataFrame, forms: DataFrame) -> DataFrame:
+    stems = rows.withColumn("token", without_possessive(F.col("token")))
+    return stems.join(forms, F.lower("token") == F.col("form"), "left")
 
 
 def _in_order(value: Column) -> Column:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators import rating, reviews
+from textlens.operators.rating import RatingModel
 from textlens.operators.segmentation import Segmenter
 from textlens.runtime import checkpoint
 
-# The default of 1 spreads a million pseudo-counts over the buckets, which drowns a small training set.
+# The usual value of 1 spreads a million pseudo-counts over the buckets, which drowns a small training set.
 SMOOTHING = 0.1
 
 
@@ -24,16 +25,18 @@ def calibrated_polarity(features: DataFrame, segmenter: Segmenter) -> DataFrame:
     """``review_id, polarity, p_positive`` for the test side of stored features, learnt from the training side."""
     label = reviews.polarity(F.col("rating"))
     held_out = rating.on_side(features, "test")
-    out_of_fold, models = rating.cross_predict(features, [SMOOTHING], label=label)
-    if len(models.labels) < 2:
-        guess = float(models.labels == [reviews.POSITIVE]) if models.labels else 0.5
+    validation = rating.CrossValidation(features)
+    model = RatingModel.fit(validation.statistics, segmenter, label=label, smoothing=SMOOTHING)
+    if len(seen := model.classifier.labels) < 2:
+        guess = float(seen == [reviews.POSITIVE]) if seen else 0.5
         return held_out.select("review_id", "polarity", F.lit(guess).alias("p_positive"))
 
+    # Both transforms rise with the log-odds; one levels off at once and the other keeps growing slowly.
     log_odds = F.coalesce(F.col("scores")[1] - F.col("scores")[0], F.lit(0.0))
-    evidence = array_to_vector(F.array(F.asinh(log_odds), F.tanh(log_odds / 10))).alias("features")
-    examples = checkpoint(out_of_fold.select(evidence, (F.col("label") == reviews.POSITIVE).cast("double").alias("label")))
+    evidence = array_to_vector(F.array(F.tanh(log_odds / 10), F.asinh(log_odds))).alias("features")
+    is_positive = (F.col("label") == reviews.POSITIVE).cast("double").alias("label")
+    examples = checkpoint(validation.predict([SMOOTHING], label).select(evidence, is_positive))
     curve = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
 
-    model = rating.RatingModel.fit(checkpoint(rating.rating_statistics(features)), segmenter, label=label, smoothing=SMOOTHING)
-    scored = curve.transform(model.predict(held_out, "review_id", "polarity").select("review_id", "polarity", evidence))
-    return scored.select("review_id", "polarity", vector_to_array("probability")[1].alias("p_positive"))
+    scored = model.predict(held_out, "review_id", "polarity").select("review_id", "polarity", evidence)
+    return curve.transform(scored).select("review_id", "polarity", vector_to_array("probability")[1].alias("p_positive"))

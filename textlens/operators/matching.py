@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from textlens.operators.dense import to_numpy
 from textlens.operators.ranking import SCORE_SCALE, TOP_N, by_score, top_n
-from textlens.runtime import broadcast_limit, checkpoint, measure
+from textlens.runtime import broadcast_if_small, checkpoint, measure, worker_limit
 
 # With more probes than this, finding the copies among them costs less than scoring them all.
 FEW_PROBES = 2_000
@@ -66,8 +66,8 @@ def top_matches(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFr
     """
     probes = checkpoint(probes)
     size = measure(probes)
-    if size.rows <= FEW_PROBES and size.bytes <= broadcast_limit(probes.sparkSession):
-        return ranking.best(_broadcast_probes(probes, items, ranking.best_in_block), probe_key(probes))
+    if size.rows <= FEW_PROBES and size.bytes <= worker_limit(probes.sparkSession):
+        return ranking.best(_scan_items(probes, items, ranking.best_in_block), probe_key(probes))
     return once_per_vector(probes, lambda distinct: match_stored(distinct, checkpoint(items), ranking))
 
 
@@ -100,7 +100,8 @@ def once_per_vector(probes: DataFrame, search: Callable[[DataFrame], DataFrame])
     """Run ``search`` on the distinct probe vectors and hand its answers to all their copies."""
     marked = probes.withColumn("_vector_id", fingerprint())
     distinct = checkpoint(marked.select("_vector_id", "vector").dropDuplicates(["_vector_id"]))
-    return marked.drop("vector").join(checkpoint(search(distinct)), "_vector_id").drop("_vector_id")
+    answers = broadcast_if_small(checkpoint(search(distinct)))
+    return marked.drop("vector").join(answers, "_vector_id").drop("_vector_id")
 
 
 def fingerprint() -> Column:
@@ -143,12 +144,12 @@ def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataF
 
 
 def _score_all(probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: int) -> DataFrame:
-    probe_size, item_size = measure(probes), measure(items)
-    if min(probe_size.bytes, item_size.bytes) <= broadcast_limit(probes.sparkSession):
-        route = _broadcast_probes if probe_size.rows < item_size.rows / 2 else _broadcast_items
-        if max(probe_size.bytes, item_size.bytes) > broadcast_limit(probes.sparkSession):
-            route = _broadcast_probes if probe_size.bytes < item_size.bytes else _broadcast_items
-        return route(probes, items, scorer)
+    probe_size, item_size, limit = measure(probes), measure(items), worker_limit(probes.sparkSession)
+    # Where either side would do, scanning the probes is preferred: it emits each list once, not once per task.
+    if item_size.bytes <= limit and (item_size.rows <= 2 * probe_size.rows or probe_size.bytes > limit):
+        return _scan(probes, items, scorer, _scored_schema(probes, items))
+    if probe_size.bytes <= limit:
+        return _scan_items(probes, items, scorer)
     layout = {
         "_cell": F.lit(0),
         "_probe_tiles": F.lit(math.ceil(probe_size.rows / tile_rows)),
@@ -157,14 +158,10 @@ def _score_all(probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: i
     return score_in_tiles(probes.withColumns(layout), items.withColumns(layout), scorer)
 
 
-def _broadcast_probes(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataFrame:
+def _scan_items(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataFrame:
     return _scan(items, probes, lambda block, whole: scorer(whole, block), _scored_schema(probes, items))
 
 
-def _broadcast_items(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataFrame:
-    return _scan(probes, items, scorer, _scored_schema(probes, items))
-
-
 def _scan(large: DataFrame, small: DataFrame, score: Scorer, schema: StructType) -> DataFrame:
     """Score every batch of ``large`` against all of ``small``, whose size the caller has measured."""
     shared = large.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())

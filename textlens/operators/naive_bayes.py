@@ -2,141 +2,205 @@
 
 The formulas are MLlib's. The model, though, is a sparse table fitted from per-class totals, so it can
 be refitted for other labels, folds or smoothing values, or kept current in a stream, without reading
-the examples again.
+the examples again. Two shapes of table recur:
+
+* **totals**: ``label, feature, total``, the summed value of a feature in the examples of a class or,
+  where the feature is :data:`UNSEEN`, the number of those examples;
+* **cells**: an example's own columns with ``feature, value``. An example without features has one
+  row with nulls there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from textlens.runtime import broadcast_if_small
+from textlens.functions import vectors
+from textlens.runtime import broadcast_if_small, checkpoint
 
-# In totals, the feature whose row counts a class's examples. In a model, the feature whose row holds
-# the value of every feature that the class has not seen.
+# In a model, the feature whose row holds the value of every feature that its class has not seen.
 UNSEEN = -1
 
 # Every class is a column while scoring, so labels must be categories and not free text.
 MAX_CLASSES = 5_000
 
 
+class _Class(NamedTuple):
+    label: Any
+    log_prior: float
+    unseen: float
+
+
 class NaiveBayesModel:
-    """A fitted classifier, or one per combination of the ``variants`` columns.
+    """A fitted classifier over ``features`` possible features.
 
-    :ivar table: the variant columns and ``label, feature, log_prior, log_theta``, with a row per class
-        and feature seen in it, and an :data:`UNSEEN` row per class. It is read several times.
+    :ivar table: ``label, feature, log_prior, log_theta``, with a row per class and feature seen in it
+        and an :data:`UNSEEN` row per class.
     """
 
-    def __init__(self, table: DataFrame, variants: Sequence[str] = ()):
+    def __init__(self, table: DataFrame, features: int):
         self.table = table
-        self._variants = list(variants)
+        self._features = features
+
+    @classmethod
+    def fit(cls, totals: DataFrame, features: int, smoothing: float = 1.0) -> NaiveBayesModel:
+        """Fit a model from its totals. ``smoothing`` is added to every count, those of the classes too."""
+        totals = checkpoint(totals)
+        classes = _fit_classes(collect_classes(_class_sizes(totals)), features, smoothing)
+        own = F.array_position(_label_array(classes, totals), F.col("label")).cast("int") - 1
+        unseen = vectors.constant(each.unseen for each in classes)[own]
+        table = totals.select(
+            "label",
+            "feature",
+            vectors.constant(each.log_prior for each in classes)[own].alias("log_prior"),
+            (unseen + F.log1p(_mass() / smoothing)).alias("log_theta"),
+        )
+        model = cls(table, features)
+        model._classes = classes
+        return model
 
-    @cached_property
+    @property
     def labels(self) -> list:
         """The classes in ascending order."""
-        return sorted_labels(self.table.where(F.col("feature") == UNSEEN).select("label"))
+        return [each.label for each in self._classes]
 
     def predict(self, cells: DataFrame) -> DataFrame:
-        """Classify examples given in long form, as their own columns with ``feature`` and ``value``.
-
-        An example without features has one row with nulls there. The result has a row per example:
-        its columns, ``scores`` in the order of :attr:`labels`, the ``predicted`` label (the lowest on a
-        tie) and its ``score``. Without any class the last two are null.
+        """One row per example: its columns, ``scores`` in the order of :attr:`labels`, the highest
+        ``score`` and its label as ``predicted``. A tie goes to the lowest label; no class gives nulls.
         """
-        example = [name for name in cells.columns if name not in ("feature", "value")]
-        value, classes = F.coalesce("value", F.lit(0.0)), range(len(self.labels))
-        lifts = [F.sum(value * F.coalesce(F.col("_lifts")[index], F.lit(0.0))) for index in classes]
-        evidence = (
-            cells.join(self._lifts, [*self._variants, "feature"], "left")
-            .groupBy(*example)
-            .agg(F.sum(value).alias("_mass"), F.array(*lifts).cast("array<double>").alias("_lifts"))
-        )
-        scores = F.zip_with("_classes", "_lifts", lambda own, lift: own["log_prior"] + F.col("_mass") * own["log_theta"] + lift)
-        return (
-            self._with_classes(evidence)
-            .select(*example, scores.alias("scores"))
-            .withColumn("score", F.array_max("scores"))
-            .withColumn("predicted", self._label_at(F.array_position("scores", F.col("score")) - 1))
-        )
-
-    def probability(self, label) -> Column:
+        scores = [
+            each.log_prior + F.coalesce(F.sum(F.col("value") * theta), F.lit(0.0))
+            for each, theta in zip(self._classes, self._theta_columns())
+        ]
+        by_example = cells.join(self._thetas, "feature", "left").groupBy(*_example_columns(cells))
+        scored = by_example.agg(_doubles(scores).alias("scores"))
+        return _with_winner(scored, _label_array(self._classes, self.table))
+
+    def probability(self, label: Any) -> Column:
         """The probability of one class, from the ``scores`` and ``score`` of :meth:`predict`."""
         if label not in self.labels:
             return F.when(F.col("score").isNotNull(), 0.0)
         odds = [F.exp(F.col("scores")[index] - F.col("score")) for index in range(len(self.labels))]
         return odds[self.labels.index(label)] / sum(odds)
 
-    def margins(self) -> DataFrame:
-        """``label, feature, margin``: by how much a class's ``log_theta`` exceeds that of its best rival."""
-        thetas = F.zip_with("_classes", "_lifts", lambda own, lift: own["log_theta"] + F.coalesce(lift, F.lit(0.0)))
-        rival = F.array_max(F.filter("thetas", lambda _, index: index != F.col("class")))
+    def margins(self, candidates: DataFrame) -> DataFrame:
+        """Each row with a ``feature``, once per ``label``, with the ``margin`` of that class over its best rival."""
+        rival = F.array_max(F.filter("_thetas", lambda _, index: index != F.col("_class")))
+        label = _label_array(self._classes, self.table)[F.col("_class")]
         return (
-            self._with_classes(self._lifts)
-            .select(*self._variants, "feature", thetas.alias("thetas"))
-            .select("*", F.posexplode("thetas").alias("class", "theta"))
-            .select(*self._variants, self._label_at(F.col("class")).alias("label"), "feature", (F.col("theta") - rival).alias("margin"))
+            candidates.join(self._thetas, "feature", "left")
+            .withColumn("_thetas", _doubles(self._theta_columns()))
+            .select("*", F.posexplode("_thetas").alias("_class", "_theta"))
+            .select(*candidates.columns, label.alias("label"), (F.col("_theta") - rival).alias("margin"))
             .where(F.col("margin").isNotNull())
         )
 
-    def _label_at(self, index: Column) -> Column:
-        labels = F.array(*map(F.lit, self.labels)).cast(ArrayType(self.table.schema["label"].dataType))
-        return F.get(labels, index.cast("int"))
-
-    def _per_class(self, value: Column) -> Column:
-        """An aggregate that lays a value out in the order of the labels, null for absent classes."""
-        return F.array(*[F.max(F.when(F.col("label") == label, value)) for label in self.labels]).cast("array<double>")
+    @cached_property
+    def _classes(self) -> list[_Class]:
+        rows = self.table.where(F.col("feature") == UNSEEN).select("label", "log_prior", "log_theta")
+        return [_Class(*row) for row in collect_classes(rows)]
 
     @cached_property
-    def _lifts(self) -> DataFrame:
-        """Per feature, how far each class's ``log_theta`` lies above its unseen value."""
-        classes = [*self._variants, "label"]
-        unseen = self.table.where(F.col("feature") == UNSEEN).select(*classes, F.col("log_theta").alias("unseen"))
-        lifts = (
-            self.table.where(F.col("feature") != UNSEEN)
-            .join(unseen, classes)
-            .groupBy(*self._variants, "feature")
-            .agg(self._per_class(F.col("log_theta") - F.col("unseen")).alias("_lifts"))
-        )
-        return broadcast_if_small(lifts)
+    def _thetas(self) -> DataFrame:
+        """The table with one row per feature and the classes side by side."""
+        seen = [F.max(F.when(F.col("label") == label, F.col("log_theta"))) for label in self.labels]
+        return _by_feature(self.table, seen, "_thetas", self._features)
 
-    def _with_classes(self, frame: DataFrame) -> DataFrame:
-        """Add ``_classes``: the prior and unseen value of every class of the row's variant."""
-        layout = F.arrays_zip(*[self._per_class(F.col(name)).alias(name) for name in ("log_prior", "log_theta")])
-        classes = self.table.where(F.col("feature") == UNSEEN).groupBy(*self._variants).agg(layout.alias("_classes"))
-        if self._variants:
-            return frame.join(broadcast_if_small(classes), self._variants, "left")
-        return frame.withColumn("_classes", classes.scalar())
+    def _theta_columns(self) -> list[Column]:
+        return [F.coalesce(F.col("_thetas")[index], F.lit(each.unseen)) for index, each in enumerate(self._classes)]
 
 
-def fit_table(totals: DataFrame, features: int, smoothing: Column, variants: Sequence[str] = ()) -> DataFrame:
-    """The table of a :class:`NaiveBayesModel`.
+def cross_predict(cells: DataFrame, totals: DataFrame, features: int, folds: int, smoothings: Sequence[float]) -> DataFrame:
+    """Predict every example, once per ``smoothing`` value, with the model of the other folds.
 
-    :param totals: the variant columns and ``label, feature, total``: the summed value of a feature in a
-        class's examples, or their number where the feature is :data:`UNSEEN`.
-    :param features: the number of possible features, seen or not.
+    Cells and totals also have a ``fold`` from 0. No model is built as a table: one lookup per cell
+    fetches the other folds' totals, and every smoothing value is applied to those.
+    The result is as for :meth:`NaiveBayesModel.predict`; a class that the other folds lack has a null score.
     """
-    total, counts_examples = F.col("total"), F.col("feature") == UNSEEN
-    mass = F.when(counts_examples, 0.0).otherwise(total)
-    model = Window.partitionBy(*variants)
-    prior = (F.col("examples") + smoothing) / F.sum(F.col("examples") + smoothing).over(model)
-    classes = (
-        totals.groupBy(*variants, "label")
-        .agg(F.sum(F.when(counts_examples, total)).alias("examples"), F.sum(mass).alias("class_mass"))
-        .withColumn("log_prior", F.log(prior))
-    )
-    theta = (mass + smoothing) / (F.col("class_mass") + smoothing * features)
-    return totals.join(classes, [*variants, "label"]).select(
-        *variants, "label", "feature", "log_prior", F.log(theta).alias("log_theta")
+    totals = checkpoint(totals)
+    sizes = collect_classes(_class_sizes(totals, "fold"), rows_per_class=folds)
+    everything = _fit_classes(sizes, features, 1.0)
+    labels, fold, value = [each.label for each in everything], F.col("fold"), F.col("value")
+    elsewhere = [
+        F.sum(F.when((fold != held_out) & (F.col("label") == label), F.col("total")))
+        for held_out in range(folds)
+        for label in labels
+    ]
+
+    def scores(smoothing: float) -> Column:
+        others = ([row for row in sizes if row.fold != held_out] for held_out in range(folds))
+        models = [{each.label: each for each in _fit_classes(rows, features, smoothing)} for rows in others]
+
+        def score(index: int, label: Any) -> Column:
+            per_fold = [model.get(label, _Class(label, math.nan, math.nan)) for model in models]
+            unseen = vectors.constant(each.unseen for each in per_fold)[fold]
+            lift = F.log1p(F.coalesce(F.col("_totals")[fold * len(labels) + index], F.lit(0.0)) / smoothing)
+            evidence = F.coalesce(F.sum(value) * unseen + F.sum(value * lift), F.lit(0.0))
+            return F.nanvl(vectors.constant(each.log_prior for each in per_fold)[fold] + evidence, F.lit(None))
+
+        found = _doubles([score(index, label) for index, label in enumerate(labels)])
+        return F.struct(F.lit(float(smoothing)).alias("smoothing"), found.alias("scores"))
+
+    example = _example_columns(cells)
+    scored = (
+        cells.join(_by_feature(totals, elsewhere, "_totals", features), "feature", "left")
+        .groupBy(*example)
+        .agg(F.array(*map(scores, smoothings)).alias("_variants"))
     )
+    return _with_winner(scored.select(*example, F.inline("_variants")), _label_array(everything, totals))
 
 
-def sorted_labels(labels: DataFrame) -> list:
-    """The distinct values of a one-column table, ascending. Refuses more than :data:`MAX_CLASSES`."""
-    found = [row[0] for row in labels.distinct().orderBy(*labels.columns).take(MAX_CLASSES + 1)]
-    if len(found) > MAX_CLASSES:
+def collect_classes(classes: DataFrame, rows_per_class: int = 1) -> list[Row]:
+    """The sorted rows of a table of classes. Refuses more than :data:`MAX_CLASSES`."""
+    rows = classes.orderBy(*classes.columns).take(MAX_CLASSES * rows_per_class + 1)
+    if len(rows) > MAX_CLASSES * rows_per_class:
         raise ValueError(f"a classifier can have at most {MAX_CLASSES} classes")
-    return found
+    return rows
+
+
+def _mass() -> Column:
+    return F.when(F.col("feature") == UNSEEN, 0.0).otherwise(F.col("total"))
+
+
+def _class_sizes(totals: DataFrame, *groups: str) -> DataFrame:
+    examples = F.sum(F.when(F.col("feature") == UNSEEN, F.col("total")))
+    return totals.groupBy("label", *groups).agg(examples.alias("examples"), F.sum(_mass()).alias("mass"))
+
+
+def _fit_classes(sizes: list[Row], features: int, smoothing: float) -> list[_Class]:
+    if smoothing <= 0:
+        raise ValueError("smoothing must be positive")
+    examples, mass = {}, {}
+    for row in sizes:
+        examples[row.label] = examples.get(row.label, smoothing) + row.examples
+        mass[row.label] = mass.get(row.label, smoothing * features) + row.mass
+    everyone = sum(examples.values())
+    return [_Class(label, math.log(examples[label] / everyone), math.log(smoothing / mass[label])) for label in examples]
+
+
+def _by_feature(table: DataFrame, aggregates: list[Column], name: str, features: int) -> DataFrame:
+    wide = table.groupBy("feature").agg(_doubles(aggregates).alias(name))
+    return broadcast_if_small(wide, max_bytes=features * 8 * (len(aggregates) + 4))
+
+
+def _example_columns(cells: DataFrame) -> list[str]:
+    return [name for name in cells.columns if name not in ("feature", "value")]
+
+
+def _doubles(entries: list[Column]) -> Column:
+    return F.array(*entries).cast("array<double>")
+
+
+def _label_array(classes: list[_Class], table: DataFrame) -> Column:
+    return F.array(*[F.lit(each.label) for each in classes]).cast(ArrayType(table.schema["label"].dataType))
+
+
+def _with_winner(scored: DataFrame, labels: Column) -> DataFrame:
+    winner = F.array_position("scores", F.col("score")).cast("int") - 1
+    return scored.withColumn("score", F.array_max("scores")).withColumn("predicted", F.get(labels, winner))

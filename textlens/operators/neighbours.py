@@ -67,7 +67,7 @@ def _search(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float
         F.ceil(F.count("*") / matching.TILE_ROWS).alias("_probe_tiles"),
         F.ceil(F.max("members") / matching.TILE_ROWS).alias("_item_tiles"),
     )
-    tiles = broadcast_if_small(tiles, no_larger_than=cells.drop("vector"))
+    tiles = broadcast_if_small(checkpoint(tiles))
     visitors = routes.drop("members").join(tiles, "_cell").join(probes, key)
     return ranking.best(matching.score_in_tiles(visitors, placed.join(tiles, "_cell"), ranking.best_in_block), key)
 

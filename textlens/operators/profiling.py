@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.dates import utc_day
@@ -13,9 +13,12 @@ from textlens.operators import tfidf
 from textlens.runtime import broadcast_if_small, cached, checkpoint
 
 # 2¹⁴ registers give distinct counts a standard error below 1%.
-_SKETCH_BITS = 14
+_DISTINCT_SKETCH_BITS = 14
 
-# The frequent-items sketch errs by at most this many occurrences per tracked item, times the total.
+# Gives quantiles a rank error of about 0.1%.
+_QUANTILE_SKETCH_SIZE = 4_000
+
+# A frequent-items sketch that tracks n items errs by at most this constant over n, times the total.
 _FREQUENT_ITEMS_ERROR = 3.5 * 0.75
 
 # Task sketches are merged in groups of this many before the last merge.
@@ -32,16 +35,12 @@ def count_documents(bags: DataFrame) -> DataFrame:
         .groupBy("term", F.least(length, F.lit(tfidf.MIN_TERMS)).alias("length"))
         .agg(F.count("*").alias("documents"), F.sum("tf").alias("tf"))
     )
-
-    def total(column: str, condition):
-        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
-
     return per_term.agg(
-        total("documents", is_document).alias("analysed"),
-        total("documents", is_document & (length == 0)).alias("without_terms"),
-        total("documents", is_document & (length == 1)).alias("one_term"),
-        total("documents", is_document & kept).alias("kept"),
-        total("tf", is_document & kept).alias("occurrences"),
+        _sum_where("documents", is_document).alias("analysed"),
+        _sum_where("documents", is_document & (length == 0)).alias("without_terms"),
+        _sum_where("documents", is_document & (length == 1)).alias("one_term"),
+        _sum_where("documents", is_document & kept).alias("kept"),
+        _sum_where("tf", is_document & kept).alias("occurrences"),
         F.count_if(~is_document & kept).alias("distinct_terms"),
     )
 
@@ -66,19 +65,15 @@ def vocabulary_coverage(bags: DataFrame, sizes: Sequence[int]) -> DataFrame:
     inside = F.coalesce(F.col("term_id") < F.col("vocab_size"), F.lit(False))
     nothing = bags.sparkSession.range(0, 1, numPartitions=1).select()
     facts = vocabulary.unionByName(by_first_term, True).unionByName(nothing, True)
-
-    def total(column: str, condition):
-        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
-
     return (
         facts.withColumn("vocab_size", F.explode(F.lit(sorted(set(sizes)))))
         .groupBy("vocab_size")
         .agg(
             F.count(F.when(inside, F.col("term"))).alias("terms"),
-            total("corpus_count", inside).alias("covered"),
-            F.try_divide(total("corpus_count", inside), F.sum("length")).alias("coverage"),
-            total("doc_freq", inside).alias("cells"),
-            total("documents", ~inside).alias("empty_docs"),
+            _sum_where("corpus_count", inside).alias("covered"),
+            F.try_divide(_sum_where("corpus_count", inside), F.sum("length")).alias("coverage"),
+            _sum_where("doc_freq", inside).alias("cells"),
+            _sum_where("documents", ~inside).alias("empty_docs"),
         )
     )
 
@@ -93,10 +88,11 @@ def frequent_terms(bags: DataFrame, share: float = 1 / 5_000) -> DataFrame:
     entries = tfidf.long_enough(bags).select(F.inline("bag"))
     occurrences = entries.select(F.explode(F.array_repeat("term", F.col("tf").cast("int"))).alias("term"))
     sketches = (
-        occurrences.withColumn("merge", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy("merge")
+        _in_merge_groups(occurrences)
+        .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("total"))
     )
+    # Grouping by a constant gives no row, rather than an unusable empty sketch, for an empty corpus.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
@@ -113,15 +109,33 @@ def weekly_profile(bags: DataFrame) -> DataFrame:
     week = F.coalesce(F.trunc(utc_day(F.col("added_at")), "week").cast("string"), F.lit("undated"))
     is_document = F.col("term") == tfidf.ALL_TERMS
     length = F.when(is_document, F.col("tf"))
-    periods = bags.withColumn("period", F.explode(F.array(week, F.lit("all"))))
-    profile = (
-        tfidf.term_occurrences(periods, "period")
-        .groupBy("period")
+    sketches = (
+        _in_merge_groups(tfidf.term_occurrences(bags.withColumn("week", week), "week"))
+        .groupBy("week", "merge_group")
         .agg(
             F.count(length).alias("docs"),
             F.sum(length).alias("occurrences"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~is_document, F.col("term")), _SKETCH_BITS)).alias("distinct_terms"),
-            F.percentile_approx(length, [0.5, 0.99]).alias("quantiles"),
+            F.hll_sketch_agg(F.when(~is_document, F.col("term")), _DISTINCT_SKETCH_BITS).alias("terms"),
+            F.kll_sketch_agg_bigint(length, _QUANTILE_SKETCH_SIZE).alias("lengths"),
+        )
+    )
+    lengths = F.kll_merge_agg_bigint("lengths", _QUANTILE_SKETCH_SIZE)
+    return (
+        sketches.withColumn("period", F.explode(F.array("week", F.lit("all"))))
+        .groupBy("period")
+        .agg(
+            F.sum("docs").alias("docs"),
+            F.sum("occurrences").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("terms")).alias("distinct_terms"),
+            F.kll_sketch_get_quantile_bigint(lengths, F.lit(0.5)).alias("median_terms"),
+            F.kll_sketch_get_quantile_bigint(lengths, F.lit(0.99)).alias("p99_terms"),
         )
     )
-    return profile.withColumns({"median_terms": F.col("quantiles")[0], "p99_terms": F.col("quantiles")[1]}).drop("quantiles")
+
+
+def _in_merge_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+
+
+def _sum_where(column: str, condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

@@ -52,7 +52,7 @@ class BucketWeights:
 
     @cached_property
     def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.table.select("bucket", "idf"))
+        return broadcast_if_small(self.table.select("bucket", "idf"), max_bytes=hashing.BUCKETS * 24)
 
     def weigh(self, counts: DataFrame) -> DataFrame:
         """Replace ``tf`` by ``weight``, its product with the bucket's IDF."""
@@ -85,15 +85,14 @@ class RatingModel:
         """
         training = on_side(statistics, "train")
         weights = BucketWeights.fit(statistics if idf_from_test_side else training)
-        totals = _class_totals(training, weights, F.col("rating") if label is None else label)
-        table = naive_bayes.fit_table(totals, hashing.BUCKETS, F.lit(smoothing))
-        return cls(NaiveBayesModel(checkpoint(table)), weights, segmenter)
+        totals = _class_totals(_labelled(training, label), weights)
+        return cls(NaiveBayesModel.fit(totals, hashing.BUCKETS, smoothing), weights, segmenter)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """The model that was last saved to ``path``."""
         store = Store(spark, path)
-        classifier = NaiveBayesModel(store.read("classifier"))
+        classifier = NaiveBayesModel(store.read("classifier"), hashing.BUCKETS)
         weights = BucketWeights(store.read("idf"), store.properties["documents"])
         return cls(classifier, weights, Segmenter(store.read("dictionary")))
 
@@ -131,41 +130,38 @@ class RatingModel:
     def indicative_words(self, words: DataFrame, n: int = TOP_N) -> DataFrame:
         """For each class, the distinct ``word`` rows whose buckets set it furthest above all other classes."""
         hashed = hashing.hash_words(words.withColumn("words", F.array("word")))
-        candidates = hashed.select("word", F.explode("buckets").alias("feature")).join(self.classifier.margins(), "feature")
-        best = top_n(candidates, ["label"], [by_score("margin"), "word"], n)
+        margins = self.classifier.margins(hashed.select("word", F.explode("buckets").alias("feature")))
+        best = top_n(margins, ["label"], [by_score("margin"), "word"], n)
         return best.select(F.col("label").alias("rating"), "rank", "word", F.col("feature").alias("bucket"), "margin")
 
 
-def cross_predict(
-    features: DataFrame, smoothings: Sequence[float], *, label: Column | None = None, folds: int = FOLDS
-) -> tuple[DataFrame, NaiveBayesModel]:
-    """Predict every training review, for each smoothing value, with a model of the other folds.
+class CrossValidation:
+    """Out-of-fold predictions for the training side of stored features, which are read twice in all.
 
-    The stored ``features`` are read twice in all: every fold's model comes from the same statistics.
-    Returns ``review_id, label, smoothing, fold`` with the prediction columns, and the models.
+    :ivar statistics: :func:`rating_statistics`, further divided by ``fold``.
     """
-    label = F.col("rating") if label is None else label
-    folded = features.withColumn("fold", F.pmod("draw", F.lit(folds)).cast("int"))
-    statistics = checkpoint(hashing.bucket_statistics(folded, ["side", "rating", "fold"]))
-    weights = BucketWeights.fit(statistics)
-
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    each_smoothing = F.explode(F.lit([float(value) for value in smoothings]))
-    serving = on_side(statistics, "train").withColumn("fold", F.explode(other_folds))
-    totals = _class_totals(serving, weights, label, "fold").withColumn("smoothing", each_smoothing)
-    variants = ["smoothing", "fold"]
-    table = naive_bayes.fit_table(totals, hashing.BUCKETS, F.col("smoothing"), variants)
-    models = NaiveBayesModel(checkpoint(table), variants)
-
-    training = on_side(folded, "train").withColumn("label", label)
-    cells = weights.weigh(hashing.bucket_counts(training, "review_id", "label", "fold", keep_wordless=True))
-    return models.predict(_as_cells(cells).withColumn("smoothing", each_smoothing)), models
-
-
-def _class_totals(statistics: DataFrame, weights: BucketWeights, label: Column, *groups: str) -> DataFrame:
-    summed = statistics.groupBy(*groups, label.alias("label"), "bucket").agg(
-        F.sum("tf").alias("tf"), F.sum("documents").alias("documents")
-    )
+
+    def __init__(self, features: DataFrame, folds: int = FOLDS):
+        self._folds = folds
+        self._features = features.withColumn("fold", F.pmod("draw", F.lit(folds)).cast("int"))
+        self.statistics = checkpoint(hashing.bucket_statistics(self._features, ["side", "rating", "fold"]))
+
+    def predict(self, smoothings: Sequence[float], label: Column | None = None) -> DataFrame:
+        """``review_id, label, fold, smoothing`` with the prediction of the other folds' model."""
+        weights = BucketWeights.fit(self.statistics)
+        totals = _class_totals(_labelled(on_side(self.statistics, "train"), label), weights, "fold")
+        training = _labelled(on_side(self._features, "train"), label)
+        cells = weights.weigh(hashing.bucket_counts(training, "review_id", "label", "fold", keep_wordless=True))
+        return naive_bayes.cross_predict(_as_cells(cells), totals, hashing.BUCKETS, self._folds, smoothings)
+
+
+def _labelled(frame: DataFrame, label: Column | None) -> DataFrame:
+    return frame.withColumn("label", F.col("rating") if label is None else label)
+
+
+def _class_totals(statistics: DataFrame, weights: BucketWeights, *groups: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("tf", "documents")]
+    summed = statistics.groupBy(*groups, "label", "bucket").agg(*sums)
     counts_reviews = F.col("bucket") == hashing.ANY_BUCKET
     return weights.weigh(summed).select(
         *groups,

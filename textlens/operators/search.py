@@ -183,7 +183,7 @@ def approximate_docs_for_query(
     distinct = model.basis.project(asked.drop(key).dropDuplicates(["term_set"]), ["term_set"])
     probes = distinct.select("term_set", F.col("embedding").alias("vector"))
     matches = approximate_matches(probes, _document_items(model).drop("title"), Ranking("doc_id", n), recall)
-    return asked.join(matches, "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
+    return asked.join(broadcast_if_small(matches), "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
 
 
 def _as_ranked(score: str):

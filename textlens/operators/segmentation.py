@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.text import HAN_RUN, script_runs
-from textlens.runtime import is_small
+from textlens.runtime import measure, worker_limit
 
 _CODE_POINTS = 0x110000
 
@@ -40,7 +40,7 @@ class Segmenter:
         word = F.col("word")
         self.dictionary = dictionary.select(word).where((F.length(word) > 1) & word.rlike(rf"\A{HAN_RUN}\z"))
         self._trie = None
-        if is_small(self.dictionary):
+        if measure(self.dictionary).bytes <= worker_limit(dictionary.sparkSession):
             entries = self.dictionary.toArrow()["word"].to_pylist()
             self._trie = dictionary.sparkSession.sparkContext.broadcast(_build_trie(entries))
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from textlens.functions import vectors
 from textlens.operators.dense import from_numpy, sum_vectors
-from textlens.runtime import broadcast_limit
+from textlens.runtime import worker_limit
 
 # Doubles gathered at a time within a task; about the size of a processor cache.
 _GATHER_SIZE = 1 << 16
@@ -89,7 +89,7 @@ class SparseMatrix:
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """``AᵀA · dense`` in one pass over the rows, or in several if it is too large to broadcast at once."""
-        passes = min(math.ceil(dense.nbytes / max(broadcast_limit(self.spark), 1)), dense.shape[1])
+        passes = min(math.ceil(dense.nbytes / max(worker_limit(self.spark), 1)), dense.shape[1])
         return np.hstack([self._one_pass(part) for part in np.array_split(dense, passes, axis=1)])
 
     def _one_pass(self, dense: np.ndarray) -> np.ndarray:
@@ -141,7 +141,7 @@ class Basis:
 
     def project(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace ``term_ids`` and ``weights`` by their product with the basis: ``embedding`` and its ``norm``."""
-        if self.matrix.nbytes > broadcast_limit(self._spark):
+        if self.matrix.nbytes > worker_limit(self._spark):
             return self._project_by_join(rows, key)
         shared = self._shared
 

@@ -26,12 +26,17 @@ EXACT = 1e-10
 ROUGH = 0.1
 UPDATE = 0.01
 
+# The rounding error of a pass, relative to the largest eigenvalue.
 _NOISE = 1e-14
+
 _MIN_BLOCK = 16
 _OVERSAMPLING = 10
-_BLOCKS_KEPT = 24
 _MAX_PASSES = 1000
 
+# A basis that reaches either size is cut back to its better half.
+_BASIS_BLOCKS = 24
+_BASIS_BYTES = 2 << 30
+
 
 class Factors(NamedTuple):
     """Singular values, largest first, and the right singular vectors ``V`` as columns."""
@@ -74,7 +79,8 @@ def _decompose(
     if width == 0:
         return Factors(np.zeros(0), np.zeros((0, 0)))
     random = np.random.default_rng(0)
-    basis = np.empty((width, min(width, _BLOCKS_KEPT * block_size)), order="F")
+    capacity = max(2 * (k + block_size), min(_BASIS_BLOCKS * block_size, _BASIS_BYTES // (8 * width)))
+    basis = np.empty((width, min(width, capacity)), order="F")
     projected = np.zeros((0, 0))
     block = _orthonormal(random.standard_normal((width, min(block_size, width))), basis[:, :0])
 
@@ -107,13 +113,18 @@ def _decompose(
 
 
 def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span the part of ``block`` outside ``basis``."""
+    """Orthonormal columns that span the part of ``block`` outside ``basis``.
+
+    Rescaling magnifies rounding errors, so it alternates with projection until it has little to do.
+    """
+    projected_out = False
     while True:
-        block = block - basis @ (basis.T @ block)
         squares, axes = np.linalg.eigh(block.T @ block)
         block = block @ (axes / np.sqrt(squares.clip(min=_NOISE * squares[-1])))
-        if 0.25 < squares[0] and squares[-1] < 4:
+        if projected_out and 0.25 < squares[0] and squares[-1] < 4:
             return block
+        block -= basis @ (basis.T @ block)
+        projected_out = True
 
 
 def _canonical(sigmas: np.ndarray, directions: np.ndarray) -> Factors:

@@ -43,7 +43,7 @@ def classify_by_terms(matrix: tfidf.TermMatrix, labellings: DataFrame, smoothing
         .groupBy("label", "feature")
         .agg(F.sum("value").alias("total"))
     )
-    model = NaiveBayesModel(checkpoint(naive_bayes.fit_table(checkpoint(totals), matrix.vocabulary.count(), F.lit(smoothing))))
+    model = NaiveBayesModel.fit(totals, matrix.vocabulary.count(), smoothing)
     return _beside_labels(model.predict(matrix.rows.select("doc_id", cells)), labels, "predicted", "score")
 
 
@@ -57,7 +57,7 @@ def classify_by_concepts(documents: DataFrame, labellings: DataFrame) -> DataFra
     # The constant entry is the intercept, and leaves something to fit when there are no concepts.
     points = documents.select("doc_id", array_to_vector(F.array_append(direction, 1.0)).alias("features"))
     training = checkpoint(points.join(labels.where(F.col("side") == "train"), "doc_id"))
-    topics = naive_bayes.sorted_labels(training.select("topic"))
+    topics = [row.topic for row in naive_bayes.collect_classes(training.select("topic").distinct())]
     names = F.array(*map(F.lit, topics)).cast("array<string>")
     if len(topics) < 2:
         return _beside_labels(points.withColumn("predicted", F.get(names, 0)), labels, "predicted")

@@ -29,7 +29,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with the word class that its sentence suggests, and the lemma of that class."""
     data = Warehouse(spark, folder)
-    return tagging.lemmatize_in_context(data.corpus(), data.lexicon)
+    return tagging.lemmatize_in_context(spread(data.corpus()), data.lexicon)
 
 
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def calibrated_polarity(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """The five-fold cross-validated accuracy of four smoothing values."""
-    predictions, _ = rating.cross_predict(Warehouse(spark, folder).review_features, SMOOTHING_GRID)
+    predictions = rating.CrossValidation(Warehouse(spark, folder).review_features).predict(SMOOTHING_GRID)
     return evaluation.compare_settings(predictions, "label", "smoothing", SMOOTHING_GRID).withColumnRenamed("total", "reviews")
 
 

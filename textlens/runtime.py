@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 from collections.abc import Iterator
@@ -18,7 +19,10 @@ from textlens.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.textlens.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 << 20
+DEFAULT_BROADCAST_BYTES = 256 << 20
+
+# An executor holds one copy of a broadcast table, but each of its Python workers holds its own.
+_PYTHON_SHARE = 1 / 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,22 +85,23 @@ def measure(frame: DataFrame) -> Size:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that one side table or matrix may have and still be sent to every executor."""
+    """The most bytes that a side table may have and still be sent to every executor."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame``, as measured, is within the broadcast limit."""
-    return measure(frame).bytes <= broadcast_limit(frame.sparkSession)
+def worker_limit(spark: SparkSession) -> int:
+    """The most bytes that an array or dictionary may have and still be sent to every Python worker."""
+    return int(broadcast_limit(spark) * _PYTHON_SHARE)
 
 
-def broadcast_if_small(frame: DataFrame, *, no_larger_than: DataFrame | None = None) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows.
+def broadcast_if_small(frame: DataFrame, max_bytes: float = math.inf) -> DataFrame:
+    """Mark a join side for broadcast if its size allows.
 
-    A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
-    ``no_larger_than`` names a table that bounds ``frame`` and is cheaper to measure.
+    The size is measured, which reads ``frame``, unless the caller's proven bound ``max_bytes`` settles
+    the matter. A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(frame) if is_small(frame if no_larger_than is None else no_larger_than) else frame
+    limit = broadcast_limit(frame.sparkSession)
+    return F.broadcast(frame) if max_bytes <= limit or measure(frame).bytes <= limit else frame
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

@@ -1,4 +1,4 @@
-"""Comparing two sets of rows regardless of order, with a tolerance for floats."""
+"""Assertions that several test modules share."""
 
 from __future__ import annotations
 
@@ -8,12 +8,22 @@ import numpy as np
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+    """Equal rows in any order, with an absolute tolerance for floats."""
     actual, expected = (sorted(map(_plain, rows), key=_exact_part) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted, tolerance), f"got {str(got)[:600]}, expected {str(wanted)[:600]}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_well_calibrated(rows) -> None:
+    """Bounds on the area under the ROC curve and the squared error of ``(id, polarity, p_positive)`` rows."""
+    positive, p = np.array([row[1] == "positive" for row in rows]), np.array([row[2] for row in rows])
+    negatives = np.sort(p[~positive])
+    beaten = np.searchsorted(negatives, p[positive], "left") + np.searchsorted(negatives, p[positive], "right")
+    assert beaten.mean() / 2 / len(negatives) >= 0.92
+    assert np.mean((p - positive) ** 2) <= 0.10
+
+
 def _plain(value):
     if isinstance(value, (np.ndarray, np.generic)):
         return value.tolist()

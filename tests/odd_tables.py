@@ -30,9 +30,9 @@ MARKUP = [
     "{{box|{| cell |} {single} }} kept {| outer {| inner |} gone |} words",
     "[[File:x.png|thumb|see [[inner|link]] here]] [[cAtEgOrY:Gone]] [[a|b|last]] [[plain]]s [[x [1] y]] [[:File:kept]]",
     "open <!-- never closed {{gone}} <!-- again " + "<!-- " * 50 + "}} ]] |} [[ dangling",
-    'cite<ref name="a" /> more<ref name="b">note\nover lines</ref> end<ref>unclosed <references /> <b>bold</b> 1 < 2 > 0',
-    "[https://example.org/a the label] [http://example.org/b] [ftp://example.org c] '''''strong''''' it's == Head == a=b",
-    "&amp;lt; &lt;i&gt; &quot;q&quot;&nbsp;&nbsp;&ndash; $1 \\1  wide　",
+    'cite<ref name="a" /> more<ref name="b">note\nover lines</ref> end<ref>open <references /> <b>bold</b> 1 < 2 > 0',
+    "[https://example.org/a the label] [http://example.org] [ftp://example.org c] '''''bold''''' it's == Head == a=b",
+    "&amp;lt; &lt;i&gt; &quot;q&quot;&nbsp;&nbsp;&ndash; $1 \\1 \xa0wide\u3000",
     "{{only a template}}",
 ]
 
@@ -44,7 +44,8 @@ DUMP = [
     ("", "</page>" + page(-4, 1, " see #REDIRECT later ", " A & B (Disambiguation) ", ns="") + "</page><PAGE></PAGE>"),
     ("a b/c+d%20é.xml", page(-5, 1, "x", extra="<redirect />") + page(-6, 1, "{{DisAmbig}}") + page(-7, 1, " \n ")),
     ("a b/c+d%20é.xml", page(-8, 1, "x", "Y (disambiguation)") + page(-9, 1, "x", ns="<ns> -1 </ns>")),
-    ("_hidden", page("1,000", 1, "x") + page(-10, "1.0", "x") + page(-11, 1, "x", ns="<ns>main</ns>") + "<page></page>"),
+    ("_hidden", page("1,000", 1, "x") + page(-10, "1.0", "x")),
+    ("_hidden", page(-11, 1, "x", ns="<ns>main</ns>") + "<page></page>"),
     ("only-null.xml", None),
 ]
 
@@ -68,7 +69,7 @@ TEXTS = [
     "",
     " \r\n ",
     "twice twice",
-    "İstanbul ΟΔΥΣΣΕΥΣ Straße ǅungla étude 𝐀𝐁 𝐀𝐁𝐂 snake_case ½ x² ٣٣٣ Oddform ODDTIE's oddnull’s's",
+    "İstanbul ΟΔΥΣΣΕΥΣ Straße ǅungla e\u0301tude 𝐀𝐁 𝐀𝐁𝐂 snake_case ½ x² ٣٣٣ Oddform ODDTIE's oddnull’s's",
     "The THE the. Dr. Who?No!\tYes.\r\nend--dash -lead trail- o'clock rock'n'roll mp3 BOSS'S oddstop oddpair",
     "-".join(["ab"] * 20_000) + " chain chain chain",
 ]
@@ -80,8 +81,8 @@ LINES = [
     "5 ",
     " 好看",
     " 5 好看",
-    "5　好看",
-    "﻿5 好看",
+    "5\u3000好看",
+    "\ufeff5 好看",
     "5\x0b\x0c好看\t ",
     "5 好\n看",
     "5 好看\r",

@@ -39,4 +39,5 @@ def calibrated_polarity(features: DataFrame, segmenter: Segmenter) -> DataFrame:
     curve = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
 
     scored = model.predict(held_out, "review_id", "polarity").select("review_id", "polarity", evidence)
-    return curve.transform(scored).select("review_id", "polarity", vector_to_array("probability")[1].alias("p_positive"))
+    p_positive = vector_to_array("probability")[1].alias("p_positive")
+    return curve.transform(scored).select("review_id", "polarity", p_positive)

@@ -22,7 +22,8 @@ def confusion(predictions: DataFrame, label: str, classes: Sequence) -> DataFram
     pairs = predictions.select(label, "predicted").where(F.col("predicted").isNotNull())
     grid = pairs.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(classes))).alias(label))
     unseen = grid.select(label, F.explode(F.lit(list(classes))).alias("predicted"), F.lit(0).alias("count"))
-    counts = pairs.withColumn("count", F.lit(1)).unionByName(unseen).groupBy(label, "predicted").agg(F.sum("count").alias("count"))
+    seen = pairs.withColumn("count", F.lit(1))
+    counts = seen.unionByName(unseen).groupBy(label, "predicted").agg(F.sum("count").alias("count"))
     return counts.withColumns(
         {
             "share_of_label": F.try_divide("count", F.sum("count").over(Window.partitionBy(label))),

@@ -39,7 +39,8 @@ def bucket_statistics(hashed: DataFrame, groups: Sequence[str] = ()) -> DataFram
     counted = hashed.withColumns(
         {"buckets": F.array_append("buckets", ANY_BUCKET), "counts": F.array_append("counts", F.lit(0).cast("bigint"))}
     )
-    return bucket_counts(counted, *groups).groupBy(*groups, "bucket").agg(F.sum("tf").alias("tf"), F.count("*").alias("documents"))
+    by_bucket = bucket_counts(counted, *groups).groupBy(*groups, "bucket")
+    return by_bucket.agg(F.sum("tf").alias("tf"), F.count("*").alias("documents"))
 
 
 def bucket_idf(statistics: DataFrame, min_doc_freq: int = 0) -> DataFrame:

@@ -18,7 +18,7 @@ def document_keywords(matrix: tfidf.TermMatrix, n: int = TOP_N) -> DataFrame:
     cells = F.zip_with(
         "term_ids",
         "weights",
-        lambda term_id, weight: F.struct((-rank_score(weight)).alias("order"), term_id.alias("term_id"), weight.alias("weight")),
+        lambda term_id, weight: F.struct(-rank_score(weight), term_id.alias("term_id"), weight.alias("weight")),
     )
     best = F.slice(F.sort_array(F.filter(cells, lambda cell: cell["weight"] > 0)), 1, n)
     ranked = matrix.rows.select("doc_id", F.posexplode(best).alias("position", "cell")).select(
@@ -29,7 +29,8 @@ def document_keywords(matrix: tfidf.TermMatrix, n: int = TOP_N) -> DataFrame:
 
 def group_keywords(texts: DataFrame, group: str, n: int = TOP_N) -> DataFrame:
     """``group, rank, word, tf, weight``, with the ``words`` of all rows of a group as one document."""
-    counts = checkpoint(texts.select(group, F.explode("words").alias("word")).groupBy(group, "word").agg(F.count("*").alias("tf")))
+    words = texts.select(group, F.explode("words").alias("word"))
+    counts = checkpoint(words.groupBy(group, "word").agg(F.count("*").alias("tf")))
     groups = counts.select(group).distinct().count()
     weights = checkpoint(counts.groupBy("word").agg(tfidf.idf(F.lit(groups), F.count("*")).alias("idf")))
     weighted = counts.join(broadcast_if_small(weights), "word").withColumn("weight", F.col("tf") * F.col("idf"))

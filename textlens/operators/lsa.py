@@ -180,7 +180,8 @@ class ConceptModel:
         factors = svd.update_svd(svd.Factors(np.array(self.sigmas), old_directions), added, k)
         model = self._from_factors(factors, self.energy + added.energy, vocabulary, rows, key)
 
-        over_old_concepts = {"term_ids": F.transform("embedding", lambda _, concept: concept), "weights": F.col("embedding")}
+        every_concept = F.transform("embedding", lambda _, concept: concept)
+        over_old_concepts = {"term_ids": every_concept, "weights": F.col("embedding")}
         earlier = self.documents.withColumns(over_old_concepts).drop("embedding", "norm")
         restated = Basis(spark, old_directions.T @ factors.directions).project(earlier, key)
         model.documents = restated.unionByName(model.documents)

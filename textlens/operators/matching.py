@@ -200,6 +200,8 @@ def _leaders(scores: np.ndarray, n: int) -> np.ndarray:
     return marked
 
 
-def _paired(probes: pa.Table, items: pa.Table, probe_at: np.ndarray, item_at: np.ndarray, scores: np.ndarray) -> pa.Table:
+def _paired(
+    probes: pa.Table, items: pa.Table, probe_at: np.ndarray, item_at: np.ndarray, scores: np.ndarray
+) -> pa.Table:
     left, right = probes.drop_columns("vector").take(probe_at), items.drop_columns("vector").take(item_at)
     return pa.table([*left.columns, *right.columns, scores], [*left.column_names, *right.column_names, "score"])

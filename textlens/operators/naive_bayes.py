@@ -116,7 +116,9 @@ class NaiveBayesModel:
         return [F.coalesce(F.col("_thetas")[index], F.lit(each.unseen)) for index, each in enumerate(self._classes)]
 
 
-def cross_predict(cells: DataFrame, totals: DataFrame, features: int, folds: int, smoothings: Sequence[float]) -> DataFrame:
+def cross_predict(
+    cells: DataFrame, totals: DataFrame, features: int, folds: int, smoothings: Sequence[float]
+) -> DataFrame:
     """Predict every example, once per ``smoothing`` value, with the model of the other folds.
 
     Cells and totals also have a ``fold`` from 0. No model is built as a table: one lookup per cell
@@ -181,7 +183,7 @@ def _fit_classes(sizes: list[Row], features: int, smoothing: float) -> list[_Cla
         examples[row.label] = examples.get(row.label, smoothing) + row.examples
         mass[row.label] = mass.get(row.label, smoothing * features) + row.mass
     everyone = sum(examples.values())
-    return [_Class(label, math.log(examples[label] / everyone), math.log(smoothing / mass[label])) for label in examples]
+    return [_Class(label, math.log(n / everyone), math.log(smoothing / mass[label])) for label, n in examples.items()]
 
 
 def _by_feature(table: DataFrame, aggregates: list[Column], name: str, features: int) -> DataFrame:

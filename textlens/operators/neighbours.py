@@ -39,7 +39,8 @@ def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, r
     Every probe still gets a full list, and probes with equal vectors get equal lists.
     """
     # Of many copies of one vector, only those that win the tie can be in any list.
-    contenders = top_n(items.withColumn("_copy_of", matching.fingerprint()), ["_copy_of"], [ranking.tie_order()], ranking.n)
+    marked = items.withColumn("_copy_of", matching.fingerprint())
+    contenders = top_n(marked, ["_copy_of"], [ranking.tie_order()], ranking.n)
     items = checkpoint(contenders.drop("_copy_of", "rank"))
     return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, items, ranking, recall))
 
@@ -98,7 +99,8 @@ def _place_in_cells(items: DataFrame, item_count: int, item_id: str, recall: flo
 
 def _describe_cells(placed: DataFrame) -> DataFrame:
     """Per cell, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
-    sizes = placed.groupBy("_cell").agg(F.count("*").alias("members"), F.max(vectors.norm(F.col("vector"))).alias("reach"))
+    reach = F.max(vectors.norm(F.col("vector")))
+    sizes = placed.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
     return (
         sum_vectors(placed, ["_cell"], "vector")
         .join(sizes, "_cell")
@@ -106,7 +108,9 @@ def _describe_cells(placed: DataFrame) -> DataFrame:
     )
 
 
-def _visits_needed(probes: DataFrame, placed: DataFrame, cells: DataFrame, ranking: Ranking, recall: float) -> int | None:
+def _visits_needed(
+    probes: DataFrame, placed: DataFrame, cells: DataFrame, ranking: Ranking, recall: float
+) -> int | None:
     """How many cells a probe must visit to reach ``recall``, or None if the cells are of no help."""
     key = matching.probe_key(probes)
     trial = checkpoint(probes.where(_drawn(F.struct(*key), _TRIAL_PROBES / max(probes.count(), 1), salt=0)))

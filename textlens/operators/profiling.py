@@ -60,7 +60,9 @@ def vocabulary_coverage(bags: DataFrame, sizes: Sequence[int]) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.min("term_id").alias("term_id"), F.sum("tf").alias("length"))
         )
-        by_first_term = checkpoint(documents.groupBy("term_id").agg(F.count("*").alias("documents"), F.sum("length").alias("length")))
+        by_first_term = checkpoint(
+            documents.groupBy("term_id").agg(F.count("*").alias("documents"), F.sum("length").alias("length"))
+        )
 
     inside = F.coalesce(F.col("term_id") < F.col("vocab_size"), F.lit(False))
     nothing = bags.sparkSession.range(0, 1, numPartitions=1).select()

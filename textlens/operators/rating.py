@@ -94,7 +94,7 @@ class RatingModel:
         store = Store(spark, path)
         classifier = NaiveBayesModel(store.read("classifier"), hashing.BUCKETS)
         weights = BucketWeights(store.read("idf"), store.properties["documents"])
-        return cls(classifier, weights, Segmenter(store.read("dictionary")))
+        return cls(classifier, weights, Segmenter(store.read("dictionary"), smart=store.properties["smart"]))
 
     def save(self, path: str) -> None:
         """Publish the model to a folder, all at once."""
@@ -103,7 +103,7 @@ class RatingModel:
 
     def write(self, commit: Commit) -> None:
         """Add the model to a commit that may hold other tables too."""
-        commit.properties["documents"] = self.weights.documents
+        commit.properties.update(documents=self.weights.documents, smart=self.segmenter.smart)
         commit.replace("classifier", self.classifier.table)
         commit.replace("idf", self.weights.table)
         commit.replace("dictionary", self.segmenter.dictionary)

@@ -84,7 +84,9 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "film_id", "text").distinct()
 
 
-def split(frame: DataFrame, key: str = "review_id", seed: int = 0, train_share: float = sampling.TRAIN_SHARE) -> DataFrame:
+def split(
+    frame: DataFrame, key: str = "review_id", seed: int = 0, train_share: float = sampling.TRAIN_SHARE
+) -> DataFrame:
     """Add a ``draw`` and a train or test ``side`` that depend on nothing but the key and the seed."""
     drawn = frame.withColumn("draw", sampling.draw(F.col(key), seed))
     return drawn.withColumn("side", sampling.side(F.col("draw"), train_share))
@@ -106,6 +108,7 @@ def intake_report(lines: DataFrame) -> DataFrame:
         .otherwise("other_rating")
     )
     copies, missing = F.col("copies"), F.col("outcome") == "missing"
+    counted_once = ("malformed", "other_rating", NEGATIVE, POSITIVE)
     return (
         lines.groupBy("film_id", "line")
         .agg(F.count("*").alias("copies"))
@@ -115,7 +118,7 @@ def intake_report(lines: DataFrame) -> DataFrame:
             F.sum(copies).alias("delivered"),
             F.sum(F.when(missing, copies).otherwise(0)).alias("missing"),
             F.sum(F.when(missing, 0).otherwise(copies - 1)).alias("repeats"),
-            *[F.count_if(F.col("outcome") == name).alias(name) for name in ("malformed", "other_rating", NEGATIVE, POSITIVE)],
+            *[F.count_if(F.col("outcome") == name).alias(name) for name in counted_once],
         )
     )
 

@@ -34,7 +34,8 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 def lookup_terms(vocabulary: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the ``term_id`` and ``corpus_count`` of each request's phrase, null where it is unknown."""
     known = vocabulary.select(F.col("term").alias("phrase"), "term_id", "corpus_count")
-    return requests.join(broadcast_if_small(known), "phrase", "left").select(*requests.columns, "term_id", "corpus_count")
+    resolved = requests.join(broadcast_if_small(known), "phrase", "left")
+    return resolved.select(*requests.columns, "term_id", "corpus_count")
 
 
 def lookup_documents(documents: DataFrame, requests: DataFrame, key: str) -> DataFrame:

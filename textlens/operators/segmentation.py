@@ -34,9 +34,12 @@ class Segmenter:
     digits is one lower-cased word, and everything else only separates.
 
     :param dictionary: ``word`` rows. Entries that are not purely Han never match.
+    :param smart: weigh whole runs, preferring the fewest pieces, then the greatest product of piece
+        lengths, then longer pieces first. Otherwise the longest entry is taken, from the left.
     """
 
-    def __init__(self, dictionary: DataFrame):
+    def __init__(self, dictionary: DataFrame, *, smart: bool = False):
+        self.smart = smart
         word = F.col("word")
         self.dictionary = dictionary.select(word).where((F.length(word) > 1) & word.rlike(rf"\A{HAN_RUN}\z"))
         self._trie = None
@@ -44,14 +47,9 @@ class Segmenter:
             entries = self.dictionary.toArrow()["word"].to_pylist()
             self._trie = dictionary.sparkSession.sparkContext.broadcast(_build_trie(entries))
 
-    def segment(self, texts: DataFrame, key: Sequence[str], *, smart: bool = False, name: str = "words") -> DataFrame:
-        """Add the words in order, with repeats. Null text has none.
-
-        By default the longest entry is taken, from the left. ``smart`` weighs whole runs instead:
-        fewest pieces, then greatest product of piece lengths, then longer pieces first.
-        ``key`` must identify the text of a row.
-        """
-        runs = script_runs(F.col("text"))
+    def segment(self, texts: DataFrame, key: Sequence[str], name: str = "words") -> DataFrame:
+        """Add the words in order, with repeats; null text has none. ``key`` must identify the text of a row."""
+        runs, smart = script_runs(F.col("text")), self.smart
         if (shared := self._trie) is not None:
 
             @F.arrow_udf("array<string>")

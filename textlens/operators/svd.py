@@ -32,6 +32,7 @@ _NOISE = 1e-14
 _MIN_BLOCK = 16
 _OVERSAMPLING = 10
 _MAX_PASSES = 1000
+_MAX_PROJECTIONS = 20
 
 # A basis that reaches either size is cut back to its better half.
 _BASIS_BLOCKS = 24
@@ -97,7 +98,7 @@ def _decompose(
         outside = image - span @ overlap
         errors = np.linalg.norm(outside @ mixes[used:, :k], axis=0)
         settled = len(values) >= k and (errors <= tolerance * values[:k] + _NOISE * values[0]).all()
-        if settled or len(values) == width:
+        if settled or len(values) == width or not values.any():
             log.info("decomposed in %d passes", passes)
             return _canonical(np.sqrt(values[:k]), span @ mixes[:, :k])
 
@@ -117,14 +118,13 @@ def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
     Rescaling magnifies rounding errors, so it alternates with projection until it has little to do.
     """
-    projected_out = False
-    while True:
+    for projections in range(_MAX_PROJECTIONS):
         squares, axes = np.linalg.eigh(block.T @ block)
         block = block @ (axes / np.sqrt(squares.clip(min=_NOISE * squares[-1])))
-        if projected_out and 0.25 < squares[0] and squares[-1] < 4:
+        if projections and 0.25 < squares[0] and squares[-1] < 4:
             return block
         block -= basis @ (basis.T @ block)
-        projected_out = True
+    raise ArithmeticError("the matrix holds entries that are not finite")
 
 
 def _canonical(sigmas: np.ndarray, directions: np.ndarray) -> Factors:

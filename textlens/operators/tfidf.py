@@ -100,13 +100,14 @@ def vectorize(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str] = DOC_K
         broadcast_if_small(vocabulary.select("term", "term_id", "idf")), "term", "left"
     )
     cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf", (F.col("tf") * F.col("idf")).alias("weight")))
+    lists = {"term_ids": F.col("cells.term_id"), "counts": F.col("cells.tf"), "weights": F.col("cells.weight")}
     return (
         known.groupBy(*key)
         .agg(
             *[F.first(name, ignorenulls=True).alias(name) for name in carried],
             F.sort_array(F.collect_list(cell)).alias("cells"),
         )
-        .withColumns({"term_ids": F.col("cells.term_id"), "counts": F.col("cells.tf"), "weights": F.col("cells.weight")})
+        .withColumns(lists)
         .drop("cells")
     )
 

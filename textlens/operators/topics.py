@@ -82,7 +82,8 @@ def cluster(documents: DataFrame, themes: int = THEMES) -> DataFrame:
     members = learner.fit(featured).transform(featured)
     centres = checkpoint(mean_vectors(members, ["cluster"], "vector").withColumnRenamed("vector", "centre"))
     offset = F.zip_with("vector", "centre", lambda entry, centre: entry - centre)
-    return members.join(broadcast_if_small(centres), "cluster").select("doc_id", "cluster", vectors.norm(offset).alias("distance"))
+    centred = members.join(broadcast_if_small(centres), "cluster")
+    return centred.select("doc_id", "cluster", vectors.norm(offset).alias("distance"))
 
 
 def _split_labels(labellings: DataFrame) -> DataFrame:

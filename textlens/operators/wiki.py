@@ -13,7 +13,8 @@ CORRUPT = "corrupt"
 
 # Numbers are read as text and checked here, because the XML reader accepts forms such as "1,000".
 _PAGE_SCHEMA = (
-    "title string, ns string, id string, redirect string, revision struct<id: string, text: string>, _corrupt_record string"
+    "title string, ns string, id string, redirect string, "
+    "revision struct<id: string, text: string>, _corrupt_record string"
 )
 
 
@@ -80,7 +81,8 @@ def page_states(pages: DataFrame) -> DataFrame:
 
 def as_articles(states: DataFrame) -> DataFrame:
     """``doc_id, revision_id, title, text`` of the page states that are articles."""
-    return states.where(F.col("verdict") == ARTICLE).select(F.col("page_id").alias("doc_id"), "revision_id", "title", "text")
+    doc_id = F.col("page_id").alias("doc_id")
+    return states.where(F.col("verdict") == ARTICLE).select(doc_id, "revision_id", "title", "text")
 
 
 def articles(blocks: DataFrame) -> DataFrame:

@@ -66,10 +66,12 @@ class PageTable:
 
     def term_statistics(self) -> DataFrame:
         """``term, corpus_count, doc_freq, idf`` over the current articles that have two or more terms."""
-        totals = self.store.read(_TERM_CHANGES).groupBy("term").agg(*[F.sum(name).alias(name) for name in ("corpus_count", "doc_freq")])
+        sums = [F.sum(name).alias(name) for name in ("corpus_count", "doc_freq")]
+        totals = self.store.read(_TERM_CHANGES).groupBy("term").agg(*sums)
         is_total = F.col("term") == tfidf.ALL_TERMS
         documents = totals.where(is_total).agg(F.sum("doc_freq")).scalar()
-        return totals.where(~is_total & (F.col("doc_freq") > 0)).withColumn("idf", tfidf.idf(documents, F.col("doc_freq")))
+        current = totals.where(~is_total & (F.col("doc_freq") > 0))
+        return current.withColumn("idf", tfidf.idf(documents, F.col("doc_freq")))
 
     def _newer_than_stored(self, candidates: DataFrame) -> DataFrame:
         """Ids and hashes settle nearly every case, so the stored XML is read only for the rest."""

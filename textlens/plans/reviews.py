@@ -22,13 +22,14 @@ def train_classifier(
     *,
     smoothing: float = SMOOTHING,
     strict: bool = True,
+    smart: bool = False,
 ) -> DataFrame:
     """Train on 70% of the ``<rating> <text>`` lines at ``review_path``, test on the rest, and save the model.
 
     Returns the table ``evaluation``, which is saved with it: ``train_rows, test_rows, correct, accuracy``.
     """
     lines = read_lines(spark, require_path(spark, review_path, "the review files"))
-    segmenter = Segmenter(dictionary)
+    segmenter = Segmenter(dictionary, smart=smart)
     features = checkpoint(rating.featurize(reviews.labelled_reviews(lines, strict), segmenter))
     statistics = checkpoint(rating.rating_statistics(features))
     model = RatingModel.fit(statistics, segmenter, smoothing=smoothing)

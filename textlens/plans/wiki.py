@@ -35,7 +35,11 @@ def extract_articles(spark: SparkSession, dump_path: str, output: str) -> DataFr
 
 
 def extract_terms(
-    spark: SparkSession, dump_path: str, output: str, stop_word_file: str | None = None, lexicon: DataFrame | None = None
+    spark: SparkSession,
+    dump_path: str,
+    output: str,
+    stop_word_file: str | None = None,
+    lexicon: DataFrame | None = None,
 ) -> DataFrame:
     """Write the table ``article_terms``: ``doc_id, title, terms``."""
     with _job(spark, dump_path, output) as (articles, commit):

@@ -30,7 +30,8 @@ def update_svd(spark: SparkSession, folder: str, new_from: datetime = NEW_FROM)
     data = Warehouse(spark, folder)
     documents, model_folder = data.corpus("title", "added_at"), data.output("model")
     is_new = F.coalesce(F.col("added_at") >= new_from, F.lit(False))
-    ConceptModel.fit(corpus_jobs.build_matrix(documents.where(~is_new), data.stop_word_file, data.lexicon)).save(model_folder)
+    older = corpus_jobs.build_matrix(documents.where(~is_new), data.stop_word_file, data.lexicon)
+    ConceptModel.fit(older).save(model_folder)
     updated = corpus_jobs.update_concept_model(model_folder, documents.where(is_new), data.stop_word_file, data.lexicon)
     return updated.concept_directions()
 

@@ -117,7 +117,8 @@ def approx_corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The TF-IDF rows of the labelled documents, each with its current topic."""
     data = Warehouse(spark, folder)
-    return topics.attach_labels(data.matrix.rows, data.table("doc_topics")).select("doc_id", "topic", "term_ids", "weights")
+    labelled = topics.attach_labels(data.matrix.rows, data.table("doc_topics"))
+    return labelled.select("doc_id", "topic", "term_ids", "weights")
 
 
 def topic_classifier(spark: SparkSession, folder: str) -> DataFrame:

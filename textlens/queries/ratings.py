@@ -29,7 +29,8 @@ def predict_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def accuracy_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """The model's accuracy on its training and its held-out reviews; a wide gap means overfitting."""
     data = Warehouse(spark, folder)
-    return evaluation.accuracy(data.rating_model.predict(data.review_features, "review_id", "side", "rating"), "rating", ["side"])
+    predictions = data.rating_model.predict(data.review_features, "review_id", "side", "rating")
+    return evaluation.accuracy(predictions, "rating", ["side"])
 
 
 def holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +70,8 @@ def polarity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     model = RatingModel.fit(data.review_statistics, data.segmenter, label=reviews.polarity(F.col("rating")))
     predictions = model.predict(rating.on_side(data.review_features, "test"), "review_id", "polarity")
-    return predictions.select("review_id", "polarity", "predicted", model.classifier.probability(reviews.POSITIVE).alias("p_positive"))
+    p_positive = model.classifier.probability(reviews.POSITIVE).alias("p_positive")
+    return predictions.select("review_id", "polarity", "predicted", p_positive)
 
 
 def calibrated_polarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,12 +83,15 @@ def calibrated_polarity(spark: SparkSession, folder: str) -> DataFrame:
 def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """The five-fold cross-validated accuracy of four smoothing values."""
     predictions = rating.CrossValidation(Warehouse(spark, folder).review_features).predict(SMOOTHING_GRID)
-    return evaluation.compare_settings(predictions, "label", "smoothing", SMOOTHING_GRID).withColumnRenamed("total", "reviews")
+    table = evaluation.compare_settings(predictions, "label", "smoothing", SMOOTHING_GRID)
+    return table.withColumnRenamed("total", "reviews")
 
 
 def indicative_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten training words that speak most strongly for each rating."""
     data = Warehouse(spark, folder)
-    segmented = checkpoint(reviews.split(data.segmenter.segment(data.labelled_reviews, ["review_id"])).select("side", "rating", "words"))
+    segmented = data.segmenter.segment(reviews.split(data.labelled_reviews), ["review_id"])
+    segmented = checkpoint(segmented.select("side", "rating", "words"))
     model = RatingModel.fit(checkpoint(rating.rating_statistics(hashing.hash_words(segmented))), data.segmenter)
-    return model.indicative_words(rating.on_side(segmented, "train").select(F.explode("words").alias("word")).distinct())
+    training_words = rating.on_side(segmented, "train").select(F.explode("words").alias("word"))
+    return model.indicative_words(training_words.distinct())

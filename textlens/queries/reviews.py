@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import analysis, hashing, keywords, rating, reviews, tfidf
 from textlens.operators.lsa import ConceptModel
+from textlens.operators.segmentation import Segmenter
 from textlens.queries.warehouse import Warehouse
 from textlens.runtime import checkpoint
 from textlens.sources.lines import read_lines
@@ -26,7 +27,8 @@ def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_rated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct lines that have two fields, split into rating and text."""
-    return reviews.parse_rated_lines(reviews.distinct_lines(Warehouse(spark, folder).table("review_lines")).drop("copies"))
+    lines = reviews.distinct_lines(Warehouse(spark, folder).table("review_lines"))
+    return reviews.parse_rated_lines(lines.drop("copies"))
 
 
 def select_by_rating(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +43,8 @@ def rating_set_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Ten negative and ten positive reviews, for a check by eye."""
-    return reviews.preview(Warehouse(spark, folder).labelled_reviews).select("polarity", "slot", "review_id", "rating", "text")
+    shown = reviews.preview(Warehouse(spark, folder).labelled_reviews)
+    return shown.select("polarity", "slot", "review_id", "rating", "text")
 
 
 def review_intake_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +67,7 @@ def segment_words_smart(spark: SparkSession, folder: str) -> DataFrame:
     """Every unrated post cut into few and evenly long words, and whether longest match ``differs``."""
     data = Warehouse(spark, folder)
     longest = data.segmenter.segment(data.posts, ["post_id"], name="longest")
-    both = data.segmenter.segment(longest, ["post_id"], smart=True)
+    both = Segmenter(data.table("han_words"), smart=True).segment(longest, ["post_id"])
     return both.select("post_id", "words", (F.col("words") != F.col("longest")).alias("differs"))
 
 
@@ -78,7 +81,8 @@ def review_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's hashed TF-IDF weights, beside its rating."""
     data = Warehouse(spark, folder)
     counts = hashing.bucket_counts(data.review_features, "review_id", "rating")
-    return rating.BucketWeights.fit(data.review_statistics).weigh(counts).select("review_id", "bucket", "rating", "weight")
+    weighted = rating.BucketWeights.fit(data.review_statistics).weigh(counts)
+    return weighted.select("review_id", "bucket", "rating", "weight")
 
 
 def review_idf_min_df(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,9 @@ posts AS (SELECT DISTINCT * FROM unrated_reviews)
 _SCRIPT_RUNS = r"regexp_extract_all(text, '\p{Han}+|(?:[^\P{L}\p{Han}]|\p{Nd})+')"
 
 _SEGMENTED_TEXTS = rf"""{_CLEANED_LINES},
-texts AS (SELECT md5(text) AS text_id, {_SCRIPT_RUNS} AS runs FROM (SELECT text FROM reviews UNION SELECT text FROM posts)),
+texts AS (
+    SELECT md5(text) AS text_id, {_SCRIPT_RUNS} AS runs FROM (SELECT text FROM reviews UNION SELECT text FROM posts)
+),
 runs AS (SELECT text_id, generate_subscripts(runs, 1) AS run_no, unnest(runs) AS run FROM texts),
 ahead AS (
     SELECT text_id, run_no, place, substr(run, place, longest) AS ahead
@@ -70,7 +72,8 @@ encoded AS (
     FROM (SELECT DISTINCT word FROM words)
 ),
 spread AS (
-    SELECT word, size, [{_times("('0x' || b[7:8] || b[5:6] || b[3:4] || b[1:2])::BIGINT", 0xCC9E2D51)} FOR b IN blocks] AS ks
+    SELECT word, size,
+           [{_times("('0x' || b[7:8] || b[5:6] || b[3:4] || b[1:2])::BIGINT", 0xCC9E2D51)} FOR b IN blocks] AS ks
     FROM encoded
 ),
 mixed AS (SELECT word, size, [{_times(_rotated("k", 15), 0x1B873593)} FOR k IN ks] AS ks FROM spread),

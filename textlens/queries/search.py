@@ -20,7 +20,8 @@ def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged title request with the matrix rows of the documents of that title."""
     data = Warehouse(spark, folder)
     requests = data.requests(SIMILAR_DOCS).select("request_id", "phrase").distinct()
-    return search.lookup_documents(data.matrix.rows.select("doc_id", "title", "term_ids", "weights"), requests, "request_id")
+    rows = data.matrix.rows.select("doc_id", "title", "term_ids", "weights")
+    return search.lookup_documents(rows, requests, "request_id")
 
 
 def query_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,8 @@ def stream_saved_queries(spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     store = data.store("matches")
     edits, queries = data.feed("page_edits").stream(), data.probes(DOCS_FOR_QUERY)
-    wiki.match_standing_queries(edits, queries, "probe_id", data.saved_concept_model, data.analyzer, store).awaitTermination()
+    model = data.saved_concept_model
+    wiki.match_standing_queries(edits, queries, "probe_id", model, data.analyzer, store).awaitTermination()
     return store.read("matches")
 
 

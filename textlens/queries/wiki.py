@@ -75,7 +75,8 @@ def wiki_lsa_search(spark: SparkSession, folder: str) -> DataFrame:
     """The saved probes of all four kinds, answered from the wiki's saved model."""
     data = Warehouse(spark, folder)
     _wiki_model(data)
-    return corpus_jobs.answer_requests(data.output("model"), data.table("saved_probes"), "probe_id", data.output("answers"))
+    probes = data.table("saved_probes")
+    return corpus_jobs.answer_requests(data.output("model"), probes, "probe_id", data.output("answers"))
 
 
 def fold_in_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,4 +109,5 @@ def refresh_term_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _wiki_model(data: Warehouse) -> ConceptModel:
-    return wiki_jobs.build_concept_model(data.spark, data.dump_files, data.output("model"), data.stop_word_file, data.lexicon)
+    output = data.output("model")
+    return wiki_jobs.build_concept_model(data.spark, data.dump_files, output, data.stop_word_file, data.lexicon)

@@ -40,12 +40,15 @@ def track_vocabulary(
             untouched = store.read("vocabulary").drop("term_id", "idf").join(contenders, "term", "left_anti")
             contenders = contenders.unionByName(untouched)
         vocabulary = tfidf.choose_vocabulary(contenders, size)
-        commit.replace("vocabulary", vocabulary.select("term_id", "term", "corpus_count", "doc_freq", "idf", "first_added"))
+        columns = ["term_id", "term", "corpus_count", "doc_freq", "idf", "first_added"]
+        commit.replace("vocabulary", vocabulary.select(columns))
 
     return commit_batches(documents.select("doc_id", "text", "added_at"), store, write, every)
 
 
-def answer_similar_terms(requests: DataFrame, model: ConceptModel, store: Store, every: str | None = None) -> StreamingQuery:
+def answer_similar_terms(
+    requests: DataFrame, model: ConceptModel, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Add ``request_id, phrase, related, scores`` to the table ``answers`` for each related-term request.
 
     A phrase is scored once per batch, however many ask for it. An unknown one gets empty lists.
@@ -54,7 +57,8 @@ def answer_similar_terms(requests: DataFrame, model: ConceptModel, store: Store,
     def write(new_requests: DataFrame, commit: Commit) -> None:
         phrases = new_requests.select("phrase").distinct().withColumn("asked", F.col("phrase"))
         ranked = F.sort_array(F.collect_list(F.struct("rank", "term", "score")))
-        lists = search.similar_terms(model, phrases, "asked").groupBy(F.col("asked").alias("phrase")).agg(ranked.alias("best"))
+        related = search.similar_terms(model, phrases, "asked")
+        lists = related.groupBy(F.col("asked").alias("phrase")).agg(ranked.alias("best"))
         answers = new_requests.join(broadcast_if_small(checkpoint(lists)), "phrase", "left").select(
             "request_id",
             "phrase",

@@ -40,10 +40,12 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """The feed as a streaming DataFrame."""
-        return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def batches(self) -> list[DataFrame]:
         """The files that are there now, in name order, as one DataFrame per batch."""
         paths = [f"{self.path}/{name}" for name in filesystem.list_names(self.spark, self.path)]
         starts = range(0, len(paths), self.files_per_batch)
-        return [self.spark.read.schema(self.schema).parquet(*paths[start : start + self.files_per_batch]) for start in starts]
+        reader = self.spark.read.schema(self.schema)
+        return [reader.parquet(*paths[start : start + self.files_per_batch]) for start in starts]

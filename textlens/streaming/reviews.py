@@ -23,14 +23,18 @@ def take_in_reviews(lines: DataFrame, store: Store, every: str | None = None) ->
 
     def write(new_lines: DataFrame, commit: Commit) -> None:
         usable = is_line(F.col("line")) & reviews.is_well_formed()
-        labelled = reviews.select_by_rating(reviews.parse_rated_lines(new_lines.where(usable).select(reviews.review_id(), "*")))
+        keyed = new_lines.where(usable).select(reviews.review_id(), "*")
+        labelled = reviews.select_by_rating(reviews.parse_rated_lines(keyed))
         commit.append("reviews", labelled.select("review_id", "rating", "polarity", "text", "first_seen"))
         commit.append("quarantine", new_lines.where(~usable))
 
-    return commit_batches(first_arrivals(lines, ["line"], F.min("received_at").alias("first_seen")), store, write, every)
+    distinct = first_arrivals(lines, ["line"], F.min("received_at").alias("first_seen"))
+    return commit_batches(distinct, store, write, every)
 
 
-def train_continuously(lines: DataFrame, segmenter: Segmenter, store: Store, every: str | None = None) -> StreamingQuery:
+def train_continuously(
+    lines: DataFrame, segmenter: Segmenter, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Publish, after each batch, the :class:`RatingModel` of all lines so far.
 
     Raw counts per bucket are added up and weighted only when the model is fitted, so the newest IDF
@@ -68,7 +72,8 @@ def count_film_days(posts: DataFrame, model: RatingModel, store: Store, every: s
         commit.upsert("film_days", counts, films.FILM_DAY)
 
     placed = posts.dropna(subset=["film_id", "posted_at"])
-    return commit_batches(first_arrivals(placed, ["post_id", "film_id", "posted_at", "received_at", "text"]), store, write, every)
+    distinct = first_arrivals(placed, ["post_id", "film_id", "posted_at", "received_at", "text"])
+    return commit_batches(distinct, store, write, every)
 
 
 def _added(new: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

@@ -56,7 +56,8 @@ def match_standing_queries(
         revisions = wiki.parse_pages(batch.distinct()).where(wiki.verdict() == wiki.ARTICLE)
         texts = revisions.select("edit_id", "page_id", plain_text(F.col("wikitext")).alias("text"))
         embedded = model.fold_in(analyzer.bags(texts, ["edit_id"]), ["edit_id"])
-        matches = top_matches(probes, embedded.select("edit_id", "page_id", F.col("embedding").alias("vector")), ranking)
+        candidates = embedded.select("edit_id", "page_id", F.col("embedding").alias("vector"))
+        matches = top_matches(probes, candidates, ranking)
         if "matches" in store:
             contenders = store.read("matches").unionByName(matches).drop("rank").dropDuplicates([key, "edit_id"])
             matches = ranking.best(contenders, [key])

@@ -42,7 +42,6 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         # Far from UTC, so that a result which depends on the time zone fails.

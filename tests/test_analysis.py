@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, odd_tables
+from tests.frames import frame_of
 from textlens.functions import english, text
 from textlens.operators import analysis, tagging
 from textlens.operators.analysis import Analyzer
@@ -12,11 +13,11 @@ from textlens.sources.tables import SCHEMAS
 
 
 def documents(spark, *texts):
-    return spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return frame_of(spark, list(enumerate(texts)), "doc_id bigint, text string")
 
 
 def words(spark, *entries):
-    return spark.createDataFrame([(entry,) for entry in entries], "word string")
+    return frame_of(spark, [(entry,) for entry in entries], "word string")
 
 
 def column(frame, name):
@@ -36,7 +37,7 @@ def lexicon(spark):
         ("paris", None, "noun", 8),
         ("were", "be", "verb", 5),
     ]
-    return spark.createDataFrame(rows * 2, SCHEMAS["lemma_forms"])
+    return frame_of(spark, rows * 2, SCHEMAS["lemma_forms"])
 
 
 def test_sentences_of_random_text_match_brute_force(spark):
@@ -97,7 +98,7 @@ def test_context_decides_between_lemmas(spark, either_route):
     entries += [("the", "the", "other", 99), ("saw", "see", "verb", 9), ("saw", "saw", "noun", 2)]
     plain = [f"The {rng.choice(nouns)} {rng.choice(verbs)} the {rng.choice(nouns)}." for _ in range(100)]
     texts = documents(spark, "The farmer saw the saw. The wug glorped the dog's", " ".join(plain), None)
-    tagged = tagging.lemmatize_in_context(texts, spark.createDataFrame(entries, SCHEMAS["lemma_forms"]))
+    tagged = tagging.lemmatize_in_context(texts, frame_of(spark, entries, SCHEMAS["lemma_forms"]))
     held_out = tagged.where("doc_id = 0").orderBy("sentence_no", "position").collect()
     assert [row.word_class for row in held_out] == ["other", "noun", "verb", "other", "noun"] * 2
     assert [row.lemma for row in held_out] == "the farmer see the saw the wug glorped the dog".split()

@@ -7,6 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF
 
 from tests.compare import assert_same_rows, assert_well_calibrated
+from tests.frames import frame_of
 from textlens.operators import naive_bayes, rating, reviews, topics
 from textlens.operators.naive_bayes import UNSEEN, NaiveBayesModel
 from textlens.operators.rating import RatingModel
@@ -20,31 +21,31 @@ CELLS = "id int, feature int, value double"
 
 def test_worked_example(spark, either_route):
     totals = [(1, UNSEEN, 1.0), (1, 0, 3.0), (2, UNSEEN, 1.0), (2, 1, 3.0), (5, UNSEEN, 2.0), (5, 2, 3.5)]
-    model = NaiveBayesModel.fit(spark.createDataFrame(totals, TOTALS), features=3)
+    model = NaiveBayesModel.fit(frame_of(spark, totals, TOTALS), features=3)
     rows = [(5, UNSEEN, math.log(3 / 7), math.log(1 / 6.5)), (5, 2, math.log(3 / 7), math.log(4.5 / 6.5))]
     assert_same_rows(model.table.where("label = 5").collect(), rows)
     cells = [(0, 0, 3.0), (1, 1, 3.0), (2, 2, 2.5), (3, None, None), (4, 0, 2.0), (4, 1, 2.0)]
-    predictions = model.predict(spark.createDataFrame(cells, CELLS))
+    predictions = model.predict(frame_of(spark, cells, CELLS))
     assert dict(predictions.select("id", "predicted").collect()) == {0: 1, 1: 2, 2: 5, 3: 5, 4: 1}
 
 
 def test_probabilities_survive_very_long_texts(spark):
     totals = [(1, UNSEEN, 1.0), (1, 0, 3.0), (5, UNSEEN, 1.0), (5, 1, 3.0)]
-    model = NaiveBayesModel.fit(spark.createDataFrame(totals, TOTALS), features=2)
-    predictions = model.predict(spark.createDataFrame([(0, 1, 1e9)], CELLS))
+    model = NaiveBayesModel.fit(frame_of(spark, totals, TOTALS), features=2)
+    predictions = model.predict(frame_of(spark, [(0, 1, 1e9)], CELLS))
     assert predictions.select(*map(model.probability, (1, 5, 3))).first() == (0.0, 1.0, 0.0)
 
 
 def test_without_training_examples_nothing_is_predicted(spark):
-    model = NaiveBayesModel.fit(spark.createDataFrame([], TOTALS), features=3)
-    predictions = model.predict(spark.createDataFrame([(0, 1, 1.0)], CELLS))
+    model = NaiveBayesModel.fit(frame_of(spark, [], TOTALS), features=3)
+    predictions = model.predict(frame_of(spark, [(0, 1, 1.0)], CELLS))
     assert predictions.select("id", "predicted", "score", model.probability(1)).collect() == [(0, None, None, None)]
 
 
 def test_a_fold_cannot_predict_a_class_that_only_it_holds(spark):
     def predicted(totals):
-        cells = spark.createDataFrame([(0, 0, 0, 9.0), (1, 1, 1, 9.0)], f"fold int, {CELLS}")
-        found = naive_bayes.cross_predict(cells, spark.createDataFrame(totals, f"fold int, {TOTALS}"), 2, 2, [1.0])
+        cells = frame_of(spark, [(0, 0, 0, 9.0), (1, 1, 1, 9.0)], f"fold int, {CELLS}")
+        found = naive_bayes.cross_predict(cells, frame_of(spark, totals, f"fold int, {TOTALS}"), 2, 2, [1.0])
         return dict(found.select("id", "predicted").collect())
 
     first_fold = [(0, 1, UNSEEN, 1.0), (0, 1, 0, 9.0)]
@@ -55,7 +56,7 @@ def test_a_fold_cannot_predict_a_class_that_only_it_holds(spark):
 def test_free_text_is_refused_as_a_label(spark, monkeypatch):
     monkeypatch.setattr(naive_bayes, "MAX_CLASSES", 2)
     with pytest.raises(ValueError, match="at most 2 classes"):
-        NaiveBayesModel.fit(spark.createDataFrame([(label, UNSEEN, 1.0) for label in range(3)], TOTALS), features=1)
+        NaiveBayesModel.fit(frame_of(spark, [(label, UNSEEN, 1.0) for label in range(3)], TOTALS), features=1)
 
 
 @pytest.mark.parametrize("idf_from_test_side", [True, False])
@@ -64,8 +65,8 @@ def test_saved_rating_model_equals_mllib(spark, tmp_path, idf_from_test_side):
     rng = random.Random(0)
     stars = rng.choices(reviews.RATINGS, k=120)
     lines = [(f"{n} " + " ".join(f"w{n * 3 + rng.randrange(12)}" for _ in range(6)),) for n in stars]
-    labelled = reviews.labelled_reviews(spark.createDataFrame(lines, "line string"), strict=False)
-    segmenter = Segmenter(spark.createDataFrame([], "word string"))
+    labelled = reviews.labelled_reviews(frame_of(spark, lines, "line string"), strict=False)
+    segmenter = Segmenter(frame_of(spark, [], "word string"))
     features = rating.featurize(labelled, segmenter).checkpoint()
     statistics = rating.rating_statistics(features).checkpoint()
     RatingModel.fit(statistics, segmenter, idf_from_test_side=idf_from_test_side).save(str(tmp_path))
@@ -91,11 +92,11 @@ def embedded(spark):
     rng = np.random.default_rng(0)
     points = (np.eye(4, 6)[np.arange(400) % 4] + 0.1 * rng.normal(size=(400, 6))) * rng.lognormal(0, 2, (400, 1))
     rows = [(n, point.tolist(), float(np.linalg.norm(point))) for n, point in enumerate([*points, np.zeros(6)])]
-    return spark.createDataFrame(rows, "doc_id bigint, embedding array<double>, norm double").coalesce(2).checkpoint()
+    return frame_of(spark, rows, "doc_id bigint, embedding array<double>, norm double").coalesce(2).checkpoint()
 
 
 def test_concept_classifier_learns_held_out_topics(spark, embedded):
-    labels = spark.createDataFrame([(n, "abcd"[n % 4], None) for n in range(300)], SCHEMAS["doc_topics"])
+    labels = frame_of(spark, [(n, "abcd"[n % 4], None) for n in range(300)], SCHEMAS["doc_topics"])
     rows = topics.classify_by_concepts(embedded, labels).collect()
     assert len(rows) == 401 and all(row.predicted for row in rows)
     assert np.mean([row.predicted == row.topic for row in rows if row.side == "test"]) > 0.95

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.frames import frame_of
 from tests.odd_tables import page
 from textlens.cli import main
 from textlens.operators.lsa import ConceptModel
@@ -25,7 +26,7 @@ def dump(tmp_path):
 
 
 def parquet(spark, path, rows, like):
-    spark.createDataFrame(rows, SCHEMAS[like]).write.parquet(str(path))
+    frame_of(spark, rows, SCHEMAS[like]).write.parquet(str(path))
     return str(path)
 
 

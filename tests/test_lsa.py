@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.feature import IDF, CountVectorizerModel
 
 from tests.compare import assert_same_rows
+from tests.frames import frame_of
 from textlens.operators import analysis, search, tfidf
 from textlens.operators.lsa import ConceptModel
 from textlens.plans import corpus as corpus_jobs
@@ -15,7 +16,7 @@ TEXTS = ["cat cat cat dog", "cat dog dog fish", "graph graph matrix", "graph mat
 
 def term_lists(spark, texts=TEXTS):
     rows = [(n, f"doc {n}", text.split()) for n, text in enumerate(texts, start=1)]
-    return spark.createDataFrame(rows, "doc_id bigint, title string, terms array<string>")
+    return frame_of(spark, rows, "doc_id bigint, title string, terms array<string>")
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,7 @@ def test_all_kinds_of_request(spark, model_folder, tmp_path, either_route):
         (6, "similar_terms", "Cat", None),
         (7, None, "cat", None),
     ]
-    table = spark.createDataFrame(requests, SCHEMAS["saved_probes"]).coalesce(1).checkpoint()
+    table = frame_of(spark, requests, SCHEMAS["saved_probes"])
     answers = corpus_jobs.answer_requests(model_folder, table, "probe_id", str(tmp_path))
     best_first = {
         1: {0: 1.0, 1: 0.943812, 4: 0.930937, 3: 0.345825, 2: 0.297858},
@@ -83,6 +84,13 @@ def test_all_kinds_of_request(spark, model_folder, tmp_path, either_route):
     assert dict(unanswered.collect()) == {5: "unknown to the model", 6: "unknown to the model", 7: "unknown kind"}
 
 
+def test_strict_answering_refuses_unknown_requests(spark, model_folder, tmp_path):
+    requests = frame_of(spark, [(1, "docs_for_term", "yak", None)], SCHEMAS["saved_probes"])
+    with pytest.raises(LookupError, match="yak"):
+        corpus_jobs.answer_requests(model_folder, requests, "probe_id", str(tmp_path), strict=True)
+    assert "answers" not in Store(spark, str(tmp_path))
+
+
 def test_a_folded_in_copy_lands_on_its_original(spark, model_folder):
     model = ConceptModel.load(spark, model_folder)
     folded = model.fold_in(analysis.count_terms(term_lists(spark, TEXTS[:5])))
@@ -93,7 +101,7 @@ def test_a_folded_in_copy_lands_on_its_original(spark, model_folder):
 
 def test_adding_the_same_documents_twice_changes_nothing(spark, matrix, tmp_path):
     ConceptModel.fit(matrix).save(str(tmp_path))
-    added = spark.createDataFrame([(7, "new", "cat cat cat dog")], "doc_id bigint, title string, text string")
+    added = frame_of(spark, [(7, "new", "cat cat cat dog")], "doc_id bigint, title string, text string")
     once, twice = (corpus_jobs.update_concept_model(str(tmp_path), added) for _ in range(2))
     assert twice.sigmas == pytest.approx(once.sigmas)
     assert sum(sigma**2 for sigma in twice.sigmas) == pytest.approx(twice.energy)
@@ -106,6 +114,6 @@ def test_a_matrix_of_zero_weights_has_no_concepts(spark):
     model = ConceptModel.fit(tfidf.fit_matrix(analysis.count_terms(term_lists(spark, ["cat dog"] * 3))))
     assert model.sigmas == [] and model.report().isEmpty()
     assert model.documents.select("embedding", "norm").distinct().collect() == [([], 0.0)]
-    request = spark.createDataFrame([(1, "cat")], "probe_id int, phrase string")
+    request = frame_of(spark, [(1, "cat")], "probe_id int, phrase string")
     found = search.docs_for_term(model, request, "probe_id").select("rank", "doc_id", "score")
     assert sorted(found.collect()) == [(1, 3, 0.0), (2, 2, 0.0), (3, 1, 0.0)]

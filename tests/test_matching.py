@@ -4,6 +4,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.frames import frame_of
 from textlens.operators import dense, matching, neighbours
 from textlens.operators.matching import Ranking
 
@@ -43,7 +44,7 @@ def test_every_row_is_scored_against_every_probe(spark, either_route):
 
 
 def test_group_means(spark):
-    rows = spark.createDataFrame([(1, [1.0, 2.0]), (1, [3.0, 6.0]), (2, [5.0, 0.0])], "label int, vector array<double>")
+    rows = frame_of(spark, [(1, [1.0, 2.0]), (1, [3.0, 6.0]), (2, [5.0, 0.0])], "label int, vector array<double>")
     assert dict(dense.mean_vectors(rows, ["label"], "vector").collect()) == {1: [2.0, 4.0], 2: [5.0, 0.0]}
 
 
@@ -60,5 +61,6 @@ def test_approximate_search_reaches_its_recall(spark, monkeypatch, exact_routing
     scores = probes @ items.T
     true_scores = np.take_along_axis(scores, chosen, axis=1)
     np.testing.assert_allclose(found["score"].to_numpy().reshape(900, 10), true_scores, atol=1e-9)
-    assert np.mean(true_scores >= np.sort(scores)[:, -10, None] - 1e-9) >= 0.9
-    assert (chosen[::3] == chosen[0]).all()
+    hits = true_scores >= np.sort(scores)[:, -10, None] - 1e-9
+    assert hits.mean() >= 0.9
+    assert hits[::3].all() and (chosen[::3] == chosen[0]).all()

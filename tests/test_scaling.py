@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textlens import runtime
-from textlens.operators import profiling
+from textlens.operators import keywords, profiling
 from textlens.operators.ranking import number_rows, top_n
 from textlens.queries import corpus, reviews, search, wiki
 
@@ -40,6 +40,13 @@ def test_segmenting_and_hashing_add_no_shuffle(spark, tables, plan):
     assert shuffles(text) == 1 and text.count("ArrowEvalPython") == 1
 
 
+def test_group_keywords_segment_each_text_once(spark, tables, plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(keywords, "checkpoint", lambda frame: plans.append(plan(frame)) or runtime.checkpoint(frame))
+    reviews.film_keywords(spark, tables)
+    assert "".join(plans).count("ArrowEvalPython") == 1
+
+
 def test_search_shuffles_only_the_best_of_each_task(spark, tables, run, plan):
     text = plan(search.docs_for_query(spark, tables))
     assert shuffles(text) == 1 and "Join" not in text and "Cartesian" not in text

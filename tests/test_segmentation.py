@@ -5,12 +5,13 @@ import random
 import pytest
 
 from tests import brute_force
+from tests.frames import frame_of
 from textlens.operators.segmentation import Segmenter
 
 
 def segmented(spark, entries, texts, smart=False):
-    segmenter = Segmenter(spark.createDataFrame([(entry,) for entry in entries], "word string"), smart=smart)
-    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    segmenter = Segmenter(frame_of(spark, [(entry,) for entry in entries], "word string"), smart=smart)
+    rows = frame_of(spark, list(enumerate(texts)), "id int, text string")
     return [row.words for row in sorted(segmenter.segment(rows, ["id"]).collect())]
 
 

@@ -2,11 +2,12 @@ import os
 
 import pytest
 
+from tests.frames import frame_of
 from textlens.sources.store import Store
 
 
 def rows(spark, **values):
-    return spark.createDataFrame(list(values.items()), "key string, value int").repartition(1)
+    return frame_of(spark, list(values.items()), "key string, value int").repartition(1)
 
 
 def test_tables_of_a_commit_appear_together(spark, tmp_path):
@@ -36,13 +37,16 @@ def test_a_failed_commit_removes_its_own_files_and_no_others(spark, tmp_path):
 
 
 def test_upserts_supersede_and_survive_compaction(spark, tmp_path, either_route):
-    store = Store(spark, str(tmp_path))
+    store = Store(spark, str(tmp_path / "a folder+name"))
     for values in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}):
         with store.commit() as commit:
             commit.upsert("current", rows(spark, **values), ["key"])
             commit.append("history", rows(spark, **values))
     assert dict(store.read("current").collect()) == {"a": 1, "b": 3, "c": 2}
     assert dict(store.lookup("current", rows(spark, b=0, z=0)).collect()) == {"b": 3}
+    narrowed = store.lookup("current", rows(spark, c=0), wide=True)
+    assert dict(narrowed.collect()) == {"c": 2} and len(narrowed.inputFiles()) == 1
+    assert store.lookup("current", rows(spark, z=0), wide=True).isEmpty()
     assert store.unused_folders() == []
 
     store.compact()

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.mllib.linalg.distributed import RowMatrix
 
+from tests.frames import frame_of
 from textlens.operators import sparse, svd
 from textlens.operators.sparse import Basis, SparseMatrix
 
@@ -28,7 +29,7 @@ def with_spectrum(sigmas, columns):
 
 def as_rows(spark, dense, partitions=3):
     rows = [(n, np.flatnonzero(row).tolist(), row[row != 0].tolist()) for n, row in enumerate(dense)]
-    return spark.createDataFrame(rows, "id int, term_ids array<int>, weights array<double>").repartition(partitions)
+    return frame_of(spark, rows, "id int, term_ids array<int>, weights array<double>").repartition(partitions)
 
 
 def assert_leading_factors(factors, dense, k):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
+from tests.frames import frame_of
 from tests.odd_tables import page
 from textlens.functions.wikitext import plain_text
 from textlens.operators import wiki
@@ -17,7 +18,7 @@ from textlens.sources.wiki_dump import read_page_blocks
 
 
 def blocks(spark, *pages):
-    return spark.createDataFrame(list(enumerate(pages)), "edit_id bigint, page_xml string").coalesce(2)
+    return frame_of(spark, list(enumerate(pages)), "edit_id bigint, page_xml string").coalesce(2)
 
 
 def rendered(spark, sources):

@@ -25,8 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("textlens").setLevel(logging.INFO)
+    spark = session_builder().config(map=dict(options.conf)).getOrCreate()
     try:
-        result = options.command(session_builder().getOrCreate(), options)
+        result = options.command(spark, options)
     except UsageError as error:
         parser.error(str(error))
     result.show(options.show, truncate=120)
@@ -92,6 +93,11 @@ def show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Store(spark, require_path(spark, options.output, "an output folder")).read(options.table)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _ARGUMENTS = {
     "dump": {"help": "the dump's XML files"},
     "model": {"help": "a folder that a model was saved to"},
@@ -110,6 +116,7 @@ _ARGUMENTS = {
     "--spaced": {"action": "store_true", "help": "allow white space within a review"},
     "--smart": {"action": "store_true", "help": "settle overlapping words over whole runs, not by longest match"},
     "--apply-idf": {"action": "store_true", "help": "weight the posts' words like those of the training set"},
+    "--conf": {"type": _setting, "action": "append", "default": [], "help": "a Spark setting, as NAME=VALUE"},
     "--show": {"type": int, "default": 10, "help": "rows of the result to print (default: %(default)s)"},
 }
 
@@ -133,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in _COMMANDS.items():
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        for name in (*names.split(), "--show"):
+        for name in (*names.split(), "--conf", "--show"):
             subparser.add_argument(name, **_ARGUMENTS[name])
     return parser
 

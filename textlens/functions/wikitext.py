@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An opener that never closes is captured with the rest of the text and put back. That keeps it,
-# and spares every later opener the same fruitless search.
-COMMENT = r"(?s)<!--.*?-->|(<!--.*)"
-REF_ELEMENT = r"(?s)<ref(?:\s[^<>]*+)?>.*?</ref\s*+>|(<ref(?:\s[^<>]*+)?>.*)"
+# An opener that never closes is captured with the rest of the text and put back. That keeps it, and
+# spares every later opener the same fruitless search. Starting with a literal lets the search skip ahead.
+COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
+REF_ELEMENT = r"(?s)<ref(?=>|\s[^<>]*+>)(?:.*?</ref\s*+>|(?<=(<ref))(.*))"
 EMPTY_REF = r"<ref(?:\s[^<>]*)?/>"
 
 # Bracket pairs that hold no further bracket of their own kind.
@@ -37,12 +37,12 @@ def plain_text(wikitext: Column) -> Column:
     Comments, footnotes, templates, tables, media and category links are removed at any depth of
     nesting. Other links give way to their labels. Unmatched brackets stay as they are.
     """
-    text = F.regexp_replace(wikitext, COMMENT, "$1")
+    text = F.regexp_replace(wikitext, COMMENT, "$1$2")
     text = F.regexp_replace(text, EMPTY_REF, "")
-    text = F.regexp_replace(text, REF_ELEMENT, "$1")
-    text = _from_the_inside(text, "{", INNERMOST_TEMPLATE, "")
-    text = _from_the_inside(text, "{", INNERMOST_TABLE, "")
-    text = _from_the_inside(text, "[", INNERMOST_LINK, "$1")
+    text = F.regexp_replace(text, REF_ELEMENT, "$1$2")
+    text = _from_the_inside(text, "{{", INNERMOST_TEMPLATE, "")
+    text = _from_the_inside(text, "{|", INNERMOST_TABLE, "")
+    text = _from_the_inside(text, "[[", INNERMOST_LINK, "$1")
     text = F.regexp_replace(text, EXTERNAL_LINK, "$1")
     for markup in (TAG, EMPHASIS_MARKS, HEADING_MARKS):
         text = F.regexp_replace(text, markup, "")
@@ -51,24 +51,25 @@ def plain_text(wikitext: Column) -> Column:
     return F.trim(F.regexp_replace(text, LOOSE_SPACE, " "))
 
 
-def _from_the_inside(text: Column, bracket: str, innermost: str, replacement: str) -> Column:
+def _from_the_inside(text: Column, opener: str, innermost: str, replacement: str) -> Column:
     """Replace innermost bracket pairs, level by level, until none is left.
 
-    Every level uses up a bracket, so their number bounds the depth. Steps after the first one that
-    changes nothing do no work.
+    Every level uses up a bracket, so their number bounds the depth. Once a step has changed nothing
+    or has left no opener, the remaining ones do no work.
     """
 
-    def peel(state: Column, _: Column) -> Column:
-        peeled = F.regexp_replace(state["text"], innermost, replacement)
-        size = F.octet_length(state["text"])
-        return F.when(size == state["size_before"], state).otherwise(
-            F.struct(peeled.alias("text"), size.alias("size_before"))
-        )
+    def state(value: Column, changed: Column) -> Column:
+        return F.struct(value.alias("text"), (changed & value.contains(opener)).alias("unfinished"))
+
+    def peel(current: Column, _: Column) -> Column:
+        peeled = F.regexp_replace(current["text"], innermost, replacement)
+        following = _let(peeled, lambda value: state(value, value != current["text"]))
+        return F.when(current["unfinished"], following).otherwise(current)
 
     def peel_all(value: Column) -> Column:
-        brackets = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(bracket)))
-        start = F.struct(value.alias("text"), F.lit(-1).alias("size_before"))
-        return F.aggregate(F.array_repeat(F.lit(0), brackets), start, peel, lambda state: state["text"])
+        brackets = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(opener[0])))
+        peeled = F.aggregate(F.array_repeat(F.lit(0), brackets), state(value, F.lit(True)), peel)
+        return F.when(value.contains(opener), peeled["text"]).otherwise(value)
 
     return _let(text, peel_all)
 

@@ -29,7 +29,8 @@ def document_keywords(matrix: tfidf.TermMatrix, n: int = TOP_N) -> DataFrame:
 
 def group_keywords(texts: DataFrame, group: str, n: int = TOP_N) -> DataFrame:
     """``group, rank, word, tf, weight``, with the ``words`` of all rows of a group as one document."""
-    words = texts.select(group, F.explode("words").alias("word"))
+    # A plain explode would make Spark compute the words a second time, to filter out empty lists early.
+    words = texts.select(group, F.explode_outer("words").alias("word")).dropna(subset=["word"])
     counts = checkpoint(words.groupBy(group, "word").agg(F.count("*").alias("tf")))
     groups = counts.select(group).distinct().count()
     weights = checkpoint(counts.groupBy("word").agg(tfidf.idf(F.lit(groups), F.count("*")).alias("idf")))

@@ -79,6 +79,7 @@ class ConceptModel:
     def write(self, commit: Commit) -> None:
         """Add the model to a commit that may hold other tables too."""
         commit.properties.update(sigmas=self.sigmas, energy=self.energy)
+        commit.replace("concepts", self.concepts())
         commit.replace("terms", self.terms)
         commit.replace("documents", self.documents)
 

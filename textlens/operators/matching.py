@@ -30,6 +30,9 @@ TILE_ROWS = 32_768
 # Scores held in memory at a time within a task.
 _SCORES_AT_ONCE = 1 << 19
 
+# The column that says how many probes a row stands for.
+COPIES = "_copies"
+
 Scorer = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
 
@@ -97,10 +100,11 @@ def without_self(matches: DataFrame, own_id: str, ranking: Ranking) -> DataFrame
 
 
 def once_per_vector(probes: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run ``search`` on the distinct probe vectors and hand its answers to all their copies."""
+    """Run ``search`` on the distinct probe vectors, with their :data:`COPIES`, and hand its answers to all."""
+    copies = F.sum(COPIES) if COPIES in probes.columns else F.count("*")
     marked = probes.withColumn("_vector_id", fingerprint())
-    distinct = checkpoint(marked.select("_vector_id", "vector").dropDuplicates(["_vector_id"]))
-    answers = broadcast_if_small(checkpoint(search(distinct)))
+    distinct = checkpoint(marked.groupBy("_vector_id").agg(copies.alias(COPIES), F.first("vector").alias("vector")))
+    answers = broadcast_if_small(checkpoint(search(distinct).drop(COPIES)))
     return marked.drop("vector").join(answers, "_vector_id").drop("_vector_id")
 
 

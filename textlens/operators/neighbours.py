@@ -2,8 +2,9 @@
 
 Items are grouped into cells around randomly drawn leaders (cluster pruning; Chierichetti et al.,
 2007), and a probe is scored only against the cells that look best for it. How many cells that takes
-is measured rather than assumed: a few hundred probes are answered exactly, and the number is raised
-until they would have found the wanted share of their true matches. Every returned score is exact.
+is measured rather than assumed: a trial of a few hundred probes is answered exactly, and shows how far
+down their lists of cells the true matches lie. Probes enter the trial in proportion to their copies,
+so a hot one, whose errors would be multiplied, always gets its exact answer. All scores are exact.
 """
 
 from __future__ import annotations
@@ -17,111 +18,125 @@ from pyspark.sql import functions as F
 from textlens.functions import vectors
 from textlens.operators import matching
 from textlens.operators.dense import sum_vectors
-from textlens.operators.matching import Ranking
+from textlens.operators.matching import COPIES, Ranking
 from textlens.operators.ranking import top_n
 from textlens.runtime import broadcast_if_small, checkpoint
 
 log = logging.getLogger(__name__)
 
+TRIAL_PROBES = 200
+
 # Cells grow with the square root of the item count up to this mean size; after that they multiply.
 MAX_MEAN_CELL = 2_048
 
 # With more leaders or cells than this, the search for the nearest ones is itself approximate.
 EXACT_ROUTING = 65_536
 
-_TRIAL_PROBES = 400
+_MIN_LEADERS = 32
+
+# Data that would need more visits than this has no useful cells, and is searched exactly.
 _MAX_VISITS = 128
 
 
 def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float = 0.95) -> DataFrame:
     """Like :func:`~textlens.operators.matching.top_matches`, but finds about ``recall`` of the best items.
 
-    Every probe still gets a full list, and probes with equal vectors get equal lists.
+    Every probe still gets a full list, and probes with equal vectors get equal lists. A probe that
+    stands for several requests may give their number in a :data:`~textlens.operators.matching.COPIES` column.
     """
     # Of many copies of one vector, only those that win the tie can be in any list.
     marked = items.withColumn("_copy_of", matching.fingerprint())
-    contenders = top_n(marked, ["_copy_of"], [ranking.tie_order()], ranking.n)
-    items = checkpoint(contenders.drop("_copy_of", "rank"))
-    return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, items, ranking, recall))
+    contenders = checkpoint(top_n(marked, ["_copy_of"], [ranking.tie_order()], ranking.n).select(items.columns))
+    return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, contenders, ranking, recall))
 
 
 def _search(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float) -> DataFrame:
-    item_count = items.count()
-    if item_count <= 4 * ranking.n:
+    copies = F.col(COPIES) if COPIES in probes.columns else F.lit(1)
+    item_count, demand = items.count(), probes.agg(F.sum(copies)).first()[0] or 0
+    if item_count <= _MIN_LEADERS or demand <= TRIAL_PROBES:
         return matching.match_stored(probes, items, ranking)
-    placed = checkpoint(_place_in_cells(items, item_count, ranking.item_id, recall))
-    cells = checkpoint(_describe_cells(placed))
-    visits = _visits_needed(probes, placed, cells, ranking, recall)
+
+    index = _CellIndex(items, item_count, ranking, recall)
+    in_trial = _drawn(F.struct(*matching.probe_key(probes)), copies * TRIAL_PROBES / demand, salt=0)
+    trial, others = checkpoint(probes.where(in_trial)), probes.where(~in_trial)
+    exact = checkpoint(matching.match_stored(trial, index.items, ranking))
+    visits = index.visits_needed(trial, exact)
     log.info("%d items; a probe visits %s cells", item_count, visits or "all")
-    if visits is None:
-        return matching.match_stored(probes, items, ranking)
+    rest = index.search(others, visits) if visits else matching.match_stored(others, items, ranking)
+    return rest.unionByName(exact.drop("_cell"))
+
+
+class _CellIndex:
+    """Items grouped by their nearest leader and, as long vectors win dot products, by order of length.
+
+    :ivar items: the items, each with its ``_cell``.
+    """
 
-    key = matching.probe_key(probes)
-    nearest = _nearest(probes, cells, Ranking("cell", max(visits, ranking.n)), item_count, recall)
-    seen_before = F.sum("members").over(Window.partitionBy(*key).orderBy("rank")) - F.col("members")
-    routes = checkpoint(
-        nearest.withColumn("list_is_short", seen_before < ranking.n)
-        .where((F.col("rank") <= visits) | F.col("list_is_short"))
-        .select(*key, F.col("cell").alias("_cell"), "members")
-    )
-    tiles = routes.groupBy("_cell").agg(
-        F.ceil(F.count("*") / matching.TILE_ROWS).alias("_probe_tiles"),
-        F.ceil(F.max("members") / matching.TILE_ROWS).alias("_item_tiles"),
-    )
-    tiles = broadcast_if_small(checkpoint(tiles))
-    visitors = routes.drop("members").join(tiles, "_cell").join(probes, key)
-    return ranking.best(matching.score_in_tiles(visitors, placed.join(tiles, "_cell"), ranking.best_in_block), key)
-
-
-def _nearest(probes: DataFrame, targets: DataFrame, ranking: Ranking, item_count: int, recall: float) -> DataFrame:
-    """Route probes to leaders or cells, through an index of its own where these are very many."""
-    if not EXACT_ROUTING < targets.count() <= item_count / 2:
-        return matching.match_stored(probes, targets, ranking)
-    # Both sides are packed, so that their column names cannot meet those of the inner index.
-    packed_probes = probes.select(F.struct(*matching.probe_key(probes)).alias("probe"), "vector")
-    packed_targets = targets.select(
-        F.col(ranking.item_id).alias("target_id"), F.struct(*targets.drop("vector").columns).alias("target"), "vector"
-    )
-    found = _search(packed_probes, packed_targets, Ranking("target_id", ranking.n), 1 - (1 - recall) / 4)
-    return found.select("probe.*", "target.*", "rank")
-
-
-def _place_in_cells(items: DataFrame, item_count: int, item_id: str, recall: float) -> DataFrame:
-    """Add ``_cell``: an item's nearest leader and, as long vectors win dot products, its order of length."""
-    leader_count = min(max(2 * math.sqrt(item_count), item_count / MAX_MEAN_CELL), item_count)
-    drawn = items.where(_drawn(F.col(item_id), max(leader_count, 32) / item_count, salt=item_count))
-    leaders = checkpoint(drawn.select(F.col(item_id).alias("leader"), _with_length(F.lit(1.0)).alias("vector")))
-    directions = items.select(item_id, _with_length(F.lit(1.0)).alias("vector"))
-    led = _nearest(directions, leaders, Ranking("leader", 1), item_count, recall).select(item_id, "leader")
-    octave = F.rint(F.log2(vectors.norm(F.col("vector")))).cast("int")
-    return items.join(led, item_id).withColumn("_cell", F.xxhash64("leader", octave)).drop("leader")
-
-
-def _describe_cells(placed: DataFrame) -> DataFrame:
-    """Per cell, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
-    reach = F.max(vectors.norm(F.col("vector")))
-    sizes = placed.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
-    return (
-        sum_vectors(placed, ["_cell"], "vector")
-        .join(sizes, "_cell")
-        .select(F.col("_cell").alias("cell"), "members", _with_length(F.col("reach")).alias("vector"))
-    )
-
-
-def _visits_needed(
-    probes: DataFrame, placed: DataFrame, cells: DataFrame, ranking: Ranking, recall: float
-) -> int | None:
-    """How many cells a probe must visit to reach ``recall``, or None if the cells are of no help."""
-    key = matching.probe_key(probes)
-    trial = checkpoint(probes.where(_drawn(F.struct(*key), _TRIAL_PROBES / max(probes.count(), 1), salt=0)))
-    true_matches = matching.match_stored(trial, placed.select(ranking.item_id, "_cell", "vector"), ranking)
-    cell_order = matching.match_stored(trial, cells.drop("members"), Ranking("cell", _MAX_VISITS))
-    found_at = true_matches.select(*key, F.col("_cell").alias("cell")).join(cell_order, [*key, "cell"], "left")
-    visits = found_at.agg(F.percentile(F.coalesce("rank", F.lit(_MAX_VISITS + 1)), recall)).first()[0]
-    return math.ceil(visits) if visits is not None and visits <= _MAX_VISITS else None
-
-
-def _drawn(key: Column, share: float, salt: int) -> Column:
+    def __init__(self, items: DataFrame, item_count: int, ranking: Ranking, recall: float):
+        self._item_count = item_count
+        self._ranking = ranking
+        self._recall = recall
+        self.items = checkpoint(self._place_in_cells(items))
+        self._cells = checkpoint(self._describe_cells())
+
+    def visits_needed(self, trial: DataFrame, true_matches: DataFrame) -> int | None:
+        """How many cells a probe must visit to reach the wanted recall, or None if too many."""
+        cell_order = matching.match_stored(trial, self._cells, Ranking("cell", _MAX_VISITS))
+        place = [*matching.probe_key(trial), "cell"]
+        found_at = true_matches.withColumnRenamed("_cell", "cell").select(place).join(cell_order, place, "left")
+        visits = found_at.agg(F.percentile(F.coalesce("rank", F.lit(_MAX_VISITS + 1)), self._recall)).first()[0]
+        return math.ceil(visits) if visits is not None and visits <= _MAX_VISITS else None
+
+    def search(self, probes: DataFrame, visits: int) -> DataFrame:
+        """Each probe's best items in its ``visits`` most promising cells, and in more if its list is not yet full."""
+        key, ranking = matching.probe_key(probes), self._ranking
+        seen_before = F.sum("members").over(Window.partitionBy(*key).orderBy("rank")) - F.col("members")
+        routes = checkpoint(
+            self._nearest(probes, self._cells, Ranking("cell", max(visits, ranking.n)))
+            .withColumn("list_is_short", seen_before < ranking.n)
+            .where((F.col("rank") <= visits) | F.col("list_is_short"))
+            .select(*key, F.col("cell").alias("_cell"), "members")
+        )
+        layout = routes.groupBy("_cell").agg(
+            F.ceil(F.count("*") / matching.TILE_ROWS).alias("_probe_tiles"),
+            F.ceil(F.max("members") / matching.TILE_ROWS).alias("_item_tiles"),
+        )
+        layout = broadcast_if_small(checkpoint(layout))
+        visitors = routes.drop("members").join(layout, "_cell").join(probes, key)
+        scored = matching.score_in_tiles(visitors, self.items.join(layout, "_cell"), ranking.best_in_block)
+        return ranking.best(scored, key)
+
+    def _place_in_cells(self, items: DataFrame) -> DataFrame:
+        item_id, count = self._ranking.item_id, self._item_count
+        leader_share = max(_MIN_LEADERS, 2 * math.sqrt(count), count / MAX_MEAN_CELL) / count
+        directions = items.select(item_id, _with_length(F.lit(1.0)))
+        leaders = checkpoint(directions.where(_drawn(F.col(item_id), leader_share, salt=count)))
+        led = self._nearest(directions, leaders.toDF("leader", "vector"), Ranking("leader", 1))
+        octave = F.rint(F.log2(vectors.norm(F.col("vector")))).cast("int")
+        cell = F.xxhash64("leader", octave).alias("_cell")
+        return items.join(led.select(item_id, "leader"), item_id).select(*items.columns, cell)
+
+    def _describe_cells(self) -> DataFrame:
+        """Per ``cell``, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
+        reach = F.max(vectors.norm(F.col("vector")))
+        sizes = self.items.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
+        summed = sum_vectors(self.items, ["_cell"], "vector").join(sizes, "_cell")
+        return summed.select(F.col("_cell").alias("cell"), "members", _with_length(F.col("reach")))
+
+    def _nearest(self, probes: DataFrame, targets: DataFrame, ranking: Ranking) -> DataFrame:
+        """Route probes to leaders or cells, through a smaller index of their own if these are very many."""
+        if self._item_count <= EXACT_ROUTING or not EXACT_ROUTING < targets.count() <= self._item_count / 2:
+            return matching.match_stored(probes, targets, ranking)
+        # Both sides are packed, so that their column names cannot meet those of the inner index.
+        packed_probes = probes.select(F.struct(*matching.probe_key(probes)).alias("probe"), "vector")
+        target = F.struct(*targets.drop("vector").columns).alias("target")
+        packed_targets = targets.select(F.col(ranking.item_id).alias("target_id"), target, "vector")
+        stricter = 1 - (1 - self._recall) / 4
+        found = _search(packed_probes, packed_targets, Ranking("target_id", ranking.n), stricter)
+        return found.select("probe.*", "target.*", "rank")
+
+
+def _drawn(key: Column, share: Column | float, salt: int) -> Column:
     """A repeatable random choice of about ``share`` of the keys."""
     return F.xxhash64(F.lit(salt), key) / 2.0**64 + 0.5 <= share
 
@@ -130,4 +145,4 @@ def _with_length(length: Column) -> Column:
     """The ``vector`` column rescaled to a length. A zero vector stays as it is."""
     vector = F.col("vector")
     stretch = F.nullif(F.try_divide(vectors.norm(vector), length), F.lit(0.0))
-    return vectors.divide(vector, F.coalesce(stretch, F.lit(1.0)))
+    return vectors.divide(vector, F.coalesce(stretch, F.lit(1.0))).alias("vector")

@@ -101,12 +101,13 @@ class RatingModel:
         with Store(self.weights.table.sparkSession, path).commit() as commit:
             self.write(commit)
 
-    def write(self, commit: Commit) -> None:
-        """Add the model to a commit that may hold other tables too."""
+    def write(self, commit: Commit) -> RatingModel:
+        """Add the model to a commit that may hold other tables too, and return it as read back."""
         commit.properties.update(documents=self.weights.documents, smart=self.segmenter.smart)
-        commit.replace("classifier", self.classifier.table)
-        commit.replace("idf", self.weights.table)
         commit.replace("dictionary", self.segmenter.dictionary)
+        classifier = NaiveBayesModel(commit.replace("classifier", self.classifier.table), hashing.BUCKETS)
+        weights = BucketWeights(commit.replace("idf", self.weights.table), self.weights.documents)
+        return RatingModel(classifier, weights, self.segmenter)
 
     def as_table(self) -> DataFrame:
         """``rating, bucket, log_prior, log_theta``. Bucket -1 stands for all that a rating has not seen."""
@@ -130,7 +131,7 @@ class RatingModel:
     def indicative_words(self, words: DataFrame, n: int = TOP_N) -> DataFrame:
         """For each class, the distinct ``word`` rows whose buckets set it furthest above all other classes."""
         hashed = hashing.hash_words(words.withColumn("words", F.array("word")))
-        margins = self.classifier.margins(hashed.select("word", F.explode("buckets").alias("feature")))
+        margins = self.classifier.margins(hashed.select("word", F.explode_outer("buckets").alias("feature")))
         best = top_n(margins, ["label"], [by_score("margin"), "word"], n)
         return best.select(F.col("label").alias("rating"), "rank", "word", F.col("feature").alias("bucket"), "margin")
 

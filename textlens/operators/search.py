@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import tfidf
 from textlens.operators.lsa import ConceptModel, unit_vectors
-from textlens.operators.matching import Ranking, top_matches, without_self
+from textlens.operators.matching import COPIES, Ranking, top_matches, without_self
 from textlens.operators.neighbours import approximate_matches
 from textlens.operators.ranking import TOP_N, by_score, rank_score, top_n
 from textlens.runtime import broadcast_if_small, checkpoint
@@ -181,8 +181,8 @@ def approximate_docs_for_query(
     """:func:`docs_for_query` for a log too large to score against every document."""
     asked = checkpoint(query_vectors(model.terms, requests, key).where(F.size("term_ids") > 0))
     asked = asked.withColumn("term_set", F.sha2(F.col("term_ids").cast("string"), 256))
-    distinct = model.basis.project(asked.drop(key).dropDuplicates(["term_set"]), ["term_set"])
-    probes = distinct.select("term_set", F.col("embedding").alias("vector"))
+    distinct = asked.groupBy("term_set", "term_ids", "weights").agg(F.count("*").alias(COPIES))
+    probes = model.basis.project(distinct, ["term_set"]).select("term_set", COPIES, F.col("embedding").alias("vector"))
     matches = approximate_matches(probes, _document_items(model).drop("title"), Ranking("doc_id", n), recall)
     return asked.join(broadcast_if_small(matches), "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
 

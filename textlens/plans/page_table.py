@@ -53,7 +53,8 @@ class PageTable:
         if self._analyzer:
             signed = changed.withColumn("sign", F.lit(1))
             if _PAGES in self.store:
-                signed = signed.unionByName(self.store.lookup(_PAGES, changed).withColumn("sign", F.lit(-1)))
+                replaced = self.store.lookup(_PAGES, changed, wide=True)
+                signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
             commit.append(_TERM_CHANGES, self._term_changes(signed))
 
     def pages(self) -> DataFrame:
@@ -84,8 +85,9 @@ class PageTable:
         rivals = compared.where((revision == stored_revision) & (F.md5("page_xml") != F.col("xml_hash")))
         if rivals.isEmpty():
             return newer
-        stored_xml = self.store.lookup(_PAGES, rivals).select("page_id", F.col("page_xml").alias("stored_xml"))
-        winners = rivals.join(stored_xml, "page_id").where(F.col("page_xml") > F.col("stored_xml"))
+        xml = F.col("page_xml")
+        stored_xml = self.store.lookup(_PAGES, rivals, wide=True).select("page_id", xml.alias("stored_xml"))
+        winners = rivals.join(stored_xml, "page_id").where(xml > F.col("stored_xml"))
         return newer.unionByName(winners.drop("stored_xml"))
 
     def _term_changes(self, signed_pages: DataFrame) -> DataFrame:

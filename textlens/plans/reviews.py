@@ -32,13 +32,11 @@ def train_classifier(
     segmenter = Segmenter(dictionary, smart=smart)
     features = checkpoint(rating.featurize(reviews.labelled_reviews(lines, strict), segmenter))
     statistics = checkpoint(rating.rating_statistics(features))
-    model = RatingModel.fit(statistics, segmenter, smoothing=smoothing)
-
     train_rows = F.lit(hashing.document_count(rating.on_side(statistics, "train"))).cast("bigint")
-    tested = evaluation.accuracy(model.predict(rating.on_side(features, "test"), "review_id", "rating"), "rating")
-    report = tested.select(train_rows.alias("train_rows"), F.col("total").alias("test_rows"), "correct", "accuracy")
     with Store(spark, model_folder).commit() as commit:
-        model.write(commit)
+        saved = RatingModel.fit(statistics, segmenter, smoothing=smoothing).write(commit)
+        tested = evaluation.accuracy(saved.predict(rating.on_side(features, "test"), "review_id", "rating"), "rating")
+        report = tested.select(train_rows.alias("train_rows"), F.col("total").alias("test_rows"), "correct", "accuracy")
         return commit.replace("evaluation", report)
 
 

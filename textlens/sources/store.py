@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,11 +53,19 @@ class Store:
         untouched = self._scan(entry, parts[:1]).join(broadcast_if_small(changes.select(*key)), key, "left_anti")
         return untouched.drop(_VERSION).unionByName(_newest(changes, key))
 
-    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
-        """The current rows of a keyed table whose key occurs in ``keys``."""
+    def lookup(self, table: str, keys: DataFrame, *, wide: bool = False) -> DataFrame:
+        """The current rows of a keyed table whose key occurs in ``keys``.
+
+        :param wide: the rows are large, so first read the key column alone to find the files that hold them.
+        """
         entry = self._entry(table)
         key = entry["key"]
-        return _newest(self._scan(entry, entry["parts"]).join(broadcast_if_small(keys.select(*key)), key, "semi"), key)
+        rows, wanted = self._scan(entry, entry["parts"]), broadcast_if_small(keys.select(*key))
+        if wide:
+            holders = rows.select(*key, "_metadata.file_path").join(wanted, key, "semi").select("file_path").distinct()
+            files = [unquote(row.file_path) for row in holders.collect()]
+            rows = self.spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)
+        return _newest(rows.join(wanted, key, "semi"), key)
 
     @contextmanager
     def commit(self, **properties: Any) -> Iterator[Commit]:

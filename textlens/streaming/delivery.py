@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textlens.runtime import cached
 from textlens.sources.store import Commit, Store
 
+# State grows with the distinct input, so it is kept on disk unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_arrivals(stream: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
     """Each distinct combination of ``columns`` once, in the micro-batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
     the shuffle, and ``current_timestamp`` is fixed for a micro-batch, even a replayed one, so equal
-    first and last times mark a new row. A repeat may come after any delay, so there is no watermark:
-    run a long-lived stream on the RocksDB state store.
+    first and last times mark a new row. A repeat may come after any delay, so there is no watermark.
     """
     batch_time = F.col("_batch_time")
     return (
@@ -52,4 +60,18 @@ def commit_batches(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.path}/_stream")
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(commit_once).start()
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        return triggered.foreachBatch(commit_once).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the length of a block. A stream keeps those that it started with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

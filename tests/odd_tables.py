@@ -121,6 +121,7 @@ def _odd_rows(first_doc: dict) -> dict[str, list[tuple]]:
             ("oddtie", "zed", "verb", 5),
             ("oddtie", "abc", "noun", 5),
             ("oddtie", "aaa", None, None),
+            ("oddpair", "classless", None, 1),
             (None, "nothing", "noun", 1),
         ],
         "stop_words": [("oddstop\noddpair",), ("THE",)],

@@ -75,6 +75,18 @@ def test_stop_words_can_ignore_case(spark, lexicon):
     assert column(analyzer.terms(documents(spark, "The mice of Paris")), "terms") == [["mouse"]]
 
 
+def test_terms_do_not_depend_on_the_locale(spark, lexicon):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        terms = Analyzer(lexicon, words(spark)).terms(documents(spark, "IRIS IRÍS ΟΔΟΣ"))
+        assert column(terms, "terms") == [["iris", "irís", "οδος"]]
+    finally:
+        locales.setDefault(original)
+    assert "collat" not in terms.schema.json().lower()
+
+
 def test_english_defaults(spark):
     assert len(english.stop_words()) == 174
     terms = load_analyzer(spark).terms(documents(spark, "The cats and mice. An mp3 of cats!", "it is of the"))

@@ -77,8 +77,8 @@ def test_verdicts(spark):
         (page(1, "", "a"), "corrupt"),
         (None, "corrupt"),
     ]
-    judged = wiki.parse_pages(blocks(spark, *(xml for xml, _ in cases))).orderBy("edit_id").select(wiki.verdict())
-    assert [row[0] for row in judged.collect()] == [verdict for _, verdict in cases]
+    found = wiki.parse_pages(blocks(spark, *(xml for xml, _ in cases))).orderBy("edit_id").select(wiki.verdict())
+    assert [row[0] for row in found.collect()] == [verdict for _, verdict in cases]
 
 
 def test_merges_can_be_repeated_reordered_and_interrupted(spark, tmp_path, monkeypatch):

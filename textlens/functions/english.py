@@ -6,6 +6,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textlens.functions.text import lower_case
+
 # Entries of Spark's English stop list that are also content words or mere fragments, and so are kept.
 NOT_STOP_WORDS = {"can", "don", "just", "now", "s", "t", "will"}
 
@@ -64,7 +66,7 @@ def stop_words() -> list[str]:
 
 def base_form(token: Column) -> Column:
     """A lower-case guess at the base form of an English word, from its spelling alone."""
-    word = F.lower(token)
+    word = lower_case(token)
     pairs = ",".join(f"{form}:{base}" for base, forms in IRREGULAR_FORMS.items() for form in forms.split())
     irregular = F.try_element_at(F.str_to_map(F.lit(pairs)), word)
     regular = [F.when(word.rlike(ending), F.regexp_replace(word, ending, base)) for ending, base in SUFFIX_RULES]

@@ -39,6 +39,12 @@ def script_runs(text: Column) -> Column:
     return _matches(text, f"{HAN_RUN}|{OTHER_RUN}")
 
 
+def lower_case(word: Column) -> Column:
+    """Unicode lower case on any machine. Beyond ASCII, plain ``lower`` follows the JVM's locale."""
+    neutral = F.collate(F.lower(F.collate(word, "UNICODE")), "UTF8_BINARY")
+    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(neutral)
+
+
 def without_possessive(token: Column) -> Column:
     """A token without one final ``'s``."""
     possessive = token.endswith("'s") | token.endswith("’s")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textlens.functions.binding import let
+
 # An opener that never closes is captured with the rest of the text and put back. That keeps it, and
 # spares every later opener the same fruitless search. Starting with a literal lets the search skip ahead.
 COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
@@ -63,7 +63,7 @@ def _from_the_inside(text: Column, opener: str, innermost: str, replacement: str
 
     def peel(current: Column, _: Column) -> Column:
         peeled = F.regexp_replace(current["text"], innermost, replacement)
-        following = _let(peeled, lambda value: state(value, value != current["text"]))
+        following = let(peeled, lambda value: state(value, value != current["text"]))
         return F.when(current["unfinished"], following).otherwise(current)
 
     def peel_all(value: Column) -> Column:
@@ -71,9 +71,4 @@ def _from_the_inside(text: Column, opener: str, innermost: str, replacement: str
         peeled = F.aggregate(F.array_repeat(F.lit(0), brackets), state(value, F.lit(True)), peel)
         return F.when(value.contains(opener), peeled["text"]).otherwise(value)
 
-    return _let(text, peel_all)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    return let(text, peel_all)

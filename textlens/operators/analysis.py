@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import english
-from textlens.functions.text import is_term, sentences, tokens, without_possessive
+from textlens.functions.text import is_term, lower_case, sentences, tokens, without_possessive
 from textlens.runtime import broadcast_if_small, broadcast_limit, checkpoint, measure
 
 DOC_KEY = ("doc_id",)
@@ -33,7 +33,7 @@ def normalize_terms(documents: DataFrame) -> DataFrame:
     """The lower-cased, letters-only tokens of three or more characters, and the number ``dropped``."""
     return (
         documents.withColumn("tokens", tokens(F.col("text")))
-        .withColumn("terms", F.transform(F.filter("tokens", is_term), lambda token: F.lower(token)))
+        .withColumn("terms", F.transform(F.filter("tokens", is_term), lower_case))
         .withColumn("dropped", (F.size("tokens") - F.size("terms")).cast("bigint"))
         .drop("text", "tokens")
     )
@@ -90,9 +90,9 @@ class Analyzer:
         self._guess_english = guess_english
         # The tests for a term are made once per lexicon entry, which spares most tokens from them.
         lemma = F.col("lemma")
-        judged = self._stop_list.mark(_commonest_lemmas(lexicon), lemma)
-        term = F.when(~F.col("is_stop_word") & is_term(lemma), F.lower(lemma))
-        self._listed_terms = broadcast_if_small(checkpoint(judged.select("form", term.alias("term"))))
+        marked = self._stop_list.mark(_commonest_lemmas(lexicon), lemma)
+        term = F.when(~F.col("is_stop_word") & is_term(lemma), lower_case(lemma))
+        self._listed_terms = broadcast_if_small(checkpoint(marked.select("form", term.alias("term"))))
 
     def terms(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with its ``terms`` in order, repeats kept; the list may be empty."""
@@ -108,7 +108,7 @@ class Analyzer:
         token, guess, unlisted = F.col("token"), F.col("guess"), F.col("form").isNull()
         rows = _look_up(layout.rows(), self._listed_terms).where(unlisted | F.col("term").isNotNull())
         guessed = rows.withColumn("guess", F.when(unlisted, english.base_form(token) if self._guess_english else token))
-        term = F.coalesce("term", F.when(is_term(guess), F.lower(guess)))
+        term = F.coalesce("term", F.when(is_term(guess), lower_case(guess)))
         return self._stop_list.remove_from(guessed, guess).withColumn("term", term)
 
 
@@ -144,6 +144,8 @@ class _TokenLayout:
 
 
 class _StopList:
+    """A stop list as the small side of a join."""
+
     def __init__(self, stop_words: DataFrame, case_sensitive: bool):
         self._case_sensitive = case_sensitive
         self._entries = broadcast_if_small(stop_words.select(self._fold(F.col("word")).alias("stop_word")))
@@ -157,7 +159,7 @@ class _StopList:
         return matched.withColumn("is_stop_word", F.col("stop_word").isNotNull()).drop("stop_word")
 
     def _fold(self, word: Column) -> Column:
-        return word if self._case_sensitive else F.lower(word)
+        return word if self._case_sensitive else lower_case(word)
 
 
 def reading_order() -> Column:
@@ -172,7 +174,7 @@ def _commonest_lemmas(lexicon: DataFrame) -> DataFrame:
 
 def _look_up(rows: DataFrame, forms: DataFrame) -> DataFrame:
     stems = rows.withColumn("token", without_possessive(F.col("token")))
-    return stems.join(forms, F.lower("token") == F.col("form"), "left")
+    return stems.join(forms, lower_case(F.col("token")) == F.col("form"), "left")
 
 
 def _in_order(value: Column) -> Column:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions import vectors
@@ -25,20 +26,22 @@ REPORTED_CONCEPTS = 10
 MIN_NORM = 1e-6
 
 
+@dataclass
 class ConceptModel:
     """``A ≈ U·S·Vᵀ`` for a documents-by-terms TF-IDF matrix ``A``.
 
     :ivar sigmas: the singular values ``S``, largest first.
     :ivar energy: the sum of the squares of all entries of ``A``.
+    :ivar vocabulary: ``term_id, term, corpus_count, doc_freq, idf``.
     :ivar terms: the vocabulary, with each term's row of ``V`` as ``direction``.
     :ivar documents: each document's key and title, its row of ``U·S`` as ``embedding``, and its ``norm``.
     """
 
-    def __init__(self, sigmas: Sequence[float], energy: float, terms: DataFrame, documents: DataFrame):
-        self.sigmas = [float(sigma) for sigma in sigmas]
-        self.energy = energy
-        self.terms = terms
-        self.documents = documents
+    sigmas: list[float]
+    energy: float
+    vocabulary: DataFrame
+    terms: DataFrame
+    documents: DataFrame
 
     @classmethod
     def fit(
@@ -49,8 +52,9 @@ class ConceptModel:
         solver: Callable[[SparseMatrix, int], svd.Factors] = svd.truncated_svd,
     ) -> ConceptModel:
         """Find the ``k`` strongest concepts, or as many as the matrix has."""
-        sparse = SparseMatrix(matrix.rows, matrix.vocabulary.count())
-        return cls._from_factors(solver(sparse, k), sparse.energy, matrix.vocabulary, matrix.rows, key)
+        with SparseMatrix.held(matrix.rows, matrix.vocabulary.count()) as sparse:
+            factors = solver(sparse, k)
+        return cls._from_factors(factors, sparse.energy, matrix.vocabulary, matrix.rows, key)
 
     @classmethod
     def _from_factors(
@@ -60,7 +64,8 @@ class ConceptModel:
         # A term's row of V is the projection of a row that holds only that term.
         alone = vocabulary.withColumns({"term_ids": F.array("term_id"), "weights": F.array(F.lit(1.0))})
         terms = basis.project(alone, ["term_id"]).withColumnRenamed("embedding", "direction").drop("norm")
-        model = cls(factors.sigmas, energy, checkpoint(terms), basis.project(rows.drop("counts", "length"), key))
+        documents = basis.project(rows.drop("counts", "length"), key)
+        model = cls(factors.sigmas.tolist(), energy, vocabulary, terms, documents)
         model.basis = basis
         return model
 
@@ -69,7 +74,7 @@ class ConceptModel:
         """The model that was last saved to ``path``."""
         store = Store(spark, path)
         terms, documents = store.read("terms"), store.read("documents")
-        return cls(store.properties["sigmas"], store.properties["energy"], terms, documents)
+        return cls(store.properties["sigmas"], store.properties["energy"], terms.drop("direction"), terms, documents)
 
     def save(self, path: str) -> None:
         """Publish the model to a folder, all at once."""
@@ -146,7 +151,7 @@ class ConceptModel:
     def summary(self, concepts: int = REPORTED_CONCEPTS, n: int = TOP_N) -> DataFrame:
         """One readable row per leading concept: its ``terms`` and document ``titles``, best first."""
 
-        def names(label: str):
+        def names(label: str) -> Column:
             ranked = F.when(F.col("side") == label, F.struct("rank", "name"))
             return F.array_join(F.sort_array(F.collect_list(ranked))["name"], ", ")
 
@@ -160,7 +165,7 @@ class ConceptModel:
         ``embedding``, and ``fit``: the share of the TF-IDF vector's length that the concepts keep.
         """
         rows = (
-            tfidf.vectorize(bags, self.terms, key)
+            tfidf.vectorize(bags, self.vocabulary, key)
             .withColumn("known_count", tfidf.known_count())
             .withColumn("unknown_count", F.col("length") - F.col("known_count"))
             .withColumn("full_norm", vectors.norm(F.col("weights")))
@@ -175,10 +180,10 @@ class ConceptModel:
         in the new concepts.
         """
         spark = self.terms.sparkSession
-        vocabulary, old_directions = self.terms.drop("direction"), self.basis.matrix
+        vocabulary, old_directions = self.vocabulary, self.basis.matrix
         rows = checkpoint(tfidf.vectorize(tfidf.long_enough(bags), vocabulary, key))
-        added = SparseMatrix(rows, len(old_directions))
-        factors = svd.update_svd(svd.Factors(np.array(self.sigmas), old_directions), added, k)
+        with SparseMatrix.held(rows, len(old_directions)) as added:
+            factors = svd.update_svd(svd.Factors(np.array(self.sigmas), old_directions), added, k)
         model = self._from_factors(factors, self.energy + added.energy, vocabulary, rows, key)
 
         every_concept = F.transform("embedding", lambda _, concept: concept)
@@ -198,5 +203,5 @@ def unit_vectors(embedded: DataFrame) -> DataFrame:
     return embedded.where(F.col("norm") >= MIN_NORM).withColumn("vector", unit).drop("embedding", "norm")
 
 
-def _leading(column: str, concepts: int):
+def _leading(column: str, concepts: int) -> Column:
     return F.posexplode(F.slice(column, 1, concepts)).alias("concept", "weight")

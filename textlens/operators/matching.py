@@ -127,15 +127,11 @@ def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataF
     layout = ["_probe_tiles", "_item_tiles"]
     group = ["_cell", "_probe_tile", "_item_tile"]
 
-    def tiled(side: DataFrame, own: str, other: str):
-        identity = F.xxhash64(*side.drop("vector", *layout).columns)
-        return (
-            side.withColumn(own, F.pmod(identity, F.col(f"{own}s")).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("int") - 1)))
-            .drop(*layout)
-            .select([F.col(name).alias(name) for name in [*side.drop(*layout).columns, own, other]])
-            .groupBy(*group)
-        )
+    def own_tile(side: DataFrame, tiles: str) -> Column:
+        return F.pmod(F.xxhash64(*side.drop("vector").columns), F.col(tiles)).cast("int")
+
+    def every_tile(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(tiles).cast("int") - 1))
 
     def score_tile(probe_block: pa.Table, item_block: pa.Table) -> pa.Table:
         if not probe_block.num_rows or not item_block.num_rows:
@@ -143,8 +139,11 @@ def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataF
         return pa.concat_tables(scorer(probe_block.drop_columns(group), item_block.drop_columns(group)))
 
     schema = _scored_schema(probes.drop("_cell", *layout), items.drop("_cell", *layout))
-    grouped = tiled(probes, "_probe_tile", "_item_tile").cogroup(tiled(items, "_item_tile", "_probe_tile"))
-    return grouped.applyInArrow(score_tile, schema)
+    left = probes.withColumn("_probe_tile", own_tile(probes, "_probe_tiles"))
+    left = left.withColumn("_item_tile", every_tile("_item_tiles")).drop(*layout)
+    right = items.withColumn("_item_tile", own_tile(items, "_item_tiles"))
+    right = right.withColumn("_probe_tile", every_tile("_probe_tiles")).drop(*layout)
+    return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(score_tile, schema)
 
 
 def _score_all(probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ nothing known gives no rows; :func:`unanswered` lists those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators import tfidf
@@ -62,7 +62,7 @@ def query_vectors(vocabulary: DataFrame, requests: DataFrame, key: str) -> DataF
 
 def concept_queries(model: ConceptModel, requests: DataFrame, key: str) -> DataFrame:
     """The concept-space ``vector`` of each request that has a known term."""
-    sparse = query_vectors(model.terms, requests, key).where(F.size("term_ids") > 0)
+    sparse = query_vectors(model.vocabulary, requests, key).where(F.size("term_ids") > 0)
     return model.basis.project(sparse, [key]).select(key, F.col("embedding").alias("vector"))
 
 
@@ -99,16 +99,17 @@ def answer(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -
         item = [F.col(item_id).cast("bigint").alias("item_id"), F.col(name).alias("name")]
         return matches.select(key, source.alias("source_id"), "rank", "kind", *item, "score")
 
-    def served(kind: str, serve, *arguments) -> DataFrame:
-        return serve(model, of_kind(requests, kind), key, *arguments).withColumn("kind", F.lit(kind))
+    def labelled(frame: DataFrame, kind: str) -> DataFrame:
+        return frame.withColumn("kind", F.lit(kind))
 
+    terms = labelled(similar_terms(model, of_kind(requests, SIMILAR_TERMS), key, n), SIMILAR_TERMS)
+    alike = labelled(similar_docs(model, of_kind(requests, SIMILAR_DOCS), key, n), SIMILAR_DOCS)
     # Both dot-product kinds share one pass over the documents.
-    probes = served(DOCS_FOR_TERM, _direction_probes).unionByName(served(DOCS_FOR_QUERY, concept_queries))
-    return (
-        shaped(top_matches(probes, _document_items(model), Ranking("doc_id", n)), "doc_id", "title")
-        .unionByName(shaped(served(SIMILAR_DOCS, similar_docs, n), "doc_id", "title"))
-        .unionByName(shaped(served(SIMILAR_TERMS, similar_terms, n), "term_id", "term"))
-    )
+    single = labelled(_direction_probes(model, of_kind(requests, DOCS_FOR_TERM), key), DOCS_FOR_TERM)
+    several = labelled(concept_queries(model, of_kind(requests, DOCS_FOR_QUERY), key), DOCS_FOR_QUERY)
+    relevant = top_matches(single.unionByName(several), _document_items(model), Ranking("doc_id", n))
+    documents = shaped(alike, "doc_id", "title").unionByName(shaped(relevant, "doc_id", "title"))
+    return documents.unionByName(shaped(terms, "term_id", "term"))
 
 
 def unanswered(requests: DataFrame, answers: DataFrame, key: str) -> DataFrame:
@@ -179,7 +180,7 @@ def approximate_docs_for_query(
     model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N, recall: float = 0.97
 ) -> DataFrame:
     """:func:`docs_for_query` for a log too large to score against every document."""
-    asked = checkpoint(query_vectors(model.terms, requests, key).where(F.size("term_ids") > 0))
+    asked = checkpoint(query_vectors(model.vocabulary, requests, key).where(F.size("term_ids") > 0))
     asked = asked.withColumn("term_set", F.sha2(F.col("term_ids").cast("string"), 256))
     distinct = asked.groupBy("term_set", "term_ids", "weights").agg(F.count("*").alias(COPIES))
     probes = model.basis.project(distinct, ["term_set"]).select("term_set", COPIES, F.col("embedding").alias("vector"))
@@ -187,7 +188,7 @@ def approximate_docs_for_query(
     return asked.join(broadcast_if_small(matches), "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
 
 
-def _as_ranked(score: str):
+def _as_ranked(score: str) -> Column:
     """A score at the precision that ranked it, so that sorting the result gives the same order."""
     return rank_score(F.col(score)).alias(score)
 

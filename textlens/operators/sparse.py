@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from textlens.functions import vectors
 from textlens.operators.dense import from_numpy, sum_vectors
-from textlens.runtime import worker_limit
+from textlens.runtime import cached, worker_limit
 
 # Doubles gathered at a time within a task; about the size of a processor cache.
 _GATHER_SIZE = 1 << 16
@@ -71,7 +72,7 @@ class _Block(NamedTuple):
 
 
 class SparseMatrix:
-    """A documents-by-terms matrix ``A`` that is read many times, so ``rows`` should be stored.
+    """A documents-by-terms matrix ``A`` that is read many times.
 
     :ivar energy: the sum of the squares of all entries.
     """
@@ -87,6 +88,13 @@ class SparseMatrix:
         self._tasks = max(2, min(worthwhile, cores), math.ceil(cells / _MAX_CELLS_PER_TASK))
         self._rows = rows.select("term_ids", "weights").coalesce(self._tasks)
 
+    @classmethod
+    @contextmanager
+    def held(cls, rows: DataFrame, width: int) -> Iterator[SparseMatrix]:
+        """The matrix of stored rows, kept on the executors for the passes of a block."""
+        with cached(rows.select("term_ids", "weights")) as entries:
+            yield cls(entries, width)
+
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """``AᵀA · dense`` in one pass over the rows, or in several if it is too large to broadcast at once."""
         passes = min(math.ceil(dense.nbytes / max(worker_limit(self.spark), 1)), dense.shape[1])

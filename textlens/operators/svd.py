@@ -1,8 +1,8 @@
 """Truncated singular value decomposition of a distributed sparse matrix.
 
-MLlib's ``computeSVD`` reads the matrix once per vector that it multiplies: several hundred times for
-a hundred concepts. Here each Spark job multiplies a whole block of vectors (block Lanczos; Golub and
-Underwood, 1977), which reaches the same precision in under twenty passes. Between passes only
+MLlib's ``computeSVD`` reads the matrix once per vector that it multiplies: two hundred times or more
+for a hundred concepts. Here each Spark job multiplies a whole block of vectors (block Lanczos; Golub
+and Underwood, 1977), which reaches the same precision in about twenty passes. Between passes only
 terms-by-concepts arrays are handled, whose size does not depend on the number of documents.
 """
 
@@ -82,8 +82,9 @@ def _decompose(
     random = np.random.default_rng(0)
     capacity = max(2 * (k + block_size), min(_BASIS_BLOCKS * block_size, _BASIS_BYTES // (8 * width)))
     basis = np.empty((width, min(width, capacity)), order="F")
-    projected = np.zeros((0, 0))
     block = _orthonormal(random.standard_normal((width, min(block_size, width))), basis[:, :0])
+    # AᵀA as seen from the basis. Its eigenvectors mix the basis into the best directions so far.
+    projected = np.zeros((0, 0))
 
     for passes in range(1, _MAX_PASSES + 1):
         used, added = len(projected), block.shape[1]

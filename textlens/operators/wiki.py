@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.binding import let
 from textlens.functions.wikitext import plain_text
 from textlens.operators.ranking import top_n
 
@@ -24,24 +25,27 @@ def parse_pages(blocks: DataFrame) -> DataFrame:
     A block is corrupt if it is null or ill-formed, lacks an integer page or revision id, or has a
     namespace that is no integer. Its six fields are then null.
     """
-    xml, page = F.col("page_xml"), F.col("_page")
-    fields = {
-        "page_id": _integer(page["id"], "bigint"),
-        "revision_id": _integer(page["revision"]["id"], "bigint"),
-        "title": F.coalesce(page["title"], F.lit("")),
-        "ns": F.when(page["ns"] != "", _integer(page["ns"], "int")).otherwise(0),
-        "has_redirect": page["redirect"].isNotNull(),
-        "wikitext": F.coalesce(page["revision"]["text"], F.lit("")),
-    }
+    xml = F.col("page_xml")
     # The XML reader stops at the page's end tag and would overlook anything after it.
-    after_page = F.substr(xml, F.instr(xml, "</page>"))
-    well_formed = page["_corrupt_record"].isNull() & ~after_page.rlike(r"\A</page>(?:\s|<!--(?s:.*?)-->)*+\S")
-    sound = well_formed & fields["page_id"].isNotNull() & fields["revision_id"].isNotNull() & fields["ns"].isNotNull()
+    has_trailer = F.substr(xml, F.instr(xml, "</page>")).rlike(r"\A</page>(?:\s|<!--(?s:.*?)-->)*+\S")
+
+    def typed(page: Column) -> Column:
+        page_id, revision_id = _integer(page["id"], "bigint"), _integer(page["revision"]["id"], "bigint")
+        ns = F.when(page["ns"] != "", _integer(page["ns"], "int")).otherwise(0)
+        well_formed = page["_corrupt_record"].isNull() & ~has_trailer
+        fields = F.struct(
+            page_id.alias("page_id"),
+            revision_id.alias("revision_id"),
+            F.coalesce(page["title"], F.lit("")).alias("title"),
+            ns.alias("ns"),
+            page["redirect"].isNotNull().alias("has_redirect"),
+            F.coalesce(page["revision"]["text"], F.lit("")).alias("wikitext"),
+        )
+        return F.when(well_formed & page_id.isNotNull() & revision_id.isNotNull() & ns.isNotNull(), fields)
+
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = blocks.withColumn("_page", F.explode(F.array(F.from_xml(xml, _PAGE_SCHEMA))))
-    return parsed.withColumn("corrupt", ~F.coalesce(sound, F.lit(False))).select(
-        *blocks.columns, *[F.when(~F.col("corrupt"), value).alias(name) for name, value in fields.items()], "corrupt"
-    )
+    parsed = blocks.withColumn("_page", F.explode(F.array(let(F.from_xml(xml, _PAGE_SCHEMA), typed))))
+    return parsed.select(*blocks.columns, "_page.*", F.col("_page").isNull().alias("corrupt"))
 
 
 def sound_pages(blocks: DataFrame) -> DataFrame:
@@ -75,8 +79,8 @@ def newest_revisions(pages: DataFrame) -> DataFrame:
 def page_states(pages: DataFrame) -> DataFrame:
     """``page_id, revision_id, title, verdict, text, page_xml`` of sound pages. Only articles have a text."""
     text = F.when(F.col("verdict") == ARTICLE, plain_text(F.col("wikitext")))
-    judged = pages.withColumn("verdict", verdict())
-    return judged.select("page_id", "revision_id", "title", "verdict", text.alias("text"), "page_xml")
+    classified = pages.withColumn("verdict", verdict())
+    return classified.select("page_id", "revision_id", "title", "verdict", text.alias("text"), "page_xml")
 
 
 def as_articles(states: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A small batch is gathered into few tasks, or it would leave a tiny file for every state partition.
+_MIN_ROWS_PER_TASK = 500
+
 
 def first_arrivals(stream: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
     """Each distinct combination of ``columns`` once, in the micro-batch that first brings it.
@@ -53,10 +56,10 @@ def commit_batches(
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State is saved only as a batch is computed, so even a recognised one is.
-            batch.count()
+            tasks = 1 + batch.count() // _MIN_ROWS_PER_TASK
             if batch_id > store.properties.get("batch_id", -1):
                 with store.commit(batch_id=batch_id) as commit:
-                    write(batch, commit)
+                    write(batch.coalesce(tasks), commit)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.path}/_stream")
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -28,7 +28,8 @@ class Feed:
     def replay(cls, table: DataFrame, order: str, path: str, batches: int = REPLAY_BATCHES) -> Feed:
         """Write a table to a new folder as if it had arrived in ``order``, to backfill a stream from history."""
         spark = table.sparkSession
-        files_per_batch = max(2, math.ceil(table.rdd.getNumPartitions() / batches))
+        splits = table.rdd.getNumPartitions()
+        files_per_batch = max(2, min(splits, spark.sparkContext.defaultParallelism), math.ceil(splits / batches))
         # The second sort key lets rows of one instant, however many, fall into several files.
         in_order = table.withColumn("_tie", F.monotonically_increasing_id())
         in_order.repartitionByRange(batches * files_per_batch, order, "_tie").drop("_tie").write.parquet(path)

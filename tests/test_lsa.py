@@ -51,8 +51,8 @@ def test_weights_equal_mllib(spark, matrix):
     assert_same_rows(matrix.rows.select("doc_id", "term_ids", "weights").collect(), rows)
 
 
-def test_factors(spark, model_folder):
-    model = ConceptModel.load(spark, model_folder)
+def test_factors(matrix, either_route):
+    model = ConceptModel.fit(matrix, k=2)
     assert model.sigmas == pytest.approx([2.154280, 2.007723], abs=1e-6)
     v = [[0.410450, 0.303254], [0.420849, 0.618083], [0.532252, -0.448140], [0.559978, -0.424136], [0.239894, 0.381169]]
     u = [[0.367167, 0.397116], [0.470410, 0.696590], [0.522683, -0.455861], [0.608856, -0.386331], [0.0, 0.0]]

@@ -87,6 +87,7 @@ def test_distributed_decomposition_matches_mllib(spark):
 def test_sums_of_many_tasks_are_merged_on_the_executors(spark, monkeypatch, either_route):
     monkeypatch.setattr(sparse, "_MAX_CELLS_PER_TASK", 40)
     monkeypatch.setattr(sparse, "_SUMS_PER_TASK", 2)
+    monkeypatch.setattr(sparse, "_MIN_PASS_BYTES", 1)
     dense, block = random_sparse(100, 30), random_sparse(30, 2, seed=1) + 1
     matrix = SparseMatrix(as_rows(spark, dense, partitions=20), 30)
     np.testing.assert_allclose(matrix.gram_times(block), dense.T @ dense @ block)

@@ -29,6 +29,9 @@ _GATHER_SIZE = 1 << 16
 _MIN_CELLS_PER_TERM = 8
 _MAX_CELLS_PER_TASK = 50_000_000
 
+# However low the broadcast limit is set, a pass over the whole matrix is not spent on less than this.
+_MIN_PASS_BYTES = 8 << 20
+
 # Partial sums are added on the executors, so many to a task, until few enough are left to collect.
 _SUMS_PER_TASK = 32
 _SUMS_COLLECTED = 8
@@ -97,7 +100,7 @@ class SparseMatrix:
 
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """``AᵀA · dense`` in one pass over the rows, or in several if it is too large to broadcast at once."""
-        passes = min(math.ceil(dense.nbytes / max(worker_limit(self.spark), 1)), dense.shape[1])
+        passes = min(math.ceil(dense.nbytes / max(worker_limit(self.spark), _MIN_PASS_BYTES)), dense.shape[1])
         return np.hstack([self._one_pass(part) for part in np.array_split(dense, passes, axis=1)])
 
     def _one_pass(self, dense: np.ndarray) -> np.ndarray:
@@ -165,10 +168,10 @@ class Basis:
 
     def _project_by_join(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         terms, concepts = self.matrix.shape
-        table = pa.table({"term_id": np.arange(terms, dtype=np.int32), "direction": from_numpy(self.matrix)})
-        cells = rows.select(*key, F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight"))
-        scaled = cells.join(self._spark.createDataFrame(table), "term_id").select(
-            *key, F.transform("direction", lambda entry: entry * F.col("weight")).alias("embedding")
+        table = pa.table({"_term": np.arange(terms, dtype=np.int32), "_direction": from_numpy(self.matrix)})
+        cells = rows.select(*key, F.inline(F.arrays_zip("term_ids", "weights")).alias("_term", "_weight"))
+        scaled = cells.join(self._spark.createDataFrame(table), "_term").select(
+            *key, F.transform("_direction", lambda entry: entry * F.col("_weight")).alias("embedding")
         )
         return (
             rows.drop("term_ids", "weights")

@@ -25,6 +25,11 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 _PYTHON_SHARE = 1 / 4
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not (current or "").startswith(filesystem.qualified(spark, configured) + "/"):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="textlens-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textlens.runtime import cached
+from textlens.runtime import cached, is_local
 from textlens.sources.store import Commit, Store
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State grows with the distinct input, so it is kept on disk unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,29 +54,43 @@ def commit_batches(
     :param every: a trigger interval such as ``"1 minute"``. Without one, the stream ends when it has
         caught up with its input.
     """
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stateful stream, but a batch's own joins should have it.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # State is saved only as a batch is computed, so even a recognised one is.
             tasks = 1 + batch.count() // _MIN_ROWS_PER_TASK
             if batch_id > store.properties.get("batch_id", -1):
-                with store.commit(batch_id=batch_id) as commit:
+                with _settings(batch.sparkSession, adaptive), store.commit(batch_id=batch_id) as commit:
                     write(batch.coalesce(tasks), commit)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.path}/_stream")
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _settings(spark, _state_defaults(spark)):
         return triggered.foreachBatch(commit_once).start()
 
 
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the state settings that the session leaves unset. A stream keeps those that it starts with."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the length of a block. A stream keeps those that it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

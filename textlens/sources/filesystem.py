@@ -79,6 +79,16 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return f"{parent}/{name}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent``, yield its path, and remove it when the block ends."""
+    name, system, location = _make_folder(spark, parent, prefix)
+    try:
+        yield f"{parent}/{name}"
+    finally:
+        system.delete(location, True)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Make a uniquely named folder in ``parent``, yield its name, and remove it if the block fails."""

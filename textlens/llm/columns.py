@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def doc_id() -> Column:
+    """The ``doc_id`` of a document, in 64 bits."""
+    return F.col("doc_id").cast("bigint").alias("doc_id")
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -49,15 +55,13 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def unpack_row(frame: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
+def unpack_row(frame: DataFrame, **results: Column) -> DataFrame:
     """The columns packed by :func:`whole_row`, and ``results``, which replace columns of the same name."""
-    row = F.col("row")
-    for name, value in (results or {}).items():
-        row = row.withField(name, value)
-    return frame.select(row.alias("row")).select("row.*")
+    return with_fields(frame, F.struct(*(value.alias(name) for name, value in results.items())), beside="row.*")
 
 
-def with_fields(frame: DataFrame, result: Column) -> DataFrame:
+def with_fields(frame: DataFrame, result: Column, beside: str = "*") -> DataFrame:
     """Add the fields of a struct, which is computed once, as columns. They replace those of the same name."""
-    both = frame.select(whole_row(), result.alias("result"))
-    return unpack_row(both, {name: F.col("result")[name] for name in both.schema["result"].dataType.names})
+    spare = f"result_{uuid.uuid4().hex[:8]}"
+    both = frame.withColumn(spare, result).select(beside, spare)
+    return both.withColumns({name: F.col(spare)[name] for name in both.schema[spare].dataType.names}).drop(spare)

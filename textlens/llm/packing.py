@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textlens.llm.batches import list_array, offsets_of, per_worker, positions_within, slices
-from textlens.llm.columns import unpack_row, whole_row, whole_text
+from textlens.llm.columns import doc_id, unpack_row, whole_row, whole_text
 from textlens.llm.staging import stored, workspace
 from textlens.llm.tokenizing import Encoder
 
@@ -52,7 +52,7 @@ def cut_into_pieces(
                 yield _pieces(doc_ids, *encoder().encode_documents(texts, end_id), capacity)
                 done += len(texts)
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    texts = documents.select(doc_id(), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>")
 
 
@@ -97,7 +97,7 @@ def pack_pieces(
                 break
         plan = stored(reduce(DataFrame.union, finished, places).drop("length", "is_open"), "packing-plan")
     placed = numbered.join(plan.hint("shuffle_hash"), "piece_id")
-    return unpack_row(placed, {name: F.col(name) for name in ("sequence_id", "offset", "gap")})
+    return unpack_row(placed, **{name: F.col(name) for name in ("sequence_id", "offset", "gap")})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import packing, quality, token_files, url_filter
+from textlens.llm import line_dedup, minhash, packing, quality, sharding, token_files, url_filter
 from textlens.llm.byte_bpe import ByteLevelCodec
 from textlens.llm.tokenizing import ids_crc32, load_tokenizer, tokenizer_file
+from textlens.llm.toxicity import ToxicityModel
 from textlens.runtime import scratch_folder
 from textlens.sources.tables import read_table
 
@@ -38,6 +39,23 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, rules).drop("url")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept back for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity labels of the documents that are not held out."""
+    return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~is_held_out())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out labels."""
+    documents = read_table(spark, folder, "documents")
+    model = ToxicityModel.fit(documents, training_labels(spark, folder))
+    return model.score(documents).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, decode it, and digest both."""
     codec = ByteLevelCodec.from_rank_file(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
@@ -50,6 +68,23 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, directly or through others."""
+    documents = read_table(spark, folder, "documents")
+    return minhash.mark_near_duplicates(documents, minhash.MinHash(shingle_words=2)).drop("text")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, with copies and versions of a text together.
+
+    Shards are balanced by size and not chosen by key, so no ``grown_shard`` follows from adding one.
+    """
+    documents = read_table(spark, folder, "documents")
+    placed = sharding.assign_shards(documents, sharding.shared_line_links(documents), shards=8)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces of at most 2,048 byte-level tokens, each with a checksum of its ids."""
     tokenizer = load_tokenizer(documents.sparkSession, tokenizer_file("byte_bpe_50k.json"))
@@ -67,3 +102,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in quality.BASE_RULES]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line within two edits, and how many went."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from textlens.llm.batches import list_array, per_worker, slices, spans
-from textlens.llm.columns import whole_text
+from textlens.llm.columns import doc_id, whole_text
 from textlens.llm.tokenizing import Encoder
 from textlens.sources import filesystem
 
@@ -62,7 +62,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: Tokenizer, e
             yield pa.RecordBatch.from_pylist([part])
 
     order = ["doc_id", F.xxhash64("text")]
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    texts = documents.select(doc_id(), whole_text().alias("text"))
     written = (
         texts.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .sortWithinPartitions("key", F.col("verdict").asc_nulls_last())
         .mapInArrow(lambda batches: _sweep(batches, default), schema)
     )
-    return unpack_row(swept, {name: F.col(name) for name in results})
+    return unpack_row(swept, **{name: F.col(name) for name in results})
 
 
 def _host_key(host: Column) -> Column:

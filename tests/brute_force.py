@@ -67,20 +67,29 @@ def verdict(page):
 
 def plain_text(text):
     def innermost_first(text, opener, closer, replace):
-        opener, closer = re.escape(opener), re.escape(closer)
-        found = True
-        while found:
-            text, found = re.subn(f"(?s){opener}((?:(?!{opener}|{closer}).)*){closer}", replace, text)
-        return text
+        """Keeps the text of every open bracket on a stack. A run of odd length starts with a plain character."""
+        levels, at = [""], 0
+        while at < len(text):
+            pair = text[at : at + 2]
+            if pair == opener and not (pair[0] == pair[1] and len(re.match(r"(.)\1*", text[at:])[0]) % 2):
+                levels.append("")
+            elif pair == closer and len(levels) > 1:
+                content = levels.pop()
+                levels[-1] += replace(content)
+            else:
+                levels[-1] += text[at]
+                at -= 1
+            at += 2
+        return opener.join(levels)
 
     def label(link):
-        return "" if link[1].lower().startswith(("file:", "image:", "category:")) else link[1].split("|")[-1]
+        return "" if link.lower().startswith(("file:", "image:", "category:")) else link.split("|")[-1]
 
     text = re.sub(r"(?s)<!--.*?-->", "", text)
     text = re.sub(r"<ref(\s[^<>]*)?/>", "", text)
     text = re.sub(r"(?s)<ref(\s[^<>]*)?>.*?</ref\s*>", "", text)
-    text = innermost_first(text, "{{", "}}", "")
-    text = innermost_first(text, "{|", "|}", "")
+    text = innermost_first(text, "{{", "}}", lambda _: "")
+    text = innermost_first(text, "{|", "|}", lambda _: "")
     text = innermost_first(text, "[[", "]]", label)
     text = re.sub(r"(?a)\[https?://[^\s\[\]]*\s*([^\[\]]*)\]", r"\1", text)
     for markup in (r"</?[A-Za-z][^<>]*>", "''+", "==+"):

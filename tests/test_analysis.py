@@ -9,6 +9,7 @@ from textlens.functions import english, text
 from textlens.operators import analysis, tagging
 from textlens.operators.analysis import Analyzer
 from textlens.plans.inputs import load_analyzer
+from textlens.queries.warehouse import Warehouse
 from textlens.sources.tables import SCHEMAS
 
 
@@ -70,12 +71,12 @@ def test_terms_and_bags_agree_and_keep_other_columns(spark, lexicon, either_rout
     assert bags == [("doc 0", {"the": 1, "mouse": 2, "paris": 1}, 4), ("doc 1", {}, 0), ("doc 2", {}, 0)]
 
 
-def test_stop_words_can_ignore_case(spark, lexicon):
+def test_stop_words_can_ignore_case(spark, lexicon, either_route):
     analyzer = Analyzer(lexicon, words(spark, "the", "PARIS"), case_sensitive=False)
     assert column(analyzer.terms(documents(spark, "The mice of Paris")), "terms") == [["mouse"]]
 
 
-def test_terms_do_not_depend_on_the_locale(spark, lexicon):
+def test_terms_do_not_depend_on_the_locale(spark, lexicon, either_route):
     locales = spark._jvm.java.util.Locale
     original = locales.getDefault()
     locales.setDefault(locales.forLanguageTag("tr-TR"))
@@ -87,7 +88,7 @@ def test_terms_do_not_depend_on_the_locale(spark, lexicon):
     assert "collat" not in terms.schema.json().lower()
 
 
-def test_english_defaults(spark):
+def test_english_defaults(spark, either_route):
     assert len(english.stop_words()) == 174
     terms = load_analyzer(spark).terms(documents(spark, "The cats and mice. An mp3 of cats!", "it is of the"))
     assert column(terms, "terms") == [["cat", "mouse", "cat"], []]
@@ -101,6 +102,13 @@ def test_english_spelling_rules(spark):
     )
     forms, bases = zip(*(pair.split(":") for pair in pairs.split()))
     assert column(documents(spark, *forms).withColumn("base", english.base_form(F.col("text"))), "base") == list(bases)
+    assert tuple(map(english.guess_base_form, forms)) == bases
+
+
+def test_both_routes_give_the_same_terms(spark, tables, expected, nothing_is_broadcast):
+    data = Warehouse(spark, tables)
+    joined = Analyzer(data.lexicon, data.table("stop_words")).terms(data.corpus())
+    assert dict(joined.collect()) == expected.doc_terms
 
 
 def test_context_decides_between_lemmas(spark, either_route):

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ from textlens.operators import wiki
 from textlens.plans.inputs import load_analyzer
 from textlens.plans.page_table import PageTable
 from textlens.sources.store import Commit
-from textlens.sources.wiki_dump import read_page_blocks
+from textlens.sources.tables import SCHEMAS
+from textlens.sources.wiki_dump import read_page_blocks, write_dump_files
+
+DUMP = SCHEMAS["wiki_dump"]
 
 
 def blocks(spark, *pages):
@@ -35,6 +39,9 @@ def test_markup_examples(spark):
         "[https://example.org see this] [http://example.org]": "see this",
         "== Head ==\n\n a &amp;lt; b&nbsp;&ndash;": "Head a &lt; b &ndash;",
         "{{open [[open <!-- open": "{{open [[open <!-- open",
+        "A {{{{lang}}|secret words}} B": "A B",
+        "A {{{{lang}}|s}} real prose {| t |} more |} end": "A real prose more |} end",
+        "{{{1}}} [[[[a|b]]|c]] [[[[x|File]]:y]] [[[d]]]": "{} c [d]",
         "": "",
         None: None,
     }
@@ -49,6 +56,29 @@ def test_random_markup_matches_brute_force(spark):
         assert text == brute_force.plain_text(source), source
 
 
+@pytest.mark.parametrize(
+    ("opener", "closer", "left"), [("{{", "}}", ""), ("{|", "|}", ""), ("[[a|b", "]]", "b"), ("{{", "", "{{")]
+)
+def test_deep_nesting_takes_linear_time(spark, opener, closer, left):
+    rendered(spark, ["to start a worker"])
+    started, depth = time.monotonic(), 62_500
+    assert rendered(spark, [f"A{opener * depth}{closer * depth}B"]) == [f"A{left * depth}B"]
+    assert time.monotonic() - started < 5
+
+
+def test_file_names_that_look_like_numbers(spark, tmp_path):
+    names = ["001", "01", "20240301"]
+    write_dump_files(frame_of(spark, [(n, name, page(n, 1, "x")) for n, name in enumerate(names)], DUMP), f"{tmp_path}/d")
+    assert sorted(row.dump_file for row in read_page_blocks(spark, f"{tmp_path}/d").collect()) == names
+
+
+def test_element_names_match_exactly(spark):
+    lookalikes = "<ID>9</ID><Redirect/><NS>4</NS><Title a='b'>Other</Title ><!-- <![CDATA[ --><REVISION><id>3</id></REVISION>"
+    xml = page(1, 2, "placeholder", "Own", ns="", extra=lookalikes).replace("placeholder", "<![CDATA[a <ID> b]]>")
+    parsed = wiki.parse_pages(blocks(spark, xml)).drop("edit_id", "page_xml")
+    assert parsed.collect() == [(1, 2, "Own", 0, False, "a <ID> b", False)]
+
+
 def test_pages_do_not_depend_on_file_splits(spark, tmp_path):
     pages = [page(n, 1, "wörd " * n) for n in range(60)]
     dump = "<mediawiki>\n" + "\n".join(pages[:30]) + "<page><title>cut off" + "".join(pages[30:]) + "<page><title>end"

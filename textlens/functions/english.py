@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textlens.functions.text import lower_case
 
-# Entries of Spark's English stop list that are also content words or mere fragments, and so are kept.
+# Spark's English stop list has these seven entries beyond the classic list of 174 words, which is the default here.
 NOT_STOP_WORDS = {"can", "don", "just", "now", "s", "t", "will"}
 
 # Common irregular inflections, under their base forms.
@@ -48,14 +50,18 @@ IRREGULAR_FORMS = {
     "write": "wrote written",
 }
 
-# Regular inflections, after step 1 of Porter (1980). The first pattern that fits is applied.
+_IRREGULAR_BASES = {form: base for base, forms in IRREGULAR_FORMS.items() for form in forms.split()}
+
+# Regular inflections, after step 1 of Porter (1980): a pattern of the whole word, and the ending that its
+# first group takes. The first pattern that fits is applied.
+_CONSONANT = "[b-df-hj-np-tv-z]"
 SUFFIX_RULES = (
-    (r"\A([a-z]{2,})ie[sd]\z", "$1y"),
-    (r"\A([a-z]+(?:ss|x|ch|sh))es\z", "$1"),
-    (r"\A([a-z]{2,}[a-z&&[^isu]])s\z", "$1"),
-    (r"\A([a-z]+[aeiou]([bdgmnprt]))\2(?:ed|ing)\z", "$1"),
-    (r"\A([a-z]+(?:[^aeo]at|bl|iz|[cuv])|[a-z&&[^aeiou]]+[aeiou][a-z&&[^aeiouwxy]])(?:ed|ing)\z", "$1e"),
-    (r"\A(?=[a-z]{5})([a-z&&[^aeiouy]]*+[aeiouy][a-z]*)(?:(?<!e)ed|ing)\z", "$1"),
+    ("([a-z]{2,})ie[sd]", "y"),
+    ("([a-z]+(?:ss|x|ch|sh))es", ""),
+    ("([a-z]{3,})(?<![isu])s", ""),
+    (r"([a-z]+[aeiou]([bdgmnprt]))\2(?:ed|ing)", ""),
+    (f"([a-z]+(?:[^aeo]at|bl|iz|[cuv])|{_CONSONANT}+[aeiou](?![wxy]){_CONSONANT})(?:ed|ing)", "e"),
+    ("(?=[a-z]{5})([b-df-hj-np-tv-xz]*+[aeiouy][a-z]*)(?:(?<!e)ed|ing)", ""),
 )
 
 
@@ -67,8 +73,18 @@ def stop_words() -> list[str]:
 def base_form(token: Column) -> Column:
     """A lower-case guess at the base form of an English word, from its spelling alone."""
     word = lower_case(token)
-    pairs = ",".join(f"{form}:{base}" for base, forms in IRREGULAR_FORMS.items() for form in forms.split())
+    pairs = ",".join(f"{form}:{base}" for form, base in _IRREGULAR_BASES.items())
     irregular = F.try_element_at(F.str_to_map(F.lit(pairs)), word)
-    regular = [F.when(word.rlike(ending), F.regexp_replace(word, ending, base)) for ending, base in SUFFIX_RULES]
+    rules = [(rf"\A{pattern}\z", f"$1{ending}") for pattern, ending in SUFFIX_RULES]
+    regular = [F.when(word.rlike(pattern), F.regexp_replace(word, pattern, base)) for pattern, base in rules]
     inflected = word.endswith("s") | word.endswith("ed") | word.endswith("ing")
     return F.coalesce(irregular, F.when(inflected, F.coalesce(*regular)), word)
+
+
+def guess_base_form(token: str) -> str:
+    """:func:`base_form` for one word inside a task."""
+    word = token.lower()
+    if word in _IRREGULAR_BASES or not word.endswith(("s", "ed", "ing")):
+        return _IRREGULAR_BASES.get(word, word)
+    fitting = (found[1] + ending for pattern, ending in SUFFIX_RULES if (found := re.fullmatch(pattern, word)))
+    return next(fitting, word)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textlens.functions.binding import let
+from textlens.functions.brackets import resolve_brackets
 
 # An opener that never closes is captured with the rest of the text and put back. That keeps it, and
 # spares every later opener the same fruitless search. Starting with a literal lets the search skip ahead.
@@ -13,14 +13,6 @@ COMMENT = r"(?s)<!--(?:.*?-->|(?<=(<!--))(.*))"
 REF_ELEMENT = r"(?s)<ref(?=>|\s[^<>]*+>)(?:.*?</ref\s*+>|(?<=(<ref))(.*))"
 EMPTY_REF = r"<ref(?:\s[^<>]*)?/>"
 
-# Bracket pairs that hold no further bracket of their own kind.
-INNERMOST_TEMPLATE = r"\{\{(?:[^{}]++|\{(?!\{)|\}(?!\}))*+\}\}"
-INNERMOST_TABLE = r"\{\|(?:[^{|]++|\{(?!\|)|\|(?!\}))*+\|\}"
-_LINK_FIELD = r"(?:[^\[\]|]++|\[(?!\[)|\](?!\]))*+"
-INNERMOST_LINK = (
-    rf"\[\[(?:(?i:file|image|category):(?:{_LINK_FIELD}\|)*+{_LINK_FIELD}|(?:{_LINK_FIELD}\|)*+({_LINK_FIELD}))\]\]"
-)
-
 EXTERNAL_LINK = r"\[https?://[^\s\[\]]*+\s*+([^\[\]]*+)\]"
 TAG = r"</?[A-Za-z][^<>]*+>"
 EMPHASIS_MARKS = r"''++"
@@ -40,35 +32,9 @@ def plain_text(wikitext: Column) -> Column:
     text = F.regexp_replace(wikitext, COMMENT, "$1$2")
     text = F.regexp_replace(text, EMPTY_REF, "")
     text = F.regexp_replace(text, REF_ELEMENT, "$1$2")
-    text = _from_the_inside(text, "{{", INNERMOST_TEMPLATE, "")
-    text = _from_the_inside(text, "{|", INNERMOST_TABLE, "")
-    text = _from_the_inside(text, "[[", INNERMOST_LINK, "$1")
-    text = F.regexp_replace(text, EXTERNAL_LINK, "$1")
+    text = F.regexp_replace(resolve_brackets(text), EXTERNAL_LINK, "$1")
     for markup in (TAG, EMPHASIS_MARKS, HEADING_MARKS):
         text = F.regexp_replace(text, markup, "")
     for entity, character in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return F.trim(F.regexp_replace(text, LOOSE_SPACE, " "))
-
-
-def _from_the_inside(text: Column, opener: str, innermost: str, replacement: str) -> Column:
-    """Replace innermost bracket pairs, level by level, until none is left.
-
-    Every level uses up a bracket, so their number bounds the depth. Once a step has changed nothing
-    or has left no opener, the remaining ones do no work.
-    """
-
-    def state(value: Column, changed: Column) -> Column:
-        return F.struct(value.alias("text"), (changed & value.contains(opener)).alias("unfinished"))
-
-    def peel(current: Column, _: Column) -> Column:
-        peeled = F.regexp_replace(current["text"], innermost, replacement)
-        following = let(peeled, lambda value: state(value, value != current["text"]))
-        return F.when(current["unfinished"], following).otherwise(current)
-
-    def peel_all(value: Column) -> Column:
-        brackets = F.octet_length(value) - F.octet_length(F.replace(value, F.lit(opener[0])))
-        peeled = F.aggregate(F.array_repeat(F.lit(0), brackets), state(value, F.lit(True)), peel)
-        return F.when(value.contains(opener), peeled["text"]).otherwise(value)
-
-    return let(text, peel_all)

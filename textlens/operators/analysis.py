@@ -1,28 +1,31 @@
 """From text to tokens, lemmas and terms.
 
 Every function takes documents with a ``text`` column, which it replaces; other columns pass through.
-Steps that need a lexicon or a stop list join it to one row per token. The documents are partitioned
-by key beforehand, so putting them together again, and any later grouping by document, needs no
-further shuffle.
+A lexicon and stop list that are measured to be small go to every worker, and nothing is shuffled. Larger
+ones are joined to one row per token, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import english
-from textlens.functions.text import is_term, lower_case, sentences, tokens, without_possessive
-from textlens.runtime import broadcast_if_small, broadcast_limit, checkpoint, measure
+from textlens.functions.text import MIN_TERM_LENGTH, is_term, lower_case, sentences, tokens, without_possessive
+from textlens.operators import lookup
+from textlens.runtime import broadcast_if_small, broadcast_limit, checkpoint, measure, worker_limit
 
 DOC_KEY = ("doc_id",)
 
 # A stop list up to this size travels in the plan and is applied without taking documents apart.
 _INLINE_STOP_LIST_BYTES = 100_000
 
+# A Python dictionary of short words takes about this many times their measured bytes.
+_DICTIONARY_OVERHEAD = 4
+
 
 def tokenize_sentences(documents: DataFrame) -> DataFrame:
     """One row per sentence that holds a token, with ``sentence_no`` from 0 and its ``tokens``."""
@@ -41,6 +44,9 @@ def normalize_terms(documents: DataFrame) -> DataFrame:
 
 def lemmatize(documents: DataFrame, lexicon: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
     """The ``lemmas`` of each document, one per token. A token that the lexicon lacks stays as it is."""
+    if _fit_every_worker(lexicon):
+        lemmas = documents.sparkSession.sparkContext.broadcast(_lemma_dictionary(lexicon))
+        return lookup.convert_tokens(_tokenized(documents, key), "text", lambda t: _lemma(t, lemmas.value), "lemmas")
     layout = _TokenLayout(documents, key)
     rows = _look_up(layout.rows(), broadcast_if_small(checkpoint(_commonest_lemmas(lexicon))))
     return layout.gather(rows, _in_order(F.coalesce("lemma", "token")).alias("lemmas"))
@@ -68,10 +74,9 @@ def filter_min_terms(documents: DataFrame, min_terms: int = 2) -> DataFrame:
     return documents.where(F.size("terms") >= min_terms)
 
 
-def count_terms(documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
+def count_terms(documents: DataFrame) -> DataFrame:
     """Replace a ready ``terms`` list by the ``bag`` and ``length`` that :meth:`Analyzer.bags` gives."""
-    layout = _TokenLayout(documents.withColumnRenamed("terms", "text"), key)
-    return layout.gather_bags(layout.rows(F.col("text")).withColumnRenamed("token", "term"))
+    return lookup.count_tokens(documents, "terms", lambda term: term)
 
 
 class Analyzer:
@@ -86,6 +91,10 @@ class Analyzer:
     def __init__(
         self, lexicon: DataFrame, stop_words: DataFrame, *, case_sensitive: bool = True, guess_english: bool = False
     ):
+        self._to_term = None
+        if _fit_every_worker(lexicon, stop_words):
+            self._to_term = _term_conversion(lexicon, stop_words, case_sensitive, guess_english)
+            return
         self._stop_list = _StopList(stop_words, case_sensitive)
         self._guess_english = guess_english
         # The tests for a term are made once per lexicon entry, which spares most tokens from them.
@@ -96,11 +105,15 @@ class Analyzer:
 
     def terms(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with its ``terms`` in order, repeats kept; the list may be empty."""
+        if self._to_term:
+            return lookup.convert_tokens(_tokenized(documents, key), "text", self._to_term, "terms")
         layout = _TokenLayout(documents, key)
         return layout.gather(self._term_rows(layout), _in_order(F.col("term")).alias("terms"))
 
     def bags(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with a ``bag`` of distinct ``(term, tf)`` pairs and its ``length`` in terms."""
+        if self._to_term:
+            return lookup.count_tokens(_tokenized(documents, key), "text", self._to_term)
         layout = _TokenLayout(documents, key)
         return layout.gather_bags(self._term_rows(layout))
 
@@ -172,6 +185,43 @@ def _commonest_lemmas(lexicon: DataFrame) -> DataFrame:
     return readings.groupBy("form").agg(F.min(reading_order())["lemma"].alias("lemma"))
 
 
+def _fit_every_worker(lexicon: DataFrame, stop_words: DataFrame | None = None) -> bool:
+    entries = lexicon.select("form", "lemma")
+    if stop_words is not None:
+        entries = entries.union(stop_words.select("word", F.lit("")))
+    return measure(entries).bytes * _DICTIONARY_OVERHEAD < worker_limit(lexicon.sparkSession)
+
+
+def _lemma_dictionary(lexicon: DataFrame) -> dict[str, str]:
+    return dict(zip(*_commonest_lemmas(lexicon).toArrow().to_pydict().values()))
+
+
+def _tokenized(documents: DataFrame, key: Sequence[str]) -> DataFrame:
+    return documents.select(*key, *documents.drop(*key, "text").columns, tokens(F.col("text")).alias("text"))
+
+
+def _lemma(token: str, lemmas: Mapping[str, str], guess: Callable[[str], str] = str) -> str:
+    stem = token[:-2] if token.endswith(("'s", "’s")) else token
+    listed = lemmas.get(stem.lower())
+    return guess(stem) if listed is None else listed
+
+
+def _term_conversion(
+    lexicon: DataFrame, stop_words: DataFrame, case_sensitive: bool, guess_english: bool
+) -> lookup.Conversion:
+    fold, guess = str if case_sensitive else str.lower, english.guess_base_form if guess_english else str
+    stop_list = {fold(word) for word in stop_words.select("word").toArrow()["word"].drop_null().to_pylist()}
+    shared = lexicon.sparkSession.sparkContext.broadcast((_lemma_dictionary(lexicon), stop_list))
+
+    def to_term(token: str) -> str | None:
+        lemmas, stopped = shared.value
+        lemma = _lemma(token, lemmas, guess)
+        is_kept = len(lemma) >= MIN_TERM_LENGTH and lemma.isalpha() and fold(lemma) not in stopped
+        return lemma.lower() if is_kept else None
+
+    return to_term
+
+
 def _look_up(rows: DataFrame, forms: DataFrame) -> DataFrame:
     stems = rows.withColumn("token", without_possessive(F.col("token")))
     return stems.join(forms, lower_case(F.col("token")) == F.col("form"), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.dates import utc_day
 from textlens.operators import tfidf
+from textlens.operators.analysis import filter_min_terms
 from textlens.runtime import broadcast_if_small, cached, checkpoint
 
 # 2¹⁴ registers give distinct counts a standard error below 1%.
@@ -80,15 +81,14 @@ def vocabulary_coverage(bags: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
 
 
-def frequent_terms(bags: DataFrame, share: float = 1 / 5_000) -> DataFrame:
-    """``term, estimate`` for the terms with more than ``share`` of all occurrences, in bounded memory.
+def frequent_terms(documents: DataFrame, share: float = 1 / 5_000) -> DataFrame:
+    """``term, estimate`` for the ``terms`` with more than ``share`` of all occurrences, in bounded memory.
 
     No term with under half that share is reported, and estimates err by at most a quarter of it.
     Tasks shuffle fixed-size sketches instead of a count for every rare term.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * 4 / share)
-    entries = tfidf.long_enough(bags).select(F.inline("bag"))
-    occurrences = entries.select(F.explode(F.array_repeat("term", F.col("tf").cast("int"))).alias("term"))
+    occurrences = filter_min_terms(documents, tfidf.MIN_TERMS).select(F.explode("terms").alias("term"))
     sketches = (
         _in_merge_groups(occurrences)
         .groupBy("merge_group")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.operators import lookup
 from textlens.operators.analysis import DOC_KEY
-from textlens.runtime import broadcast_if_small, cached, checkpoint
+from textlens.runtime import broadcast_if_small, cached, checkpoint, materialize, measure, worker_limit
+
+log = logging.getLogger(__name__)
 
 VOCABULARY_SIZE = 20_000
 MIN_TERMS = 2
@@ -91,14 +95,16 @@ def choose_vocabulary(statistics: DataFrame, size: int = VOCABULARY_SIZE) -> Dat
 def vectorize(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
     """Replace each ``bag`` by ascending ``term_ids`` with their ``counts`` and TF-IDF ``weights``.
 
-    Terms outside the vocabulary are left out, so the lists may be empty.
+    Terms outside the vocabulary are left out, so the lists may be empty. Nothing is shuffled unless the
+    vocabulary is too large to send to every worker.
     """
+    vocabulary = vocabulary.select("term", "term_id", "idf")
+    if measure(vocabulary).bytes <= worker_limit(bags.sparkSession):
+        return lookup.weigh_bags(bags, vocabulary.toArrow())
     carried = [name for name in bags.columns if name not in (*key, "bag")]
     entries = bags.select(*key, *carried, F.posexplode_outer("bag").alias("position", "entry"))
     on_first = [F.when(F.coalesce("position", F.lit(0)) == 0, F.col(name)).alias(name) for name in carried]
-    known = entries.select(*key, *on_first, "entry.*").join(
-        broadcast_if_small(vocabulary.select("term", "term_id", "idf")), "term", "left"
-    )
+    known = entries.select(*key, *on_first, "entry.*").join(broadcast_if_small(vocabulary), "term", "left")
     cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf", (F.col("tf") * F.col("idf")).alias("weight")))
     lists = {"term_ids": F.col("cells.term_id"), "counts": F.col("cells.tf"), "weights": F.col("cells.weight")}
     return (
@@ -118,14 +124,22 @@ def known_count() -> Column:
 
 
 def fit_matrix(
-    bags: DataFrame, size: int = VOCABULARY_SIZE, key: Sequence[str] = DOC_KEY, min_terms: int = MIN_TERMS
+    bags: DataFrame,
+    size: int = VOCABULARY_SIZE,
+    key: Sequence[str] = DOC_KEY,
+    min_terms: int = MIN_TERMS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> TermMatrix:
-    """Choose a vocabulary and weight the documents with it. The text is analysed only once."""
+    """Choose a vocabulary and weight the documents with it. The text is analysed only once.
+
+    :param store: writes the rows, the only time that they are written, and returns them as read back.
+    """
     with cached(bags):
-        analysed = bags.count()
         kept = long_enough(bags, min_terms)
         vocabulary = checkpoint(choose_vocabulary(term_statistics(kept), size))
-        return TermMatrix(checkpoint(vectorize(kept, vocabulary, key)), vocabulary, analysed)
+        analysed = bags.count()
+        log.info("analysed %d documents", analysed)
+        return TermMatrix(store(vectorize(kept, vocabulary, key)), vocabulary, analysed)
 
 
 def cells(rows: DataFrame, *columns: str) -> DataFrame:

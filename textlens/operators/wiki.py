@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.binding import let
 from textlens.functions.wikitext import plain_text
 from textlens.operators.ranking import top_n
+from textlens.runtime import broadcast_if_small, checkpoint, materialize
 
 ARTICLE = "article"
 CORRUPT = "corrupt"
 
+# The ids, hash and flags of one version of a page.
+_VERSION_BYTES = 96
+
 # Numbers are read as text and checked here, because the XML reader accepts forms such as "1,000".
 _PAGE_SCHEMA = (
     "title string, ns string, id string, redirect string, "
     "revision struct<id: string, text: string>, _corrupt_record string"
 )
 
+# The XML reader ignores the case of names. So a tag that differs from a field only in case gets its name
+# written twice, which makes it an element like any other. Comments and CDATA sections are passed over.
+_FIELD_NAMES = "title|ns|id|redirect|revision|text"
+_LOOKALIKE_TAG = (
+    r"(?s)<(?:!\[CDATA\[.*?(?:]]>|\z)|!--.*?(?:-->|\z)"
+    rf"|/?(?!{_FIELD_NAMES})((?iu){_FIELD_NAMES}|_corrupt_record)(?=[\s/>]))"
+)
+
+
+class ParsedDump(NamedTuple):
+    """The :func:`page_states` of each page's newest revision, and the blocks that cannot be read, unchanged."""
+
+    pages: DataFrame
+    quarantine: DataFrame
+
 
 def parse_pages(blocks: DataFrame) -> DataFrame:
     """Add ``page_id, revision_id, title, ns, has_redirect, wikitext, corrupt`` from ``page_xml``.
@@ -43,8 +64,9 @@ def parse_pages(blocks: DataFrame) -> DataFrame:
         )
         return F.when(well_formed & page_id.isNotNull() & revision_id.isNotNull() & ns.isNotNull(), fields)
 
+    page = F.from_xml(F.regexp_replace(xml, _LOOKALIKE_TAG, "$0$1"), _PAGE_SCHEMA)
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-    parsed = blocks.withColumn("_page", F.explode(F.array(let(F.from_xml(xml, _PAGE_SCHEMA), typed))))
+    parsed = blocks.withColumn("_page", F.explode(F.array(let(page, typed))))
     return parsed.select(*blocks.columns, "_page.*", F.col("_page").isNull().alias("corrupt"))
 
 
@@ -53,11 +75,6 @@ def sound_pages(blocks: DataFrame) -> DataFrame:
     return parse_pages(blocks).where(~F.col("corrupt"))
 
 
-def corrupt_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks that cannot be read, unchanged, for a quarantine table."""
-    return parse_pages(blocks).where("corrupt").select(*blocks.columns)
-
-
 def verdict() -> Column:
     """``'article'`` for a parsed page that is one, else the first reason why it is not."""
     wikitext = F.col("wikitext")
@@ -72,15 +89,52 @@ def verdict() -> Column:
 
 
 def newest_revisions(pages: DataFrame) -> DataFrame:
-    """One row per ``page_id``: the greatest ``revision_id``, then the greatest ``page_xml``."""
+    """One row per ``page_id``: the greatest ``revision_id``, then the greatest ``page_xml``.
+
+    This shuffles whole pages, which suits a batch of edits. For a dump, use :func:`parse_dump`.
+    """
     return top_n(pages, ["page_id"], [F.desc("revision_id"), F.desc("page_xml")], 1).drop("rank")
 
 
-def page_states(pages: DataFrame) -> DataFrame:
-    """``page_id, revision_id, title, verdict, text, page_xml`` of sound pages. Only articles have a text."""
-    text = F.when(F.col("verdict") == ARTICLE, plain_text(F.col("wikitext")))
-    classified = pages.withColumn("verdict", verdict())
-    return classified.select("page_id", "revision_id", "title", "verdict", text.alias("text"), "page_xml")
+def page_states(pages: DataFrame, *columns: str) -> DataFrame:
+    """``page_id, revision_id, title, verdict, text, page_xml, xml_hash`` and ``columns``. Only articles have a text."""
+    text = plain_text(F.when(F.col("verdict") == ARTICLE, F.col("wikitext"))).alias("text")
+    return pages.withColumn("verdict", verdict()).select(
+        "page_id", "revision_id", "title", "verdict", text, "page_xml", F.md5("page_xml").alias("xml_hash"), *columns
+    )
+
+
+def parse_dump(blocks: DataFrame, *, keep_xml: bool = False) -> ParsedDump:
+    """Parse and render every block once, and choose among revisions as :func:`newest_revisions` does.
+
+    The choice shuffles only ids and hashes, and the few superseded blocks are then filtered out in place.
+
+    :param keep_xml: keep the ``page_xml`` of sound pages too; otherwise it is null.
+    """
+    origin, is_corrupt = blocks.drop("page_xml").columns, F.col("verdict") == CORRUPT
+    kept = {"page_xml": F.when(is_corrupt | keep_xml, F.col("page_xml")), "_block": F.monotonically_increasing_id()}
+    states = materialize(page_states(parse_pages(blocks), *origin).withColumns(kept))
+    sound = states.where(~is_corrupt).drop(*origin)
+    superseded = checkpoint(sound.select("_block").join(_newest_blocks(sound, blocks), "_block", "left_anti"))
+    pages = sound.join(broadcast_if_small(superseded), "_block", "left_anti").drop("_block")
+    return ParsedDump(pages, states.where(is_corrupt).select(blocks.columns))
+
+
+def _newest_blocks(states: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``_block`` that counts for each page. XML is fetched only where one revision comes in several forms."""
+    versions = states.groupBy("page_id", "revision_id", "xml_hash").agg(F.min("_block").alias("_block"))
+    page = Window.partitionBy("page_id")
+    newest = checkpoint(
+        versions.withColumn("age", F.rank().over(page.orderBy(F.desc("revision_id"))))
+        .where(F.col("age") == 1)
+        .withColumn("is_tied", F.count("*").over(page) > 1)
+    )
+    tied = newest.where("is_tied")
+    if not (ties := tied.count()):
+        return newest.select("_block")
+    hashed = blocks.select("page_xml", F.md5("page_xml").alias("xml_hash"))
+    winners = newest_revisions(hashed.join(broadcast_if_small(tied, max_bytes=ties * _VERSION_BYTES), "xml_hash"))
+    return newest.where(~F.col("is_tied")).select("_block").union(winners.select("_block"))
 
 
 def as_articles(states: DataFrame) -> DataFrame:
@@ -91,7 +145,7 @@ def as_articles(states: DataFrame) -> DataFrame:
 
 def articles(blocks: DataFrame) -> DataFrame:
     """The plain-text articles of a dump. A page counts only if its newest revision is an article."""
-    return as_articles(page_states(newest_revisions(sound_pages(blocks))))
+    return as_articles(parse_dump(blocks).pages)
 
 
 def intake_report(blocks: DataFrame) -> DataFrame:

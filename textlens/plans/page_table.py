@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textlens.operators import tfidf, wiki
 from textlens.operators.analysis import Analyzer
-from textlens.runtime import checkpoint
+from textlens.runtime import checkpoint, short_lived
 from textlens.sources.store import Commit, Store
 
 _PAGES = "pages"
@@ -30,15 +30,16 @@ class PageTable:
 
     def load_dump(self, blocks: DataFrame) -> None:
         """Start the table afresh from the page blocks of a dump."""
-        with self.store.commit(keeps_terms=self._analyzer is not None) as commit:
-            commit.replace("quarantine", wiki.corrupt_blocks(blocks))
-            pages = commit.replace(_PAGES, _states(wiki.newest_revisions(wiki.sound_pages(blocks))), _PAGE_KEY)
+        with short_lived(self.store.spark), self.store.commit(keeps_terms=self._analyzer is not None) as commit:
+            dump = wiki.parse_dump(blocks, keep_xml=True)
+            commit.replace("quarantine", dump.quarantine)
+            pages = commit.replace(_PAGES, dump.pages, _PAGE_KEY)
             if self._analyzer:
                 commit.replace(_TERM_CHANGES, self._term_changes(pages.withColumn("sign", F.lit(1))))
 
     def merge(self, edits: DataFrame) -> None:
         """Apply ``edit_id, page_xml`` rows. Their order, batching and repetition make no difference."""
-        with self.store.commit() as commit:
+        with short_lived(self.store.spark), self.store.commit() as commit:
             self.merge_into(commit, checkpoint(wiki.parse_pages(edits.select("edit_id", "page_xml"))))
 
     def merge_into(self, commit: Commit, parsed_edits: DataFrame) -> None:
@@ -49,7 +50,7 @@ class PageTable:
         rejected = parsed_edits.where("corrupt").select("edit_id", "page_xml").distinct()
         commit.upsert("edit_quarantine", rejected, ["edit_id"])
         candidates = wiki.newest_revisions(parsed_edits.where(~F.col("corrupt")))
-        changed = commit.upsert(_PAGES, _states(self._newer_than_stored(candidates)), _PAGE_KEY)
+        changed = commit.upsert(_PAGES, wiki.page_states(self._newer_than_stored(candidates)), _PAGE_KEY)
         if self._analyzer:
             signed = changed.withColumn("sign", F.lit(1))
             if _PAGES in self.store:
@@ -120,7 +121,3 @@ def term_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select("term", F.col("doc_freq").alias("old_doc_freq"))
     counts = ["old_doc_freq", "doc_freq", "corpus_count"]
     return old.join(after, "term", "full").fillna(0, counts).select("term", *counts, "idf")
-
-
-def _states(pages: DataFrame) -> DataFrame:
-    return wiki.page_states(pages).withColumn("xml_hash", F.md5("page_xml"))

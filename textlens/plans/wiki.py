@@ -57,7 +57,7 @@ def build_matrix(
 ) -> TermMatrix:
     """Write the tables ``matrix``, ``vocabulary`` and ``titles``."""
     with _job(spark, dump_path, output) as (articles, commit):
-        return corpus.write_matrix(corpus.build_matrix(articles, stop_word_file, lexicon, vocabulary_size), commit)
+        return corpus.store_matrix(corpus.analyse(articles, stop_word_file, lexicon), commit, vocabulary_size)
 
 
 def build_concept_model(
@@ -81,5 +81,6 @@ def build_concept_model(
 def _job(spark: SparkSession, dump_path: str, output: str) -> Iterator[tuple[DataFrame, Commit]]:
     blocks = read_dump(spark, dump_path)
     with Store(spark, output).commit() as commit:
-        yield wiki.articles(blocks), commit
-        commit.replace("quarantine", wiki.corrupt_blocks(blocks))
+        dump = wiki.parse_dump(blocks)
+        yield wiki.as_articles(dump.pages), commit
+        commit.replace("quarantine", dump.quarantine)

@@ -17,7 +17,7 @@ CANDIDATE_SIZES = (20, 200, 2_000, 20_000, 200_000)
 
 def tokenize_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every sentence of the corpus."""
-    return analysis.tokenize_sentences(spread(Warehouse(spark, folder).corpus()))
+    return analysis.tokenize_sentences(Warehouse(spark, folder).corpus())
 
 
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with the word class that its sentence suggests, and the lemma of that class."""
     data = Warehouse(spark, folder)
-    return tagging.lemmatize_in_context(spread(data.corpus()), data.lexicon)
+    return tagging.lemmatize_in_context(data.corpus(), data.lexicon)
 
 
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,9 +89,9 @@ def tfidf_cells(spark: SparkSession, folder: str) -> DataFrame:
 def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse TF-IDF rows, stored together with their vocabulary, IDF weights and titles."""
     data = Warehouse(spark, folder)
-    matrix = corpus_jobs.build_matrix(data.corpus("title"), data.stop_word_file, data.lexicon)
+    bags = corpus_jobs.analyse(data.corpus("title"), data.stop_word_file, data.lexicon)
     with data.store("matrix").commit() as commit:
-        return corpus_jobs.write_matrix(matrix, commit).rows.select("doc_id", "title", "term_ids", "weights")
+        return corpus_jobs.store_matrix(bags, commit).rows.select("doc_id", "title", "term_ids", "weights")
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,8 @@ def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent terms with estimated counts, found in bounded memory."""
-    return profiling.frequent_terms(Warehouse(spark, folder).bags())
+    data = Warehouse(spark, folder)
+    return profiling.frequent_terms(data.analyzer.terms(data.corpus()))
 
 
 def approx_corpus_profile(spark: SparkSession, folder: str) -> DataFrame:

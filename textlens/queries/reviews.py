@@ -104,5 +104,5 @@ def review_concepts(spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     key = ["review_id"]
     words = data.segmenter.segment(data.labelled_reviews, key, name="terms").select(*key, "terms")
-    model = ConceptModel.fit(tfidf.fit_matrix(analysis.count_terms(words, key), key=key), key=key)
+    model = ConceptModel.fit(tfidf.fit_matrix(analysis.count_terms(words), key=key), key=key)
     return model.top_terms().select("concept", "rank", "sigma", F.col("term").alias("word"), "weight")

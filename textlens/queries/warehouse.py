@@ -76,7 +76,7 @@ class Warehouse:
 
     def corpus(self, *columns: str) -> DataFrame:
         """``doc_id``, the given columns and ``text`` of the corpus."""
-        return self.table("corpus_docs").select("doc_id", *columns, "text")
+        return spread(self.table("corpus_docs").select("doc_id", *columns, "text"))
 
     def bags(self, *columns: str) -> DataFrame:
         return self.analyzer.bags(self.corpus(*columns))

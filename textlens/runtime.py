@@ -6,8 +6,10 @@ import atexit
 import math
 import shutil
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -24,6 +26,8 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 # An executor holds one copy of a broadcast table, but each of its Python workers holds its own.
 _PYTHON_SHARE = 1 / 4
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
@@ -57,10 +61,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, where losing an executor does not lose it."""
+    if _step_folder.get():
+        return materialize(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as compressed Parquet, from which a reader takes only the columns it needs."""
+    spark = frame.sparkSession
+    path = f"{_step_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block checkpoints or materializes when it ends, so that a repeated step leaves nothing."""
+    with filesystem.working_folder(spark, shared_folder(spark), "step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame``, with its partitioning, on the executors for the length of a block."""

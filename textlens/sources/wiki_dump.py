@@ -9,7 +9,7 @@ PAGE_START = "<page>"
 PAGE_END = "</page>"
 
 # A dump file that was written in parts is a folder named ``parts_of=<encoded file name>.d``.
-# The suffix keeps a name such as ``001`` from being read back as a number.
+# The suffix keeps an empty name from being read back as null.
 _PARTS_OF = "parts_of"
 _PARTS_SUFFIX = ".d"
 
@@ -23,6 +23,8 @@ def read_page_blocks(spark: SparkSession, path: str) -> DataFrame:
     """
     records = spark.read.text(path, lineSep=PAGE_START)
     if _PARTS_OF in records.columns:
+        # Left to infer its type, Spark would take names such as ``001`` for numbers.
+        records = spark.read.schema(f"value string, {_PARTS_OF} string").text(path, lineSep=PAGE_START)
         encoded_name = F.left(_PARTS_OF, F.length(_PARTS_OF) - len(_PARTS_SUFFIX))
     else:
         encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))

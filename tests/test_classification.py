@@ -6,13 +6,14 @@ import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF
 
+from tests import brute_force
 from tests.compare import assert_same_rows, assert_well_calibrated
 from tests.frames import frame_of
 from textlens.operators import naive_bayes, rating, reviews, topics
 from textlens.operators.naive_bayes import UNSEEN, NaiveBayesModel
 from textlens.operators.rating import RatingModel
 from textlens.operators.segmentation import Segmenter
-from textlens.queries import ratings
+from textlens.queries import concepts, ratings
 from textlens.sources.tables import SCHEMAS
 
 TOTALS = "label int, feature int, total double"
@@ -53,10 +54,14 @@ def test_a_fold_cannot_predict_a_class_that_only_it_holds(spark):
     assert predicted(first_fold) == {0: None, 1: 1}
 
 
-def test_free_text_is_refused_as_a_label(spark, monkeypatch):
-    monkeypatch.setattr(naive_bayes, "MAX_CLASSES", 2)
-    with pytest.raises(ValueError, match="at most 2 classes"):
-        NaiveBayesModel.fit(frame_of(spark, [(label, UNSEEN, 1.0) for label in range(3)], TOTALS), features=1)
+def test_thousands_of_classes(spark):
+    examples = [(label, {label: 5.0, label % 7: 1.0}) for label in range(5_100)]
+    totals = [(label, *cell) for label, features in examples for cell in (*features.items(), (UNSEEN, 1.0))]
+    model, truth = NaiveBayesModel.fit(frame_of(spark, totals, TOTALS), 6_000), brute_force.Bayes(examples, 6_000)
+    asked = [{5_099: 2.0, 3: 1.0}, {40: 1.0}, {5_999: 1.0}, {}]
+    cells = [(n, *cell) for n, features in enumerate(asked) for cell in features.items() or [(None, None)]]
+    found = model.predict(frame_of(spark, cells, CELLS)).select("id", "predicted", "score", "scores")
+    assert_same_rows(found.collect(), [(n, *truth.predict(own), truth.scores(own)) for n, own in enumerate(asked)])
 
 
 @pytest.mark.parametrize("idf_from_test_side", [True, False])
@@ -86,6 +91,11 @@ def test_calibration_on_a_large_enough_sample(spark, sample_data):
     assert_well_calibrated(rows)
 
 
+def test_concept_classifier_on_a_large_enough_sample(spark, sample_data):
+    rows = concepts.concept_topic_classifier(spark, str(sample_data / "sf0.1")).where("side = 'test'").collect()
+    assert len(rows) >= 1_000 and np.mean([row.predicted == row.topic for row in rows]) >= 0.75
+
+
 @pytest.fixture(scope="module")
 def embedded(spark):
     """Four groups of directions with very different lengths, and one document without a direction."""

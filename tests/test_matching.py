@@ -48,9 +48,32 @@ def test_group_means(spark):
     assert dict(dense.mean_vectors(rows, ["label"], "vector").collect()) == {1: [2.0, 4.0], 2: [5.0, 0.0]}
 
 
-@pytest.mark.parametrize("exact_routing", [65_536, 60], ids=["one level", "nested"])
-def test_approximate_search_reaches_its_recall(spark, monkeypatch, exact_routing):
-    monkeypatch.setattr(neighbours, "EXACT_ROUTING", exact_routing)
+def test_a_task_with_several_batches_emits_each_list_once(spark, monkeypatch):
+    probes, items = clustered(5, 1), clustered(300, 2)
+    items[::2] = items[0]
+    sides = vectors(spark, "probe", probes), vectors(spark, "item", items).coalesce(1)
+    monkeypatch.setattr(Ranking, "best", lambda self, scored, key: scored)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        emitted = matching.top_matches(*sides, Ranking("item")).select("probe", "item").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    best = [(p, item) for p, row in enumerate(probes @ items.T) for _, item in brute_force.top(row, -np.arange(300))]
+    assert_same_rows(emitted, best)
+
+
+def test_vectors_without_clusters_stay_on_the_index(spark, caplog):
+    caplog.set_level("INFO", neighbours.__name__)
+    points = np.random.default_rng(0).normal(size=(20_000, 100))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    probes, items = points[:600], points[600:]
+    sides = vectors(spark, "probe", probes), vectors(spark, "item", items)
+    found = neighbours.approximate_matches(*sides, Ranking("item"), recall=0.9).orderBy("probe", "rank").toArrow()
+    hits = found["score"].to_numpy().reshape(600, 10) >= np.sort(probes @ items.T)[:, -10, None] - 1e-9
+    assert hits.mean() >= 0.87 and caplog.records[-1].args["share"] < 0.7
+
+
+def test_approximate_search_reaches_its_recall(spark, monkeypatch):
     monkeypatch.setattr(matching, "TILE_ROWS", 50)
     probes, items = clustered(900, 1), clustered(3_000, 2)
     probes[::3], probes[1], items[::3], items[1] = probes[0], 0, items[0], 0

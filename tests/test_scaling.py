@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import page
 from textlens import runtime
 from textlens.operators import keywords, profiling
 from textlens.operators.ranking import number_rows, top_n
+from textlens.plans.wiki import extract_articles
 from textlens.queries import corpus, reviews, search, wiki
 
 
@@ -26,9 +28,51 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange (?:hash|range|Single)", plan))
 
 
-def test_analysis_shuffles_the_corpus_once_and_stays_in_the_jvm(spark, tables, plan):
-    text = plan(corpus.documents_to_terms(spark, tables))
-    assert shuffles(text) == 1 and "Python" not in text and "added_at" not in text
+@pytest.fixture
+def stored_plans(spark, plan, monkeypatch):
+    """The plans of all frames that are written or checkpointed during a test."""
+    plans, frame_class = [], type(spark.range(0))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "write", property(lambda frame: plans.append(plan(frame)) or write(frame)))
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: plans.append(plan(frame)) or checkpoint(frame))
+    return plans
+
+
+@pytest.mark.parametrize("query", [corpus.lemmatize, corpus.documents_to_terms])
+def test_analysis_with_a_small_lexicon_does_not_shuffle_by_document(spark, tables, plan, query):
+    text = plan(query(spark, tables))
+    assert shuffles(text) == 0 and "Generate" not in text and "added_at" not in text
+
+
+def test_weighting_does_not_shuffle_and_stores_the_matrix_once(spark, tables, stored_plans):
+    corpus.document_term_matrix(spark, tables)
+    (weighting,) = [text for text in stored_plans if "weights" in text]
+    assert shuffles(weighting) == 0
+
+
+@pytest.mark.parametrize("query", [corpus.approx_vocabulary, corpus.approx_corpus_profile])
+def test_sketches_are_all_that_is_shuffled(spark, tables, plan, query):
+    text = plan(query(spark, tables))
+    assert shuffles(text) == len(re.findall(r"- Exchange (?:hash|Single).*\n.*partial_", text)) > 0
+
+
+def test_a_job_parses_the_dump_once_and_shuffles_xml_only_for_ties(spark, tmp_path, stored_plans):
+    def sorts_xml(*pages):
+        (tmp_path / "dump.xml").write_text("".join(pages))
+        stored_plans.clear()
+        articles = extract_articles(spark, str(tmp_path / "dump.xml"), str(tmp_path / "out"))
+        assert [row.text for row in articles.collect()] == ["newest"]
+        assert sum("from_xml" in text for text in stored_plans) == 1
+        return any(re.search("Window.*page_xml", text) for text in stored_plans)
+
+    assert not sorts_xml(page(1, 1, "older"), page(1, 2, "newest"), page(1, 2, "newest"))
+    assert sorts_xml(page(1, 2, "a rival"), page(1, 2, "newest"))
+
+
+def test_similar_documents_project_only_the_named_ones_as_probes(spark, tables, run, stored_plans):
+    search.similar_docs(spark, tables)
+    (probes,) = [text for text in stored_plans if "source_id" in text]
+    assert re.search(r"(?s)MapInArrow.*LeftSemi", probes)
 
 
 def test_pages_are_parsed_once_however_they_are_filtered(spark, tables, plan):
@@ -69,11 +113,9 @@ def test_row_numbers_span_partitions(spark):
 
 def test_frequent_terms_keep_their_bounds_when_the_sketch_overflows(spark):
     term = F.when(F.col("id") % 4 == 0, F.floor(F.log2(F.col("id") + 1))).otherwise(-F.col("id")).cast("string")
-    bags = spark.range(40_000, numPartitions=8).select(
-        F.array(F.struct(term.alias("term"), F.lit(2).alias("tf"))).alias("bag"), F.lit(2).alias("length")
-    )
-    true = dict(bags.select(F.inline("bag")).groupBy("term").sum("tf").collect())
-    estimates, threshold = dict(profiling.frequent_terms(bags, share=0.02).collect()), 0.02 * 80_000
+    documents = spark.range(40_000, numPartitions=8).select(F.array(term, term).alias("terms"))
+    true = dict(documents.select(F.explode("terms")).groupBy("col").count().collect())
+    estimates, threshold = dict(profiling.frequent_terms(documents, share=0.02).collect()), 0.02 * 80_000
     assert {term for term, count in true.items() if count > threshold} <= estimates.keys()
     assert all(true[term] >= threshold / 2 and abs(n - true[term]) <= threshold / 4 for term, n in estimates.items())
 

@@ -16,7 +16,7 @@ from textlens.operators.analysis import DOC_KEY
 from textlens.operators.dense import to_numpy
 from textlens.operators.ranking import TOP_N, by_score, top_n
 from textlens.operators.sparse import Basis, SparseMatrix
-from textlens.runtime import checkpoint
+from textlens.runtime import broadcast_if_small, checkpoint
 from textlens.sources.store import Commit, Store
 
 CONCEPTS = 100
@@ -42,6 +42,8 @@ class ConceptModel:
     vocabulary: DataFrame
     terms: DataFrame
     documents: DataFrame
+    # While ``documents`` is a plan and not a stored table: the rows that it projects, and their key.
+    _source: tuple[DataFrame, Sequence[str]] | None = None
 
     @classmethod
     def fit(
@@ -64,8 +66,8 @@ class ConceptModel:
         # A term's row of V is the projection of a row that holds only that term.
         alone = vocabulary.withColumns({"term_ids": F.array("term_id"), "weights": F.array(F.lit(1.0))})
         terms = basis.project(alone, ["term_id"]).withColumnRenamed("embedding", "direction").drop("norm")
-        documents = basis.project(rows.drop("counts", "length"), key)
-        model = cls(factors.sigmas.tolist(), energy, vocabulary, terms, documents)
+        source = rows.drop("counts", "length"), key
+        model = cls(factors.sigmas.tolist(), energy, vocabulary, terms, basis.project(*source), source)
         model.basis = basis
         return model
 
@@ -83,10 +85,14 @@ class ConceptModel:
 
     def write(self, commit: Commit) -> None:
         """Add the model to a commit that may hold other tables too."""
+        self.write_space(commit)
+        commit.replace("documents", self.documents)
+
+    def write_space(self, commit: Commit) -> None:
+        """Add all of the model but its documents to a commit."""
         commit.properties.update(sigmas=self.sigmas, energy=self.energy)
         commit.replace("concepts", self.concepts())
         commit.replace("terms", self.terms)
-        commit.replace("documents", self.documents)
 
     @cached_property
     def basis(self) -> Basis:
@@ -94,6 +100,14 @@ class ConceptModel:
         table = self.terms.select("term_id", "direction").toArrow().sort_by("term_id")
         return Basis(self.terms.sparkSession, to_numpy(table["direction"]))
 
+    def documents_titled(self, titles: DataFrame) -> DataFrame:
+        """The ``documents`` whose ``title`` is listed. No other document is projected for this."""
+        wanted = broadcast_if_small(titles.select("title"))
+        if self._source is None:
+            return self.documents.join(wanted, "title", "semi")
+        rows, key = self._source
+        return self.basis.project(rows.join(wanted, "title", "semi"), key)
+
     def concepts(self) -> DataFrame:
         """``concept, sigma, explained``: the share of the matrix's energy held up to each concept."""
         explained = np.cumsum(np.square(self.sigmas)) / (self.energy or 1)
@@ -125,7 +139,7 @@ class ConceptModel:
     @cached_property
     def term_vectors(self) -> DataFrame:
         """``term_id, term`` and the unit ``vector`` of every term that has a direction."""
-        return checkpoint(unit_vectors(self.term_embeddings()))
+        return checkpoint(unit_vectors(self.term_embeddings()), lasting=True)
 
     def top_terms(self, concepts: int = REPORTED_CONCEPTS, n: int = TOP_N) -> DataFrame:
         """For each leading concept, the terms with the greatest signed ``weight`` in ``V``."""
@@ -190,7 +204,7 @@ class ConceptModel:
         over_old_concepts = {"term_ids": every_concept, "weights": F.col("embedding")}
         earlier = self.documents.withColumns(over_old_concepts).drop("embedding", "norm")
         restated = Basis(spark, old_directions.T @ factors.directions).project(earlier, key)
-        model.documents = restated.unionByName(model.documents)
+        model.documents, model._source = restated.unionByName(model.documents), None
         return model
 
     def _with_sigma(self, frame: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +36,9 @@ COPIES = "_copies"
 
 Scorer = Callable[[pa.Table, pa.Table], Iterator[pa.Table]]
 
+# Combines what a task has scored for each of its batches, given the number of rows that they were scored against.
+Merger = Callable[[Iterator[pa.Table], int], Iterator[pa.Table]]
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -53,13 +57,29 @@ class Ranking:
 
     def best_in_block(self, probes: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
         """The best of some items for each of some probes. Runs inside a task."""
-        items = items.sort_by([(self.item_id, "descending" if self.higher_id_first else "ascending")])
+        items = items.sort_by([(self.item_id, self._tie_direction)])
         found = []
         for first, scores in _score_blocks(probes, items):
             rows, columns = np.divmod(np.flatnonzero(_leaders(scores, self.n)), scores.shape[1])
             found.append((rows + first, columns, scores[rows, columns]))
         yield _paired(probes, items, *map(np.concatenate, zip(*found)))
 
+    def best_so_far(self, blocks: Iterator[pa.Table], probes: int) -> Iterator[pa.Table]:
+        """Merge the results of :meth:`best_in_block` for the same probes, so that a task emits each list once."""
+        best = next(blocks, None)
+        for block in blocks:
+            both = pa.concat_tables([best, block])
+            owners = np.concatenate([np.arange(probes).repeat(len(lists) // probes) for lists in (best, block)])
+            keys = {"owner": owners, "score": np.rint(both["score"].to_numpy() * SCORE_SCALE), "id": both[self.item_id]}
+            order = [("owner", "ascending"), ("score", "descending"), ("id", self._tie_direction)]
+            best = both.take(pc.sort_indices(pa.table(keys), order).to_numpy().reshape(probes, -1)[:, : self.n].ravel())
+        if best is not None:
+            yield best
+
+    @property
+    def _tie_direction(self) -> str:
+        return "descending" if self.higher_id_first else "ascending"
+
 
 def top_matches(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
     """Each probe's best items: the columns of both without the vectors, then ``score`` and ``rank``.
@@ -70,7 +90,7 @@ def top_matches(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFr
     probes = checkpoint(probes)
     size = measure(probes)
     if size.rows <= FEW_PROBES and size.bytes <= worker_limit(probes.sparkSession):
-        return ranking.best(_scan_items(probes, items, ranking.best_in_block), probe_key(probes))
+        return ranking.best(_scan_items(probes, items, ranking.best_in_block, ranking.best_so_far), probe_key(probes))
     return once_per_vector(probes, lambda distinct: match_stored(distinct, checkpoint(items), ranking))
 
 
@@ -79,7 +99,8 @@ def match_stored(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataF
 
     The smaller side is broadcast if its measured size allows. Otherwise both are cut into tiles.
     """
-    return ranking.best(_score_all(probes, items, ranking.best_in_block, TILE_ROWS), probe_key(probes))
+    scored = _score_all(probes, items, ranking.best_in_block, TILE_ROWS, ranking.best_so_far)
+    return ranking.best(scored, probe_key(probes))
 
 
 def score_rows(rows: DataFrame, probes: DataFrame) -> DataFrame:
@@ -146,13 +167,15 @@ def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataF
     return left.groupBy(*group).cogroup(right.groupBy(*group)).applyInArrow(score_tile, schema)
 
 
-def _score_all(probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: int) -> DataFrame:
+def _score_all(
+    probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: int, merge: Merger | None = None
+) -> DataFrame:
     probe_size, item_size, limit = measure(probes), measure(items), worker_limit(probes.sparkSession)
     # Where either side would do, scanning the probes is preferred: it emits each list once, not once per task.
     if item_size.bytes <= limit and (item_size.rows <= 2 * probe_size.rows or probe_size.bytes > limit):
         return _scan(probes, items, scorer, _scored_schema(probes, items))
     if probe_size.bytes <= limit:
-        return _scan_items(probes, items, scorer)
+        return _scan_items(probes, items, scorer, merge)
     layout = {
         "_cell": F.lit(0),
         "_probe_tiles": F.lit(math.ceil(probe_size.rows / tile_rows)),
@@ -161,19 +184,22 @@ def _score_all(probes: DataFrame, items: DataFrame, scorer: Scorer, tile_rows: i
     return score_in_tiles(probes.withColumns(layout), items.withColumns(layout), scorer)
 
 
-def _scan_items(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataFrame:
-    return _scan(items, probes, lambda block, whole: scorer(whole, block), _scored_schema(probes, items))
+def _scan_items(probes: DataFrame, items: DataFrame, scorer: Scorer, merge: Merger | None) -> DataFrame:
+    return _scan(items, probes, lambda block, whole: scorer(whole, block), _scored_schema(probes, items), merge)
 
 
-def _scan(large: DataFrame, small: DataFrame, score: Scorer, schema: StructType) -> DataFrame:
+def _scan(
+    large: DataFrame, small: DataFrame, score: Scorer, schema: StructType, merge: Merger | None = None
+) -> DataFrame:
     """Score every batch of ``large`` against all of ``small``, whose size the caller has measured."""
     shared = large.sparkSession.sparkContext.broadcast(small.toArrow().combine_chunks())
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and shared.value.num_rows:
-                for scored in score(pa.table(batch), shared.value):
-                    yield from scored.to_batches()
+        whole = shared.value
+        filled = (pa.table(batch) for batch in batches if batch.num_rows and whole.num_rows)
+        blocks = (scored for block in filled for scored in score(block, whole))
+        for scored in merge(blocks, whole.num_rows) if merge else blocks:
+            yield from scored.to_batches()
 
     return large.mapInArrow(score_batches, schema)
 

@@ -13,7 +13,7 @@ the examples again. Two shapes of table recur:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -27,8 +27,8 @@ from textlens.runtime import broadcast_if_small, checkpoint
 # In a model, the feature whose row holds the value of every feature that its class has not seen.
 UNSEEN = -1
 
-# Every class is a column while scoring, so labels must be categories and not free text.
-MAX_CLASSES = 5_000
+# Classes are scored side by side, as columns, in groups of this many. More classes make more rows, not wider ones.
+CLASS_COLUMNS = 32
 
 
 class _Class(NamedTuple):
@@ -74,29 +74,26 @@ class NaiveBayesModel:
         """One row per example: its columns, ``scores`` in the order of :attr:`labels`, the highest
         ``score`` and its label as ``predicted``. A tie goes to the lowest label; no class gives nulls.
         """
-        scores = [
-            each.log_prior + F.coalesce(F.sum(F.col("value") * theta), F.lit(0.0))
-            for each, theta in zip(self._classes, self._theta_columns())
-        ]
-        by_example = cells.join(self._thetas, "feature", "left").groupBy(*_example_columns(cells))
-        scored = by_example.agg(_doubles(scores).alias("scores"))
+        summed = self._per_class(cells, _example_columns(cells), lambda theta: F.sum(F.col("value") * theta))
+        priors = vectors.constant(each.log_prior for each in self._classes)
+        scores = F.zip_with(priors, "_per_class", lambda prior, evidence: prior + F.coalesce(evidence, F.lit(0.0)))
+        scored = summed.withColumn("scores", scores).drop("_per_class")
         return _with_winner(scored, _label_array(self._classes, self.table))
 
     def probability(self, label: Any) -> Column:
         """The probability of one class, from the ``scores`` and ``score`` of :meth:`predict`."""
         if label not in self.labels:
             return F.when(F.col("score").isNotNull(), 0.0)
-        odds = [F.exp(F.col("scores")[index] - F.col("score")) for index in range(len(self.labels))]
-        return odds[self.labels.index(label)] / sum(odds)
+        odds = F.transform("scores", lambda score: F.exp(score - F.col("score")))
+        return odds[self.labels.index(label)] / vectors.total(odds)
 
     def margins(self, candidates: DataFrame) -> DataFrame:
-        """Each row with a ``feature``, once per ``label``, with the ``margin`` of that class over its best rival."""
-        rival = F.array_max(F.filter("_thetas", lambda _, index: index != F.col("_class")))
+        """Each distinct row with a ``feature``, once per ``label``, with that class's ``margin`` over its best rival."""
+        rival = F.array_max(F.filter("_per_class", lambda _, index: index != F.col("_class")))
         label = _label_array(self._classes, self.table)[F.col("_class")]
         return (
-            candidates.join(self._thetas, "feature", "left")
-            .withColumn("_thetas", _doubles(self._theta_columns()))
-            .select("*", F.posexplode("_thetas").alias("_class", "_theta"))
+            self._per_class(candidates, candidates.columns, F.max)
+            .select("*", F.posexplode("_per_class").alias("_class", "_theta"))
             .select(*candidates.columns, label.alias("label"), (F.col("_theta") - rival).alias("margin"))
             .where(F.col("margin").isNotNull())
         )
@@ -106,14 +103,40 @@ class NaiveBayesModel:
         rows = self.table.where(F.col("feature") == UNSEEN).select("label", "log_prior", "log_theta")
         return [_Class(*row) for row in collect_classes(rows)]
 
+    @property
+    def _columns(self) -> int:
+        return max(1, min(CLASS_COLUMNS, len(self._classes)))
+
+    @property
+    def _groups(self) -> int:
+        return max(1, math.ceil(len(self._classes) / self._columns))
+
     @cached_property
     def _thetas(self) -> DataFrame:
-        """The table with one row per feature and the classes side by side."""
-        seen = [F.max(F.when(F.col("label") == label, F.col("log_theta"))) for label in self.labels]
-        return _by_feature(self.table, seen, "_thetas", self._features)
-
-    def _theta_columns(self) -> list[Column]:
-        return [F.coalesce(F.col("_thetas")[index], F.lit(each.unseen)) for index, each in enumerate(self._classes)]
+        """The table with one row per feature and ``_group``, and that group's classes side by side."""
+        own = F.array_position(_label_array(self._classes, self.table), F.col("label")) - 1
+        placed = self.table.withColumns({"_group": F.floor(own / self._columns), "_column": own % self._columns})
+        seen = [F.max(F.when(F.col("_column") == column, F.col("log_theta"))) for column in range(self._columns)]
+        return _side_by_side(placed, ["feature", "_group"], seen, "_thetas", self._features * self._groups)
+
+    def _per_class(self, rows: DataFrame, key: list[str], aggregate: Callable[[Column], Column]) -> DataFrame:
+        """Group rows with a ``feature``, and list as ``_per_class`` the ``aggregate`` of each class's ``log_theta``."""
+        unseen = vectors.constant(each.unseen for each in self._classes)
+        group = F.explode(F.sequence(F.lit(0), F.lit(self._groups - 1))) if self._groups > 1 else F.lit(0)
+        looked_up = (
+            rows.withColumn("_group", group)
+            .join(self._thetas, ["feature", "_group"], "left")
+            .withColumn("_unseen", unseen)
+        )
+        thetas = [
+            F.coalesce(F.col("_thetas")[column], F.get("_unseen", F.col("_group") * self._columns + column))
+            for column in range(self._columns)
+        ]
+        found = looked_up.groupBy(*key, "_group").agg(_doubles([aggregate(theta) for theta in thetas]).alias("_own"))
+        if self._groups > 1:
+            in_order = F.sort_array(F.collect_list(F.struct("_group", "_own")))
+            found = found.groupBy(*key).agg(F.flatten(in_order["_own"]).alias("_own"))
+        return found.select(*key, F.slice("_own", 1, len(self._classes)).alias("_per_class"))
 
 
 def cross_predict(
@@ -126,7 +149,7 @@ def cross_predict(
     The result is as for :meth:`NaiveBayesModel.predict`; a class that the other folds lack has a null score.
     """
     totals = checkpoint(totals)
-    sizes = collect_classes(_class_sizes(totals, "fold"), rows_per_class=folds)
+    sizes = collect_classes(_class_sizes(totals, "fold"))
     everything = _fit_classes(sizes, features, 1.0)
     labels, fold, value = [each.label for each in everything], F.col("fold"), F.col("value")
     elsewhere = [
@@ -151,19 +174,16 @@ def cross_predict(
 
     example = _example_columns(cells)
     scored = (
-        cells.join(_by_feature(totals, elsewhere, "_totals", features), "feature", "left")
+        cells.join(_side_by_side(totals, ["feature"], elsewhere, "_totals", features), "feature", "left")
         .groupBy(*example)
         .agg(F.array(*map(scores, smoothings)).alias("_variants"))
     )
     return _with_winner(scored.select(*example, F.inline("_variants")), _label_array(everything, totals))
 
 
-def collect_classes(classes: DataFrame, rows_per_class: int = 1) -> list[Row]:
-    """The sorted rows of a table of classes. Refuses more than :data:`MAX_CLASSES`."""
-    rows = classes.orderBy(*classes.columns).take(MAX_CLASSES * rows_per_class + 1)
-    if len(rows) > MAX_CLASSES * rows_per_class:
-        raise ValueError(f"a classifier can have at most {MAX_CLASSES} classes")
-    return rows
+def collect_classes(classes: DataFrame) -> list[Row]:
+    """The sorted rows of a table of classes, which are part of a model."""
+    return sorted(classes.collect())
 
 
 def _mass() -> Column:
@@ -186,9 +206,9 @@ def _fit_classes(sizes: list[Row], features: int, smoothing: float) -> list[_Cla
     return [_Class(label, math.log(n / everyone), math.log(smoothing / mass[label])) for label, n in examples.items()]
 
 
-def _by_feature(table: DataFrame, aggregates: list[Column], name: str, features: int) -> DataFrame:
-    wide = table.groupBy("feature").agg(_doubles(aggregates).alias(name))
-    return broadcast_if_small(wide, max_bytes=features * 8 * (len(aggregates) + 4))
+def _side_by_side(table: DataFrame, key: list[str], aggregates: list[Column], name: str, max_rows: int) -> DataFrame:
+    wide = table.groupBy(*key).agg(_doubles(aggregates).alias(name))
+    return broadcast_if_small(wide, max_bytes=max_rows * 8 * (len(aggregates) + len(key) + 3))
 
 
 def _example_columns(cells: DataFrame) -> list[str]:

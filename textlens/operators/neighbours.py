@@ -1,10 +1,10 @@
 """Approximate dot-product search, for when both probes and items are too many to score in full.
 
 Items are grouped into cells around randomly drawn leaders (cluster pruning; Chierichetti et al.,
-2007), and a probe is scored only against the cells that look best for it. How many cells that takes
-is measured rather than assumed: a trial of a few hundred probes is answered exactly, and shows how far
-down their lists of cells the true matches lie. Probes enter the trial in proportion to their copies,
-so a hot one, whose errors would be multiplied, always gets its exact answer. All scores are exact.
+2007), and a probe is scored only against the cells that look best for it. The leaders grow with the
+square root of the items. How many cells a probe visits is measured rather than assumed: a trial of a few
+hundred probes shows how far down their lists of cells the true matches lie. Every probe is then answered
+through the cells, at every size, and all scores are exact.
 """
 
 from __future__ import annotations
@@ -26,16 +26,8 @@ log = logging.getLogger(__name__)
 
 TRIAL_PROBES = 200
 
-# Cells grow with the square root of the item count up to this mean size; after that they multiply.
-MAX_MEAN_CELL = 2_048
-
-# With more leaders or cells than this, the search for the nearest ones is itself approximate.
-EXACT_ROUTING = 65_536
-
 _MIN_LEADERS = 32
-
-# Data that would need more visits than this has no useful cells, and is searched exactly.
-_MAX_VISITS = 128
+_LAYOUT_ROW_BYTES = 32
 
 
 def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float = 0.95) -> DataFrame:
@@ -43,102 +35,93 @@ def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, r
 
     Every probe still gets a full list, and probes with equal vectors get equal lists. A probe that
     stands for several requests may give their number in a :data:`~textlens.operators.matching.COPIES` column.
+    The share of all pairs that is scored is logged; it is the larger, the less the items cluster.
     """
     # Of many copies of one vector, only those that win the tie can be in any list.
     marked = items.withColumn("_copy_of", matching.fingerprint())
     contenders = checkpoint(top_n(marked, ["_copy_of"], [ranking.tie_order()], ranking.n).select(items.columns))
-    return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, contenders, ranking, recall))
+    index = _CellIndex(contenders, ranking)
+    return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, index, recall))
 
 
-def _search(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float) -> DataFrame:
-    copies = F.col(COPIES) if COPIES in probes.columns else F.lit(1)
-    item_count, demand = items.count(), probes.agg(F.sum(copies)).first()[0] or 0
-    if item_count <= _MIN_LEADERS or demand <= TRIAL_PROBES:
-        return matching.match_stored(probes, items, ranking)
+def _search(probes: DataFrame, index: _CellIndex, recall: float) -> DataFrame:
+    probe_count, demand = probes.agg(F.count("*"), F.sum(COPIES)).first()
+    # Probes enter the trial in proportion to their copies, so each stands for this many requests or for its own.
+    stands_for = max(1.0, (demand or 0) / TRIAL_PROBES)
+    trial = probes.where(_drawn(F.struct(*matching.probe_key(probes)), F.col(COPIES) / stands_for))
+    true_cells = checkpoint(index.cells_of_true_matches(trial))
+    weight = F.greatest(F.col(COPIES), F.lit(round(stands_for)))
+    visits = math.ceil(true_cells.agg(F.percentile("rank", recall, weight)).first()[0] or 1)
 
-    index = _CellIndex(items, item_count, ranking, recall)
-    in_trial = _drawn(F.struct(*matching.probe_key(probes)), copies * TRIAL_PROBES / demand, salt=0)
-    trial, others = checkpoint(probes.where(in_trial)), probes.where(~in_trial)
-    exact = checkpoint(matching.match_stored(trial, index.items, ranking))
-    visits = index.visits_needed(trial, exact)
-    log.info("%d items; a probe visits %s cells", item_count, visits or "all")
-    rest = index.search(others, visits) if visits else matching.match_stored(others, items, ranking)
-    return rest.unionByName(exact.drop("_cell"))
+    # The misses of a hot probe would be multiplied, so it also visits the cells that the trial found for it.
+    routes = index.routes(probes, visits)
+    routes = checkpoint(routes.union(true_cells.where(F.col(COPIES) > stands_for).select(routes.columns)).distinct())
+    share = (routes.agg(F.sum("members")).first()[0] or 0) / max(probe_count * index.item_count, 1)
+    figures = {"visits": visits, "cells": index.cell_count, "share": share}
+    log.info("a probe visits %(visits)d of %(cells)d cells, which scores %(share).3f of all pairs", figures)
+    return index.search(probes, routes)
 
 
 class _CellIndex:
-    """Items grouped by their nearest leader and, as long vectors win dot products, by order of length.
-
-    :ivar items: the items, each with its ``_cell``.
-    """
+    """Items grouped by their nearest leader and, as long vectors win dot products, by order of length."""
 
-    def __init__(self, items: DataFrame, item_count: int, ranking: Ranking, recall: float):
-        self._item_count = item_count
+    def __init__(self, items: DataFrame, ranking: Ranking):
         self._ranking = ranking
-        self._recall = recall
-        self.items = checkpoint(self._place_in_cells(items))
+        self.item_count = items.count()
+        self._items = checkpoint(self._place_in_cells(items))
         self._cells = checkpoint(self._describe_cells())
+        self.cell_count = self._cells.count()
 
-    def visits_needed(self, trial: DataFrame, true_matches: DataFrame) -> int | None:
-        """How many cells a probe must visit to reach the wanted recall, or None if too many."""
-        cell_order = matching.match_stored(trial, self._cells, Ranking("cell", _MAX_VISITS))
-        place = [*matching.probe_key(trial), "cell"]
-        found_at = true_matches.withColumnRenamed("_cell", "cell").select(place).join(cell_order, place, "left")
-        visits = found_at.agg(F.percentile(F.coalesce("rank", F.lit(_MAX_VISITS + 1)), self._recall)).first()[0]
-        return math.ceil(visits) if visits is not None and visits <= _MAX_VISITS else None
-
-    def search(self, probes: DataFrame, visits: int) -> DataFrame:
-        """Each probe's best items in its ``visits`` most promising cells, and in more if its list is not yet full."""
-        key, ranking = matching.probe_key(probes), self._ranking
+    def cells_of_true_matches(self, trial: DataFrame) -> DataFrame:
+        """For each exact match of a few probes: its ``_cell``, and that cell's ``members`` and ``rank`` for the probe."""
+        place = [*matching.probe_key(trial), "_cell"]
+        cell_order = matching.match_stored(trial, self._cells, Ranking("_cell", max(self.cell_count, 1)))
+        return matching.match_stored(trial, self._items, self._ranking).select(place).join(cell_order, place)
+
+    def routes(self, probes: DataFrame, visits: int) -> DataFrame:
+        """Each probe's ``visits`` most promising cells, and more if these could not fill its list."""
+        key, n = matching.probe_key(probes), self._ranking.n
         seen_before = F.sum("members").over(Window.partitionBy(*key).orderBy("rank")) - F.col("members")
-        routes = checkpoint(
-            self._nearest(probes, self._cells, Ranking("cell", max(visits, ranking.n)))
-            .withColumn("list_is_short", seen_before < ranking.n)
+        return (
+            matching.match_stored(probes, self._cells, Ranking("_cell", max(visits, n)))
+            .withColumn("list_is_short", seen_before < n)
             .where((F.col("rank") <= visits) | F.col("list_is_short"))
-            .select(*key, F.col("cell").alias("_cell"), "members")
+            .select(*key, "_cell", "members")
         )
+
+    def search(self, probes: DataFrame, routes: DataFrame) -> DataFrame:
+        """Each probe's best items in the cells that it is routed to."""
+        key = matching.probe_key(probes)
         layout = routes.groupBy("_cell").agg(
             F.ceil(F.count("*") / matching.TILE_ROWS).alias("_probe_tiles"),
             F.ceil(F.max("members") / matching.TILE_ROWS).alias("_item_tiles"),
         )
-        layout = broadcast_if_small(checkpoint(layout))
+        layout = broadcast_if_small(layout, max_bytes=self.cell_count * _LAYOUT_ROW_BYTES)
         visitors = routes.drop("members").join(layout, "_cell").join(probes, key)
-        scored = matching.score_in_tiles(visitors, self.items.join(layout, "_cell"), ranking.best_in_block)
-        return ranking.best(scored, key)
+        scored = matching.score_in_tiles(visitors, self._items.join(layout, "_cell"), self._ranking.best_in_block)
+        return self._ranking.best(scored, key)
 
     def _place_in_cells(self, items: DataFrame) -> DataFrame:
-        item_id, count = self._ranking.item_id, self._item_count
-        leader_share = max(_MIN_LEADERS, 2 * math.sqrt(count), count / MAX_MEAN_CELL) / count
+        item_id, count = self._ranking.item_id, max(self.item_count, 1)
+        is_leader = _drawn(F.col(item_id), max(_MIN_LEADERS, 2 * math.sqrt(count)) / count)
         directions = items.select(item_id, _with_length(F.lit(1.0)))
-        leaders = checkpoint(directions.where(_drawn(F.col(item_id), leader_share, salt=count)))
-        led = self._nearest(directions, leaders.toDF("leader", "vector"), Ranking("leader", 1))
+        leaders = directions.where(is_leader).toDF("leader", "vector")
+        led = matching.match_stored(directions, leaders, Ranking("leader", 1))
         octave = F.rint(F.log2(vectors.norm(F.col("vector")))).cast("int")
         cell = F.xxhash64("leader", octave).alias("_cell")
         return items.join(led.select(item_id, "leader"), item_id).select(*items.columns, cell)
 
     def _describe_cells(self) -> DataFrame:
-        """Per ``cell``, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
+        """Per ``_cell``, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
         reach = F.max(vectors.norm(F.col("vector")))
-        sizes = self.items.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
-        summed = sum_vectors(self.items, ["_cell"], "vector").join(sizes, "_cell")
-        return summed.select(F.col("_cell").alias("cell"), "members", _with_length(F.col("reach")))
-
-    def _nearest(self, probes: DataFrame, targets: DataFrame, ranking: Ranking) -> DataFrame:
-        """Route probes to leaders or cells, through a smaller index of their own if these are very many."""
-        if self._item_count <= EXACT_ROUTING or not EXACT_ROUTING < targets.count() <= self._item_count / 2:
-            return matching.match_stored(probes, targets, ranking)
-        # Both sides are packed, so that their column names cannot meet those of the inner index.
-        packed_probes = probes.select(F.struct(*matching.probe_key(probes)).alias("probe"), "vector")
-        target = F.struct(*targets.drop("vector").columns).alias("target")
-        packed_targets = targets.select(F.col(ranking.item_id).alias("target_id"), target, "vector")
-        stricter = 1 - (1 - self._recall) / 4
-        found = _search(packed_probes, packed_targets, Ranking("target_id", ranking.n), stricter)
-        return found.select("probe.*", "target.*", "rank")
-
-
-def _drawn(key: Column, share: Column | float, salt: int) -> Column:
+        sizes = self._items.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
+        summed = sum_vectors(self._items, ["_cell"], "vector").join(sizes, "_cell")
+        return summed.select("_cell", "members", _with_length(F.col("reach")))
+
+
+def _drawn(key: Column, share: Column | float) -> Column:
     """A repeatable random choice of about ``share`` of the keys."""
-    return F.xxhash64(F.lit(salt), key) / 2.0**64 + 0.5 <= share
+    return F.xxhash64(key) / 2.0**64 + 0.5 <= share
 
 
 def _with_length(length: Column) -> Column:

@@ -85,9 +85,9 @@ def docs_for_query(model: ConceptModel, requests: DataFrame, key: str, n: int =
 
 def similar_docs(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
     """The documents closest, by cosine, to every document (``source_id``) that has the phrase as title."""
-    documents = unit_vectors(model.documents)
-    sources = lookup_documents(documents, requests, key).select(key, F.col("doc_id").alias("source_id"), "vector")
-    matches = top_matches(sources, documents, Ranking("doc_id", n))
+    named = unit_vectors(model.documents_titled(requests.select(F.col("phrase").alias("title"))))
+    sources = lookup_documents(named, requests, key).select(key, F.col("doc_id").alias("source_id"), "vector")
+    matches = top_matches(sources, unit_vectors(model.documents), Ranking("doc_id", n))
     return matches.select(key, "source_id", "rank", "doc_id", "title", "score")
 
 

@@ -59,9 +59,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_transient_folder(spark, shared_folder(spark), purpose)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage, where losing an executor does not lose it."""
-    if _step_folder.get():
+def checkpoint(frame: DataFrame, *, lasting: bool = False) -> DataFrame:
+    """Compute ``frame`` once into shared storage, where losing an executor does not lose it.
+
+    :param lasting: keep the result even beyond a :func:`short_lived` block.
+    """
+    if _step_folder.get() and not lasting:
         return materialize(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()

@@ -1,9 +1,15 @@
 """Every stream is stopped twice on its way, once on each side of a commit, and must end as if it had not been."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
+from tests.odd_tables import at
+from textlens import runtime
 from textlens.operators import films
 from textlens.operators.rating import RatingModel
 from textlens.plans.page_table import PageTable
@@ -12,6 +18,7 @@ from textlens.queries.warehouse import Warehouse
 from textlens.sources import filesystem
 from textlens.sources.store import Store
 from textlens.streaming import corpus, reviews, wiki
+from textlens.streaming.delivery import commit_batches, first_arrivals
 from textlens.streaming.feeds import Feed
 
 
@@ -94,3 +101,32 @@ def test_related_term_answers(data, run, interrupted):
     model = data.saved_concept_model
     store = interrupted("search_log", lambda requests, store: corpus.answer_similar_terms(requests, model, store))
     assert_same_rows(store.read("answers").collect(), run(streams.stream_similar_terms))
+
+
+def feed_of(spark, folder, batches, schema):
+    folder.mkdir()
+    for number, batch in enumerate(batches, start=1):
+        pq.write_table(pa.table(batch), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number, number))
+    return Feed(spark, str(folder), schema, files_per_batch=1).stream()
+
+
+def test_an_earlier_arrival_in_a_later_batch_is_first_seen(spark, tmp_path):
+    batches = [{"line": ["5 好看"], "received_at": [at(day)]} for day in (5, 1, 3)]
+    store = Store(spark, str(tmp_path / "out"))
+    lines = feed_of(spark, tmp_path / "feed", batches, "line string, received_at timestamp")
+    reviews.take_in_reviews(lines, store).awaitTermination()
+    assert store.read("reviews").toArrow()["first_seen"].to_pylist() == [at(1)]
+
+
+def test_a_long_stream_keeps_few_parts_no_checkpoints_and_only_ids_as_state(spark, tmp_path):
+    batches = [{"id": [n, n, n // 2], "text": ["long " * 1_000] * 3} for n in range(30)]
+    shared, store = runtime.shared_folder(spark), Store(spark, str(tmp_path / "out"))
+    before = filesystem.list_names(spark, shared)
+    distinct = first_arrivals(feed_of(spark, tmp_path / "feed", batches, "id bigint, text string"), "id")
+    commit_batches(distinct, store, lambda new, commit: commit.append("rows", runtime.checkpoint(new))).awaitTermination()
+
+    assert sorted(row.id for row in store.read("rows").collect()) == list(range(30))
+    assert len({os.path.dirname(path) for path in store.read("rows").inputFiles()}) <= 8
+    assert filesystem.list_names(spark, shared) == before
+    assert "text" not in spark.read.format("statestore").load(f"{store.path}/_stream").schema.simpleString()

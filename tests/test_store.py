@@ -1,9 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import frame_of
-from textlens.sources.store import Store
+from textlens.sources import store as store_module
+from textlens.sources.store import DELETED, Store
 
 
 def rows(spark, **values):
@@ -44,9 +46,7 @@ def test_upserts_supersede_and_survive_compaction(spark, tmp_path, either_route)
             commit.append("history", rows(spark, **values))
     assert dict(store.read("current").collect()) == {"a": 1, "b": 3, "c": 2}
     assert dict(store.lookup("current", rows(spark, b=0, z=0)).collect()) == {"b": 3}
-    narrowed = store.lookup("current", rows(spark, c=0), wide=True)
-    assert dict(narrowed.collect()) == {"c": 2} and len(narrowed.inputFiles()) == 1
-    assert store.lookup("current", rows(spark, z=0), wide=True).isEmpty()
+    assert store.lookup("current", rows(spark, z=0)).isEmpty()
     assert store.unused_folders() == []
 
     store.compact()
@@ -64,3 +64,26 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     with pytest.raises(FileExistsError), second.commit() as commit:
         commit.replace("table", rows(spark, a=2))
     assert Store(spark, str(tmp_path)).read("table").collect() == [("a", 1)]
+
+
+def test_sums_and_deletions_survive_the_merging_of_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 3)
+    store = Store(spark, str(tmp_path))
+    for values in ({"a": 1, "b": 1, "c": 1}, {"a": 0}, {"b": 2}, {"b": 0, "d": 4}, {"b": 5}):
+        with store.commit() as commit:
+            commit.upsert("sums", rows(spark, **values), ["key"], {"value": "sum"})
+            commit.upsert("present", rows(spark, **values).withColumn(DELETED, F.col("value") == 0), ["key"])
+    assert store.unused_folders()
+    assert dict(store.read("sums").collect()) == {"a": 1, "b": 8, "c": 1, "d": 4}
+    assert dict(store.read("present").collect()) == {"b": 5, "c": 1, "d": 4}
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 4_000)
+    store = Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        commit.replace("table", rows(spark, **{f"k{n}": n for n in range(5_000)}), ["key"])
+    found = store.lookup("table", rows(spark, k7=0, unknown=0))
+    assert found.collect() == [("k7", 7)] and store.lookup("table", rows(spark)).isEmpty()
+    assert len(found.inputFiles()) <= 2 and len(store.read("table").inputFiles()) >= 8
+    assert store.read("table").count() == 5_000

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators import tfidf, wiki
@@ -11,8 +11,9 @@ from textlens.runtime import checkpoint, short_lived
 from textlens.sources.store import Commit, Store
 
 _PAGES = "pages"
-_TERM_CHANGES = "term_changes"
+_TERM_TOTALS = "term_totals"
 _PAGE_KEY = ["page_id"]
+_ARTICLE_VALUES = ("revision_id", "title", "text")
 
 
 class PageTable:
@@ -30,20 +31,26 @@ class PageTable:
 
     def load_dump(self, blocks: DataFrame) -> None:
         """Start the table afresh from the page blocks of a dump."""
-        with short_lived(self.store.spark), self.store.commit(keeps_terms=self._analyzer is not None) as commit:
-            dump = wiki.parse_dump(blocks, keep_xml=True)
-            commit.replace("quarantine", dump.quarantine)
-            pages = commit.replace(_PAGES, dump.pages, _PAGE_KEY)
-            if self._analyzer:
-                commit.replace(_TERM_CHANGES, self._term_changes(pages.withColumn("sign", F.lit(1))))
+        with short_lived(self.store.spark), self.store.commit() as commit:
+            self.load_into(commit, blocks)
+
+    def load_into(self, commit: Commit, blocks: DataFrame) -> DataFrame:
+        """:meth:`load_dump` as part of a larger commit. Returns the pages."""
+        commit.properties["keeps_terms"] = self._analyzer is not None
+        dump = wiki.parse_dump(blocks, keep_xml=True)
+        commit.replace("quarantine", dump.quarantine)
+        pages = commit.replace(_PAGES, dump.pages, _PAGE_KEY)
+        if self._analyzer:
+            commit.replace(_TERM_TOTALS, self._term_changes(pages.withColumn("sign", F.lit(1))), ["term"])
+        return pages
 
     def merge(self, edits: DataFrame) -> None:
         """Apply ``edit_id, page_xml`` rows. Their order, batching and repetition make no difference."""
         with short_lived(self.store.spark), self.store.commit() as commit:
             self.merge_into(commit, checkpoint(wiki.parse_pages(edits.select("edit_id", "page_xml"))))
 
-    def merge_into(self, commit: Commit, parsed_edits: DataFrame) -> None:
-        """:meth:`merge` for edits that are already parsed and stored, as part of a larger commit."""
+    def merge_into(self, commit: Commit, parsed_edits: DataFrame) -> DataFrame:
+        """:meth:`merge` for parsed and stored edits, as part of a larger commit. Returns the changed pages."""
         if self.store.properties.get("keeps_terms", self._analyzer is not None) != (self._analyzer is not None):
             raise ValueError("a page table needs an analyzer for every merge or for none")
         commit.properties["keeps_terms"] = self._analyzer is not None
@@ -54,9 +61,10 @@ class PageTable:
         if self._analyzer:
             signed = changed.withColumn("sign", F.lit(1))
             if _PAGES in self.store:
-                replaced = self.store.lookup(_PAGES, changed, wide=True)
+                replaced = self.store.lookup(_PAGES, changed)
                 signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
-            commit.append(_TERM_CHANGES, self._term_changes(signed))
+            commit.upsert(_TERM_TOTALS, self._term_changes(signed), ["term"], {"corpus_count": "sum", "doc_freq": "sum"})
+        return changed
 
     def pages(self) -> DataFrame:
         """``page_id, revision_id, title, verdict, text`` as of now; later merges do not affect the result."""
@@ -68,8 +76,7 @@ class PageTable:
 
     def term_statistics(self) -> DataFrame:
         """``term, corpus_count, doc_freq, idf`` over the current articles that have two or more terms."""
-        sums = [F.sum(name).alias(name) for name in ("corpus_count", "doc_freq")]
-        totals = self.store.read(_TERM_CHANGES).groupBy("term").agg(*sums)
+        totals = self.store.read(_TERM_TOTALS)
         is_total = F.col("term") == tfidf.ALL_TERMS
         documents = totals.where(is_total).agg(F.sum("doc_freq")).scalar()
         current = totals.where(~is_total & (F.col("doc_freq") > 0))
@@ -87,7 +94,7 @@ class PageTable:
         if rivals.isEmpty():
             return newer
         xml = F.col("page_xml")
-        stored_xml = self.store.lookup(_PAGES, rivals, wide=True).select("page_id", xml.alias("stored_xml"))
+        stored_xml = self.store.lookup(_PAGES, rivals).select("page_id", xml.alias("stored_xml"))
         winners = rivals.join(stored_xml, "page_id").where(xml > F.col("stored_xml"))
         return newer.unionByName(winners.drop("stored_xml"))
 
@@ -102,10 +109,14 @@ class PageTable:
         )
 
 
+def article_digest() -> Column:
+    """A hash of an article's revision, title and text. An article has changed if this has."""
+    return F.sha2(F.to_json(F.struct(*_ARTICLE_VALUES)), 256)
+
+
 def article_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every article of either table with its ``outcome`` and its values after; null if it was deleted."""
-    values = ["revision_id", "title", "text"]
-    digest = F.sha2(F.to_json(F.struct(*values)), 256)
+    digest = article_digest()
     outcome = (
         F.when(F.col("old_digest").isNull(), "inserted")
         .when(F.col("revision_id").isNull(), "deleted")
@@ -113,7 +124,7 @@ def article_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     old = before.select("doc_id", digest.alias("old_digest"))
-    return after.join(old, "doc_id", "full").select("doc_id", outcome.alias("outcome"), *values)
+    return after.join(old, "doc_id", "full").select("doc_id", outcome.alias("outcome"), *_ARTICLE_VALUES)
 
 
 def term_changes(before: DataFrame, after: DataFrame) -> DataFrame:

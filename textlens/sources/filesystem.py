@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,29 +1,41 @@
 """An output folder of named Parquet tables that change together or not at all.
 
 Every commit writes its tables to a new subfolder and then publishes a small JSON manifest that lists
-the subfolders of each table. Readers follow the newest manifest, so a job that stops half way leaves
-the previous state as it was. Nothing from an earlier commit is overwritten or removed. One job may
-write to a store at a time.
+the parts of each table. Readers follow the newest manifest, so a job that stops half way leaves the
+previous state as it was. Nothing from an earlier commit is overwritten or removed. One job may write
+to a store at a time.
+
+Commits merge parts of similar size as they go, so a table has few parts however many commits it has seen.
+The large parts of a keyed table are divided into buckets, of which a lookup reads only those it needs.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.runtime import broadcast_if_small
 from textlens.sources import filesystem
 
+# In a keyed table that has this column, a row for which it is true deletes its key.
+DELETED = "_deleted"
+
+PARTS_PER_MERGE = 6
+BUCKET_BYTES = 64 << 20
+
+_MAX_BUCKETS = 1 << 16
 _MANIFESTS = "_manifests"
 _VERSION = "_version"
 
+# A table's ``schema``, ``key``, ``combine`` and ``parts``; a part's ``path``, ``bytes`` and ``buckets``.
+_Entry = _Part = dict[str, Any]
+
 
 class Store:
     """The tables under ``path``, as of the newest commit when it was opened and its own later ones."""
@@ -44,28 +56,26 @@ class Store:
         return self._manifest["properties"]
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Only its upserted rows are shuffled to find them."""
+        """The current rows of a table. Only the rows of upserted keys are shuffled to find them."""
         entry = self._entry(table)
         key, parts = entry["key"], entry["parts"]
         if not key or len(parts) == 1:
-            return self._scan(entry, parts).drop(_VERSION)
-        changes = self._scan(entry, parts[1:])
-        untouched = self._scan(entry, parts[:1]).join(broadcast_if_small(changes.select(*key)), key, "left_anti")
-        return untouched.drop(_VERSION).unionByName(_newest(changes, key))
-
-    def lookup(self, table: str, keys: DataFrame, *, wide: bool = False) -> DataFrame:
-        """The current rows of a keyed table whose key occurs in ``keys``.
-
-        :param wide: the rows are large, so first read the key column alone to find the files that hold them.
-        """
+            return _visible(self._scan(entry, parts))
+        base, changes = self._scan(entry, parts[:1]), self._scan(entry, parts[1:])
+        changed = broadcast_if_small(changes.select(*key))
+        if entry["combine"]:
+            changes = changes.unionByName(base.join(changed, key, "semi"))
+        return _visible(_merged(changes, entry).unionByName(base.join(changed, key, "left_anti")))
+
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """The current rows of a keyed table whose key occurs in ``keys``."""
         entry = self._entry(table)
-        key = entry["key"]
-        rows, wanted = self._scan(entry, entry["parts"]), broadcast_if_small(keys.select(*key))
-        if wide:
-            holders = rows.select(*key, "_metadata.file_path").join(wanted, key, "semi").select("file_path").distinct()
-            files = [unquote(row.file_path) for row in holders.collect()]
-            rows = self.spark.read.schema(rows.schema).parquet(*files) if files else rows.limit(0)
-        return _newest(rows.join(wanted, key, "semi"), key)
+        key, schema = entry["key"], StructType.fromJson(entry["schema"])
+        wanted = keys.select(*(F.col(name).cast(schema[name].dataType) for name in key))
+        finest = max(part["buckets"] for part in entry["parts"])
+        buckets = [row[0] for row in wanted.select(_bucket(key, finest)).distinct().collect()] if finest > 1 else []
+        parts = [narrowed for part in entry["parts"] if (narrowed := self._narrowed(part, buckets))]
+        return _visible(_merged(self._scan(entry, parts).join(broadcast_if_small(wanted), key, "semi"), entry))
 
     @contextmanager
     def commit(self, **properties: Any) -> Iterator[Commit]:
@@ -83,28 +93,41 @@ class Store:
         with self.commit() as commit:
             for table, entry in self._manifest["tables"].items():
                 if len(entry["parts"]) > 1:
-                    commit.replace(table, self.read(table), entry["key"])
+                    commit.merge_parts(table, first=0)
 
     def unused_folders(self) -> list[str]:
-        """The subfolders that the current state does not need, for a retention policy to act on."""
-        used = {part.split("/")[0] for entry in self._manifest["tables"].values() for part in entry["parts"]}
-        names = filesystem.list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name[0] == "v" and name[1:9].isdigit() and name not in used]
-
-    def _entry(self, table: str) -> dict[str, Any]:
+        """The folders that the current state does not need, for a retention policy to act on."""
+        used = {part["path"] for entry in self._manifest["tables"].values() for part in entry["parts"]}
+        unused = []
+        for name in filesystem.list_names(self.spark, self.path):
+            if any(path.startswith(f"{name}/") for path in used):
+                unused += (f"{name}/{part}" for part in filesystem.list_names(self.spark, f"{self.path}/{name}"))
+            elif name[0] == "v" and name[1:9].isdigit():
+                unused.append(name)
+        return [f"{self.path}/{path}" for path in unused if path not in used]
+
+    def _entry(self, table: str) -> _Entry:
         if table not in self:
             raise FileNotFoundError(f"{self.path} holds no committed table '{table}'")
         return self._manifest["tables"][table]
 
-    def _scan(self, entry: dict[str, Any], parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{part}" for part in parts]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+    def _narrowed(self, part: _Part, buckets: Sequence[int]) -> _Part | None:
+        """A part's share of some buckets of the finest part. Bucket counts are powers of two, so they nest."""
+        if part["buckets"] == 1:
+            return part
+        numbers = ",".join(map(str, {bucket % part["buckets"] for bucket in buckets}))
+        pattern = f"{part['path']}/_bucket={{{numbers}}}"
+        return {"path": pattern} if numbers and filesystem.exists(self.spark, f"{self.path}/{pattern}") else None
+
+    def _scan(self, entry: _Entry, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"])).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{part['path']}" for part in parts))
 
 
 class Commit:
     """The writes of one commit. Each returns its rows as read back, which also cuts their lineage."""
 
-    def __init__(self, store: Store, version: int, folder: str, tables: dict[str, Any], properties: dict[str, Any]):
+    def __init__(self, store: Store, version: int, folder: str, tables: dict[str, _Entry], properties: dict[str, Any]):
         self.store = store
         self.tables = tables
         self.properties = properties
@@ -113,26 +136,65 @@ class Commit:
 
     def replace(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Give a ``key`` if it is to take upserts later."""
-        return self._write(table, rows, key, earlier_parts=[])
+        self.tables.pop(table, None)
+        return self.upsert(table, rows, key)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key."""
         return self.upsert(table, rows, key=())
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows that supersede stored ones with the same ``key``, which must be unique and not null."""
-        return self._write(table, rows, key, self.tables.get(table, {}).get("parts", []))
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], combine: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Add rows that supersede stored ones with the same ``key``, which must be unique and not null.
 
-    def _write(self, table: str, rows: DataFrame, key: Sequence[str], earlier_parts: list[str]) -> DataFrame:
-        part = f"{self._folder}/{table}"
+        :param combine: columns whose stored and new values are instead aggregated, by ``sum``, ``min`` or ``max``.
+        """
         if key:
             rows = rows.withColumn(_VERSION, F.lit(self._version))
-        rows.write.parquet(f"{self.store.path}/{part}")
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "key": list(key), "parts": [*earlier_parts, part]}
-        return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.path}/{part}").drop(_VERSION)
+        entry = {"schema": rows.schema.jsonValue(), "key": list(key), "combine": dict(combine or {})}
+        parts = [*self.tables.get(table, {}).get("parts", []), self._write(table, rows, key, buckets=1)]
+        self.tables[table] = entry | {"parts": parts}
+
+        sizes = [part["bytes"] for part in parts]
+        outweighed = (at for at in range(len(parts) - PARTS_PER_MERGE + 1) if 2 * sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(parts) - 1)
+        if first < len(parts) - 1 or (key and sizes[-1] >= BUCKET_BYTES):
+            self.merge_parts(table, first)
+        return _visible(self.store._scan(entry, parts[-1:]))
+
+    def merge_parts(self, table: str, first: int) -> None:
+        """Rewrite a table's parts, from the ``first`` on, as one."""
+        entry = self.tables[table]
+        key, parts = entry["key"], entry["parts"]
+        rows, buckets = self.store._scan(entry, parts[first:]), 1
+        if key:
+            size = sum(part["bytes"] for part in parts[first:])
+            rows, buckets = _merged(rows, entry), min(1 << (size // BUCKET_BYTES).bit_length(), _MAX_BUCKETS)
+        self.tables[table] = entry | {"parts": [*parts[:first], self._write(f"{table}.merged", rows, key, buckets)]}
+
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> _Part:
+        path = f"{self._folder}/{name}"
+        target = f"{self.store.path}/{path}"
+        if buckets > 1:
+            bucketed = rows.withColumn("_bucket", _bucket(key, buckets)).repartition("_bucket")
+            bucketed.write.partitionBy("_bucket").parquet(target)
+        else:
+            rows.write.parquet(target)
+        return {"path": path, "bytes": filesystem.size(self.store.spark, target), "buckets": buckets}
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
+def _merged(rows: DataFrame, entry: _Entry) -> DataFrame:
+    """One row per key. A key has at most one row per part, so no group is large."""
+    key, combine = entry["key"], entry["combine"]
+    newest = F.max_by(F.struct(*rows.drop(*key, *combine).columns), _VERSION).alias("_newest")
+    combined = (F.call_function(how, F.col(name)).alias(name) for name, how in combine.items())
+    return rows.groupBy(*key).agg(newest, *combined).select("*", "_newest.*").select(rows.columns)
 
 
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A key has at most one row per commit, so no window is large."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_VERSION)))
-    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _VERSION)
+def _visible(rows: DataFrame) -> DataFrame:
+    return (rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows).drop(_VERSION, DELETED)

@@ -68,4 +68,4 @@ def answer_similar_terms(
         commit.append("answers", answers)
 
     asked = search.of_kind(requests, search.SIMILAR_TERMS)
-    return commit_batches(first_arrivals(asked, ["request_id", "phrase"]), store, write, every)
+    return commit_batches(first_arrivals(asked.select("request_id", "phrase"), "request_id"), store, write, every)

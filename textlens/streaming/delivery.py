@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textlens.runtime import cached, is_local
+from textlens.runtime import cached, is_local, short_lived
 from textlens.sources.store import Commit, Store
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -26,21 +27,18 @@ _STATE_SETTINGS = {
 _MIN_ROWS_PER_TASK = 500
 
 
-def first_arrivals(stream: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
-    """Each distinct combination of ``columns`` once, in the micro-batch that first brings it.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, in the micro-batch that first brings it. The state holds keys alone.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
-    the shuffle, and ``current_timestamp`` is fixed for a micro-batch, even a replayed one, so equal
-    first and last times mark a new row. A repeat may come after any delay, so there is no watermark.
+    Copies are first merged where they lie, so that a hot key does not send all its rows to one task.
+    A repeat may come after any delay, so there is no watermark.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates([key])
 
 
 def commit_batches(
@@ -49,7 +47,8 @@ def commit_batches(
     """Start a stream that turns each micro-batch into one commit to ``store``.
 
     The batch number is part of the commit, so a batch that is replayed after a stop is recognised.
-    The stream's own checkpoint lies in the store: starting it again resumes it.
+    The stream's own checkpoint lies in the store: starting it again resumes it. What ``write``
+    checkpoints is removed after each batch.
 
     :param every: a trigger interval such as ``"1 minute"``. Without one, the stream ends when it has
         caught up with its input.
@@ -59,7 +58,7 @@ def commit_batches(
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), short_lived(spark):
             # State is saved only as a batch is computed, so even a recognised one is.
             tasks = 1 + batch.count() // _MIN_ROWS_PER_TASK
             if batch_id > store.properties.get("batch_id", -1):

@@ -33,7 +33,7 @@ class Feed:
         # The second sort key lets rows of one instant, however many, fall into several files.
         in_order = table.withColumn("_tie", F.monotonically_increasing_id())
         in_order.repartitionByRange(batches * files_per_batch, order, "_tie").drop("_tie").write.parquet(path)
-        # A file stream takes the oldest files first.
+        # A file stream takes the oldest files first. Where times cannot be set, only the batches differ, not the end.
         names = filesystem.list_names(spark, path)
         for arrival, name in enumerate(names, start=int(time.time()) - len(names)):
             filesystem.set_modified(spark, f"{path}/{name}", arrival * 1000)

@@ -12,24 +12,27 @@ from pyspark.sql.streaming import StreamingQuery
 from textlens.operators import films, rating, reviews
 from textlens.operators.rating import RatingModel
 from textlens.operators.segmentation import Segmenter
-from textlens.runtime import checkpoint
 from textlens.sources.lines import is_line
 from textlens.sources.store import Commit, Store
 from textlens.streaming.delivery import commit_batches, first_arrivals
 
 
 def take_in_reviews(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``reviews`` of distinct labelled lines, and a ``quarantine`` of malformed ones."""
+    """Keep the table ``reviews`` of distinct labelled lines, and a ``quarantine`` of malformed ones.
 
-    def write(new_lines: DataFrame, commit: Commit) -> None:
+    The store keeps the earliest ``first_seen`` of each line, in whatever order its copies come. So a batch
+    reads nothing of the past, and the stream needs no state of its own.
+    """
+    key, earliest = ["review_id"], {"first_seen": "min"}
+
+    def write(batch: DataFrame, commit: Commit) -> None:
+        distinct = batch.groupBy("line").agg(F.min("received_at").alias("first_seen")).select(reviews.review_id(), "*")
         usable = is_line(F.col("line")) & reviews.is_well_formed()
-        keyed = new_lines.where(usable).select(reviews.review_id(), "*")
-        labelled = reviews.select_by_rating(reviews.parse_rated_lines(keyed))
-        commit.append("reviews", labelled.select("review_id", "rating", "polarity", "text", "first_seen"))
-        commit.append("quarantine", new_lines.where(~usable))
+        labelled = reviews.select_by_rating(reviews.parse_rated_lines(distinct.where(usable)))
+        commit.upsert("reviews", labelled.select(*key, "rating", "polarity", "text", "first_seen"), key, earliest)
+        commit.upsert("quarantine", distinct.where(~usable).fillna("", key), key, earliest)
 
-    distinct = first_arrivals(lines, ["line"], F.min("received_at").alias("first_seen"))
-    return commit_batches(distinct, store, write, every)
+    return commit_batches(lines.select("line", "received_at"), store, write, every)
 
 
 def train_continuously(
@@ -49,7 +52,7 @@ def train_continuously(
 
     keyed = lines.where(is_line(F.col("line"))).select(reviews.review_id(), "line")
     labelled = reviews.select_by_rating(reviews.parse_rated_lines(keyed))
-    return commit_batches(first_arrivals(labelled, ["review_id", "rating", "text"]), store, write, every)
+    return commit_batches(first_arrivals(labelled.drop("polarity"), "review_id"), store, write, every)
 
 
 def classify_posts(posts: DataFrame, model: RatingModel, store: Store, every: str | None = None) -> StreamingQuery:
@@ -58,21 +61,19 @@ def classify_posts(posts: DataFrame, model: RatingModel, store: Store, every: st
     def write(new_posts: DataFrame, commit: Commit) -> None:
         commit.append("predictions", model.classify(new_posts, ["post_id"]))
 
-    return commit_batches(first_arrivals(posts, ["post_id", "film_id", "received_at", "text"]), store, write, every)
+    distinct = first_arrivals(posts.select("post_id", "film_id", "received_at", "text"), "post_id")
+    return commit_batches(distinct, store, write, every)
 
 
 def count_film_days(posts: DataFrame, model: RatingModel, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``film_days``. A batch rewrites only the days that its posts fall on, however old."""
+    """Keep the table ``film_days``. A batch adds its counts to the days of its posts, however old."""
 
     def write(new_posts: DataFrame, commit: Commit) -> None:
         counts = films.daily_counts(model.classify(new_posts, ["post_id"]))
-        if "film_days" in store:
-            counts = checkpoint(counts)
-            counts = _added(counts, store.lookup("film_days", counts), list(films.FILM_DAY))
-        commit.upsert("film_days", counts, films.FILM_DAY)
+        commit.upsert("film_days", counts, films.FILM_DAY, dict.fromkeys(counts.drop(*films.FILM_DAY).columns, "sum"))
 
     placed = posts.dropna(subset=["film_id", "posted_at"])
-    distinct = first_arrivals(placed, ["post_id", "film_id", "posted_at", "received_at", "text"])
+    distinct = first_arrivals(placed.select("post_id", "film_id", "posted_at", "received_at", "text"), "post_id")
     return commit_batches(distinct, store, write, every)
 
 

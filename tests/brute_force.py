@@ -453,3 +453,12 @@ class Expected:
             post.counts = Counter(map(bucket, self.segment(post.text)))
             post.predicted, post.score = self.rating_model.predict(post.counts)
         return posts
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for at, ours in enumerate(one, 1):
+        above, row = row, [at]
+        for column, theirs in enumerate(other):
+            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (ours != theirs)))
+    return row[-1]

@@ -1,4 +1,5 @@
 import math
+from itertools import combinations
 
 import numpy as np
 
@@ -94,3 +95,20 @@ def test_concept_features_predict_held_out_topics(run, expected):
     tested = [topic == predicted for _, side, topic, predicted in rows if side == "test"]
     if len(tested) >= 100:
         assert np.mean(tested) >= (0.75 if len(tested) >= 1_000 else 0.6)
+
+
+def test_coherence(run, expected):
+    m, rows = expected.corpus, sorted(run(concepts.concept_coherence))
+
+    def score(one, other):
+        both, total = sum(one in bag and other in bag for bag in m.bags.values()), len(m.docs)
+        if both in (0, total):
+            return 1.0 if both else -1.0
+        return math.log(both * total / (m.doc_freq[one] * m.doc_freq[other])) / math.log(total / both)
+
+    assert [row[0] for row in rows] == list(range(len(m.sigmas)))
+    for concept, terms, coherence in rows:
+        weights = m.v[[m.term_id[term] for term in terms], concept]
+        np.testing.assert_allclose(weights, [row[3] for row in m.best_terms(m.v[:, concept])], atol=1e-5)
+        scores = [score(*pair) for pair in combinations(terms, 2)]
+        assert_same_rows([[coherence]], [[np.mean(scores) if scores else None]])

@@ -145,3 +145,20 @@ def test_topic_predictions(run, expected):
     model = brute_force.Bayes(training, len(m.terms))
     rows = [(d, expected.topic_side(d), expected.topics.get(d), *model.predict(row)) for d, row in m.rows.items()]
     assert_same_rows(run(corpus.topic_classifier), rows)
+
+
+def test_context_matrix_follows_from_the_tagged_lemmas(run, expected):
+    lemmas, rows = defaultdict(list), []
+    for doc_id, *_, lemma in sorted(run(corpus.lemmatize_in_context)):
+        lemmas[doc_id].append(lemma)
+    terms = {
+        doc.doc_id: [w.lower() for w in lemmas[doc.doc_id] if brute_force.is_term(w) and w not in expected.stop_words]
+        for doc in expected.table("corpus_docs")
+    }
+    cells = brute_force.Matrix(terms).rows
+    for doc in expected.table("corpus_docs"):
+        changed = sum(one != other for one, other in zip(lemmas[doc.doc_id], expected.lemmas(doc.text), strict=True))
+        row = cells.get(doc.doc_id)
+        lists = (None, None) if row is None else (list(row), list(row.values()))
+        rows.append((doc.doc_id, doc.title, terms[doc.doc_id], changed, *lists))
+    assert_same_rows(run(corpus.context_term_matrix), rows)

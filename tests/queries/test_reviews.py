@@ -1,5 +1,8 @@
+import math
 from collections import Counter, defaultdict
 
+import regex
+
 from tests import brute_force
 from tests.compare import assert_same_rows
 from textlens.queries import reviews
@@ -97,3 +100,20 @@ def test_review_themes(run, expected):
         for rank, _, word, weight in m.best_terms(m.v[:, concept])
     ]
     assert_same_rows(run(reviews.review_concepts), rows, 1e-7)
+
+
+def test_discovered_words(run, expected):
+    runs = [found for review in expected.reviews for found in regex.findall(r"\p{Script=Han}+", review.text)]
+    sides, rows = defaultdict(list), []
+    for found in runs:
+        for start in range(len(found)):
+            for end in range(start + 1, min(start + 4, len(found)) + 1):
+                sides[found[start:end]].append((found[start - 1 : start] or object(), found[end : end + 1] or object()))
+    listed, total = {row.word for row in expected.table("han_words")}, sum(map(len, runs))
+    for word, neighbours in sides.items():
+        if len(word) > 1 and (n := len(neighbours)) >= 5 and word not in listed:
+            apart = max(len(sides[word[:cut]]) * len(sides[word[cut:]]) for cut in range(1, len(word)))
+            entropies = [-sum(k / n * math.log(k / n) for k in Counter(side).values()) for side in zip(*neighbours)]
+            if round(math.log(n * total / apart), 6) >= 3 and round(min(entropies), 6) >= 1:
+                rows.append((word, n, math.log(n * total / apart), *entropies))
+    assert_same_rows(run(reviews.discover_han_words), rows)

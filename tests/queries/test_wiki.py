@@ -108,3 +108,11 @@ def test_refreshed_statistics_equal_a_recount(run, expected):
         weight = brute_force.idf(len(after.docs), doc_freq) if doc_freq else None
         rows.append((term, before.doc_freq[term], doc_freq, after.corpus_count[term], weight))
     assert_same_rows(run(wiki.refresh_term_stats), rows)
+
+
+def test_refreshed_index_equals_folding_in_every_article(run, expected):
+    m, rows = expected.wiki, []
+    for doc, article in expected.edited_articles.items():
+        if len(terms := expected.terms(article[2])) > 1:
+            rows.append((doc, *article[:2], expected.articles.get(doc) != article, m.embed(m.weigh(Counter(terms)))))
+    assert_same_rows(run(wiki.refresh_wiki_index), rows, 1e-6)

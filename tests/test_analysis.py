@@ -122,3 +122,17 @@ def test_context_decides_between_lemmas(spark, either_route):
     held_out = tagged.where("doc_id = 0").orderBy("sentence_no", "position").collect()
     assert [row.word_class for row in held_out] == ["other", "noun", "verb", "other", "noun"] * 2
     assert [row.lemma for row in held_out] == "the farmer see the saw the wug glorped the dog".split()
+
+
+def test_editors_tags_decide_held_out_ambiguous_tokens(spark, sample_data):
+    data = Warehouse(spark, str(sample_data / "sf0.01"))
+    tags, place = data.table("token_tags"), ["doc_id", "sentence_no", "position", "token"]
+    ambiguous = data.lexicon.groupBy("form").agg(F.count_distinct("word_class").alias("classes")).where("classes > 1")
+    held_out = tags.where("doc_id % 2 = 1").join(ambiguous, F.lower("token") == F.col("form"), "semi")
+    truth = held_out.select(*place, F.col("word_class").alias("true_class"))
+
+    def accuracy(known_tags):
+        tagged = tagging.lemmatize_in_context(data.corpus(), data.lexicon, known_tags).join(truth, place)
+        return tagged.agg(F.avg((F.col("word_class") == F.col("true_class")).cast("int"))).first()[0]
+
+    assert accuracy(tags.where("doc_id % 2 = 0")) >= 0.8 > accuracy(None)

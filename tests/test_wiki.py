@@ -12,9 +12,10 @@ from tests.frames import frame_of
 from tests.odd_tables import page
 from textlens.functions.wikitext import plain_text
 from textlens.operators import wiki
+from textlens.plans.corpus import answer_requests
 from textlens.plans.inputs import load_analyzer
 from textlens.plans.page_table import PageTable
-from textlens.sources.store import Commit
+from textlens.plans.search_index import SearchIndex
 from textlens.sources.tables import SCHEMAS
 from textlens.sources.wiki_dump import read_page_blocks, write_dump_files
 
@@ -123,7 +124,7 @@ def test_merges_can_be_repeated_reordered_and_interrupted(spark, tmp_path, monke
     later = blocks(spark, page(1, 7, "apple apple fig"), page(2, 6, ""), page(4, 1, "fig plum"), "<page>", None)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Commit, "append", lambda *_: 1 / 0)
+        patch.setattr(PageTable, "_term_changes", lambda *_: 1 / 0)
         table.merge(later)
     assert state() == before
 
@@ -133,3 +134,18 @@ def test_merges_can_be_repeated_reordered_and_interrupted(spark, tmp_path, monke
     assert sorted(table.store.read("edit_quarantine").collect()) == [(3, "<page>"), (4, None)]
     with pytest.raises(ValueError, match="analyzer"):
         PageTable(spark, str(tmp_path)).merge(later)
+
+
+def test_a_refreshed_index_serves_requests(spark, tmp_path):
+    index = SearchIndex(spark, f"{tmp_path}/index", load_analyzer(spark))
+    texts = {1: "apple pear", 2: "apple plum", 3: "fig plum", 4: "fig pear"}
+    index.build(blocks(spark, *(page(n, 5, text, f"Page {n}") for n, text in texts.items())))
+    same_content = page(4, 5, "fig pear", "Page 4", extra="<z/>")
+    edits = blocks(spark, page(1, 6, "#REDIRECT"), page(2, 6, "apple"), same_content, page(5, 1, "plum fig", "New"))
+    for _ in range(2):
+        index.refresh(edits)
+    assert sorted(index.model().documents.select("doc_id", "folded").collect()) == [(3, False), (4, False), (5, True)]
+
+    requests = frame_of(spark, [(1, "similar_docs", "New", None)], SCHEMAS["saved_probes"])
+    answers = answer_requests(f"{tmp_path}/index", requests, "probe_id", f"{tmp_path}/answers")
+    assert [row.item_id for row in answers.orderBy("rank").collect()] == [5, 3, 4]

@@ -48,8 +48,18 @@ def lemmatize(documents: DataFrame, lexicon: DataFrame, key: Sequence[str] = DOC
         lemmas = documents.sparkSession.sparkContext.broadcast(_lemma_dictionary(lexicon))
         return lookup.convert_tokens(_tokenized(documents, key), "text", lambda t: _lemma(t, lemmas.value), "lemmas")
     layout = _TokenLayout(documents, key)
-    rows = _look_up(layout.rows(), broadcast_if_small(checkpoint(_commonest_lemmas(lexicon))))
-    return layout.gather(rows, _in_order(F.coalesce("lemma", "token")).alias("lemmas"))
+    return layout.gather(lemmatize_tokens(layout.rows(), lexicon), _in_order(F.col("lemma")).alias("lemmas"))
+
+
+def lemmatize_tokens(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace a single ``token`` by the ``lemma`` that :func:`lemmatize` would give it."""
+    found = _look_up(rows, broadcast_if_small(checkpoint(_commonest_lemmas(lexicon))))
+    return found.withColumn("lemma", F.coalesce("lemma", "token")).drop("token", "form")
+
+
+def with_term(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add the index ``term`` of each ``lemma``: null if it is too short, not all letters, or a stop word."""
+    return _StopList(stop_words, case_sensitive=True).add_term(rows)
 
 
 def remove_stop_words(
@@ -98,10 +108,8 @@ class Analyzer:
         self._stop_list = _StopList(stop_words, case_sensitive)
         self._guess_english = guess_english
         # The tests for a term are made once per lexicon entry, which spares most tokens from them.
-        lemma = F.col("lemma")
-        marked = self._stop_list.mark(_commonest_lemmas(lexicon), lemma)
-        term = F.when(~F.col("is_stop_word") & is_term(lemma), lower_case(lemma))
-        self._listed_terms = broadcast_if_small(checkpoint(marked.select("form", term.alias("term"))))
+        listed = self._stop_list.add_term(_commonest_lemmas(lexicon))
+        self._listed_terms = broadcast_if_small(checkpoint(listed.select("form", "term")))
 
     def terms(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with its ``terms`` in order, repeats kept; the list may be empty."""
@@ -161,15 +169,16 @@ class _StopList:
 
     def __init__(self, stop_words: DataFrame, case_sensitive: bool):
         self._case_sensitive = case_sensitive
-        self._entries = broadcast_if_small(stop_words.select(self._fold(F.col("word")).alias("stop_word")))
+        self._entries = broadcast_if_small(stop_words.select(self._fold(F.col("word")).alias("stop_word")).distinct())
 
     def remove_from(self, rows: DataFrame, word: Column) -> DataFrame:
         return rows.join(self._entries, self._fold(word) == F.col("stop_word"), "left_anti")
 
-    def mark(self, rows: DataFrame, word: Column) -> DataFrame:
-        """Add ``is_stop_word``."""
-        matched = rows.join(self._entries.distinct(), self._fold(word) == F.col("stop_word"), "left")
-        return matched.withColumn("is_stop_word", F.col("stop_word").isNotNull()).drop("stop_word")
+    def add_term(self, rows: DataFrame) -> DataFrame:
+        lemma = F.col("lemma")
+        matched = rows.join(self._entries, self._fold(lemma) == F.col("stop_word"), "left")
+        is_kept = F.col("stop_word").isNull() & is_term(lemma)
+        return matched.withColumn("term", F.when(is_kept, lower_case(lemma))).drop("stop_word")
 
     def _fold(self, word: Column) -> Column:
         return word if self._case_sensitive else lower_case(word)

@@ -22,13 +22,17 @@ def require_path(spark: SparkSession, path: str | None, what: str) -> str:
     return path
 
 
+def load_stop_words(spark: SparkSession, stop_word_file: str | None = None) -> DataFrame:
+    """The ``word`` rows of a file with one per line, or of an English stop list."""
+    if stop_word_file is not None:
+        return read_words(spark, require_path(spark, stop_word_file, "a stop-word file"))
+    listed = F.split(F.lit(" ".join(english.stop_words())), " ")
+    return spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("word"))
+
+
 def load_analyzer(spark: SparkSession, stop_word_file: str | None = None, lexicon: DataFrame | None = None) -> Analyzer:
     """An analyzer with a one-word-per-line stop list and a lexicon. English defaults stand in for either."""
-    one_row = spark.range(0, 1, numPartitions=1)
-    if stop_word_file is None:
-        stop_words = one_row.select(F.explode(F.split(F.lit(" ".join(english.stop_words())), " ")).alias("word"))
-    else:
-        stop_words = read_words(spark, require_path(spark, stop_word_file, "a stop-word file"))
+    stop_words, one_row = load_stop_words(spark, stop_word_file), spark.range(0, 1, numPartitions=1)
     if lexicon is not None:
         return Analyzer(lexicon, stop_words)
     no_entries = one_row.selectExpr("string(null) AS form", "string(null) AS lemma", "bigint(null) AS freq")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators import evaluation, hashing, rating, reviews
@@ -40,6 +40,37 @@ def train_classifier(
         return commit.replace("evaluation", report)
 
 
+def compare_segmentations(spark: SparkSession, review_path: str, dictionary: DataFrame) -> DataFrame:
+    """The evaluation of :func:`train_classifier` under each ``segmentation``, 'longest' and 'smart'.
+
+    Adds the ``words`` that it cuts all reviews into, and ``only_correct``: the held-out reviews that its model
+    alone gets right.
+    """
+    lines = read_lines(spark, require_path(spark, review_path, "the review files"))
+    labelled, outcomes, sizes = checkpoint(reviews.labelled_reviews(lines)), {}, {}
+    for name in ("longest", "smart"):
+        segmenter = Segmenter(dictionary, smart=name == "smart")
+        features = checkpoint(rating.featurize(labelled, segmenter))
+        statistics = checkpoint(rating.rating_statistics(features))
+        words = statistics.where(F.col("bucket") != hashing.ANY_BUCKET).agg(F.sum("tf")).first()[0] or 0
+        sizes[name] = {"words": words, "train_rows": hashing.document_count(rating.on_side(statistics, "train"))}
+        tested = RatingModel.fit(statistics, segmenter).predict(rating.on_side(features, "test"), "review_id", "rating")
+        outcomes[name] = tested.select("review_id", F.col("predicted").eqNullSafe(F.col("rating")).alias(name))
+
+    def report(name: str, rival: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("segmentation"),
+            *(F.lit(size).cast("bigint").alias(column) for column, size in sizes[name].items()),
+            F.count("*").alias("test_rows"),
+            F.count_if(name).alias("correct"),
+            F.count_if(F.col(name) & ~F.col(rival)).alias("only_correct"),
+            F.try_divide(F.count_if(name), F.count("*")).alias("accuracy"),
+        )
+
+    reports = F.array(report("longest", "smart"), report("smart", "longest")).alias("reports")
+    return outcomes["longest"].join(outcomes["smart"], "review_id").agg(reports).select(F.inline("reports"))
+
+
 def classify_posts(model_folder: str, posts: DataFrame, output: str, *, apply_idf: bool = False) -> DataFrame:
     """Write the table ``predictions``: ``post_id, film_id, predicted, score``, once for each post."""
     model = RatingModel.load(posts.sparkSession, model_folder)

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import dense, svd, topics
+from textlens.operators import coherence, dense, svd, topics
 from textlens.operators.lsa import ConceptModel
 from textlens.plans import corpus as corpus_jobs
 from textlens.queries.warehouse import Warehouse
@@ -56,6 +56,12 @@ def top_docs_per_concept(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse(spark, folder).concept_model.top_documents().select("concept", "rank", "doc_id", "title", "weight")
 
 
+def concept_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """For every concept, how often its ten strongest terms occur together, to judge how many concepts to keep."""
+    data = Warehouse(spark, folder)
+    return coherence.concept_coherence(data.concept_model, data.matrix)
+
+
 def normalize_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored embedding's length and unit vector."""
     return dense.normalize_rows(Warehouse(spark, folder).table("embeddings").drop("label"), "embedding")

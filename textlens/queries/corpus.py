@@ -29,7 +29,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with the word class that its sentence suggests, and the lemma of that class."""
     data = Warehouse(spark, folder)
-    return tagging.lemmatize_in_context(data.corpus(), data.lexicon)
+    return tagging.lemmatize_in_context(data.corpus(), data.lexicon, data.table("token_tags"))
 
 
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +94,13 @@ def document_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
         return corpus_jobs.store_matrix(bags, commit).rows.select("doc_id", "title", "term_ids", "weights")
 
 
+def context_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Term lists and stored TF-IDF rows from lemmas that are chosen by word class."""
+    data = Warehouse(spark, folder)
+    tags, output = data.table("token_tags"), data.output("matrix")
+    return corpus_jobs.build_context_matrix(data.corpus("title"), data.lexicon, tags, output, data.stop_word_file)
+
+
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive terms of every document."""
     return keywords.document_keywords(Warehouse(spark, folder).matrix)

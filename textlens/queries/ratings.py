@@ -45,6 +45,12 @@ def review_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return review_jobs.train_classifier(spark, data.review_files, data.table("han_words"), data.output("model"))
 
 
+def compare_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out accuracy of models trained on longest-match and on smart segmentation, side by side."""
+    data = Warehouse(spark, folder)
+    return review_jobs.compare_segmentations(spark, data.review_files, data.table("han_words"))
+
+
 def classify_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rating of every unrated post, from a model that is trained from the review files and saved."""
     data = Warehouse(spark, folder)

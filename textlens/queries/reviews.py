@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import analysis, hashing, keywords, rating, reviews, tfidf
+from textlens.operators import analysis, hashing, keywords, rating, reviews, tfidf, word_discovery
 from textlens.operators.lsa import ConceptModel
 from textlens.operators.segmentation import Segmenter
 from textlens.queries.warehouse import Warehouse
@@ -71,6 +71,12 @@ def segment_words_smart(spark: SparkSession, folder: str) -> DataFrame:
     return both.select("post_id", "words", (F.col("words") != F.col("longest")).alias("differs"))
 
 
+def discover_han_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The strings in the labelled reviews that behave like words but are not in the dictionary."""
+    data = Warehouse(spark, folder)
+    return word_discovery.discover_words(data.labelled_reviews, data.table("han_words"))
+
+
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every review's word counts by hash bucket."""
     data = Warehouse(spark, folder)

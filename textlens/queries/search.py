@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.operators import search
+from textlens.operators import search, suggestions
 from textlens.operators.search import DOCS_FOR_QUERY, DOCS_FOR_TERM, SIMILAR_DOCS, SIMILAR_TERMS
 from textlens.queries.warehouse import Warehouse
 
@@ -16,6 +16,12 @@ def lookup_terms(spark: SparkSession, folder: str) -> DataFrame:
     return search.lookup_terms(data.vocabulary, requests)
 
 
+def suggest_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest vocabulary term for every logged search term that the vocabulary lacks."""
+    data = Warehouse(spark, folder)
+    return suggestions.suggest_terms(data.table("search_log"), data.vocabulary, data.lexicon)
+
+
 def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged title request with the matrix rows of the documents of that title."""
     data = Warehouse(spark, folder)

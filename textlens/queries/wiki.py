@@ -11,6 +11,7 @@ from textlens.operators.lsa import ConceptModel
 from textlens.plans import corpus as corpus_jobs
 from textlens.plans import page_table
 from textlens.plans import wiki as wiki_jobs
+from textlens.plans.search_index import SearchIndex
 from textlens.queries.warehouse import Warehouse
 from textlens.sources.wiki_dump import read_page_blocks
 
@@ -108,6 +109,16 @@ def refresh_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     return page_table.term_changes(before, table.term_statistics())
 
 
+def refresh_wiki_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles of the wiki's saved model after the edits have been folded into it, batch by batch."""
+    data = Warehouse(spark, folder)
+    index = SearchIndex(spark, data.output("index"), data.analyzer)
+    index.build(wiki_jobs.read_dump(spark, data.dump_files))
+    for edits in data.feed("page_edits").batches():
+        index.refresh(edits)
+    return index.model().documents.select("doc_id", "revision_id", "title", "folded", "embedding")
+
+
 def _wiki_model(data: Warehouse) -> ConceptModel:
     output = data.output("model")
     return wiki_jobs.build_concept_model(data.spark, data.dump_files, output, data.stop_word_file, data.lexicon)

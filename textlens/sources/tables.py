@@ -18,6 +18,7 @@ SCHEMAS = {
         "request_id bigint, asked_at timestamp, received_at timestamp, kind string, phrase string, terms array<string>"
     ),
     "stop_words": "word string",
+    "token_tags": "doc_id bigint, sentence_no int, position int, token string, word_class string, lemma string",
     "unrated_reviews": "post_id bigint, film_id bigint, posted_at timestamp, received_at timestamp, text string",
     "wiki_dump": "chunk_id bigint, dump_file string, chunk_xml string",
 }

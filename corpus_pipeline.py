@@ -6,6 +6,9 @@ next stage's ``docs``. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from textlens.llm.columns import WORD, unpack_row, whole_row
 from textlens.llm.queries import training_labels, training_pieces
 from textlens.llm.staging import stored, workspace
 from textlens.llm.toxicity import ToxicityModel
+from textlens.session import session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = write_and_read(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean, de-duplicate, tokenize and pack a corpus.")
+    parser.add_argument("tables", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the training sequences")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    packing.assemble_sequences(run(spark, options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -48,3 +48,11 @@ def corpus_sql(corpus):
         for name in ("documents", "pages", "labels"):
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{corpus}/{name}.parquet')")
         yield lambda text: database.execute(text).fetchall()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps the partitions of a small shuffle apart, as those of a large one would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -1,25 +1,18 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
 from tests.llm.samples import AWKWARD_TEXTS, documents_of, prose
-from textlens.llm import queries
+from textlens.llm import line_dedup, queries
 from textlens.llm.edit_distance import bounded_distance
 from textlens.llm.line_dedup import LineMatch, dedup_lines, find_repeated_lines
 
 
-def levenshtein(one, other):
-    row = list(range(len(other) + 1))
-    for at, ours in enumerate(one, 1):
-        above, row = row, [at]
-        for column, theirs in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (ours != theirs)))
-    return row[-1]
-
-
 def comparing_all_lines(rows, match):
     earlier = set()
 
@@ -53,10 +46,10 @@ def mutated(line, edits, draw):
 @given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12), st.integers(0, 6))
 @settings(max_examples=1000, deadline=None, database=None)
 def test_banded_distance_equals_the_full_table(one, other, limit):
-    assert bounded_distance(one, other, limit) == min(levenshtein(one, other), limit + 1)
+    assert bounded_distance(one, other, limit) == min(edit_distance(one, other), limit + 1)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(3, 8, block_lines=6)], ids=["plain", "tiled"])
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(3, 8, block_lines=6, crowded_blocks=99)], ids=["plain", "tiled"])
 def test_equals_comparing_all_lines(spark, match):
     draw = random.Random(0)
     bases = [prose(n, draw.randint(2, 9)) for n in range(40)] + ["ab" * 12]
@@ -69,6 +62,24 @@ def test_equals_comparing_all_lines(spark, match):
     assert_same_rows(dedup_lines(documents_of(spark, rows), match).collect(), comparing_all_lines(rows, match))
 
 
+def test_lines_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, tiled = random.Random(0), []
+
+    def filled(template):
+        return template.format(*(f"{draw.getrandbits(32):x}" for _ in range(2)))
+
+    templates = ["Posted by the registered user {}{} in the general forum", "{} wrote this to {}"]
+    lines = [filled(template) for template in templates for _ in range(300)]
+    rows = list(enumerate([*lines, *(mutated(line, draw.randint(1, 3), draw) for line in lines[::6])]))
+    deal = line_dedup.deal_into_tiles
+    monkeypatch.setattr(line_dedup, "deal_into_tiles", lambda *given: tiled.extend(given[0].collect()) or deal(*given))
+    match = LineMatch(block_lines=20, crowded_blocks=1)
+    assert_same_rows(dedup_lines(documents_of(spark, rows), match).collect(), comparing_all_lines(rows, match))
+
+    members, active = Counter(row.key for row in tiled), Counter(row.key for row in tiled if row.active)
+    assert sum(members[key] * active[key] for key in members) < 300**2 / 2
+
+
 def test_null_ids_shared_ids_and_clashing_columns(spark):
     rows = [(1, "first\nown"), (None, "first"), (2, "twice\nown"), (2, "twice\nown"), (3, "both\na"), (3, "both\nb")]
     found = dedup_lines(documents_of(spark, rows, "row", "removed", "n_lines")).collect()

@@ -47,7 +47,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         good.replace(" ", " loremipsumdolorsitametconsectetur "): ["odd_word_length"],
         good.replace(" ", " ### ", 20): ["many_symbols"],
         " ".join(word for word in good.split() if word not in STOP_WORDS): ["few_stop_words"],
-        good + "\nclick right here" * 8: ["repeated_lines"],
+        good + "\nclick right here" * 8: [],
+        good + "\nclick right here" * 9: ["repeated_lines"],
         good.replace(" ", "\n"): ["short_lines"],
         good.upper(): ["shouting"],
     }

@@ -14,7 +14,7 @@ def ids_of(tokenizer, text, end_id=2):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
-def test_awkward_rows_read_back_in_order(spark, word_tokenizer, tmp_path):
+def test_awkward_rows_read_back_in_order(spark, word_tokenizer, tmp_path, many_partitions):
     rows, folder = awkward_rows(), tmp_path / "with space"
     manifest = write_token_files(documents_of(spark, rows, "ids", "start"), str(folder), word_tokenizer, 2)
     found = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)

@@ -59,13 +59,9 @@ def test_equals_trying_every_rule(spark):
     assert_same_rows(found.drop("page_id", "url").collect(), [verdict(*place) for place in places])
 
 
-def test_one_hot_url_is_spread_over_tasks(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = judged(spark, ["http://example.com/en/"] * 3000, queries.URL_RULES)
-        loads = found.groupBy(F.spark_partition_id(), "verdict").count().collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_one_hot_url_is_spread_over_tasks(spark, many_partitions):
+    found = judged(spark, ["http://example.com/en/"] * 3000, queries.URL_RULES)
+    loads = found.groupBy(F.spark_partition_id(), "verdict").count().collect()
     assert {row.verdict for row in loads} == {"block"}
     assert max(row["count"] for row in loads) < 1000
 

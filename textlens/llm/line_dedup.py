@@ -5,11 +5,16 @@ Exact repeats are found by digest. Near ones are found by a segment-partition jo
 holds one of them unchanged, and close to its place. So every line is indexed under its segments and its
 length, and probes that index with the few substrings that could be such a segment. Only hashes travel
 in this join. The lines that it brings together are then fetched, each distinct line once, and verified.
+
+Lines made from one template share a segment without being alike. An index entry that they crowd is not
+verified pair by pair: what its lines have in common is cut out, and the same join runs on what is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +33,23 @@ from textlens.llm.tiles import deal_into_tiles, map_tiles, pairs_in
 _PLACE = ("doc_id", "text_hash", "line_no")
 _PLACE_TYPE = "struct<doc_id:bigint,text_hash:bigint,line_no:int>"
 _CHARACTER_CLASSES = 64
+_MOST_REFINEMENTS = 8
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """Two lines match if they are equal, or if both have ``min_length`` code points and are ``max_edits`` apart at most.
+    """Two lines match if they are equal, or have ``min_length`` code points each and are within ``max_edits``.
 
     An edit inserts, deletes or replaces one code point. One block of an index entry holds ``block_lines``
-    lines or ``block_chars`` code points; these two bound the memory of a task and change no result.
+    lines or ``block_chars`` code points, and an entry of more than ``crowded_blocks`` is crowded. These three
+    bound the work of a task and change no result.
     """
 
     max_edits: int = 2
     min_length: int = 20
     block_lines: int = 2048
     block_chars: int = 2_000_000
+    crowded_blocks: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_length:
@@ -103,40 +111,55 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD)).select(F.struct(*_PLACE).alias("place"), "line")
 
 
-def _segment_key(number: int, edits: int, shorter_by: int = 0, shift: int = 0) -> Column:
-    """The key of a segment of a line that is ``shorter_by`` code points, if this line holds it ``shift`` further on."""
-    length = F.col("length") - shorter_by
-    start, end = (F.floor(length.cast("bigint") * at / (edits + 1)).cast("int") for at in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.col("line").substr(start + (shift + 1), end - start))
+class _Probe(NamedTuple):
+    """Where a ``line`` would hold a ``segment`` of one that is ``shorter_by`` code points, moved on by ``shift``."""
+
+    segment: int
+    shorter_by: int
+    shift: int
+
+    def stretch(self, edits: int) -> tuple[Column, Column]:
+        """The position, from 1, and the length of the substring."""
+        length = (F.col("length") - self.shorter_by).cast("bigint")
+        start, end = (F.floor(length * at / (edits + 1)).cast("int") for at in (self.segment, self.segment + 1))
+        return start + (self.shift + 1), end - start
 
+    def key(self, edits: int) -> Column:
+        substring = F.col("line").substr(*self.stretch(edits))
+        return F.xxhash64("scope", F.col("length") - self.shorter_by, F.lit(self.segment), substring)
 
-def _shifted_keys(edits: int) -> list[Column]:
-    """The keys, besides its own, under which a line may find a match that is no longer than itself.
+
+def _probes(edits: int) -> list[_Probe]:
+    """The probes that find every match that is no longer than the line. Those for its own segments come first.
 
     Some unchanged segment has no more edits on either side than it has segments there, which limits its shift.
     """
-    return [
-        _segment_key(number, edits, shorter_by, shift)
+    probes = (
+        _Probe(segment, shorter_by, shift)
         for shorter_by in range(edits + 1)
-        for number in range(edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= edits - number and (shorter_by or shift)
-    ]
+        for segment in range(edits + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= edits - segment
+    )
+    return sorted(probes, key=lambda probe: (probe.shorter_by, abs(probe.shift)))
 
 
 def _near_repeats(lines: DataFrame, match: LineMatch, stage: Stage) -> DataFrame:
     """The first occurrences of distinct lines that match an earlier, different line."""
-    long_lines = lines.withColumns({"length": F.length("line"), "line_id": F.xxhash64("line")}).where(
-        F.col("length") >= match.min_length
-    )
-    postings = stage(_shared_segments(long_lines, match.max_edits))
+    members = lines.withColumns(
+        {"member": F.xxhash64("line"), "length": F.length("line"), "scope": F.lit(0), "active": F.lit(True)}
+    ).where(F.col("length") >= match.min_length)
+    postings = stage(_shared_segments(members, match.max_edits))
+    load = F.greatest(F.lit(1 / match.block_lines), F.least(F.col("length") / match.block_chars, F.lit(1)))
     suspects = stage(
-        long_lines.join(postings, "line_id", "left_semi").groupBy("line_id", "line").agg(F.min("place").alias("place"))
+        members.join(postings, "member", "left_semi")
+        .groupBy("member", "length", "line")
+        .agg(F.min("place").alias("place"))
+        .withColumns({"line_id": F.col("member"), "load": load})
     )
-    load = F.greatest(F.lit(1 / match.block_lines), F.least(F.length("line") / match.block_chars, F.lit(1)))
-    loaded = stage(postings.join(suspects.select("line_id", load.alias("load")), "line_id"))
+    tiled = deal_into_tiles(_without_crowds(postings, suspects, match, stage), "line_id")
     verified = map_tiles(
-        deal_into_tiles(loaded, "line_id").join(suspects, "line_id").drop("key", "line_id"),
+        tiled.join(suspects, "line_id").select("tile", "side", "line", "place"),
         lambda tiles: _verify(tiles, match.max_edits),
         f"place {_PLACE_TYPE}, original {_PLACE_TYPE}, distance int",
     )
@@ -144,19 +167,78 @@ def _near_repeats(lines: DataFrame, match: LineMatch, stage: Stage) -> DataFrame
     return earliest.select("place", "earliest.*")
 
 
-def _shared_segments(lines: DataFrame, edits: int) -> DataFrame:
-    """The index entries that hold two or more different lines. Indexed lines are active, and probing ones passive."""
-    own_keys = [_segment_key(number, edits) for number in range(edits + 1)]
-    # Every line also probes for its own segments, so the index need only name one line of each entry.
-    indexed = lines.select("line_id", F.explode(F.array(*own_keys)).alias("key"))
-    index = indexed.groupBy("key").agg(F.min("line_id").alias("first"))
-    probes = lines.select("line_id", F.posexplode(F.array(*own_keys, *_shifted_keys(edits))).alias("number", "key"))
-    hits = probes.join(index, "key").where(F.col("line_id") != F.col("first"))
-    both = F.array(
-        F.struct("line_id", (F.col("number") <= edits).alias("active")),
-        F.struct(F.col("first").alias("line_id"), F.lit(True).alias("active")),
+def _shared_segments(members: DataFrame, edits: int) -> DataFrame:
+    """``key, member, probe, active`` for the index entries that two or more members of one ``scope`` share.
+
+    Every member probes, and the ``active`` ones are indexed. A member is active in the entries that index it.
+    """
+    probes = _probes(edits)
+    keys = [probe.key(edits) for probe in probes]
+    # Every member also probes for its own segments, so the index need only name one member of each entry.
+    indexed = members.where("active").select("member", F.explode(F.array(*keys[: edits + 1])).alias("key"))
+    index = indexed.groupBy("key").agg(F.min("member").alias("first"))
+    probing = members.select("member", F.posexplode(F.array(*keys)).alias("probe", "key"))
+    hits = probing.join(index, "key").where(F.col("member") != F.col("first"))
+
+    own_probe = F.lit([probe.segment for probe in probes])[F.col("probe")].alias("probe")
+    both = F.array(F.struct("member", "probe"), F.struct(F.col("first").alias("member"), own_probe))
+    postings = hits.select("key", F.inline(both)).groupBy("key", "member").agg(F.min("probe").alias("probe"))
+    return postings.withColumn("active", F.col("probe") <= edits)
+
+
+def _without_crowds(postings: DataFrame, members: DataFrame, match: LineMatch, stage: Stage) -> DataFrame:
+    """Replace crowded entries by entries of their members' cores, again and again. No matching pair is parted.
+
+    An entry whose lines become too short to cut stays as it is, and is verified in tiles like any other.
+    """
+    entries = []
+    for level in range(_MOST_REFINEMENTS + 1):
+        postings = stage(postings.join(members.select("member", "line_id", "length", "load"), "member"))
+        sizes = postings.where("active").groupBy("key").agg(F.sum("load").alias("load"), F.min("length").alias("length"))
+        is_crowded = (F.col("load") > match.crowded_blocks) & (F.col("length") >= (match.max_edits + 1) ** 2)
+        crowded = sizes.where(is_crowded).select("key")
+        if level == _MOST_REFINEMENTS or not crowded.count():
+            break
+        entries.append(postings.join(crowded, "key", "left_anti"))
+        crowds = postings.join(crowded, "key", "left_semi").join(members.select("member", "line"), "member")
+        members = stage(_cores(stage(crowds), match.max_edits))
+        postings = _shared_segments(members, match.max_edits)
+    return reduce(DataFrame.unionByName, entries, postings).select("key", "line_id", "active", "load")
+
+
+def _cores(crowds: DataFrame, edits: int) -> DataFrame:
+    """Cut from each line the segment that it shares, and then the start and end that its whole entry shares."""
+    without_segment = (
+        F.when(F.col("probe") == number, F.overlay("line", F.lit(""), *probe.stretch(edits)))
+        for number, probe in enumerate(_probes(edits))
+    )
+    rests = crowds.withColumn("line", F.coalesce(*without_segment))
+    extremes = rests.groupBy("key").agg(
+        F.array(F.min("line"), F.max("line")).alias("starts"),
+        F.array(F.min(F.reverse("line")), F.max(F.reverse("line"))).alias("ends"),
+        F.greatest(F.min(F.length("line")) - (edits + 1), F.lit(0)).alias("spare"),
+    )
+    head = F.least(_common_start(F.col("starts")), "spare")
+    cuts = extremes.select("key", head.alias("head"), F.least(head + _common_start(F.col("ends")), "spare").alias("cut"))
+    length = F.length("line") - F.col("cut")
+    return rests.join(cuts, "key").select(
+        F.xxhash64("key", "member").alias("member"),
+        F.col("key").alias("scope"),
+        F.col("line").substr(F.col("head") + 1, length).alias("line"),
+        length.alias("length"),
+        "line_id",
+        "active",
+        "load",
     )
-    return hits.select("key", F.inline(both)).groupBy("key", "line_id").agg(F.max("active").alias("active"))
+
+
+def _common_start(pair: Column) -> Column:
+    """The length of the start that two texts, and so all that sort between them, share. Found by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.left(pair[0], found + step) == F.left(pair[1], found + step), found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(30))]), F.lit(0), advance)
 
 
 def _verify(tiles: pa.RecordBatch, edits: int) -> pa.RecordBatch:
@@ -173,8 +255,9 @@ def _verify(tiles: pa.RecordBatch, edits: int) -> pa.RecordBatch:
         # One edit changes at most two counts of the census, by one each.
         is_close = np.abs(census[earlier] - census[later]).sum(axis=1) <= 2 * edits
         for first, second in sorted(zip(earlier[is_close].tolist(), later[is_close].tolist())):
-            if first < original[second] and 0 < (found := bounded_distance(lines[first], lines[second], edits)) <= edits:
-                original[second], distances[second] = first, found
+            distance = bounded_distance(lines[first], lines[second], edits) if first < original[second] else 0
+            if 0 < distance <= edits:
+                original[second], distances[second] = first, distance
 
     columns = [ordered["place"], ordered["place"].take(original), pa.array(distances, pa.int32())]
     return pa.record_batch(columns, ["place", "original", "distance"]).filter(pc.greater(columns[2], 0))

@@ -164,10 +164,12 @@ def _requests(labels: DataFrame, edges: DataFrame, shards: int, turn: int) -> Da
 
 
 def _is_open(shard: Column, target: Column, shards: int, turn: int) -> Column:
-    """Between two shards, nodes move one way in even rounds and back in odd ones, so neighbours never swap."""
-    ahead = 2 * F.pmod(target - shard, F.lit(shards))
-    is_forward = (ahead < shards) | ((ahead == shards) & (shard < target))
-    return (target != shard) & (is_forward == F.lit(turn % 2 == 0))
+    """Nodes move one way round the ring of shards in even rounds and back in odd ones, so neighbours do not swap.
+
+    Between opposite shards half of the nodes may move either way, as a one-way flow would soon hit the quotas.
+    """
+    ahead = 2 * F.pmod(target - shard if turn % 2 == 0 else shard - target, F.lit(shards))
+    return F.when(ahead == shards, F.hash("node", F.lit(turn)) < 0).otherwise(ahead.between(1, shards))
 
 
 def _with_slots(placed: DataFrame, shards: int) -> DataFrame:

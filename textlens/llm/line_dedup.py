@@ -28,6 +28,7 @@ from textlens.llm.columns import WORD, digest, doc_id, indices, unpack_row, whol
 from textlens.llm.edit_distance import bounded_distance
 from textlens.llm.staging import Stage, stored, workspace
 from textlens.llm.tiles import deal_into_tiles, map_tiles, pairs_in
+from textlens.runtime import broadcast_if_small
 
 # The order of lines in the corpus. The hash of the text tells apart documents that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -152,7 +153,7 @@ def _near_repeats(lines: DataFrame, match: LineMatch, stage: Stage) -> DataFrame
     postings = stage(_shared_segments(members, match.max_edits))
     load = F.greatest(F.lit(1 / match.block_lines), F.least(F.col("length") / match.block_chars, F.lit(1)))
     suspects = stage(
-        members.join(postings, "member", "left_semi")
+        members.join(broadcast_if_small(postings.select("member")), "member", "left_semi")
         .groupBy("member", "length", "line")
         .agg(F.min("place").alias("place"))
         .withColumns({"line_id": F.col("member"), "load": load})

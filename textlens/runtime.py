@@ -134,7 +134,16 @@ def broadcast_if_small(frame: DataFrame, max_bytes: float = math.inf) -> DataFra
     the matter. A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     limit = broadcast_limit(frame.sparkSession)
-    return F.broadcast(frame) if max_bytes <= limit or measure(frame).bytes <= limit else frame
+    return F.broadcast(frame) if max_bytes <= limit or measure(frame).bytes <= limit else splittable(frame)
+
+
+def splittable(side: DataFrame) -> DataFrame:
+    """Let adaptive execution split the hot keys of a join with ``side``.
+
+    It does that only if both sides come straight from a shuffle. A side that was grouped by the join key
+    would skip its shuffle, so this makes Spark forget how it is partitioned.
+    """
+    return side.coalesce(max(2, int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

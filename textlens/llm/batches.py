@@ -8,11 +8,17 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A task works on about this much input at a time; its temporary arrays are some twenty times as large.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+# Spark's default of 64 MB suits numbers. Several workers, each with batches of text, would outgrow an executor.
+# The result of a batch this small also fits a socket's buffer, so a worker need not wait to send it.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = SLICE_BYTES // 2
 
 Built = TypeVar("Built")
 
@@ -61,9 +67,24 @@ def sliced_udf(transform: Callable[[pa.Array], pa.Array], returns: str) -> Calla
         for batch in batches:
             yield from map(transform, slices(batch))
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
+def map_batches(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _keep_batches_small(frame.sparkSession)
+    return frame.mapInArrow(work, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, without a copy, and the offsets of the strings in them."""
     wide = values.cast(pa.large_binary())

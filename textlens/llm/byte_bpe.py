@@ -14,7 +14,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from textlens.llm.batches import flat_bytes, flat_values, list_array, offsets_of, per_worker, sliced_udf
 from textlens.llm.columns import whole_text
-from textlens.llm.tokenizing import BYTE_LEVEL_PATTERN, Encoder, token_ids
+from textlens.llm.tokenizing import BYTE_LEVEL_PATTERN, Encoder
 from textlens.sources import filesystem
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
@@ -57,7 +57,7 @@ class ByteLevelCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
-        self._spark, self._tokenizer = spark, tokenizer
+        self._encoder = per_worker(spark, Encoder, tokenizer.to_str())
         self._token_bytes = per_worker(spark, _bytes_by_id, tokenizer.get_vocab(with_added_tokens=False))
 
     @classmethod
@@ -69,14 +69,15 @@ class ByteLevelCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text."""
-        return token_ids(self._spark, self._tokenizer, text)
+        encoder = self._encoder
+        return sliced_udf(lambda texts: encoder().encode(texts), "array<int>")(whole_text(text))
 
     def encode_with_offsets(self, text: Column | str) -> Column:
         """A struct of the ``ids`` of a text, and the ``starts`` and ``ends`` of their spans in code points.
 
         Tokens that share the bytes of one character all include that character in their spans.
         """
-        encoder, token_bytes = per_worker(self._spark, Encoder, self._tokenizer.to_str()), self._token_bytes
+        encoder, token_bytes = self._encoder, self._token_bytes
 
         def encode(texts: pa.Array) -> pa.Array:
             return _with_offsets(texts, encoder().encode(texts), token_bytes())
@@ -96,6 +97,16 @@ class ByteLevelCodec:
         """
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of a text and the bytes that they are ``decoded`` to, both made in one worker."""
+        encoder, token_bytes = self._encoder, self._token_bytes
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = encoder().encode(texts)
+            return pa.StructArray.from_arrays([ids, _join_bytes(ids, token_bytes())], ["ids", "decoded"])
+
+        return sliced_udf(encode_and_decode, "struct<ids:array<int>,decoded:binary>")(whole_text(text))
+
 
 def _bytes_by_id(vocabulary: Mapping[str, int]) -> pa.Array:
     """The bytes of every id, by the reversed byte table. One more entry serves all unknown ids."""

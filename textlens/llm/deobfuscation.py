@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm.batches import per_worker, sliced_udf, slices
+from textlens.llm.batches import map_batches, per_worker, sliced_udf, slices
 from textlens.llm.columns import whole_text
 
 # The letters that a glyph of leetspeak may stand for. A star hides a vowel.
@@ -65,7 +65,7 @@ def fit_character_model(documents: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], ["gram", "count"])
 
-    counted = documents.select(whole_text().alias("text")).mapInArrow(count, "gram bigint, count bigint")
+    counted = map_batches(documents.select(whole_text().alias("text")), count, "gram bigint, count bigint")
     totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.float32)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()

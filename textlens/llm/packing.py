@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import list_array, offsets_of, per_worker, positions_within, slices
+from textlens.llm.batches import list_array, map_batches, offsets_of, per_worker, positions_within, slices
 from textlens.llm.columns import doc_id, unpack_row, whole_row, whole_text
 from textlens.llm.staging import stored, workspace
 from textlens.llm.tokenizing import Encoder
@@ -53,7 +53,7 @@ def cut_into_pieces(
                 done += len(texts)
 
     texts = documents.select(doc_id(), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>")
+    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>")
 
 
 def pack_pieces(

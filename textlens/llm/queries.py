@@ -59,12 +59,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, decode it, and digest both."""
     codec = ByteLevelCodec.from_rank_file(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = read_table(spark, folder, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

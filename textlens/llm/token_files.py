@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import list_array, per_worker, slices, spans
+from textlens.llm.batches import list_array, map_batches, per_worker, slices, spans
 from textlens.llm.columns import doc_id, whole_text
 from textlens.llm.tokenizing import Encoder
 from textlens.sources import filesystem
@@ -63,11 +63,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: Tokenizer, e
 
     order = ["doc_id", F.xxhash64("text")]
     texts = documents.select(doc_id(), whole_text().alias("text"))
-    written = (
-        texts.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write_part, "number bigint, name string, documents bigint, tokens bigint")
-    )
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    written = map_batches(in_order, write_part, "number bigint, name string, documents bigint, tokens bigint")
     parts = sorted(written.collect())
     bases = accumulate((part.tokens for part in parts), initial=0)
     listed = [part.asDict() | {"base": base} for part, base in zip(parts, bases)]

@@ -36,7 +36,8 @@ def ascii_lower(text: Column) -> Column:
 
 def digest(text: Column) -> Column:
     """Sixteen bytes of SHA-256, which stand for a text where only equality matters."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    # Were it nullable, every join on it would hash the texts a second time, just to filter out nulls.
+    return F.coalesce(F.unhex(F.substring(F.sha2(text, 256), 1, 32)), F.lit(b""))
 
 
 def indices(count: Column) -> Column:

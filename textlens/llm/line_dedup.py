@@ -28,7 +28,7 @@ from textlens.llm.columns import WORD, digest, doc_id, indices, unpack_row, whol
 from textlens.llm.edit_distance import bounded_distance
 from textlens.llm.staging import Stage, stored, workspace
 from textlens.llm.tiles import deal_into_tiles, map_tiles, pairs_in
-from textlens.runtime import broadcast_if_small
+from textlens.runtime import broadcast_if_small, splittable
 
 # The order of lines in the corpus. The hash of the text tells apart documents that share an id.
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -68,7 +68,7 @@ def find_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) ->
         near = _near_repeats(lines, match, stage)
         digests = stage(lines.select("place", digest(F.col("line")).alias("digest")))
         firsts = digests.groupBy("digest").agg(F.min("place").alias("original"), F.count("*").alias("copies"))
-        exact = digests.join(firsts.where("copies > 1"), "digest").where("place != original")
+        exact = digests.join(splittable(firsts.where("copies > 1")), "digest").where("place != original")
         return stored(exact.select("place", "original", F.lit(0).alias("distance")).union(near), "repeated-lines")
 
 
@@ -179,7 +179,7 @@ def _shared_segments(members: DataFrame, edits: int) -> DataFrame:
     indexed = members.where("active").select("member", F.explode(F.array(*keys[: edits + 1])).alias("key"))
     index = indexed.groupBy("key").agg(F.min("member").alias("first"))
     probing = members.select("member", F.posexplode(F.array(*keys)).alias("probe", "key"))
-    hits = probing.join(index, "key").where(F.col("member") != F.col("first"))
+    hits = probing.join(splittable(index), "key").where(F.col("member") != F.col("first"))
 
     own_probe = F.lit([probe.segment for probe in probes])[F.col("probe")].alias("probe")
     both = F.array(F.struct("member", "probe"), F.struct(F.col("first").alias("member"), own_probe))
@@ -197,7 +197,7 @@ def _without_crowds(postings: DataFrame, members: DataFrame, match: LineMatch, s
         postings = stage(postings.join(members.select("member", "line_id", "length", "load"), "member"))
         sizes = postings.where("active").groupBy("key").agg(F.sum("load").alias("load"), F.min("length").alias("length"))
         is_crowded = (F.col("load") > match.crowded_blocks) & (F.col("length") >= (match.max_edits + 1) ** 2)
-        crowded = sizes.where(is_crowded).select("key")
+        crowded = splittable(sizes.where(is_crowded).select("key"))
         if level == _MOST_REFINEMENTS or not crowded.count():
             break
         entries.append(postings.join(crowded, "key", "left_anti"))

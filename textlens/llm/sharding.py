@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.columns import constant_array, doc_id, whole_text
 from textlens.llm.staging import Stage, shuffle_partitions, stored, workspace
+from textlens.runtime import splittable
 
 _CELLS_PER_SHARD = 256
 _LOTS_PER_GAIN = 4096
@@ -33,7 +34,7 @@ def shared_line_links(documents: DataFrame, min_length: int = 80) -> DataFrame:
     keyed = stored(documents.select(doc_id(), longest.alias("longest")).select("doc_id", "longest.*"), "longest-lines")
     keyed = keyed.where(F.col("length") >= min_length)
     firsts = keyed.groupBy("line").agg(F.min("doc_id").alias("other_id"))
-    return keyed.join(firsts, "line").where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id")
+    return keyed.join(splittable(firsts), "line").where("doc_id != other_id").select("doc_id", "other_id")
 
 
 def assign_shards(
@@ -117,12 +118,12 @@ class _Quotas:
 
 def _propagate(rows: DataFrame, links: DataFrame, quotas: _Quotas, rounds: int, stage: Stage) -> DataFrame:
     """The ``shard`` of every linked ``node`` after the last round."""
-    nodes = rows.groupBy("doc_id").agg(F.min("node").alias("node"))
+    nodes = splittable(rows.groupBy("doc_id").agg(F.min("node").alias("node")))
     pairs = links.select("doc_id", "other_id").join(nodes, "doc_id").join(nodes.toDF("other_id", "other"), "other_id")
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     edges = stage(pairs.where(F.col("node") != F.col("other")).select(F.inline(both_ways)))
     sizes = rows.groupBy("node").agg(F.sum("size").alias("size"), F.min("shard").alias("shard"))
-    labels = stage(sizes.join(edges, "node", "left_semi"))
+    labels = stage(sizes.join(edges.select("node").distinct(), "node"))
 
     idle_rounds = 0
     for turn in range(rounds):

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.batches import positions_within, spans
+from textlens.llm.batches import map_batches, positions_within, spans
+from textlens.runtime import splittable
 
 # A member's side in a tile. Left members meet right ones; those on both sides also meet each other.
 _LEFT, _BOTH, _RIGHT = 0, 1, 2
@@ -52,14 +53,14 @@ def deal_into_tiles(postings: DataFrame, member: str) -> DataFrame:
         .when(own == 0, F.xxhash64("key", other, other))
         .otherwise(F.xxhash64("key", other, own))
     )
-    copies = postings.join(blocks, "key").withColumn("other", F.explode(others))
+    copies = postings.join(splittable(blocks), "key").withColumn("other", F.explode(others))
     return copies.select(*postings.drop("active", "load").columns, tile.alias("tile"), side.alias("side"))
 
 
 def map_tiles(members: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``work`` on batches of whole tiles, each sorted by ``side``."""
     in_order = members.repartition("tile").sortWithinPartitions("tile", "side")
-    return in_order.mapInArrow(lambda batches: map(work, _whole_tiles(batches)), schema)
+    return map_batches(in_order, lambda batches: map(work, _whole_tiles(batches)), schema)
 
 
 def pairs_in(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -192,7 +192,8 @@ def _merged(rows: DataFrame, entry: _Entry) -> DataFrame:
     """One row per key. A key has at most one row per part, so no group is large."""
     key, combine = entry["key"], entry["combine"]
     newest = F.max_by(F.struct(*rows.drop(*key, *combine).columns), _VERSION).alias("_newest")
-    combined = (F.call_function(how, F.col(name)).alias(name) for name, how in combine.items())
+    types = dict(rows.dtypes)
+    combined = (F.call_function(how, F.col(name)).cast(types[name]).alias(name) for name, how in combine.items())
     return rows.groupBy(*key).agg(newest, *combined).select("*", "_newest.*").select(rows.columns)
 
 

@@ -124,7 +124,7 @@ def _odd_rows(first_doc: dict) -> dict[str, list[tuple]]:
             ("oddpair", "classless", None, 1),
             (None, "nothing", "noun", 1),
         ],
-        "token_tags": [(-4, 0, 0, "other", "verb", "x"), (-4, None, None, None, None, None), (-99, 0, 0, "a", "?", "a")],
+        "token_tags": [(-4, 0, 0, "other", "verb", "x"), (-4, None, None, None, None, None), (-9, 0, 0, "a", "?", "a")],
         "stop_words": [("oddstop\noddpair",), ("THE",)],
         "review_lines": [
             *((-1 - n, None if n % 4 == 0 else 1, at(n), line) for n, line in enumerate(LINES * 2)),
@@ -146,7 +146,8 @@ def _odd_rows(first_doc: dict) -> dict[str, list[tuple]]:
             *((-10 - n, None, at(n), "similar_terms", "istanbul" if n % 9 else "straße", None) for n in range(30)),
             (-2, at(1), at(1), "docs_for_query", None, [None, "twice", "twice"]),
             (-3, at(1), at(1), "docs_for_query", None, []),
-            (-4, at(1), at(1), "docs_for_query", None, [" \t", "'s", " TWICE's\n", "wic", "𝐀𝐁𝐃𝐃", "strasse", "x" * 9000]),
+            (-4, at(1), at(1), "docs_for_query", None, [" \t", "'s", " TWICE's\n", "wic"]),
+            (-5, at(1), at(1), "docs_for_query", None, ["wic", "𝐀𝐁𝐃𝐃", "strasse", "x" * 9000]),
         ],
     }
 

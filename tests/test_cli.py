@@ -81,3 +81,11 @@ def test_from_review_files_to_predictions(spark, tmp_path):
     for _ in range(2):
         main(["classify-reviews", model, posts, output])
     assert sorted(Store(spark, output).read("predictions").select("post_id", "predicted").collect()) == [(1, 5), (2, 1)]
+
+
+def test_an_index_follows_edits(spark, dump, tmp_path):
+    index = str(tmp_path / "index")
+    main(["build-index", dump, index, "--concepts", "2"])
+    edits = [(1, None, page(0, 2, "")), (2, None, page(9, 1, "Mice chase dogs.", "Mouse"))]
+    main(["refresh-index", index, parquet(spark, tmp_path / "edits", edits, "page_edits")])
+    assert {row.title for row in ConceptModel.load(spark, index).documents.collect()} == {"Tree", "Cat", "Dog", "Mouse"}

@@ -124,7 +124,8 @@ def test_a_long_stream_keeps_few_parts_no_checkpoints_and_only_ids_as_state(spar
     shared, store = runtime.shared_folder(spark), Store(spark, str(tmp_path / "out"))
     before = filesystem.list_names(spark, shared)
     distinct = first_arrivals(feed_of(spark, tmp_path / "feed", batches, "id bigint, text string"), "id")
-    commit_batches(distinct, store, lambda new, commit: commit.append("rows", runtime.checkpoint(new))).awaitTermination()
+    query = commit_batches(distinct, store, lambda new, commit: commit.append("rows", runtime.checkpoint(new)))
+    query.awaitTermination()
 
     assert sorted(row.id for row in store.read("rows").collect()) == list(range(30))
     assert len({os.path.dirname(path) for path in store.read("rows").inputFiles()}) <= 8

@@ -19,8 +19,6 @@ from textlens.plans.search_index import SearchIndex
 from textlens.sources.tables import SCHEMAS
 from textlens.sources.wiki_dump import read_page_blocks, write_dump_files
 
-DUMP = SCHEMAS["wiki_dump"]
-
 
 def blocks(spark, *pages):
     return frame_of(spark, list(enumerate(pages)), "edit_id bigint, page_xml string").coalesce(2)
@@ -69,12 +67,14 @@ def test_deep_nesting_takes_linear_time(spark, opener, closer, left):
 
 def test_file_names_that_look_like_numbers(spark, tmp_path):
     names = ["001", "01", "20240301"]
-    write_dump_files(frame_of(spark, [(n, name, page(n, 1, "x")) for n, name in enumerate(names)], DUMP), f"{tmp_path}/d")
+    chunks = frame_of(spark, [(n, name, page(n, 1, "x")) for n, name in enumerate(names)], SCHEMAS["wiki_dump"])
+    write_dump_files(chunks, f"{tmp_path}/d")
     assert sorted(row.dump_file for row in read_page_blocks(spark, f"{tmp_path}/d").collect()) == names
 
 
 def test_element_names_match_exactly(spark):
-    lookalikes = "<ID>9</ID><Redirect/><NS>4</NS><Title a='b'>Other</Title ><!-- <![CDATA[ --><REVISION><id>3</id></REVISION>"
+    lookalikes = "<ID>9</ID><Redirect/><NS>4</NS><Title a='b'>Other</Title >"
+    lookalikes += "<!-- <![CDATA[ --><REVISION><id>3</id></REVISION>"
     xml = page(1, 2, "placeholder", "Own", ns="", extra=lookalikes).replace("placeholder", "<![CDATA[a <ID> b]]>")
     parsed = wiki.parse_pages(blocks(spark, xml)).drop("edit_id", "page_xml")
     assert parsed.collect() == [(1, 2, "Own", 0, False, "a <ID> b", False)]

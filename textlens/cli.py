@@ -12,8 +12,9 @@ from textlens.operators.lsa import CONCEPTS
 from textlens.operators.rating import SMOOTHING
 from textlens.operators.tfidf import VOCABULARY_SIZE
 from textlens.plans import corpus, reviews, wiki
-from textlens.plans.inputs import UsageError, require_path
+from textlens.plans.inputs import UsageError, load_analyzer, require_path
 from textlens.plans.page_table import PageTable
+from textlens.plans.search_index import SearchIndex
 from textlens.session import session_builder
 from textlens.sources.lines import read_words
 from textlens.sources.store import Store
@@ -75,6 +76,22 @@ def merge_edits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table.pages().groupBy("verdict").count()
 
 
+def build_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit and save a concept model of a wiki dump that can follow later edits."""
+    blocks = wiki.read_dump(spark, options.dump)
+    index = SearchIndex(spark, options.output, load_analyzer(spark, options.stop_words, _lexicon(spark, options)))
+    index.build(blocks, options.vocabulary_size, options.concepts)
+    return index.model().summary().orderBy("concept")
+
+
+def refresh_index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold later page revisions into a model made by build-index. Give the same stop words and lexicon."""
+    model, edits = require_path(spark, options.model, "a model"), _table(spark, options.edits, "page_edits")
+    index = SearchIndex(spark, model, load_analyzer(spark, options.stop_words, _lexicon(spark, options)))
+    index.refresh(edits)
+    return index.model().documents.groupBy("folded").count()
+
+
 def train_reviews(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and save a rating model, and show its accuracy on held-out reviews."""
     dictionary = read_words(spark, require_path(spark, options.dictionary, "a dictionary"))
@@ -128,6 +145,8 @@ _COMMANDS = {
     search: "model requests output",
     load_pages: "dump output",
     merge_edits: "edits output",
+    build_index: "dump output --stop-words --lexicon --vocabulary-size --concepts",
+    refresh_index: "model edits --stop-words --lexicon",
     train_reviews: "reviews dictionary output --smoothing --spaced --smart",
     classify_reviews: "model posts output --apply-idf",
     show: "output table",

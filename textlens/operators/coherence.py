@@ -36,7 +36,8 @@ def concept_coherence(model: ConceptModel, matrix: TermMatrix, n: int = TOP_N) -
     places = [list(pair) for pair in combinations(range(len(id_lists[0]) if id_lists else 0), 2)]
     pairs = counted.withColumn("pair", F.explode(F.from_json(F.lit(str(places)), "array<array<int>>")))
     one, other = (F.array_contains("held", own_ids[F.col("concept")][F.col("pair")[side]]) for side in (0, 1))
-    a, b, both, everyone = (F.sum(F.col("count") * holds.cast("double")) for holds in (one, other, one & other, F.lit(True)))
+    a, b, both = (F.sum(F.col("count") * holds.cast("double")) for holds in (one, other, one & other))
+    everyone = F.sum("count")
     score = F.when(both == 0, -1.0).when(both == everyone, 1.0).otherwise(
         F.log(both * everyone / (a * b)) / F.log(everyone / both)
     )

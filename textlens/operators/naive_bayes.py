@@ -88,7 +88,7 @@ class NaiveBayesModel:
         return odds[self.labels.index(label)] / vectors.total(odds)
 
     def margins(self, candidates: DataFrame) -> DataFrame:
-        """Each distinct row with a ``feature``, once per ``label``, with that class's ``margin`` over its best rival."""
+        """Each distinct row with a ``feature``, once per ``label``, with its ``margin`` over the best rival class."""
         rival = F.array_max(F.filter("_per_class", lambda _, index: index != F.col("_class")))
         label = _label_array(self._classes, self.table)[F.col("_class")]
         return (

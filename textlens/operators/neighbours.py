@@ -73,7 +73,7 @@ class _CellIndex:
         self.cell_count = self._cells.count()
 
     def cells_of_true_matches(self, trial: DataFrame) -> DataFrame:
-        """For each exact match of a few probes: its ``_cell``, and that cell's ``members`` and ``rank`` for the probe."""
+        """The ``_cell`` of each exact match of a few probes, with its ``members`` and its ``rank`` for the probe."""
         place = [*matching.probe_key(trial), "_cell"]
         cell_order = matching.match_stored(trial, self._cells, Ranking("_cell", max(self.cell_count, 1)))
         return matching.match_stored(trial, self._items, self._ranking).select(place).join(cell_order, place)

@@ -60,6 +60,7 @@ def _substring_counts(texts: DataFrame, longest: int) -> DataFrame:
 def _neighbour_sums(counts: DataFrame) -> DataFrame:
     """For each ``word``, the sum of n·ln n over the counts of its extensions to the ``left`` and to the ``right``."""
     term, none = F.col("occurrences") * F.log("occurrences"), F.lit(0.0)
-    shortened = F.stack(F.lit(2), F.substr("word", F.lit(2)), term, none, F.left("word", F.length("word") - 1), none, term)
+    without_first, without_last = F.substr("word", F.lit(2)), F.left("word", F.length("word") - 1)
+    shortened = F.stack(F.lit(2), without_first, term, none, without_last, none, term)
     extensions = counts.where(F.length("word") > 2).select(shortened.alias("word", "left", "right"))
     return extensions.groupBy("word").agg(F.sum("left").alias("left"), F.sum("right").alias("right"))

@@ -63,7 +63,8 @@ class PageTable:
             if _PAGES in self.store:
                 replaced = self.store.lookup(_PAGES, changed)
                 signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
-            commit.upsert(_TERM_TOTALS, self._term_changes(signed), ["term"], {"corpus_count": "sum", "doc_freq": "sum"})
+            added_up = {"corpus_count": "sum", "doc_freq": "sum"}
+            commit.upsert(_TERM_TOTALS, self._term_changes(signed), ["term"], added_up)
         return changed
 
     def pages(self) -> DataFrame:

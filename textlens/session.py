@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A long-lived application should not keep checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unattended jobs open no web port; an event log holds the same information.
     "spark.ui.enabled": "false",
 }

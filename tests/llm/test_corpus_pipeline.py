@@ -24,8 +24,8 @@ def folder(spark, tmp_path):
     }
     documents = documents_of(spark, [*(CLEAN | toxic | others).items(), *awkward_rows()], "score", "kept", "row", "ids")
     documents.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(f"{tmp_path}/documents.parquet")
-    labelled = [*CLEAN, *toxic]
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(n in toxic) for n in labelled]}), tmp_path / "labels.parquet")
+    labels = pa.Table.from_pylist([{"doc_id": n, "toxic": int(n in toxic)} for n in CLEAN | toxic])
+    pq.write_table(labels, tmp_path / "labels.parquet")
     return str(tmp_path)
 
 
@@ -44,7 +44,8 @@ def test_every_stage_takes_effect(spark, folder, byte_tokenizer, monkeypatch):
 
     assert all(columns == seen[0][0] for columns, _ in seen)
     ids = [{row.doc_id for row in rows} for _, rows in seen]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [{*range(200, 220)}, {300, *range(10)}, {303}, {304}]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{*range(200, 220)}, {300, *range(10)}, {303}, {304}]
     final = seen[-1][1]
     assert all(row.n_chars == len(row.text) and row.score == row.kept == row.row == "mine" for row in final)
     texts = {row.doc_id: row.text for row in final}
@@ -60,5 +61,5 @@ def test_every_stage_takes_effect(spark, folder, byte_tokenizer, monkeypatch):
 def test_each_stage_takes_an_empty_table_and_rows_of_nulls(spark, folder, name, stage):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert stage(spark, docs.limit(0), folder).collect() == []
-    nulls = spark.range(1, numPartitions=1).select(*(F.lit(None).cast(kind).alias(column) for column, kind in docs.dtypes))
+    nulls = docs.limit(1).select(*(F.lit(None).cast(kind).alias(column) for column, kind in docs.dtypes))
     assert len(stage(spark, nulls, folder).collect()) == (0 if name == "quality_rules" else 1)

@@ -49,7 +49,9 @@ def test_banded_distance_equals_the_full_table(one, other, limit):
     assert bounded_distance(one, other, limit) == min(edit_distance(one, other), limit + 1)
 
 
-@pytest.mark.parametrize("match", [LineMatch(), LineMatch(3, 8, block_lines=6, crowded_blocks=99)], ids=["plain", "tiled"])
+@pytest.mark.parametrize(
+    "match", [LineMatch(), LineMatch(3, 8, block_lines=6, crowded_blocks=99)], ids=["plain", "tiled"]
+)
 def test_equals_comparing_all_lines(spark, match):
     draw = random.Random(0)
     bases = [prose(n, draw.randint(2, 9)) for n in range(40)] + ["ab" * 12]

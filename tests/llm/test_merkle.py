@@ -27,7 +27,8 @@ def test_roots_equal_plain_python(spark):
     found = fingerprint_documents(documents_of(spark, rows, "root", "hash").repartition(2))
     assert not re.search("Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
     trees = found.collect()
-    assert_same_rows([(row.doc_id, row.root, row.hash) for row in trees], [(n, root_of(t or ""), "mine") for n, t in rows])
+    expected = [(doc_id, root_of(text or ""), "mine") for doc_id, text in rows]
+    assert_same_rows([(row.doc_id, row.root, row.hash) for row in trees], expected)
     assert len({row.root for row in trees}) == len({text or "" for _, text in rows})
     for row in trees:
         assert sum(leaf.length for section in row.sections for leaf in section.leaves) == len(row.text or "") + 1

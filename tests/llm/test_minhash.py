@@ -61,7 +61,8 @@ def test_one_of_each_group_stays_and_the_threshold_is_exact(spark):
     def counted(name, words):
         return " ".join(f"{name}{n}" for n in range(words))
 
-    at_threshold, below = [(1, counted("a", 84)), (2, counted("a", 104))], [(3, counted("b", 83)), (4, counted("b", 104))]
+    at_threshold = [(1, counted("a", 84)), (2, counted("a", 104))]
+    below = [(3, counted("b", 83)), (4, counted("b", 104))]
     rows = [*at_threshold, *below, below[0], (5, None), (6, None), (None, "alone")]
     kept = drop_near_duplicates(documents_of(spark, rows, "identity", "kept"))
     assert kept.columns == ["doc_id", "text", "identity", "kept"]

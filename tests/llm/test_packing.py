@@ -21,8 +21,8 @@ def fewest_bins(lengths, capacity, loads=()):
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    into_open = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate(loads) if load + first <= capacity]
-    return min(fewest_bins(rest, capacity, choice) for choice in [*into_open, (*loads, first)])
+    choices = [(*loads[:at], load + first, *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+    return min(fewest_bins(rest, capacity, choice) for choice in choices if max(choice) <= capacity)
 
 
 def count_valid_sequences(rows, capacity):

@@ -58,7 +58,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 def test_own_rules_and_empty_table(spark):
     documents = documents_of(spark, [(1, "a b"), (2, "a b c"), (3, None)])
-    assert [row.kept for row in apply_quality_rules(documents, [Rule("long", "n_words", high=2)]).collect()] == [1, 0, 1]
+    judged = apply_quality_rules(documents, [Rule("long", "n_words", high=2)])
+    assert [row.kept for row in judged.collect()] == [True, False, True]
     assert all(row.kept for row in apply_quality_rules(documents, [], stop_words=[]).collect())
     assert apply_quality_rules(documents_of(spark, [])).collect() == []
 

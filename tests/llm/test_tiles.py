@@ -8,8 +8,8 @@ from textlens.llm.tiles import _whole_tiles, deal_into_tiles, pairs_in
 
 
 def test_every_pair_with_an_active_member_meets_once_in_a_small_tile(spark):
-    shapes = [(1, 0), (0, 5), (2, 0), (1, 1), (45, 0), (3, 70), (25, 33)]
-    lists = [[(key * 1000 + n, n < active) for n in range(active + passive)] for key, (active, passive) in enumerate(shapes)]
+    shapes = [(1, 1), (0, 5), (2, 2), (1, 2), (45, 45), (3, 73), (25, 58)]
+    lists = [[(key * 1000 + n, n < active) for n in range(size)] for key, (active, size) in enumerate(shapes)]
     rows = [(key, member, active, 0.1) for key, members in enumerate(lists) for member, active in members]
     postings = frame_of(spark, rows, "key bigint, member bigint, active boolean, load double")
     dealt = deal_into_tiles(postings, "member").toArrow().sort_by([("tile", "ascending"), ("side", "ascending")])

@@ -195,7 +195,8 @@ def _without_crowds(postings: DataFrame, members: DataFrame, match: LineMatch, s
     entries = []
     for level in range(_MOST_REFINEMENTS + 1):
         postings = stage(postings.join(members.select("member", "line_id", "length", "load"), "member"))
-        sizes = postings.where("active").groupBy("key").agg(F.sum("load").alias("load"), F.min("length").alias("length"))
+        indexed = postings.where("active").groupBy("key")
+        sizes = indexed.agg(F.sum("load").alias("load"), F.min("length").alias("length"))
         is_crowded = (F.col("load") > match.crowded_blocks) & (F.col("length") >= (match.max_edits + 1) ** 2)
         crowded = splittable(sizes.where(is_crowded).select("key"))
         if level == _MOST_REFINEMENTS or not crowded.count():
@@ -220,9 +221,10 @@ def _cores(crowds: DataFrame, edits: int) -> DataFrame:
         F.greatest(F.min(F.length("line")) - (edits + 1), F.lit(0)).alias("spare"),
     )
     head = F.least(_common_start(F.col("starts")), "spare")
-    cuts = extremes.select("key", head.alias("head"), F.least(head + _common_start(F.col("ends")), "spare").alias("cut"))
+    both_ends = F.least(head + _common_start(F.col("ends")), "spare")
+    cuts = extremes.select("key", head.alias("head"), both_ends.alias("cut"))
     length = F.length("line") - F.col("cut")
-    return rests.join(cuts, "key").select(
+    return rests.join(splittable(cuts), "key").select(
         F.xxhash64("key", "member").alias("member"),
         F.col("key").alias("scope"),
         F.col("line").substr(F.col("head") + 1, length).alias("line"),

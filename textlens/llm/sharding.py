@@ -178,6 +178,6 @@ def _with_slots(placed: DataFrame, shards: int) -> DataFrame:
     stripes = max(1, 8 * shuffle_partitions(placed.sparkSession) // shards)
     striped = placed.withColumn("stripe", F.pmod("draw", F.lit(stripes)))
     through = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
-    bases = striped.groupBy("shard", "stripe").count().select("shard", "stripe", (through - F.col("count")).alias("base"))
+    bases = striped.groupBy("shard", "stripe").count().withColumn("base", through - F.col("count"))
     within = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("draw", "text_crc32", "size"))
     return striped.join(F.broadcast(bases), ["shard", "stripe"]).withColumn("slot", F.col("base") + within - 1)

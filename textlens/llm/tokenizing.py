@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import flat_bytes, flat_values, list_array, per_worker, sliced_udf
-from textlens.llm.columns import whole_text
+from textlens.llm.batches import flat_bytes, flat_values, list_array, sliced_udf
 from textlens.sources import filesystem
 
 # The split patterns of byte-level BPE, and of BPE with word ends.
@@ -35,9 +35,11 @@ _SPLITTING_STEPS = (
 _LOCAL_STEPS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "ByteLevel", "add_prefix_space": False})
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-_MEMO_BYTES = 48 << 20
-_WORDS_PER_CALL = 4096
-_IDS = pa.list_(pa.int32())
+# A worker's memo is emptied at this size. An entry takes its word and ids, and Python's overhead.
+_MEMO_BYTES = 224 << 20
+_ENTRY_BYTES = 120
+_WORDS_PER_CALL = 128
+_ID = np.dtype(np.int32)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,12 +52,6 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return Tokenizer.from_str(filesystem.read_text(spark, path))
 
 
-def token_ids(spark: SparkSession, tokenizer: Tokenizer, text: Column | str = "text") -> Column:
-    """The ids of a whole text, as :class:`Encoder` gives them. A null text has none."""
-    encoder = per_worker(spark, Encoder, tokenizer.to_str())
-    return sliced_udf(lambda texts: encoder().encode(texts), "array<int>")(whole_text(text))
-
-
 def ids_crc32(ids: Column) -> Column:
     """The unsigned CRC-32 of a list of ids, each taken as a little-endian 32-bit integer."""
 
@@ -77,46 +73,66 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self.works_by_word = _never_merges_across_words(json.loads(definition))
-        self._forget()
+        self._memo: dict[str, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. No text may be null."""
-        if not self.works_by_word:
-            return self._call_library(texts)
-        words, first_words = _cut_into_words(texts)
-        coded = words.dictionary_encode()
-        values, offsets = flat_values(self._recall(coded.dictionary).take(coded.indices))
-        return list_array(values, offsets[first_words])
+        if self.works_by_word:
+            words, firsts = _cut_into_words(texts)
+            coded = words.dictionary_encode()
+            packed = self._recall(coded.dictionary).take(coded.indices)
+        else:
+            packed, firsts = pa.array(self._encode_each(texts.to_pylist()), pa.binary()), np.arange(len(texts) + 1)
+        data, offsets = flat_bytes(packed)
+        return list_array(data.view(_ID), offsets[firsts] // _ID.itemsize)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by ``end_id``, and the offsets of the texts."""
         values, offsets = flat_values(self.encode(texts))
         return np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, from the memo, to which the new ones are added first."""
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        wanted_at = pc.index_in(self._words, value_set=words)
-        rows = np.full(len(words), -1)
-        rows[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid().to_numpy(zero_copy_only=False))
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._words) + np.arange(len(new))
-        unseen = words.take(new)
-        grown = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, self._call_library(unseen)])
-        self._words, self._ids = grown
-        return self._ids.take(rows)
-
-    def _call_library(self, texts: pa.Array) -> pa.Array:
-        ids = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].to_pylist()
-            ids += [found.ids for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, _IDS)
+        """The packed ids of distinct words, from the memo, to which the new ones are added first."""
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        strings = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._memo.get, strings)), pa.large_binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+
+        data, offsets = flat_bytes(words)
+        second = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+        starts_apart = (data[offsets[:-1]] == ord(" ")) & _starts_visible(data[second])
+        for chosen, encode in ((starts_apart, self._encode_as_one), (~starts_apart, self._encode_each)):
+            for some in _in_calls(strings[is_new & chosen].tolist()):
+                packed = encode(some)
+                self._memo.update(zip(some, packed))
+                self._memo_bytes += len(some) * _ENTRY_BYTES + sum(map(len, some)) + sum(map(len, packed))
+        new = pa.array(list(map(self._memo.get, strings[is_new])), pa.large_binary())
+        return pc.replace_with_mask(known, pa.array(is_new), new)
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(found.ids, _ID).tobytes() for found in encoded]
+
+    def _encode_as_one(self, words: list[str]) -> list[bytes]:
+        """A call costs as much as a word does. So words that start apart are joined, and told apart by offsets."""
+        found = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        firsts = np.searchsorted([start for start, _ in found.offsets], list(accumulate(map(len, words), initial=0)))
+        packed = np.array(found.ids, _ID).tobytes()
+        return [packed[start:stop] for start, stop in pairwise((firsts * _ID.itemsize).tolist())]
+
+
+def _in_calls(strings: list[str]) -> Iterator[list[str]]:
+    return (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL))
+
+
+def _starts_visible(first_bytes: np.ndarray) -> np.ndarray:
+    """Which bytes surely start a character other than white space, which beyond ASCII starts with C2 or E1 to E3."""
+    is_ascii = (first_bytes > 0x20) & (first_bytes < 0x7F)
+    return is_ascii | ((first_bytes > 0xC2) & ((first_bytes < 0xE1) | (first_bytes > 0xE3)))
 
 
 def _never_merges_across_words(definition: dict) -> bool:
@@ -146,10 +162,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = flat_bytes(texts)
     this, following = data[:-1], data[1:]
-    # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    ahead_of_visible = ((following > 0x20) & (following < 0x7F)) | (
-        (following > 0xC2) & ((following < 0xE1) | (following > 0xE3))
-    )
+    ahead_of_visible = _starts_visible(following)
     line_feed = ahead_of_visible & (this == ord("\n"))
     word_end = (this >= ord("a")) & (this <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)

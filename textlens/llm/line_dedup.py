@@ -126,7 +126,9 @@ class _Probe(NamedTuple):
         return start + (self.shift + 1), end - start
 
     def key(self, edits: int) -> Column:
-        substring = F.col("line").substr(*self.stretch(edits))
+        """Taken from the line as ``utf32``, where a position need not be searched for."""
+        position, length = self.stretch(edits)
+        substring = F.col("utf32").substr(4 * position - 3, 4 * length)
         return F.xxhash64("scope", F.col("length") - self.shorter_by, F.lit(self.segment), substring)
 
 
@@ -174,12 +176,16 @@ def _shared_segments(members: DataFrame, edits: int) -> DataFrame:
     Every member probes, and the ``active`` ones are indexed. A member is active in the entries that index it.
     """
     probes = _probes(edits)
-    keys = [probe.key(edits) for probe in probes]
+
+    def posted(lines: DataFrame, chosen: list[_Probe]) -> DataFrame:
+        keys = F.array(*(probe.key(edits) for probe in chosen)).alias("keys")
+        keyed = lines.withColumn("utf32", F.encode("line", "UTF-32")).select("member", keys)
+        # Unless it is outer, a generator has Spark compute the keys twice, to see that there are any.
+        return keyed.select("member", F.posexplode_outer("keys").alias("probe", "key"))
+
     # Every member also probes for its own segments, so the index need only name one member of each entry.
-    indexed = members.where("active").select("member", F.explode(F.array(*keys[: edits + 1])).alias("key"))
-    index = indexed.groupBy("key").agg(F.min("member").alias("first"))
-    probing = members.select("member", F.posexplode(F.array(*keys)).alias("probe", "key"))
-    hits = probing.join(splittable(index), "key").where(F.col("member") != F.col("first"))
+    index = posted(members.where("active"), probes[: edits + 1]).groupBy("key").agg(F.min("member").alias("first"))
+    hits = posted(members, probes).join(splittable(index), "key").where(F.col("member") != F.col("first"))
 
     own_probe = F.lit([probe.segment for probe in probes])[F.col("probe")].alias("probe")
     both = F.array(F.struct("member", "probe"), F.struct(F.col("first").alias("member"), own_probe))

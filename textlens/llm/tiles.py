@@ -20,6 +20,7 @@ from textlens.runtime import splittable
 
 # A member's side in a tile. Left members meet right ones; those on both sides also meet each other.
 _LEFT, _BOTH, _RIGHT = 0, 1, 2
+_FULL_LOAD = 1 << 20
 _PAIRS_AT_ONCE = 1 << 15
 _ROW_BYTES = 256
 
@@ -31,13 +32,14 @@ def deal_into_tiles(postings: DataFrame, member: str) -> DataFrame:
     share of a block that it takes up. Any two members of a list meet in exactly one tile, unless both are
     passive. Lists without such a pair are left out.
     """
-    active = F.col("active")
+    # Integers add up alike in any order, so a task that is run again cuts a list into the same blocks.
+    active, load = F.col("active"), F.ceil(F.col("load") * _FULL_LOAD)
     blocks = (
         postings.groupBy("key")
         .agg(
             F.count("*").alias("members"),
-            F.ceil(F.sum(F.when(active, F.col("load")))).alias("active_blocks"),
-            F.coalesce(F.ceil(F.sum(F.when(~active, F.col("load")))), F.lit(1)).alias("passive_blocks"),
+            F.ceil(F.sum(F.when(active, load)) / _FULL_LOAD).alias("active_blocks"),
+            F.coalesce(F.ceil(F.sum(F.when(~active, load)) / _FULL_LOAD), F.lit(1)).alias("passive_blocks"),
         )
         .where((F.col("members") > 1) & F.col("active_blocks").isNotNull())
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.staging import Stage
+from textlens.runtime import splittable
 
 LINKS = "node bigint, component bigint"
 
@@ -82,12 +83,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to the lowest node around it."""
     lowest = links.groupBy("node").agg(F.min("component")).toDF("component", "lowest")
-    moved = links.join(lowest, "component", "left")
+    moved = links.join(splittable(lowest), "component", "left")
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
-    neighbours = links.join(lowest, "node").where(F.col("component") != F.col("lowest"))
+    neighbours = links.join(splittable(lowest), "node").where(F.col("component") != F.col("lowest"))
     return lowest.union(neighbours.select("component", "lowest")).toDF("node", "component").distinct()

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -30,9 +31,12 @@ from textlens.llm.components import LINKS, Forest, connected_components
 from textlens.llm.shingles import Shingles
 from textlens.llm.staging import Stage, stored, workspace
 from textlens.llm.tiles import deal_into_tiles, map_tiles, pairs_in
+from textlens.runtime import broadcast_if_small, splittable
 
 # The key of a list is a signature value whose lowest byte is replaced by the coordinate.
 _COORDINATE_MASK = 0xFF
+# The postings of all coordinates would take more disk than the texts do, so they are counted in slices.
+_COORDINATES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -103,16 +107,19 @@ def _classify_texts(documents: DataFrame, method: MinHash) -> DataFrame:
     """The ``n_shingles`` and ``component_id`` of every distinct text, by its ``digest``."""
     with workspace(documents.sparkSession, "minhash") as stage:
         contents = documents.select(doc_id(), whole_text().alias("text")).withColumn("digest", digest(F.col("text")))
-        texts = stage(_sign_distinct(contents, method))
-        suspects = stage(_with_text(_prefixes(texts, method).join(texts.drop("keys"), "node"), contents, method))
+        with workspace(documents.sparkSession, "signatures") as stage_briefly:
+            signed = stage_briefly(_sign_distinct(contents, method))
+            texts = stage(signed.drop("keys"))
+            prefixes = stage(_prefixes(signed, method, stage_briefly).join(texts, "node"))
+        suspects = stage(_with_text(prefixes, contents, method))
 
-        to_heads = _links(stage(_posted_under_heads(suspects)), suspects, method)
+        to_heads = _links(_posted_under_heads(suspects), suspects, method, stage)
         groups = connected_components(to_heads, stage)
-        between_groups = _links(stage(_posted_under_prefixes(suspects, groups, stage)), suspects, method)
+        between_groups = _links(_posted_under_prefixes(suspects, groups, stage), suspects, method, stage)
         components = connected_components(groups.union(between_groups), stage)
 
         placed = _with_component(texts.select("node", "digest", "doc_id", "n_shingles"), components)
-        names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        names = splittable(placed.groupBy("component").agg(F.min("doc_id").alias("component_id")))
         return stored(placed.join(names, "component").select("digest", "n_shingles", "component_id"), "text-classes")
 
 
@@ -144,17 +151,22 @@ def _sign_distinct(contents: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
-def _prefixes(texts: DataFrame, method: MinHash) -> DataFrame:
+def _prefixes(texts: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
     """The ``prefix`` of every text that has one: its lists of two or more, shortest first, but for the longest.
 
     ``typical`` grows with the length of these lists. In a group of copies it is highest for the least edited.
     """
-    postings = texts.where(F.col("n_shingles") > 0).select("node", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").count().where(F.col("count") > 1)
+
+    def shared_postings(first: int) -> DataFrame:
+        key = F.explode(F.slice("keys", first + 1, _COORDINATES_AT_ONCE)).alias("key")
+        postings = texts.where(F.col("n_shingles") > 0).select("node", key)
+        return stage(postings.join(splittable(postings.groupBy("key").count().where("count > 1")), "key"))
+
     lists = F.sort_array(F.collect_list(F.struct("count", "key")))
     spare = F.size("lists") - (method.threshold - 1)
     return (
-        postings.join(shared, "key")
+        reduce(DataFrame.union, map(shared_postings, range(0, method.coordinates, _COORDINATES_AT_ONCE)))
+        .repartition("node")
         .groupBy("node")
         .agg(lists.alias("lists"))
         .where(spare > 0)
@@ -172,14 +184,16 @@ def _with_text(suspects: DataFrame, contents: DataFrame, method: MinHash) -> Dat
     identity = F.struct("doc_id", "digest").alias("identity")
     load = F.greatest(F.lit(1 / method.block_texts), F.least(F.col("n_shingles") / method.block_shingles, F.lit(1)))
     wanted = suspects.select(identity, "node", "prefix", "typical", "n_shingles", "sketch", load.alias("load"))
-    return wanted.join(contents.select(identity, "text"), "identity").dropDuplicates(["identity"]).drop("identity")
+    fetched = contents.select(identity, "text").join(broadcast_if_small(wanted.select("identity")), "identity", "semi")
+    return wanted.join(fetched.dropDuplicates(["identity"]), "identity").drop("identity")
 
 
 def _posted_under_heads(suspects: DataFrame) -> DataFrame:
     """Lists that pair each text with its head alone: the most typical text in any list of its prefix."""
     postings = suspects.select(F.explode("prefix").alias("key"), F.struct("typical", "node", "load").alias("own"))
     heads = postings.groupBy("key").agg(F.max("own").alias("head"))
-    pairs = postings.join(heads, "key").groupBy("own").agg(F.max("head").alias("head")).where("own.node != head.node")
+    choices = postings.join(splittable(heads), "key")
+    pairs = choices.groupBy("own").agg(F.max("head").alias("head")).where("own.node != head.node")
     ends = (F.struct(f"{end}.node", f"{end}.load", F.lit(end == "head").alias("active")) for end in ("own", "head"))
     both = pairs.select(F.col("head.node").alias("key"), F.inline(F.array(*ends)))
     return both.distinct().withColumn("component", F.col("node"))
@@ -191,19 +205,20 @@ def _posted_under_prefixes(suspects: DataFrame, groups: DataFrame, stage: Stage)
     postings = placed.withColumn("key", F.explode("prefix"))
     main = postings.groupBy("key").agg(F.max_by("component", "typical").alias("main"))
     active = (F.col("component") != F.col("main")).alias("active")
-    return postings.join(main, "key").select("key", "node", "load", active, "component")
+    return postings.join(splittable(main), "key").select("key", "node", "load", active, "component")
 
 
-def _links(postings: DataFrame, suspects: DataFrame, method: MinHash) -> DataFrame:
+def _links(postings: DataFrame, suspects: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
     """Enough confirmed links to join all components that the lists join. Only candidates' texts are sent."""
-    members = deal_into_tiles(postings, "node").join(suspects.select("node", "prefix", "n_shingles", "sketch"), "node")
+    signatures = suspects.select("node", "prefix", "n_shingles", "sketch")
+    members = deal_into_tiles(stage(postings), "node").join(signatures, "node")
     earlier = F.slice("prefix", 1, F.greatest(F.array_position("prefix", F.col("key")) - 1, F.lit(0)))
     candidates = map_tiles(
         members.withColumn("earlier", earlier).drop("prefix", "key"),
         lambda tiles: _count_collisions(tiles, method),
         "tile bigint, side int, node bigint, component bigint, partners array<bigint>",
     )
-    with_texts = candidates.join(suspects.select("node", "text"), "node")
+    with_texts = suspects.select("node", "text").join(broadcast_if_small(stage(candidates)), "node")
     return map_tiles(with_texts, lambda tiles: _confirm(tiles, method), LINKS)
 
 

@@ -31,9 +31,9 @@ def test_any_mix_of_spaces_and_marks(pair, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == library_ids(tokenizer, texts)
 
 
-def test_slices_and_a_memo_that_overflows(pair, monkeypatch):
-    tokenizer, encoder = pair
-    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+def test_slices_and_a_memo_that_collides_and_overflows(pair, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 6000)
+    tokenizer, encoder = pair[0], Encoder(pair[0].to_str())
     texts = [*AWKWARD_TEXTS[1:], *map(prose, range(6))]
     for start in range(len(texts)):
         some = pa.array(texts)[start : start + 3]

@@ -93,6 +93,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flat_bytes`."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def flat_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists end to end, and the offsets of the lists in them. A null list is empty."""
     return lists.flatten().to_numpy(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())

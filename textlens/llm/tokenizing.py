@@ -11,7 +11,8 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import flat_bytes, flat_values, list_array, sliced_udf
+from textlens.llm.batches import binary_array, flat_bytes, flat_values, list_array, offsets_of, sliced_udf
+from textlens.llm.memo import Memo
 from textlens.sources import filesystem
 
 # The split patterns of byte-level BPE, and of BPE with word ends.
@@ -35,9 +37,7 @@ _SPLITTING_STEPS = (
 _LOCAL_STEPS = ({"type": "NFC"}, {"type": "Lowercase"}, {"type": "ByteLevel", "add_prefix_space": False})
 _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
-# A worker's memo is emptied at this size. An entry takes its word and ids, and Python's overhead.
-_MEMO_BYTES = 224 << 20
-_ENTRY_BYTES = 120
+_MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 128
 _ID = np.dtype(np.int32)
 
@@ -75,8 +75,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None
         self.works_by_word = _never_merges_across_words(json.loads(definition))
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._recall = Memo(partial(_encode_words, self._tokenizer), _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text. No text may be null."""
@@ -85,7 +84,7 @@ class Encoder:
             coded = words.dictionary_encode()
             packed = self._recall(coded.dictionary).take(coded.indices)
         else:
-            packed, firsts = pa.array(self._encode_each(texts.to_pylist()), pa.binary()), np.arange(len(texts) + 1)
+            packed, firsts = _encode_each(self._tokenizer, texts), np.arange(len(texts) + 1)
         data, offsets = flat_bytes(packed)
         return list_array(data.view(_ID), offsets[firsts] // _ID.itemsize)
 
@@ -94,38 +93,39 @@ class Encoder:
         values, offsets = flat_values(self.encode(texts))
         return np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The packed ids of distinct words, from the memo, to which the new ones are added first."""
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        strings = words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._memo.get, strings)), pa.large_binary())
-        is_new = known.is_null().to_numpy(zero_copy_only=False)
-
-        data, offsets = flat_bytes(words)
-        second = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
-        starts_apart = (data[offsets[:-1]] == ord(" ")) & _starts_visible(data[second])
-        for chosen, encode in ((starts_apart, self._encode_as_one), (~starts_apart, self._encode_each)):
-            for some in _in_calls(strings[is_new & chosen].tolist()):
-                packed = encode(some)
-                self._memo.update(zip(some, packed))
-                self._memo_bytes += len(some) * _ENTRY_BYTES + sum(map(len, some)) + sum(map(len, packed))
-        new = pa.array(list(map(self._memo.get, strings[is_new])), pa.large_binary())
-        return pc.replace_with_mask(known, pa.array(is_new), new)
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(found.ids, _ID).tobytes() for found in encoded]
-
-    def _encode_as_one(self, words: list[str]) -> list[bytes]:
-        """A call costs as much as a word does. So words that start apart are joined, and told apart by offsets."""
-        found = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        firsts = np.searchsorted([start for start, _ in found.offsets], list(accumulate(map(len, words), initial=0)))
-        packed = np.array(found.ids, _ID).tobytes()
-        return [packed[start:stop] for start, stop in pairwise((firsts * _ID.itemsize).tolist())]
-
-
-def _in_calls(strings: list[str]) -> Iterator[list[str]]:
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The ids of each text, packed into bytes."""
+    calls = (tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _in_calls(texts))
+    return pa.array([np.array(found.ids, _ID).tobytes() for call in calls for found in call], pa.large_binary())
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Like :func:`_encode_each`, but words that start with a space are joined, and told apart by offsets.
+
+    The library spends as long on beginning a text as on encoding a word.
+    """
+    data, offsets = flat_bytes(words)
+    second = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
+    can_join = (data[offsets[:-1]] == ord(" ")) & _starts_visible(data[second])
+    joined = words.filter(can_join).cast(pa.large_string())
+
+    ids, starts, counts = [], [], []
+    for some in _in_calls(joined):
+        found = tokenizer.encode("".join(some), add_special_tokens=False)
+        ids += found.ids
+        starts += [start for start, _ in found.offsets]
+        counts.append(len(found))
+    borders = offsets_of(pc.utf8_length(joined).to_numpy())
+    places = np.repeat(borders[:-1:_WORDS_PER_CALL], counts) + np.array(starts, np.int64)
+    packed = binary_array(np.array(ids, _ID), np.searchsorted(places, borders) * _ID.itemsize)
+
+    both = pa.concat_arrays([_encode_each(tokenizer, words.filter(~can_join)), packed])
+    return both.take(np.argsort(np.argsort(can_join, stable=True)))
+
+
+def _in_calls(texts: pa.Array) -> Iterator[list[str]]:
+    strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
     return (strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL))
 
 
@@ -170,5 +170,4 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1 : len(this) + 1] |= line_feed | word_end
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)

@@ -1,5 +1,6 @@
 """The documents, with their insults and junk, are made up for these tests."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import awkward_rows, documents_of, prose
+from textlens.llm import staging
 
 FOOTER = "Subscribe to the newsletter of {}"
 CLEAN = {n: prose(n, 100) for n in range(100, 160)}
@@ -54,7 +56,8 @@ def test_every_stage_takes_effect(spark, folder, byte_tokenizer, monkeypatch):
 
     assert {row.doc_id for row in pieces} == ids[-1]
     longest = sorted((row.piece, row.ids) for row in pieces if row.doc_id == 1 << 62)
-    assert byte_tokenizer.decode([number for _, found in longest for number in found][:-1]) == texts[1 << 62]
+    numbers = np.frombuffer(b"".join(found for _, found in longest), "<u4").tolist()
+    assert byte_tokenizer.decode(numbers[:-1]) == texts[1 << 62]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
@@ -63,3 +66,18 @@ def test_each_stage_takes_an_empty_table_and_rows_of_nulls(spark, folder, name,
     assert stage(spark, docs.limit(0), folder).collect() == []
     nulls = docs.limit(1).select(*(F.lit(None).cast(kind).alias(column) for column, kind in docs.dtypes))
     assert len(stage(spark, nulls, folder).collect()) == (0 if name == "quality_rules" else 1)
+
+
+def test_the_script_writes_sequences_although_executors_are_lost(spark, folder, monkeypatch):
+    environment, write_and_read = spark._jsc.sc().env(), staging._write_and_read
+
+    def then_lose_everything(frame, path):
+        table = write_and_read(frame, path)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return table
+
+    monkeypatch.setattr(staging, "_write_and_read", then_lose_everything)
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    sequences = spark.read.parquet(f"{folder}/sequences").collect()
+    assert {doc_id for row in sequences for doc_id in row.doc_ids} == {*CLEAN, 301, 302, 1 << 62, -5, None, 40, 41}
+    assert max(len(row.ids) for row in sequences) == 4 * 2048

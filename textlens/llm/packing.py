@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import list_array, map_batches, offsets_of, per_worker, positions_within, slices
+from textlens.llm.batches import map_batches, offsets_of, per_worker, positions_within, slices
 from textlens.llm.columns import doc_id, unpack_row, whole_row, whole_text
 from textlens.llm.staging import stored, workspace
-from textlens.llm.tokenizing import Encoder
+from textlens.llm.tokenizing import Encoder, IdFormat
 
 SEQUENCE_LENGTH = 2048
 
@@ -32,7 +32,11 @@ _ROUNDING_STEPS = range(1, 21)
 
 
 def cut_into_pieces(
-    documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = SEQUENCE_LENGTH
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    capacity: int = SEQUENCE_LENGTH,
+    ids_as: IdFormat = IdFormat.LIST,
 ) -> DataFrame:
     """Encode every document, close it with ``end_id``, and cut it only if it exceeds ``capacity``.
 
@@ -49,11 +53,11 @@ def cut_into_pieces(
             done = 0
             for texts in slices(batch["text"]):
                 doc_ids = batch["doc_id"].slice(done, len(texts))
-                yield _pieces(doc_ids, *encoder().encode_documents(texts, end_id), capacity)
+                yield _pieces(doc_ids, *encoder().encode_documents(texts, end_id), capacity, ids_as)
                 done += len(texts)
 
     texts = documents.select(doc_id(), whole_text().alias("text"))
-    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids array<int>")
+    return map_batches(texts, cut, f"doc_id bigint, piece int, start bigint, length bigint, ids {ids_as}")
 
 
 def pack_pieces(
@@ -103,9 +107,10 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into one row per ``sequence_id``: its ``ids``, and their ``doc_ids`` and ``offsets``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
+    ids = F.col("members.ids")
     return packed.groupBy("sequence_id").agg(members).select(
         "sequence_id",
-        F.flatten("members.ids").alias("ids"),
+        F.aggregate(F.slice(ids, 2, F.size(ids)), ids[0], lambda so_far, more: F.concat(so_far, more)).alias("ids"),
         F.col("members.doc_id").alias("doc_ids"),
         F.col("members.offset").alias("offsets"),
     )
@@ -158,7 +163,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return max(1, bound(sizes, capacity), *(bound(rounded(k), k * capacity) for k in _ROUNDING_STEPS))
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, ids_as: IdFormat) -> pa.RecordBatch:
     totals = np.diff(offsets)
     counts = -(-totals // capacity)
     rows, piece = np.repeat(np.arange(len(totals)), counts), positions_within(counts)
@@ -170,7 +175,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: i
             "piece": piece.astype(np.int32),
             "start": starts,
             "length": ends - starts,
-            "ids": list_array(ids, offsets_of(ends - starts)),
+            "ids": ids_as.column(ids, offsets_of(ends - starts)),
         }
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm import line_dedup, minhash, packing, quality, sharding, token_files, url_filter
 from textlens.llm.byte_bpe import ByteLevelCodec
-from textlens.llm.tokenizing import ids_crc32, load_tokenizer, tokenizer_file
+from textlens.llm.tokenizing import IdFormat, load_tokenizer, tokenizer_file
 from textlens.llm.toxicity import ToxicityModel
 from textlens.runtime import scratch_folder
 from textlens.sources.tables import read_table
@@ -27,9 +27,9 @@ def tokenize_to_files(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "token-files")
     tokenizer = load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     token_files.write_token_files(read_table(spark, folder, "documents"), target, tokenizer, end_id=2)
-    return token_files.read_token_files(spark, target).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), ids_crc32(F.col("ids")).alias("ids_crc32")
-    )
+    n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
+    read_back = token_files.read_token_files(spark, target, IdFormat.BYTES)
+    return read_back.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +86,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_pieces(documents: DataFrame) -> DataFrame:
-    """The documents as pieces of at most 2,048 byte-level tokens, each with a checksum of its ids."""
+    """The documents as pieces of at most 2,048 byte-level tokens, with their ids as bytes and a checksum."""
     tokenizer = load_tokenizer(documents.sparkSession, tokenizer_file("byte_bpe_50k.json"))
-    return packing.cut_into_pieces(documents, tokenizer, end_id=0).withColumn("ids_crc32", ids_crc32(F.col("ids")))
+    pieces = packing.cut_into_pieces(documents, tokenizer, end_id=0, ids_as=IdFormat.BYTES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import list_array, map_batches, per_worker, slices, spans
+from textlens.llm.batches import map_batches, per_worker, slices, spans
 from textlens.llm.columns import doc_id, whole_text
-from textlens.llm.tokenizing import Encoder
+from textlens.llm.tokenizing import Encoder, IdFormat
 from textlens.sources import filesystem
 
 MANIFEST = "manifest.json"
@@ -73,7 +73,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: Tokenizer, e
     return manifest
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, ids_as: IdFormat = IdFormat.LIST) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (the number of ids before it in the corpus) and ``ids``.
 
     Files on a mounted file system are mapped into memory; those in a remote store are read by ranges.
@@ -85,11 +85,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch["id"].to_pylist():
-                yield from _read_part(location, *parts.value[number], id_type)
+                yield from _read_part(location, *parts.value[number], id_type, ids_as)
 
     count = len(manifest["parts"])
     numbers = spark.range(count, numPartitions=max(count, 1))
-    return numbers.mapInArrow(read_parts, "doc_id bigint, start bigint, ids array<int>")
+    return numbers.mapInArrow(read_parts, f"doc_id bigint, start bigint, ids {ids_as}")
 
 
 def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
@@ -123,7 +123,7 @@ def _write_part(batches: Iterator[pa.RecordBatch], location: str, encoder: Encod
     return {"number": number, "name": name, "documents": documents, "tokens": tokens}
 
 
-def _read_part(location: str, name: str, base: int, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _read_part(location: str, name: str, base: int, id_type: np.dtype, ids_as: IdFormat) -> Iterator[pa.RecordBatch]:
     system, folder = _open_folder(location)
     with (
         system.open_input_file(f"{folder}/{name}.bin") as id_file,
@@ -138,5 +138,5 @@ def _read_part(location: str, name: str, base: int, id_type: np.dtype) -> Iterat
             borders = offsets[start : stop + 1] - offsets[start]
             ids = np.frombuffer(id_file.read_buffer(int(borders[-1]) * id_type.itemsize), id_type)
             doc_ids = pa.array(keys["doc_id"][start:stop].copy(), mask=keys["is_null"][start:stop].copy())
-            columns = [doc_ids, pa.array(base + offsets[start:stop]), list_array(ids.astype(np.int32), borders)]
+            columns = [doc_ids, pa.array(base + offsets[start:stop]), ids_as.column(ids, borders)]
             yield pa.record_batch(columns, ["doc_id", "start", "ids"])

@@ -9,18 +9,17 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterator
+from enum import StrEnum
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from textlens.llm.batches import binary_array, flat_bytes, flat_values, list_array, offsets_of, sliced_udf
+from textlens.llm.batches import binary_array, flat_bytes, flat_values, list_array, offsets_of
 from textlens.llm.memo import Memo
 from textlens.sources import filesystem
 
@@ -52,15 +51,15 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     return Tokenizer.from_str(filesystem.read_text(spark, path))
 
 
-def ids_crc32(ids: Column) -> Column:
-    """The unsigned CRC-32 of a list of ids, each taken as a little-endian 32-bit integer."""
+class IdFormat(StrEnum):
+    """How a column holds ids: as a list, or as little-endian 32-bit integers, which Spark moves far faster."""
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_values(lists)
-        values = values.astype("<u4")
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in pairwise(offsets.tolist())], pa.int64())
+    LIST = "array<int>"
+    BYTES = "binary"
 
-    return sliced_udf(checksums, "bigint")(ids)
+    def column(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        wide = ids.astype("<i4")
+        return list_array(wide, offsets) if self == self.LIST else binary_array(wide, 4 * offsets).cast(pa.binary())
 
 
 class Encoder:

@@ -1,3 +1,5 @@
+"""The Spark session and the sample tables that all tests share."""
+
 from __future__ import annotations
 
 import functools

@@ -129,5 +129,6 @@ def test_a_long_stream_keeps_few_parts_no_checkpoints_and_only_ids_as_state(spar
 
     assert sorted(row.id for row in store.read("rows").collect()) == list(range(30))
     assert len({os.path.dirname(path) for path in store.read("rows").inputFiles()}) <= 8
-    assert filesystem.list_names(spark, shared) == before
+    # Spark's cleaner may remove the checkpoints of earlier tests at any time.
+    assert set(filesystem.list_names(spark, shared)) <= set(before)
     assert "text" not in spark.read.format("statestore").load(f"{store.path}/_stream").schema.simpleString()

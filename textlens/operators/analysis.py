@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from textlens.functions import english
 from textlens.functions.text import MIN_TERM_LENGTH, is_term, lower_case, sentences, tokens, without_possessive
 from textlens.operators import lookup
+from textlens.operators.joins import lookup_join
 from textlens.runtime import broadcast_if_small, broadcast_limit, checkpoint, measure, worker_limit
 
 DOC_KEY = ("doc_id",)
@@ -53,7 +54,7 @@ def lemmatize(documents: DataFrame, lexicon: DataFrame, key: Sequence[str] = DOC
 
 def lemmatize_tokens(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Replace a single ``token`` by the ``lemma`` that :func:`lemmatize` would give it."""
-    found = _look_up(rows, broadcast_if_small(checkpoint(_commonest_lemmas(lexicon))))
+    found = _look_up(rows, checkpoint(commonest_lemmas(lexicon)))
     return found.withColumn("lemma", F.coalesce("lemma", "token")).drop("token", "form")
 
 
@@ -108,8 +109,8 @@ class Analyzer:
         self._stop_list = _StopList(stop_words, case_sensitive)
         self._guess_english = guess_english
         # The tests for a term are made once per lexicon entry, which spares most tokens from them.
-        listed = self._stop_list.add_term(_commonest_lemmas(lexicon))
-        self._listed_terms = broadcast_if_small(checkpoint(listed.select("form", "term")))
+        listed = self._stop_list.add_term(commonest_lemmas(lexicon))
+        self._listed_terms = checkpoint(listed.select("form", "term"))
 
     def terms(self, documents: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
         """One row per document with its ``terms`` in order, repeats kept; the list may be empty."""
@@ -189,7 +190,7 @@ def reading_order() -> Column:
     return F.struct(F.col("freq").isNull().alias("uncounted"), F.bitwise_not("freq").alias("rarity"), "lemma")
 
 
-def _commonest_lemmas(lexicon: DataFrame) -> DataFrame:
+def commonest_lemmas(lexicon: DataFrame) -> DataFrame:
     readings = lexicon.dropna(subset=["form", "lemma"])
     return readings.groupBy("form").agg(F.min(reading_order())["lemma"].alias("lemma"))
 
@@ -202,7 +203,7 @@ def _fit_every_worker(lexicon: DataFrame, stop_words: DataFrame | None = None) -
 
 
 def _lemma_dictionary(lexicon: DataFrame) -> dict[str, str]:
-    return dict(zip(*_commonest_lemmas(lexicon).toArrow().to_pydict().values()))
+    return dict(zip(*commonest_lemmas(lexicon).toArrow().to_pydict().values()))
 
 
 def _tokenized(documents: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -233,7 +234,9 @@ def _term_conversion(
 
 def _look_up(rows: DataFrame, forms: DataFrame) -> DataFrame:
     stems = rows.withColumn("token", without_possessive(F.col("token")))
-    return stems.join(forms, lower_case(F.col("token")) == F.col("form"), "left")
+    keyed = stems.withColumn("_sought", lower_case(F.col("token")))
+    listed = forms.withColumn("_sought", F.col("form"))
+    return lookup_join(keyed, listed, "_sought", "left", costly=True).drop("_sought")
 
 
 def _in_order(value: Column) -> Column:

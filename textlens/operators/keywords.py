@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators import tfidf
+from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import TOP_N, by_score, rank_score, top_n
-from textlens.runtime import broadcast_if_small, checkpoint
+from textlens.runtime import checkpoint
 
 
 def document_keywords(matrix: tfidf.TermMatrix, n: int = TOP_N) -> DataFrame:
@@ -34,5 +35,5 @@ def group_keywords(texts: DataFrame, group: str, n: int = TOP_N) -> DataFrame:
     counts = checkpoint(words.groupBy(group, "word").agg(F.count("*").alias("tf")))
     groups = counts.select(group).distinct().count()
     weights = checkpoint(counts.groupBy("word").agg(tfidf.idf(F.lit(groups), F.count("*")).alias("idf")))
-    weighted = counts.join(broadcast_if_small(weights), "word").withColumn("weight", F.col("tf") * F.col("idf"))
+    weighted = lookup_join(counts, weights, "word").withColumn("weight", F.col("tf") * F.col("idf"))
     return top_n(weighted, [group], [by_score("weight"), "word"], n).select(group, "rank", "word", "tf", "weight")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.text import HAN_RUN, script_runs
+from textlens.operators.joins import salted_join
 from textlens.runtime import measure, worker_limit
 
 _CODE_POINTS = 0x110000
@@ -71,8 +72,9 @@ class Segmenter:
         longest = self.dictionary.agg(F.max(F.length("word"))).first()[0] or 2
         ahead = F.regexp_extract_all("text", F.lit(rf"(?=(\p{{IsHan}}{{2,{longest}}}))"), 1)
         places = texts.select("_key", F.explode(F.array_distinct(ahead)).alias("ahead"))
-        starts_alike = F.substring("ahead", 1, 2) == F.substring("word", 1, 2)
-        found = places.join(self.dictionary.distinct(), starts_alike & F.startswith("ahead", "word"))
+        entries = self.dictionary.distinct().withColumn("start", F.substring("word", 1, 2))
+        alike = salted_join(places.withColumn("start", F.substring("ahead", 1, 2)), entries, "start")
+        found = alike.where(F.startswith("ahead", "word"))
         return found.groupBy("_key").agg(F.collect_set("word").alias("_entries"))
 
 

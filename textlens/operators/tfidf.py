@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from textlens.operators import lookup
 from textlens.operators.analysis import DOC_KEY
-from textlens.runtime import broadcast_if_small, cached, checkpoint, materialize, measure, worker_limit
+from textlens.operators.joins import lookup_join
+from textlens.operators.ranking import number_rows
+from textlens.runtime import cached, checkpoint, materialize, measure, worker_limit
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +94,16 @@ def choose_vocabulary(statistics: DataFrame, size: int = VOCABULARY_SIZE) -> Dat
     )
 
 
+def whole_vocabulary(statistics: DataFrame) -> DataFrame:
+    """:func:`choose_vocabulary` without a cut. The terms are numbered by many tasks."""
+    statistics = checkpoint(statistics)
+    is_total = F.col("term") == ALL_TERMS
+    documents = statistics.where(is_total).agg(F.sum("doc_freq")).first()[0] or 0
+    ordered = statistics.where(~is_total).withColumn("order", F.struct(-F.col("corpus_count"), "term"))
+    numbered = number_rows(ordered, "order", "term_id").select(F.col("term_id").cast("int"), *statistics.columns)
+    return numbered.withColumn("idf", idf(F.lit(documents), F.col("doc_freq")))
+
+
 def vectorize(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str] = DOC_KEY) -> DataFrame:
     """Replace each ``bag`` by ascending ``term_ids`` with their ``counts`` and TF-IDF ``weights``.
 
@@ -104,7 +116,7 @@ def vectorize(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str] = DOC_K
     carried = [name for name in bags.columns if name not in (*key, "bag")]
     entries = bags.select(*key, *carried, F.posexplode_outer("bag").alias("position", "entry"))
     on_first = [F.when(F.coalesce("position", F.lit(0)) == 0, F.col(name)).alias(name) for name in carried]
-    known = entries.select(*key, *on_first, "entry.*").join(broadcast_if_small(vocabulary), "term", "left")
+    known = lookup_join(entries.select(*key, *on_first, "entry.*"), vocabulary, "term", "left", costly=True)
     cell = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf", (F.col("tf") * F.col("idf")).alias("weight")))
     lists = {"term_ids": F.col("cells.term_id"), "counts": F.col("cells.tf"), "weights": F.col("cells.weight")}
     return (
@@ -125,18 +137,20 @@ def known_count() -> Column:
 
 def fit_matrix(
     bags: DataFrame,
-    size: int = VOCABULARY_SIZE,
+    size: int | None = VOCABULARY_SIZE,
     key: Sequence[str] = DOC_KEY,
     min_terms: int = MIN_TERMS,
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> TermMatrix:
     """Choose a vocabulary and weight the documents with it. The text is analysed only once.
 
+    :param size: the number of terms to keep, or None for all.
     :param store: writes the rows, the only time that they are written, and returns them as read back.
     """
     with cached(bags):
         kept = long_enough(bags, min_terms)
-        vocabulary = checkpoint(choose_vocabulary(term_statistics(kept), size))
+        statistics = term_statistics(kept)
+        vocabulary = checkpoint(whole_vocabulary(statistics) if size is None else choose_vocabulary(statistics, size))
         analysed = bags.count()
         log.info("analysed %d documents", analysed)
         return TermMatrix(store(vectorize(kept, vocabulary, key)), vocabulary, analysed)
@@ -150,4 +164,4 @@ def cells(rows: DataFrame, *columns: str) -> DataFrame:
 
 def with_term_names(frame: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``term`` of each ``term_id``."""
-    return frame.join(broadcast_if_small(vocabulary.select("term_id", "term")), "term_id")
+    return lookup_join(frame, vocabulary.select("term_id", "term"), "term_id")

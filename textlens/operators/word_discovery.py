@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import rank_score
-from textlens.runtime import broadcast_if_small, materialize
+from textlens.runtime import materialize
 
 
 def discover_words(
@@ -32,9 +33,9 @@ def discover_words(
 
     cuts = frequent.where(F.length(word) > 1).join(dictionary.select("word"), "word", "left_anti")
     cuts = cuts.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(word) - 1)))
-    parts = broadcast_if_small(frequent.where(F.length(word) < max_length))
+    parts = frequent.where(F.length(word) < max_length)
     for side, part in (("start", F.left(word, F.col("cut"))), ("end", F.substr(word, F.col("cut") + 1))):
-        cuts = cuts.withColumn(side, part).join(parts.toDF(side, f"{side}_count"), side)
+        cuts = lookup_join(cuts.withColumn(side, part), parts.toDF(side, f"{side}_count"), side, costly=True)
     together = F.log(occurrences / F.col("start_count") * characters / F.col("end_count"))
     cohesive = cuts.groupBy("word", "occurrences").agg(F.min(together).alias("cohesion"))
 

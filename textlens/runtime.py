@@ -7,12 +7,12 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,8 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 # An executor holds one copy of a broadcast table, but each of its Python workers holds its own.
 _PYTHON_SHARE = 1 / 4
 
+Shared = TypeVar("Shared")
+
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -34,6 +36,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions, which is how a deployment says how large its data is."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -59,6 +66,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_transient_folder(spark, shared_folder(spark), purpose)
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in shared storage, which lasts for the current :func:`short_lived` block or the application."""
+    return f"{_step_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+
+
 def checkpoint(frame: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute ``frame`` once into shared storage, where losing an executor does not lose it.
 
@@ -73,7 +85,7 @@ def checkpoint(frame: DataFrame, *, lasting: bool = False) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as compressed Parquet, from which a reader takes only the columns it needs."""
     spark = frame.sparkSession
-    path = f"{_step_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    path = temporary_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -127,6 +139,22 @@ def worker_limit(spark: SparkSession) -> int:
     return int(broadcast_limit(spark) * _PYTHON_SHARE)
 
 
+def share(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
+    """Broadcast an object of proven size, and return a function that gives it inside tasks.
+
+    A plain broadcast refers to classes by name, which executors without this package could not resolve.
+    """
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Shared:
+        held = shared.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("pickled"))
+        return held["value"]
+
+    return get
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: float = math.inf) -> DataFrame:
     """Mark a join side for broadcast if its size allows.
 
@@ -143,7 +171,7 @@ def splittable(side: DataFrame) -> DataFrame:
     It does that only if both sides come straight from a shuffle. A side that was grouped by the join key
     would skip its shuffle, so this makes Spark forget how it is partitioned.
     """
-    return side.coalesce(max(2, int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return side.coalesce(max(2, shuffle_partitions(side.sparkSession)))
 
 
 def _width(value: Column, kind: T.DataType) -> Column:

@@ -58,7 +58,7 @@ class ByteLevelCodec:
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
         self._encoder = per_worker(spark, Encoder, tokenizer.to_str())
-        self._token_bytes = per_worker(spark, _bytes_by_id, tokenizer.get_vocab(with_added_tokens=False))
+        self._token_bytes = per_worker(spark, bytes_by_id, tokenizer.get_vocab(with_added_tokens=False))
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str, pattern: str = BYTE_LEVEL_PATTERN) -> ByteLevelCodec:
@@ -108,7 +108,7 @@ class ByteLevelCodec:
         return sliced_udf(encode_and_decode, "struct<ids:array<int>,decoded:binary>")(whole_text(text))
 
 
-def _bytes_by_id(vocabulary: Mapping[str, int]) -> pa.Array:
+def bytes_by_id(vocabulary: Mapping[str, int]) -> pa.Array:
     """The bytes of every id, by the reversed byte table. One more entry serves all unknown ids."""
     to_byte = {ord(character): byte for byte, character in byte_table().items()}
     tokens = [_REPLACEMENT] * (max(vocabulary.values()) + 2)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import line_dedup, minhash, packing, quality, sharding, token_files, url_filter
+from textlens.functions import vectors
+from textlens.llm import alignment, line_dedup, minhash, packing, quality, sharding, token_files, url_filter, whitening
 from textlens.llm.byte_bpe import ByteLevelCodec
+from textlens.llm.language_id import LanguageModel
 from textlens.llm.tokenizing import IdFormat, load_tokenizer, tokenizer_file
 from textlens.llm.toxicity import ToxicityModel
 from textlens.runtime import scratch_folder
@@ -108,3 +110,37 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line within two edits, and how many went."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out ones."""
+    documents = spark.read.schema("doc_id bigint, text string, lang string").parquet(f"{folder}/documents.parquet")
+    predicted = LanguageModel.fit(documents.where(~is_held_out())).predict(documents)
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "family")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on each of its sixteen whitened components. A deviation beyond 64 bits is null."""
+    points = whitening.to_grid(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding"))
+    model = whitening.Whitening.fit(points)
+    entries = model.transform(points).select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "entry"))
+    return entries.select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("entry").alias("whitened"),
+        F.get(vectors.constant(model.explained), "axis").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up, and how usual its links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    counts, pairs = ("n_a", "n_b", "n_groups", "n_links"), ("pairs", "pair_links")
+    aligner = alignment.TokenAligner.from_files(spark, *files)
+    aligned = aligner.align(read_table(spark, folder, "documents"), [*counts, *pairs, "groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = alignment.score_links(aligned.select("doc_id", *counts, *pairs, digest))
+    return scored.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")

@@ -23,6 +23,7 @@ SHARED_INPUTS = (
     "matrix",
     "concept_model",
     "saved_concept_model",
+    "keyword_index",
     "segmenter",
     "review_features",
     "review_statistics",

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from textlens.functions import vectors
 
@@ -51,3 +52,21 @@ def from_numpy(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of vectors."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a binary column, which Spark moves far faster than lists of numbers."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack_rows(column: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """The inverse of :func:`pack_rows`."""
+    entries = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), kind)
+    return entries.reshape(len(column), len(entries) // max(len(column), 1))
+
+
+def extended(frame: DataFrame, columns: str) -> StructType:
+    """The schema of ``frame`` with more columns, for an Arrow function that appends them."""
+    return StructType([*frame.schema, *StructType.fromDDL(columns)])

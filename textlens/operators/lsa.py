@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -14,9 +14,12 @@ from textlens.functions import vectors
 from textlens.operators import svd, tfidf
 from textlens.operators.analysis import DOC_KEY
 from textlens.operators.dense import to_numpy
+from textlens.operators.joins import lookup_join
+from textlens.operators.neighbours import VectorIndex
 from textlens.operators.ranking import TOP_N, by_score, top_n
-from textlens.operators.sparse import Basis, SparseMatrix
-from textlens.runtime import broadcast_if_small, checkpoint
+from textlens.operators.sparse import Basis, SparseMatrix, StripedMatrix, TableBasis
+from textlens.operators.wide_svd import wide_svd
+from textlens.runtime import checkpoint
 from textlens.sources.store import Commit, Store
 
 CONCEPTS = 100
@@ -25,6 +28,9 @@ REPORTED_CONCEPTS = 10
 # A shorter embedding has no direction to speak of, and takes no part in cosines.
 MIN_NORM = 1e-6
 
+# The largest V that the application holds. Its solver needs about eight times as much.
+LOCAL_BYTES = 64 << 20
+
 
 @dataclass
 class ConceptModel:
@@ -35,6 +41,7 @@ class ConceptModel:
     :ivar vocabulary: ``term_id, term, corpus_count, doc_freq, idf``.
     :ivar terms: the vocabulary, with each term's row of ``V`` as ``direction``.
     :ivar documents: each document's key and title, its row of ``U·S`` as ``embedding``, and its ``norm``.
+    :ivar indexes: stored indexes of the model's vectors, which searches use instead of scanning them.
     """
 
     sigmas: list[float]
@@ -44,6 +51,7 @@ class ConceptModel:
     documents: DataFrame
     # While ``documents`` is a plan and not a stored table: the rows that it projects, and their key.
     _source: tuple[DataFrame, Sequence[str]] | None = None
+    indexes: dict[str, VectorIndex] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -53,11 +61,28 @@ class ConceptModel:
         key: Sequence[str] = DOC_KEY,
         solver: Callable[[SparseMatrix, int], svd.Factors] = svd.truncated_svd,
     ) -> ConceptModel:
-        """Find the ``k`` strongest concepts, or as many as the matrix has."""
-        with SparseMatrix.held(matrix.rows, matrix.vocabulary.count()) as sparse:
+        """Find the ``k`` strongest concepts, or as many as the matrix has.
+
+        A ``V`` of more than :data:`LOCAL_BYTES` is left to :meth:`fit_wide`, whatever the ``solver``.
+        """
+        width = matrix.vocabulary.count()
+        if not _is_local(width, k):
+            return cls.fit_wide(matrix, k, key)
+        with SparseMatrix.held(matrix.rows, width) as sparse:
             factors = solver(sparse, k)
         return cls._from_factors(factors, sparse.energy, matrix.vocabulary, matrix.rows, key)
 
+    @classmethod
+    def fit_wide(cls, matrix: tfidf.TermMatrix, k: int = CONCEPTS, key: Sequence[str] = DOC_KEY) -> ConceptModel:
+        """:meth:`fit` for a vocabulary of any size. ``V`` is a table throughout, at the price of shuffles."""
+        with StripedMatrix.held(matrix.rows, key, matrix.vocabulary.count()) as striped:
+            sigmas, directions = wide_svd(striped, k)
+        terms, source = matrix.vocabulary.join(directions, "term_id"), (matrix.rows.drop("counts", "length"), key)
+        documents = StripedMatrix(*source).project(directions, len(sigmas))
+        model = cls(sigmas.tolist(), striped.energy, matrix.vocabulary, terms, documents, source)
+        model.basis = TableBasis(directions, len(sigmas))
+        return model
+
     @classmethod
     def _from_factors(
         cls, factors: svd.Factors, energy: float, vocabulary: DataFrame, rows: DataFrame, key: Sequence[str]
@@ -74,7 +99,11 @@ class ConceptModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ConceptModel:
         """The model that was last saved to ``path``."""
-        store = Store(spark, path)
+        return cls.read(Store(spark, path))
+
+    @classmethod
+    def read(cls, store: Store) -> ConceptModel:
+        """The model that a store holds."""
         terms, documents = store.read("terms"), store.read("documents")
         return cls(store.properties["sigmas"], store.properties["energy"], terms.drop("direction"), terms, documents)
 
@@ -95,18 +124,19 @@ class ConceptModel:
         commit.replace("terms", self.terms)
 
     @cached_property
-    def basis(self) -> Basis:
-        """``V`` as a local matrix, bounded by the vocabulary size and the number of concepts."""
+    def basis(self) -> Basis | TableBasis:
+        """``V``: a local matrix if it has at most :data:`LOCAL_BYTES`, else the table of terms itself."""
+        if not _is_local(self.vocabulary.count(), len(self.sigmas)):
+            return TableBasis(self.terms, len(self.sigmas))
         table = self.terms.select("term_id", "direction").toArrow().sort_by("term_id")
         return Basis(self.terms.sparkSession, to_numpy(table["direction"]))
 
     def documents_titled(self, titles: DataFrame) -> DataFrame:
         """The ``documents`` whose ``title`` is listed. No other document is projected for this."""
-        wanted = broadcast_if_small(titles.select("title"))
         if self._source is None:
-            return self.documents.join(wanted, "title", "semi")
+            return lookup_join(self.documents, titles.select("title"), "title", "semi")
         rows, key = self._source
-        return self.basis.project(rows.join(wanted, "title", "semi"), key)
+        return self.basis.project(lookup_join(rows, titles.select("title"), "title", "semi"), key)
 
     def concepts(self) -> DataFrame:
         """``concept, sigma, explained``: the share of the matrix's energy held up to each concept."""
@@ -191,8 +221,10 @@ class ConceptModel:
         """The model after adding documents, from this model and the new documents alone.
 
         Vocabulary and IDF stay fixed. Earlier documents keep their place in the space, restated
-        in the new concepts.
+        in the new concepts. A model whose ``V`` is a table must be fitted anew instead.
         """
+        if not isinstance(self.basis, Basis):
+            raise ValueError("this model's vocabulary is too large to update in place; fit it again")
         spark = self.terms.sparkSession
         vocabulary, old_directions = self.vocabulary, self.basis.matrix
         rows = checkpoint(tfidf.vectorize(tfidf.long_enough(bags), vocabulary, key))
@@ -217,5 +249,9 @@ def unit_vectors(embedded: DataFrame) -> DataFrame:
     return embedded.where(F.col("norm") >= MIN_NORM).withColumn("vector", unit).drop("embedding", "norm")
 
 
+def _is_local(terms: int, concepts: int) -> bool:
+    return 8 * terms * min(terms, concepts) <= LOCAL_BYTES
+
+
 def _leading(column: str, concepts: int) -> Column:
     return F.posexplode(F.slice(column, 1, concepts)).alias("concept", "weight")

@@ -8,7 +8,7 @@ Give both sides unit vectors to search by cosine.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.operators.dense import to_numpy
+from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import SCORE_SCALE, TOP_N, by_score, top_n
-from textlens.runtime import broadcast_if_small, checkpoint, measure, worker_limit
+from textlens.runtime import checkpoint, measure, worker_limit
 
 # With more probes than this, finding the copies among them costs less than scoring them all.
 FEW_PROBES = 2_000
@@ -51,6 +52,10 @@ class Ranking:
     def tie_order(self) -> Column:
         return F.desc(self.item_id) if self.higher_id_first else F.asc(self.item_id)
 
+    def tie_ranks(self, items: pa.Table) -> np.ndarray:
+        """The place of each of some items in :meth:`tie_order`."""
+        return pc.rank(items[self.item_id], self._tie_direction).to_numpy()
+
     def best(self, scored: DataFrame, key: list[str]) -> DataFrame:
         """The best rows of each probe in a table of scores, with their ``rank``."""
         return top_n(scored, key, [by_score("score"), self.tie_order()], self.n)
@@ -59,10 +64,10 @@ class Ranking:
         """The best of some items for each of some probes. Runs inside a task."""
         items = items.sort_by([(self.item_id, self._tie_direction)])
         found = []
-        for first, scores in _score_blocks(probes, items):
+        for first, scores in score_blocks(to_numpy(probes["vector"]), to_numpy(items["vector"])):
             rows, columns = np.divmod(np.flatnonzero(_leaders(scores, self.n)), scores.shape[1])
             found.append((rows + first, columns, scores[rows, columns]))
-        yield _paired(probes, items, *map(np.concatenate, zip(*found)))
+        yield paired(probes, items, *map(np.concatenate, zip(*found)))
 
     def best_so_far(self, blocks: Iterator[pa.Table], probes: int) -> Iterator[pa.Table]:
         """Merge the results of :meth:`best_in_block` for the same probes, so that a task emits each list once."""
@@ -81,17 +86,26 @@ class Ranking:
         return "descending" if self.higher_id_first else "ascending"
 
 
-def top_matches(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
+# Finds the best of some stored items for some stored probes.
+Search = Callable[[DataFrame, DataFrame, Ranking], DataFrame]
+
+
+def top_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, search_many: Search | None = None) -> DataFrame:
     """Each probe's best items: the columns of both without the vectors, then ``score`` and ``rank``.
 
-    A few probes are broadcast and the items are read once, in place. Of many probes, only the
-    distinct vectors are scored.
+    A few probes are broadcast and the items are read once, in place. Of many probes, only the distinct
+    vectors are searched for, by ``search_many`` or else by :func:`match_stored`.
     """
-    probes = checkpoint(probes)
+    probes, search = checkpoint(probes), search_many or match_stored
     size = measure(probes)
     if size.rows <= FEW_PROBES and size.bytes <= worker_limit(probes.sparkSession):
-        return ranking.best(_scan_items(probes, items, ranking.best_in_block, ranking.best_so_far), probe_key(probes))
-    return once_per_vector(probes, lambda distinct: match_stored(distinct, checkpoint(items), ranking))
+        return scan_for_few(probes, items, ranking)
+    return once_per_vector(probes, lambda distinct: search(distinct, checkpoint(items), ranking))
+
+
+def scan_for_few(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
+    """:func:`top_matches` for probes that are known to be few enough to send to every worker."""
+    return ranking.best(_scan_items(probes, items, ranking.best_in_block, ranking.best_so_far), probe_key(probes))
 
 
 def match_stored(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -107,9 +121,9 @@ def score_rows(rows: DataFrame, probes: DataFrame) -> DataFrame:
     """The matrix product of two vector tables in long form: the columns of both, and ``score``."""
 
     def every_score(probe_block: pa.Table, row_block: pa.Table) -> Iterator[pa.Table]:
-        for first, scores in _score_blocks(probe_block, row_block):
+        for first, scores in score_blocks(to_numpy(probe_block["vector"]), to_numpy(row_block["vector"])):
             probe_at, row_at = np.divmod(np.arange(scores.size), scores.shape[1])
-            yield _paired(probe_block, row_block, probe_at + first, row_at, scores.ravel())
+            yield paired(probe_block, row_block, probe_at + first, row_at, scores.ravel())
 
     return _score_all(checkpoint(probes), rows, every_score, math.isqrt(_SCORES_AT_ONCE))
 
@@ -125,8 +139,8 @@ def once_per_vector(probes: DataFrame, search: Callable[[DataFrame], DataFrame])
     copies = F.sum(COPIES) if COPIES in probes.columns else F.count("*")
     marked = probes.withColumn("_vector_id", fingerprint())
     distinct = checkpoint(marked.groupBy("_vector_id").agg(copies.alias(COPIES), F.first("vector").alias("vector")))
-    answers = broadcast_if_small(checkpoint(search(distinct).drop(COPIES)))
-    return marked.drop("vector").join(answers, "_vector_id").drop("_vector_id")
+    answers = checkpoint(search(distinct).drop(COPIES))
+    return lookup_join(marked.drop("vector"), answers, "_vector_id").drop("_vector_id")
 
 
 def fingerprint() -> Column:
@@ -139,11 +153,13 @@ def probe_key(probes: DataFrame) -> list[str]:
     return [name for name in probes.columns if name != "vector"]
 
 
-def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataFrame:
+def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer, hidden: Sequence[str] = ()) -> DataFrame:
     """Score probes against the items of the same ``_cell``, in groups of bounded size.
 
     Both sides also carry ``_probe_tiles`` and ``_item_tiles``: the number of slices that each side
     of their cell is cut into. Every slice of one side is grouped with every slice of the other.
+
+    :param hidden: columns that the scorer reads but does not return.
     """
     layout = ["_probe_tiles", "_item_tiles"]
     group = ["_cell", "_probe_tile", "_item_tile"]
@@ -159,7 +175,7 @@ def score_in_tiles(probes: DataFrame, items: DataFrame, scorer: Scorer) -> DataF
             return pa.table({})
         return pa.concat_tables(scorer(probe_block.drop_columns(group), item_block.drop_columns(group)))
 
-    schema = _scored_schema(probes.drop("_cell", *layout), items.drop("_cell", *layout))
+    schema = _scored_schema(probes.drop("_cell", *layout, *hidden), items.drop("_cell", *layout, *hidden))
     left = probes.withColumn("_probe_tile", own_tile(probes, "_probe_tiles"))
     left = left.withColumn("_item_tile", every_tile("_item_tiles")).drop(*layout)
     right = items.withColumn("_item_tile", own_tile(items, "_item_tiles"))
@@ -208,8 +224,8 @@ def _scored_schema(probes: DataFrame, items: DataFrame) -> StructType:
     return StructType([*probes.drop("vector").schema, *items.drop("vector").schema]).add("score", "double")
 
 
-def _score_blocks(probes: pa.Table, items: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    left, right = to_numpy(probes["vector"]), to_numpy(items["vector"])
+def score_blocks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The product of two sets of vectors, a few left rows at a time, each time with the number of the first."""
     step = max(32, _SCORES_AT_ONCE // len(right))
     for first in range(0, len(left), step):
         yield first, left[first : first + step] @ right.T
@@ -229,8 +245,12 @@ def _leaders(scores: np.ndarray, n: int) -> np.ndarray:
     return marked
 
 
-def _paired(
+def paired(
     probes: pa.Table, items: pa.Table, probe_at: np.ndarray, item_at: np.ndarray, scores: np.ndarray
 ) -> pa.Table:
-    left, right = probes.drop_columns("vector").take(probe_at), items.drop_columns("vector").take(item_at)
+    """Rows of a probe and an item, both given by position and without their vectors, and their ``score``."""
+    left, right = (
+        side.select([name for name in side.column_names if name != "vector"]).take(at)
+        for side, at in ((probes, probe_at), (items, item_at))
+    )
     return pa.table([*left.columns, *right.columns, scores], [*left.column_names, *right.column_names, "score"])

@@ -1,131 +1,244 @@
-"""Approximate dot-product search, for when both probes and items are too many to score in full.
+"""A stored index of vectors, for dot-product search where scoring every pair would cost too much.
 
-Items are grouped into cells around randomly drawn leaders (cluster pruning; Chierichetti et al.,
-2007), and a probe is scored only against the cells that look best for it. The leaders grow with the
-square root of the items. How many cells a probe visits is measured rather than assumed: a trial of a few
-hundred probes shows how far down their lists of cells the true matches lie. Every probe is then answered
-through the cells, at every size, and all scores are exact.
+Items are divided into :mod:`~textlens.operators.cells`, and neighbouring cells share a *shelf*, which is one
+partition of the stored table. A search reads only the shelves that its probes visit.
+
+- An **exact** search takes each probe to its most promising shelf, and from there only to shelves with a cell
+  whose :mod:`~textlens.operators.pruning` bound reaches the probe's n-th best score.
+- An **approximate** search ranks the items of a probe's most promising cells by their product-quantised codes,
+  a thirty-second of their size, and rescores a shortlist on the true vectors. How many cells and how long a
+  shortlist it needs is measured once, on typical probes, when the index is built.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.functions import vectors
-from textlens.operators import matching
-from textlens.operators.dense import sum_vectors
-from textlens.operators.matching import COPIES, Ranking
-from textlens.operators.ranking import top_n
-from textlens.runtime import broadcast_if_small, checkpoint
+from textlens.operators import matching, shelving
+from textlens.operators.cells import rows_by_value
+from textlens.operators.dense import extended, to_numpy
+from textlens.operators.joins import lookup_join
+from textlens.operators.matching import Ranking, Scorer, paired, score_blocks
+from textlens.operators.pruning import Leaders, search_blocks
+from textlens.operators.shelving import Atlas
+from textlens.runtime import checkpoint, share, shuffle_partitions, temporary_path
+from textlens.sources.index_folder import IndexFolder, is_among
 
 log = logging.getLogger(__name__)
 
-TRIAL_PROBES = 200
+SHELF_ROWS = 8_192
+RECALL = 0.97
+
+# With fewer probes or fewer items than this, scoring all pairs costs less than building an index.
+INDEX_FROM = 8_192
+
+_LEAST_PROBES_PER_TILE = 256
+_PAIRS_AT_ONCE = 8_192
+
+# Marks, for each of some probes, the cells that it is to visit.
+_Chooser = Callable[[Atlas, pa.RecordBatch], np.ndarray]
+
 
-_MIN_LEADERS = 32
-_LAYOUT_ROW_BYTES = 32
+def exact_matches(probes: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
+    """:func:`~textlens.operators.matching.top_matches`, through a temporary index if both sides are large."""
 
+    def search(distinct: DataFrame, stored: DataFrame, ranking: Ranking) -> DataFrame:
+        if distinct.count() < INDEX_FROM or stored.count() < INDEX_FROM:
+            return matching.match_stored(distinct, stored, ranking)
+        return VectorIndex.build(stored, ranking, temporary_path(stored.sparkSession)).exact_distinct(distinct, ranking)
 
-def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float = 0.95) -> DataFrame:
-    """Like :func:`~textlens.operators.matching.top_matches`, but finds about ``recall`` of the best items.
+    return matching.top_matches(probes, items, ranking, search)
 
-    Every probe still gets a full list, and probes with equal vectors get equal lists. A probe that
-    stands for several requests may give their number in a :data:`~textlens.operators.matching.COPIES` column.
-    The share of all pairs that is scored is logged; it is the larger, the less the items cluster.
+
+def approximate_matches(probes: DataFrame, items: DataFrame, ranking: Ranking, recall: float = RECALL) -> DataFrame:
+    """:meth:`VectorIndex.approximate` through a temporary index that is tuned to these very probes."""
+    probes = checkpoint(probes)
+    return VectorIndex.build(items, ranking, temporary_path(items.sparkSession), probes, recall).approximate(probes)
+
+
+class VectorIndex:
+    """The index at ``path``. Searches return what :func:`~textlens.operators.matching.top_matches` does.
+
+    :ivar ranking: the order of ties, and the longest list that the index can give.
+    :ivar settings: also holds the ``visits`` and ``shortlist`` that were chosen, and their ``recall`` in the trial.
+    :ivar pairs_scored: an accumulator of the pairs that all searches have scored.
     """
-    # Of many copies of one vector, only those that win the tie can be in any list.
-    marked = items.withColumn("_copy_of", matching.fingerprint())
-    contenders = checkpoint(top_n(marked, ["_copy_of"], [ranking.tie_order()], ranking.n).select(items.columns))
-    index = _CellIndex(contenders, ranking)
-    return matching.once_per_vector(checkpoint(probes), lambda distinct: _search(distinct, index, recall))
-
-
-def _search(probes: DataFrame, index: _CellIndex, recall: float) -> DataFrame:
-    probe_count, demand = probes.agg(F.count("*"), F.sum(COPIES)).first()
-    # Probes enter the trial in proportion to their copies, so each stands for this many requests or for its own.
-    stands_for = max(1.0, (demand or 0) / TRIAL_PROBES)
-    trial = probes.where(_drawn(F.struct(*matching.probe_key(probes)), F.col(COPIES) / stands_for))
-    true_cells = checkpoint(index.cells_of_true_matches(trial))
-    weight = F.greatest(F.col(COPIES), F.lit(round(stands_for)))
-    visits = math.ceil(true_cells.agg(F.percentile("rank", recall, weight)).first()[0] or 1)
-
-    # The misses of a hot probe would be multiplied, so it also visits the cells that the trial found for it.
-    routes = index.routes(probes, visits)
-    routes = checkpoint(routes.union(true_cells.where(F.col(COPIES) > stands_for).select(routes.columns)).distinct())
-    share = (routes.agg(F.sum("members")).first()[0] or 0) / max(probe_count * index.item_count, 1)
-    figures = {"visits": visits, "cells": index.cell_count, "share": share}
-    log.info("a probe visits %(visits)d of %(cells)d cells, which scores %(share).3f of all pairs", figures)
-    return index.search(probes, routes)
-
-
-class _CellIndex:
-    """Items grouped by their nearest leader and, as long vectors win dot products, by order of length."""
-
-    def __init__(self, items: DataFrame, ranking: Ranking):
-        self._ranking = ranking
-        self.item_count = items.count()
-        self._items = checkpoint(self._place_in_cells(items))
-        self._cells = checkpoint(self._describe_cells())
-        self.cell_count = self._cells.count()
-
-    def cells_of_true_matches(self, trial: DataFrame) -> DataFrame:
-        """The ``_cell`` of each exact match of a few probes, with its ``members`` and its ``rank`` for the probe."""
-        place = [*matching.probe_key(trial), "_cell"]
-        cell_order = matching.match_stored(trial, self._cells, Ranking("_cell", max(self.cell_count, 1)))
-        return matching.match_stored(trial, self._items, self._ranking).select(place).join(cell_order, place)
-
-    def routes(self, probes: DataFrame, visits: int) -> DataFrame:
-        """Each probe's ``visits`` most promising cells, and more if these could not fill its list."""
-        key, n = matching.probe_key(probes), self._ranking.n
-        seen_before = F.sum("members").over(Window.partitionBy(*key).orderBy("rank")) - F.col("members")
-        return (
-            matching.match_stored(probes, self._cells, Ranking("_cell", max(visits, n)))
-            .withColumn("list_is_short", seen_before < n)
-            .where((F.col("rank") <= visits) | F.col("list_is_short"))
-            .select(*key, "_cell", "members")
-        )
-
-    def search(self, probes: DataFrame, routes: DataFrame) -> DataFrame:
-        """Each probe's best items in the cells that it is routed to."""
-        key = matching.probe_key(probes)
-        layout = routes.groupBy("_cell").agg(
-            F.ceil(F.count("*") / matching.TILE_ROWS).alias("_probe_tiles"),
-            F.ceil(F.max("members") / matching.TILE_ROWS).alias("_item_tiles"),
-        )
-        layout = broadcast_if_small(layout, max_bytes=self.cell_count * _LAYOUT_ROW_BYTES)
-        visitors = routes.drop("members").join(layout, "_cell").join(probes, key)
-        scored = matching.score_in_tiles(visitors, self._items.join(layout, "_cell"), self._ranking.best_in_block)
-        return self._ranking.best(scored, key)
-
-    def _place_in_cells(self, items: DataFrame) -> DataFrame:
-        item_id, count = self._ranking.item_id, max(self.item_count, 1)
-        is_leader = _drawn(F.col(item_id), max(_MIN_LEADERS, 2 * math.sqrt(count)) / count)
-        directions = items.select(item_id, _with_length(F.lit(1.0)))
-        leaders = directions.where(is_leader).toDF("leader", "vector")
-        led = matching.match_stored(directions, leaders, Ranking("leader", 1))
-        octave = F.rint(F.log2(vectors.norm(F.col("vector")))).cast("int")
-        cell = F.xxhash64("leader", octave).alias("_cell")
-        return items.join(led.select(item_id, "leader"), item_id).select(*items.columns, cell)
-
-    def _describe_cells(self) -> DataFrame:
-        """Per ``_cell``, its number of ``members`` and a ``vector`` of their mean direction and greatest length."""
-        reach = F.max(vectors.norm(F.col("vector")))
-        sizes = self._items.groupBy("_cell").agg(F.count("*").alias("members"), reach.alias("reach"))
-        summed = sum_vectors(self._items, ["_cell"], "vector").join(sizes, "_cell")
-        return summed.select("_cell", "members", _with_length(F.col("reach")))
-
-
-def _drawn(key: Column, share: Column | float) -> Column:
-    """A repeatable random choice of about ``share`` of the keys."""
-    return F.xxhash64(key) / 2.0**64 + 0.5 <= share
-
-
-def _with_length(length: Column) -> Column:
-    """The ``vector`` column rescaled to a length. A zero vector stays as it is."""
-    vector = F.col("vector")
-    stretch = F.nullif(F.try_divide(vectors.norm(vector), length), F.lit(0.0))
-    return vectors.divide(vector, F.coalesce(stretch, F.lit(1.0))).alias("vector")
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder = IndexFolder.open(spark, path)
+        self.settings = folder.settings
+        self.ranking = Ranking(**folder.settings["ranking"])
+        self.pairs_scored = spark.sparkContext.accumulator(0)
+        self._items = folder.read("items")
+        self._own_columns = folder.settings["columns"]
+        self._atlas = Atlas.read(folder)
+        self._shared = share(spark, self._atlas)
+
+    @classmethod
+    def build(
+        cls,
+        items: DataFrame,
+        ranking: Ranking,
+        path: str,
+        typical_probes: DataFrame | None = None,
+        recall: float = RECALL,
+        shelf_rows: int = SHELF_ROWS,
+    ) -> VectorIndex:
+        """Index all ``items`` in a new folder. Centres and codebooks are fitted to samples of bounded size.
+
+        :param typical_probes: vectors like those to be searched for; without them, searches can only be exact.
+        :param recall: the share of their true best items that an approximate search should find.
+        """
+        with IndexFolder.create(items.sparkSession, path) as folder:
+            stored, atlas = shelving.write_shelves(folder, items, ranking, shelf_rows)
+            if typical_probes is not None:
+                folder.settings |= shelving.tune(stored, atlas, typical_probes, ranking, recall)
+        return cls(items.sparkSession, path)
+
+    @property
+    def is_tuned(self) -> bool:
+        """Whether the index can be searched approximately."""
+        return "visits" in self.settings
+
+    def exact(self, probes: DataFrame, n: int | None = None) -> DataFrame:
+        """Each probe's ``n`` best items, just as if all had been scored."""
+        ranking = self._shortened(n)
+        return matching.once_per_vector(checkpoint(probes), lambda distinct: self.exact_distinct(distinct, ranking))
+
+    def exact_distinct(self, probes: DataFrame, ranking: Ranking) -> DataFrame:
+        """:meth:`exact` for a stored table of probes that differ in both key and vector."""
+        key, scored_pairs = matching.probe_key(probes), self.pairs_scored
+
+        def score(visitors: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+            leaders = Leaders(visitors["_floor"].to_numpy(), ranking.n, ranking.tie_ranks(items))
+            search_blocks(to_numpy(visitors["vector"]), to_numpy(items["vector"]), items["_home"].to_numpy(), leaders)
+            scored_pairs.add(leaders.pairs_scored)
+            yield paired(visitors, items, *leaders.pairs())
+
+        items = self._items.select(*self._own_columns, "_home", "_shelf")
+        at_favourite = self._route(probes.withColumn("_floor", F.lit(-math.inf)), Atlas.favourite).drop("_homes")
+        first = ranking.best(self._visit(at_favourite, items, score).drop("_floor", "_home"), key)
+        if len(self._atlas.shelf_sizes()) < 2:
+            return first
+
+        first = checkpoint(first)
+        floors = first.where(F.col("rank") == ranking.n).select(*key, F.col("score").alias("_floor"))
+        informed = at_favourite.select(*key, "vector", F.col("_shelf").alias("_seen")).join(floors, key, "left")
+        onward = self._route(informed.fillna({"_floor": -math.inf}), Atlas.contenders).drop("_homes", "_seen")
+        further = self._visit(onward, items, score).drop("_floor", "_home")
+        return ranking.best(first.drop("rank").unionByName(further), key)
+
+    def approximate(self, probes: DataFrame, n: int | None = None) -> DataFrame:
+        """``n`` items for each probe, with their true scores. About the index's recall of them are its best.
+
+        Probes with equal vectors get equal lists. A probe that stands for several requests may give their number
+        in a :data:`~textlens.operators.matching.COPIES` column. The share of all pairs that is scored is logged;
+        it is the larger, the less the items cluster.
+        """
+        if not self.is_tuned:
+            raise ValueError("an approximate search needs an index that was built with typical probes")
+        ranking, before = self._shortened(n), self.pairs_scored.value
+
+        def search(distinct: DataFrame) -> DataFrame:
+            shortlists = checkpoint(self._shortlists(distinct))
+            pairs = max(distinct.count() * int(self._atlas.members.sum()), 1)
+            scored = self.pairs_scored.value - before
+            figures = self.settings | {"cells": len(self._atlas.homes), "share": scored / pairs}
+            log.info("a probe visits %(visits)d of %(cells)d cells, which scores %(share).3f of all pairs", figures)
+            return ranking.best(self._rescore(distinct, shortlists, ranking), matching.probe_key(distinct))
+
+        return matching.once_per_vector(checkpoint(probes), search)
+
+    def _shortlists(self, probes: DataFrame) -> DataFrame:
+        """Per probe and ``_shelf``, the ids of the ``_candidates`` whose codes score best. No vector is read."""
+        key, shared, scored_pairs = matching.probe_key(probes), self._shared, self.pairs_scored
+        visits, n = self.settings["visits"], self.ranking.n
+        ranking = replace(self.ranking, n=self.settings["shortlist"])
+
+        def score(visitors: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+            vectors, decoded = to_numpy(visitors["vector"]), shared().decode(items)
+            homes = visitors["_homes"].combine_chunks()
+            callers, members = pc.list_parent_indices(homes).to_numpy(), dict(rows_by_value(items["_home"].to_numpy()))
+            leaders = Leaders(np.full(len(visitors), -np.inf), ranking.n, ranking.tie_ranks(items))
+            for home, calls in rows_by_value(homes.flatten().to_numpy()):
+                if home in members:
+                    for first, scores in score_blocks(vectors[callers[calls]], decoded[members[home]]):
+                        leaders.offer(callers[calls[first : first + len(scores)]], members[home], scores)
+            scored_pairs.add(leaders.pairs_scored)
+            yield paired(visitors.select(key), items.select([ranking.item_id, "_at"]), *leaders.pairs())
+
+        routes = self._route(probes, lambda atlas, chunk: atlas.promising(chunk, visits, n))
+        codes = self._items.select(ranking.item_id, F.col("_shelf").alias("_at"), "_home", "_length", "_code", "_shelf")
+        scored = self._visit(routes, codes, score, hidden=("_homes", "_home", "_length", "_code"))
+        by_shelf = ranking.best(scored, key).groupBy(*key, F.col("_at").alias("_shelf"))
+        return by_shelf.agg(F.collect_list(ranking.item_id).alias("_candidates"))
+
+    def _rescore(self, probes: DataFrame, shortlists: DataFrame, ranking: Ranking) -> DataFrame:
+        """The true scores of the candidates. A vector travels once to its tile, not once for each pair."""
+
+        def score(visitors: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
+            left, right = to_numpy(visitors["vector"]), to_numpy(items["vector"])
+            lists = visitors["_candidates"].combine_chunks()
+            places = pc.index_in(lists.flatten(), items[ranking.item_id].combine_chunks())
+            probe_at = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
+            item_at = places.drop_null().to_numpy()
+            for first in range(0, max(len(item_at), 1), _PAIRS_AT_ONCE):
+                rows, columns = probe_at[first : first + _PAIRS_AT_ONCE], item_at[first : first + _PAIRS_AT_ONCE]
+                scores = np.einsum("ij,ij->i", left[rows], right[columns])
+                yield paired(visitors.drop_columns("_candidates"), items, rows, columns, scores)
+
+        wanted = shortlists.select(F.explode("_candidates").alias(ranking.item_id))
+        routes = shortlists.join(probes, matching.probe_key(probes))
+        items = self._items.select(*self._own_columns, "_shelf")
+        return self._visit(routes, items, score, hidden=("_candidates",), wanted=wanted)
+
+    def _route(self, probes: DataFrame, choose: _Chooser) -> DataFrame:
+        """A copy of each probe for every ``_shelf`` on which it chooses cells, with these as ``_homes``."""
+        shared = self._shared
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            atlas = shared()
+            for batch in batches:
+                for chunk in atlas.cones.chunks(len(batch)):
+                    rows, cells = np.nonzero(choose(atlas, batch[chunk]))
+                    starts = np.flatnonzero(np.diff(rows << 32 | atlas.shelves[cells], prepend=-1))
+                    homes = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), atlas.homes[cells])
+                    copies = batch[chunk].take(rows[starts]).append_column("_homes", homes)
+                    yield copies.append_column("_shelf", pa.array(atlas.shelves[cells[starts]]))
+
+        return checkpoint(probes.mapInArrow(route, extended(probes, "_homes array<int>, _shelf int")))
+
+    def _visit(
+        self,
+        routes: DataFrame,
+        items: DataFrame,
+        scorer: Scorer,
+        hidden: Sequence[str] = (),
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        """Score probes on their shelves, in tiles. Shelves without a visitor are not read."""
+        spark = routes.sparkSession
+        shelves, visitors = (column.to_numpy() for column in routes.groupBy("_shelf").count().toArrow().columns)
+        per_tile = np.clip(visitors.sum() / shuffle_partitions(spark) / 2, _LEAST_PROBES_PER_TILE, matching.TILE_ROWS)
+        tiles = np.ceil([visitors / per_tile, self._atlas.shelf_sizes()[shelves] / matching.TILE_ROWS]).astype(np.int32)
+        layout = pa.table([shelves, *tiles], ["_shelf", "_probe_tiles", "_item_tiles"])
+        items = items.where(is_among("_shelf", shelves))
+        if wanted is not None:
+            items = lookup_join(items, wanted, self.ranking.item_id, "semi").select(items.columns)
+        small = F.broadcast(spark.createDataFrame(layout))
+        sides = (side.join(small, "_shelf").withColumnRenamed("_shelf", "_cell") for side in (routes, items))
+        return matching.score_in_tiles(*sides, scorer, hidden)
+
+    def _shortened(self, n: int | None) -> Ranking:
+        if n is not None and n > self.ranking.n:
+            raise ValueError(f"this index was built for lists of up to {self.ranking.n} items")
+        return replace(self.ranking, n=n or self.ranking.n)

@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.operators import tfidf
+from textlens.operators.joins import lookup_join
 from textlens.operators.lsa import ConceptModel, unit_vectors
-from textlens.operators.matching import COPIES, Ranking, top_matches, without_self
-from textlens.operators.neighbours import approximate_matches
+from textlens.operators.matching import COPIES, Ranking, without_self
+from textlens.operators.neighbours import VectorIndex, approximate_matches, exact_matches
+from textlens.operators.postings import KeywordIndex
 from textlens.operators.ranking import TOP_N, by_score, rank_score, top_n
-from textlens.runtime import broadcast_if_small, checkpoint
+from textlens.runtime import checkpoint, temporary_path
 
 SIMILAR_TERMS = "similar_terms"
 DOCS_FOR_TERM = "docs_for_term"
 SIMILAR_DOCS = "similar_docs"
 DOCS_FOR_QUERY = "docs_for_query"
 
+# The sets of vectors that a model is searched in: the first two by cosine, the last by dot product.
+SPACES = TERM_DIRECTIONS, DOCUMENT_DIRECTIONS, DOCUMENT_EMBEDDINGS = "terms", "directions", "embeddings"
+
 # The source_id of answers that do not start from a document.
 NO_SOURCE = -1
 
@@ -34,20 +39,20 @@ def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
 def lookup_terms(vocabulary: DataFrame, requests: DataFrame) -> DataFrame:
     """Add the ``term_id`` and ``corpus_count`` of each request's phrase, null where it is unknown."""
     known = vocabulary.select(F.col("term").alias("phrase"), "term_id", "corpus_count")
-    resolved = requests.join(broadcast_if_small(known), "phrase", "left")
+    resolved = lookup_join(requests, known, "phrase", "left")
     return resolved.select(*requests.columns, "term_id", "corpus_count")
 
 
 def lookup_documents(documents: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The request's key with every document whose title is its phrase."""
-    wanted = broadcast_if_small(requests.select(key, F.col("phrase").alias("title")))
-    return documents.join(wanted, "title").select(key, *documents.columns)
+    wanted = requests.select(key, F.col("phrase").alias("title"))
+    return lookup_join(documents, wanted, "title").select(key, *documents.columns)
 
 
 def query_terms(vocabulary: DataFrame, requests: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The request's key with the vocabulary row of each distinct term in its list."""
     asked = requests.select(key, F.explode_outer(F.array_distinct("terms")).alias("term"))
-    return asked.join(broadcast_if_small(vocabulary), "term", how)
+    return lookup_join(asked, vocabulary, "term", how)
 
 
 def query_vectors(vocabulary: DataFrame, requests: DataFrame, key: str) -> DataFrame:
@@ -68,8 +73,7 @@ def concept_queries(model: ConceptModel, requests: DataFrame, key: str) -> DataF
 
 def similar_terms(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
     """The terms closest to each phrase, by the cosine between rows of ``V·S``; the phrase itself is one."""
-    terms = model.term_vectors
-    matches = top_matches(_term_probes(terms, requests, key), terms, Ranking("term_id", n, higher_id_first=False))
+    matches = _best(model, TERM_DIRECTIONS, _term_probes(model.term_vectors, requests, key), n)
     return matches.select(key, "rank", "term_id", "term", "score")
 
 
@@ -87,8 +91,7 @@ def similar_docs(model: ConceptModel, requests: DataFrame, key: str, n: int = TO
     """The documents closest, by cosine, to every document (``source_id``) that has the phrase as title."""
     named = unit_vectors(model.documents_titled(requests.select(F.col("phrase").alias("title"))))
     sources = lookup_documents(named, requests, key).select(key, F.col("doc_id").alias("source_id"), "vector")
-    matches = top_matches(sources, unit_vectors(model.documents), Ranking("doc_id", n))
-    return matches.select(key, "source_id", "rank", "doc_id", "title", "score")
+    return _best(model, DOCUMENT_DIRECTIONS, sources, n).select(key, "source_id", "rank", "doc_id", "title", "score")
 
 
 def answer(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
@@ -107,7 +110,7 @@ def answer(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -
     # Both dot-product kinds share one pass over the documents.
     single = labelled(_direction_probes(model, of_kind(requests, DOCS_FOR_TERM), key), DOCS_FOR_TERM)
     several = labelled(concept_queries(model, of_kind(requests, DOCS_FOR_QUERY), key), DOCS_FOR_QUERY)
-    relevant = top_matches(single.unionByName(several), _document_items(model), Ranking("doc_id", n))
+    relevant = _best(model, DOCUMENT_EMBEDDINGS, single.unionByName(several), n)
     documents = shaped(alike, "doc_id", "title").unionByName(shaped(relevant, "doc_id", "title"))
     return documents.unionByName(shaped(terms, "term_id", "term"))
 
@@ -119,17 +122,9 @@ def unanswered(requests: DataFrame, answers: DataFrame, key: str) -> DataFrame:
     return requests.join(answers.select(key), key, "left_anti").withColumn("reason", reason)
 
 
-def keyword_search(matrix: tfidf.TermMatrix, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
+def keyword_search(index: KeywordIndex, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
     """The documents with the greatest sum of ``idf × weight`` over the ``matched`` terms of a term list."""
-    asked = checkpoint(query_terms(matrix.vocabulary.select("term", "term_id", "idf"), requests, key).drop("term"))
-    scores = (
-        tfidf.cells(matrix.rows, "doc_id")
-        .join(broadcast_if_small(asked), "term_id")
-        .groupBy(key, "doc_id")
-        .agg(F.count("*").cast("int").alias("matched"), F.sum(F.col("idf") * F.col("weight")).alias("score"))
-    )
-    best = top_n(scores, [key], [by_score("score"), F.desc("doc_id")], n)
-    return best.select(key, "rank", "doc_id", "matched", "score")
+    return index.best_documents(query_vectors(index.vocabulary, requests, key), key, n)
 
 
 def compare_search(
@@ -141,7 +136,7 @@ def compare_search(
     """
     queries = query_vectors(matrix.vocabulary, requests, key).select(key, F.col("term_ids").alias("asked"))
     by_concept = checkpoint(docs_for_query(model, requests, key, n).select(key, "doc_id").join(queries, key))
-    concept_hits = matrix.rows.join(broadcast_if_small(by_concept), "doc_id").select(
+    concept_hits = lookup_join(matrix.rows, by_concept, "doc_id").select(
         key, "doc_id", (~F.arrays_overlap("term_ids", "asked")).alias("latent")
     )
     counts = {
@@ -150,8 +145,9 @@ def compare_search(
         "shared_hits": F.count_if(F.col("latent").isNotNull() & F.col("matched").isNotNull()),
         "latent_hits": F.count_if("latent"),
     }
+    index = KeywordIndex.build(matrix, temporary_path(requests.sparkSession))
     overlap = (
-        concept_hits.join(keyword_search(matrix, requests, key, n), [key, "doc_id"], "full")
+        concept_hits.join(keyword_search(index, requests, key, n), [key, "doc_id"], "full")
         .groupBy(key)
         .agg(*[count.cast("int").alias(name) for name, count in counts.items()])
     )
@@ -160,32 +156,67 @@ def compare_search(
 
 def thesaurus(model: ConceptModel, n: int = TOP_N) -> DataFrame:
     """For every term, the ``n`` most similar other terms by cosine."""
-    terms = model.term_vectors
-    neighbours = terms.toDF("neighbour_id", "neighbour", "vector")
-    matches = top_matches(terms, neighbours, Ranking("neighbour_id", n + 1, higher_id_first=False))
-    others = without_self(matches, "term_id", Ranking("neighbour_id", n, higher_id_first=False))
-    return others.select("term", "rank", "neighbour", "score")
+    matches = _best(model, TERM_DIRECTIONS, model.term_vectors.toDF("own_id", "own_term", "vector"), n + 1)
+    others = without_self(matches, "own_id", ranking_of(TERM_DIRECTIONS, n))
+    return others.select(F.col("own_term").alias("term"), "rank", F.col("term").alias("neighbour"), "score")
 
 
-def related_documents(model: ConceptModel, n: int = TOP_N, recall: float = 0.92) -> DataFrame:
-    """For every document, ``n`` others of high cosine: about ``recall`` of them are among its true best."""
-    documents = checkpoint(unit_vectors(model.documents).select("doc_id", "vector"))
-    neighbours = documents.toDF("neighbour_id", "vector")
-    matches = approximate_matches(documents, neighbours, Ranking("neighbour_id", n + 1), recall)
-    others = without_self(matches, "doc_id", Ranking("neighbour_id", n))
-    return others.select("doc_id", "rank", "neighbour_id", _as_ranked("score"))
+def related_documents(model: ConceptModel, n: int = TOP_N, *, exact: bool = False) -> DataFrame:
+    """For every document, ``n`` others of high cosine. Unless ``exact``, a few are not among its true best."""
+    documents = items_of(model, DOCUMENT_DIRECTIONS).select(F.col("doc_id").alias("own_id"), "vector")
+    matches = (_best if exact else _nearly_best)(model, DOCUMENT_DIRECTIONS, documents, n + 1)
+    others = without_self(matches.drop("title"), "own_id", ranking_of(DOCUMENT_DIRECTIONS, n))
+    ends = F.col("own_id").alias("doc_id"), "rank", F.col("doc_id").alias("neighbour_id")
+    return others.select(*ends, _as_ranked("score"))
 
 
-def approximate_docs_for_query(
-    model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N, recall: float = 0.97
-) -> DataFrame:
-    """:func:`docs_for_query` for a log too large to score against every document."""
+def approximate_docs_for_query(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
+    """:func:`docs_for_query` for a log too large to search exactly. A few hits are not among the true best."""
     asked = checkpoint(query_vectors(model.vocabulary, requests, key).where(F.size("term_ids") > 0))
     asked = asked.withColumn("term_set", F.sha2(F.col("term_ids").cast("string"), 256))
     distinct = asked.groupBy("term_set", "term_ids", "weights").agg(F.count("*").alias(COPIES))
     probes = model.basis.project(distinct, ["term_set"]).select("term_set", COPIES, F.col("embedding").alias("vector"))
-    matches = approximate_matches(probes, _document_items(model).drop("title"), Ranking("doc_id", n), recall)
-    return asked.join(broadcast_if_small(matches), "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
+    matches = _nearly_best(model, DOCUMENT_EMBEDDINGS, probes, n).drop("title")
+    return lookup_join(asked, matches, "term_set").select(key, "rank", "doc_id", _as_ranked("score"))
+
+
+def measure_recall(found: DataFrame, true: DataFrame, key: str) -> DataFrame:
+    """``probes, rows, hits, recall`` of approximate lists. A hit scores as high as the last of its true list."""
+    floors = true.groupBy(key).agg(F.min(rank_score(F.col("score"))).alias("floor"))
+    is_hit = rank_score(F.col("score")) >= F.col("floor")
+    counts = F.count_if(F.col("rank") == 1).alias("probes"), F.count("*").alias("rows"), F.count_if(is_hit).alias("hits")
+    return found.join(floors, key).agg(*counts).withColumn("recall", F.try_divide("hits", "rows"))
+
+
+def items_of(model: ConceptModel, space: str) -> DataFrame:
+    """The ids, names and vectors of one of the model's :data:`SPACES`."""
+    if space == TERM_DIRECTIONS:
+        return model.term_vectors
+    if space == DOCUMENT_DIRECTIONS:
+        return unit_vectors(model.documents).select("doc_id", "title", "vector")
+    return model.documents.select("doc_id", "title", F.col("embedding").alias("vector"))
+
+
+def ranking_of(space: str, n: int) -> Ranking:
+    """Ties go to the lower term id, and to the higher document id."""
+    return Ranking("term_id", n, higher_id_first=False) if space == TERM_DIRECTIONS else Ranking("doc_id", n)
+
+
+def _best(model: ConceptModel, space: str, probes: DataFrame, n: int) -> DataFrame:
+    if index := _index_for(model, space, n):
+        return index.exact(probes, n)
+    return exact_matches(probes, items_of(model, space), ranking_of(space, n))
+
+
+def _nearly_best(model: ConceptModel, space: str, probes: DataFrame, n: int) -> DataFrame:
+    if (index := _index_for(model, space, n)) and index.is_tuned:
+        return index.approximate(probes, n)
+    return approximate_matches(probes, items_of(model, space), ranking_of(space, n))
+
+
+def _index_for(model: ConceptModel, space: str, n: int) -> VectorIndex | None:
+    index = model.indexes.get(space)
+    return index if index and n <= index.ranking.n else None
 
 
 def _as_ranked(score: str) -> Column:
@@ -194,18 +225,12 @@ def _as_ranked(score: str) -> Column:
 
 
 def _term_probes(terms: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    wanted = broadcast_if_small(requests.select(key, F.col("phrase").alias("term")))
-    return terms.join(wanted, "term").select(key, "vector")
+    return lookup_join(terms, requests.select(key, F.col("phrase").alias("term")), "term").select(key, "vector")
 
 
 def _direction_probes(model: ConceptModel, requests: DataFrame, key: str) -> DataFrame:
     return _term_probes(model.terms.withColumnRenamed("direction", "vector"), requests, key)
 
 
-def _document_items(model: ConceptModel) -> DataFrame:
-    return model.documents.select("doc_id", "title", F.col("embedding").alias("vector"))
-
-
 def _best_documents(model: ConceptModel, probes: DataFrame, key: str, n: int) -> DataFrame:
-    matches = top_matches(probes, _document_items(model), Ranking("doc_id", n))
-    return matches.select(key, "rank", "doc_id", "title", "score")
+    return _best(model, DOCUMENT_EMBEDDINGS, probes, n).select(key, "rank", "doc_id", "title", "score")

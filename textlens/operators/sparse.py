@@ -1,13 +1,14 @@
-"""Products of a distributed sparse matrix with a dense one of model size.
+"""Products of a distributed sparse matrix with a dense one.
 
 The sparse matrix is a DataFrame with parallel ``term_ids`` and ``weights`` lists, one row per
-document. Tasks multiply their own Arrow batches, so the matrix itself is never shuffled.
+document. While the dense one can be broadcast, tasks multiply their own Arrow batches and the sparse
+one is never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textlens.functions import vectors
-from textlens.operators.dense import from_numpy, sum_vectors
-from textlens.runtime import cached, worker_limit
+from textlens.operators.dense import extended, from_numpy, pack_rows, to_numpy, unpack_rows
+from textlens.runtime import cached, materialize, shuffle_partitions, worker_limit
+
+# The cells that a task holds when the dense side is a table. A row counts as some more, for its product.
+STRIPE_CELLS = 500_000
+_ROW_COST = 8
 
 # Doubles gathered at a time within a task; about the size of a processor cache.
 _GATHER_SIZE = 1 << 16
@@ -49,6 +54,12 @@ class _Block(NamedTuple):
         ids = batch["term_ids"]
         return cls(np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy(), batch["weights"].flatten().to_numpy())
 
+    @classmethod
+    def renumbered(cls, rows: pa.Table, term_ids: np.ndarray) -> _Block:
+        """Some rows, with each term replaced by its position among ``term_ids``."""
+        block, order = cls.of(pa.concat_batches(rows.to_batches())), np.argsort(term_ids)
+        return block._replace(columns=order[np.searchsorted(term_ids, block.columns, sorter=order)])
+
     def transposed(self, width: int) -> _Block:
         order = np.argsort(self.columns.astype(np.min_scalar_type(width)), kind="stable")
         rows = np.repeat(np.arange(len(self.lengths)), self.lengths)
@@ -81,8 +92,7 @@ class SparseMatrix:
     """
 
     def __init__(self, rows: DataFrame, width: int):
-        squares = vectors.total(vectors.multiply(F.col("weights"), F.col("weights")))
-        cells, energy = rows.agg(F.sum(F.size("weights")), F.sum(squares)).fillna(0).first()
+        cells, energy = _cells_and_energy(rows)
         self.spark = rows.sparkSession
         self.width = width
         self.energy = energy
@@ -139,8 +149,58 @@ def _partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.frombuffer(memoryview(total.as_buffer()).toreadonly()) for batch in batches for total in batch["total"])
 
 
+class StripedMatrix:
+    """A matrix ``A`` for products with a dense one that is a table, because it is too large to broadcast.
+
+    Its rows are dealt into stripes of bounded size. A stripe receives the dense rows of only those terms
+    that it holds, each once, so a term of every document is no hot key.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], width: int = 0):
+        cells, self.energy = _cells_and_energy(rows, per_row=_ROW_COST)
+        self.spark, self.width = rows.sparkSession, width
+        stripes = max(math.ceil(cells / STRIPE_CELLS), shuffle_partitions(self.spark))
+        self._rows = rows.withColumn("_stripe", F.pmod(F.xxhash64(*key), F.lit(stripes)))
+        self._needs = self._rows.select("_stripe", F.explode("term_ids").alias("term_id")).distinct()
+
+    @classmethod
+    @contextmanager
+    def held(cls, rows: DataFrame, key: Sequence[str], width: int) -> Iterator[StripedMatrix]:
+        """The matrix of stored rows, shuffled once and kept on the executors for the passes of a block."""
+        matrix, tasks = cls(rows.select(*key, "term_ids", "weights"), key, width), shuffle_partitions(rows.sparkSession)
+        with (
+            cached(matrix._rows.drop(*key).repartition(tasks, "_stripe")) as matrix._rows,
+            cached(matrix._needs.repartition(tasks, "term_id")) as matrix._needs,
+        ):
+            yield matrix
+
+    def gram_shares(self, dense: DataFrame) -> DataFrame:
+        """Rows that add up to ``AᵀA · dense``. Both tables have a ``term_id`` and packed ``entries``."""
+
+        def multiply(rows: pa.Table, terms: pa.Table) -> pa.Table:
+            block = _Block.renumbered(rows, terms["term_id"].to_numpy())
+            shares = block.transposed(len(terms)).times(block.times(unpack_rows(terms["entries"])))
+            return pa.table({"term_id": terms["term_id"], "entries": pack_rows(shares)})
+
+        return self._by_stripe(dense, multiply, StructType.fromDDL("term_id int, entries binary"))
+
+    def project(self, directions: DataFrame, concepts: int) -> DataFrame:
+        """:meth:`Basis.project` with a table of ``term_id, direction``."""
+
+        def multiply(rows: pa.Table, terms: pa.Table) -> pa.Table:
+            dense = to_numpy(terms["direction"]).reshape(len(terms), concepts)
+            product = _Block.renumbered(rows, terms["term_id"].to_numpy()).times(dense)
+            return _embedded(rows.drop_columns("_stripe"), product)
+
+        return self._by_stripe(directions, multiply, _embedded_schema(self._rows.drop("_stripe")))
+
+    def _by_stripe(self, dense: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType):
+        needed = self._needs.withColumnRenamed("_stripe", "_needed_by").join(dense.hint("merge"), "term_id")
+        return self._rows.groupBy("_stripe").cogroup(needed.groupBy("_needed_by")).applyInArrow(work, schema)
+
+
 class Basis:
-    """A dense terms-by-concepts matrix. Its size follows from two parameters, not from the corpus."""
+    """A dense terms-by-concepts matrix that the application holds."""
 
     def __init__(self, spark: SparkSession, matrix: np.ndarray):
         self.matrix = np.ascontiguousarray(matrix)
@@ -153,29 +213,40 @@ class Basis:
     def project(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace ``term_ids`` and ``weights`` by their product with the basis: ``embedding`` and its ``norm``."""
         if self.matrix.nbytes > worker_limit(self._spark):
-            return self._project_by_join(rows, key)
+            terms, concepts = self.matrix.shape
+            table = pa.table({"term_id": np.arange(terms, dtype=np.int32), "direction": from_numpy(self.matrix)})
+            return TableBasis(self._spark.createDataFrame(table), concepts).project(rows, key)
         shared = self._shared
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                product = _Block.of(batch).times(shared.value)
-                embedded = batch.append_column("embedding", from_numpy(product))
-                measured = embedded.append_column("norm", pa.array(np.linalg.norm(product, axis=1)))
-                yield measured.drop_columns(["term_ids", "weights"])
-
-        added = StructType.fromDDL("embedding array<double>, norm double")
-        return rows.mapInArrow(multiply, StructType([*rows.drop("term_ids", "weights").schema, *added]))
-
-    def _project_by_join(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        terms, concepts = self.matrix.shape
-        table = pa.table({"_term": np.arange(terms, dtype=np.int32), "_direction": from_numpy(self.matrix)})
-        cells = rows.select(*key, F.inline(F.arrays_zip("term_ids", "weights")).alias("_term", "_weight"))
-        scaled = cells.join(self._spark.createDataFrame(table), "_term").select(
-            *key, F.transform("_direction", lambda entry: entry * F.col("_weight")).alias("embedding")
-        )
-        return (
-            rows.drop("term_ids", "weights")
-            .join(sum_vectors(scaled, key, "embedding"), list(key), "left")
-            .withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0), concepts)))
-            .withColumn("norm", vectors.norm(F.col("embedding")))
-        )
+                yield _embedded(batch, _Block.of(batch).times(shared.value))
+
+        return rows.mapInArrow(multiply, _embedded_schema(rows))
+
+
+class TableBasis:
+    """A terms-by-concepts matrix of any size, as a table of ``term_id, direction``."""
+
+    def __init__(self, directions: DataFrame, concepts: int):
+        self._directions = directions.select("term_id", "direction")
+        self._concepts = concepts
+
+    def project(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like :meth:`Basis.project`. The rows are computed once and shuffled once."""
+        return StripedMatrix(materialize(rows), key).project(self._directions, self._concepts)
+
+
+def _cells_and_energy(rows: DataFrame, per_row: int = 0) -> tuple[int, float]:
+    squares = vectors.total(vectors.multiply(F.col("weights"), F.col("weights")))
+    return rows.agg(F.sum(F.size("weights") + per_row), F.sum(squares)).fillna(0).first()
+
+
+def _embedded(rows: pa.RecordBatch | pa.Table, product: np.ndarray) -> pa.RecordBatch | pa.Table:
+    embedded = rows.append_column("embedding", from_numpy(product))
+    measured = embedded.append_column("norm", pa.array(np.linalg.norm(product, axis=1)))
+    return measured.drop_columns(["term_ids", "weights"])
+
+
+def _embedded_schema(rows: DataFrame) -> StructType:
+    return extended(rows.drop("term_ids", "weights"), "embedding array<double>, norm double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textlens.operators import search, suggestions
 from textlens.operators.search import DOCS_FOR_QUERY, DOCS_FOR_TERM, SIMILAR_DOCS, SIMILAR_TERMS
@@ -63,7 +64,7 @@ def docs_for_query(spark: SparkSession, folder: str) -> DataFrame:
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for each multi-term probe by TF-IDF alone."""
     data = Warehouse(spark, folder)
-    return search.keyword_search(data.matrix, data.probes(DOCS_FOR_QUERY), "probe_id")
+    return search.keyword_search(data.keyword_index, data.probes(DOCS_FOR_QUERY), "probe_id")
 
 
 def compare_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,27 @@ def approx_search_log(spark: SparkSession, folder: str) -> DataFrame:
     """Ten documents for every logged multi-term request, without scoring all pairs."""
     data = Warehouse(spark, folder)
     return search.approximate_docs_for_query(data.concept_model, data.requests(DOCS_FOR_QUERY), "request_id")
+
+
+def answer_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact answers to all logged requests of all four kinds, served from the indexes of a saved model."""
+    data = Warehouse(spark, folder)
+    requests = data.table("search_log").select("request_id", "kind", "phrase", "terms").distinct()
+    return search.answer(data.indexed_concept_model(*search.SPACES), requests, "request_id")
+
+
+def keyword_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents by TF-IDF for every logged multi-term request, served from stored posting lists."""
+    data = Warehouse(spark, folder)
+    return search.keyword_search(data.keyword_index, data.requests(DOCS_FOR_QUERY), "request_id")
+
+
+def index_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """How many true best documents the two approximate searches find, over all documents and all logged queries."""
+    data = Warehouse(spark, folder)
+    model = data.indexed_concept_model(search.DOCUMENT_DIRECTIONS, search.DOCUMENT_EMBEDDINGS)
+    related = (search.related_documents(model, exact=exact) for exact in (False, True))
+    asked = model, data.requests(DOCS_FOR_QUERY), "request_id"
+    relevant = search.approximate_docs_for_query(*asked), search.docs_for_query(*asked)
+    by_documents = search.measure_recall(*related, "doc_id").select(F.lit("related_documents").alias("search"), "*")
+    return by_documents.union(search.measure_recall(*relevant, "request_id").select(F.lit(DOCS_FOR_QUERY), "*"))

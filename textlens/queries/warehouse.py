@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from textlens.operators import rating, reviews, search, tfidf
 from textlens.operators.analysis import Analyzer
 from textlens.operators.lsa import ConceptModel
+from textlens.operators.postings import KeywordIndex
 from textlens.operators.rating import RatingModel
 from textlens.operators.segmentation import Segmenter
+from textlens.plans.serving import index_model
 from textlens.runtime import checkpoint, scratch_folder, spread
 from textlens.sources.lines import write_lines
 from textlens.sources.store import Store
@@ -99,6 +101,16 @@ class Warehouse:
         self.concept_model.save(self.output("concept_model"))
         return ConceptModel.load(self.spark, self.output("concept_model"))
 
+    def indexed_concept_model(self, *spaces: str) -> ConceptModel:
+        """The saved concept model with indexes of some of its spaces, tuned to the logged requests."""
+        self.concept_model.save(self.output("indexed_model"))
+        typical = self.requests(search.DOCS_FOR_QUERY)
+        return index_model(self.spark, self.output("indexed_model"), typical, "request_id", spaces)
+
+    @cached_property
+    def keyword_index(self) -> KeywordIndex:
+        return KeywordIndex.build(self.matrix, self.output("keyword_index"))
+
     def probes(self, kind: str) -> DataFrame:
         return search.of_kind(self.table("saved_probes"), kind)
 

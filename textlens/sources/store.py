@@ -50,6 +50,11 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest["version"]
+
     @property
     def properties(self) -> dict[str, Any]:
         """Small values that were committed with the tables."""
@@ -80,7 +85,7 @@ class Store:
     @contextmanager
     def commit(self, **properties: Any) -> Iterator[Commit]:
         """Collect writes in a block and publish them at its end. A block that fails leaves nothing."""
-        version = self._manifest["version"] + 1
+        version = self.version + 1
         with filesystem.draft_folder(self.spark, self.path, f"v{version:08d}") as folder:
             commit = Commit(self, version, folder, dict(self._manifest["tables"]), self.properties | properties)
             yield commit

@@ -23,6 +23,7 @@ from textlens.queries import (
 STATEMENTS = {
     wiki.scan_wiki_pages: wiki_sql.PAGE_BLOCKS,
     corpus.tokenize_sentences: corpus_sql.SENTENCE_TOKENS,
+    corpus.learn_abbreviations: corpus_sql.ABBREVIATIONS,
     corpus.lemmatize: corpus_sql.LEMMA_LISTS,
     corpus.normalize_terms: corpus_sql.NORMALIZED_TERMS,
     corpus.remove_stop_words: corpus_sql.TOKENS_WITHOUT_STOP_WORDS,

@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.operators.lsa import CONCEPTS
+from textlens.operators.postings import KeywordIndex
 from textlens.operators.rating import SMOOTHING
+from textlens.operators.retrieval import CANDIDATE_SIZES
+from textlens.operators.search import keyword_search
 from textlens.operators.tfidf import VOCABULARY_SIZE
-from textlens.plans import corpus, reviews, wiki
+from textlens.plans import corpus, language, reviews, serving, wiki
 from textlens.plans.inputs import UsageError, load_analyzer, require_path
 from textlens.plans.page_table import PageTable
 from textlens.plans.search_index import SearchIndex
@@ -58,8 +61,61 @@ def wiki_lsa(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer a table of relevance requests from a saved concept model."""
+    model, requests = require_path(spark, options.model, "a model"), _table(spark, options.requests, "saved_probes")
+    redirects = Store(spark, options.redirects).read("redirects") if options.redirects else None
+    return corpus.answer_requests(model, requests, "probe_id", options.output, redirects=redirects)
+
+
+def index_model(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Index the vectors of a saved concept model, so that later searches need not scan them."""
+    return serving.index_model(spark, require_path(spark, options.model, "a model")).concepts()
+
+
+def index_keywords(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the posting lists of a table of documents."""
+    inputs = (options.stop_words, _lexicon(spark, options), options.vocabulary_size)
+    matrix = corpus.build_matrix(_table(spark, options.documents, "corpus_docs"), *inputs)
+    return KeywordIndex.build(matrix, options.output).vocabulary.orderBy("term_id")
+
+
+def search_keywords(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a table of term lists from the posting lists that index-keywords stored."""
+    index = KeywordIndex(spark, require_path(spark, options.index, "an index"))
     requests = _table(spark, options.requests, "saved_probes")
-    return corpus.answer_requests(require_path(spark, options.model, "a model"), requests, "probe_id", options.output)
+    with Store(spark, options.output).commit() as commit:
+        return commit.replace("answers", keyword_search(index, requests, "probe_id"))
+
+
+def wiki_redirects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Lead every redirect of a wiki dump to its final article, and count the outcomes."""
+    return wiki.resolve_redirects(spark, options.dump, options.output).groupBy("outcome").count()
+
+
+def wiki_drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fit a wiki's concept model before and after some edits, and show the concepts that changed most."""
+    inputs = (options.stop_words, _lexicon(spark, options), options.vocabulary_size, options.concepts)
+    edits = _table(spark, options.edits, "page_edits")
+    return wiki.refit_after_edits(spark, options.dump, edits, options.output, *inputs).orderBy("covered")
+
+
+def split_sentences(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Learn the abbreviations of a table of documents, and cut the documents into sentences."""
+    return language.split_corpus(_table(spark, options.documents, "corpus_docs"), options.output)
+
+
+def guess_lemmas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Guess lemmas for the words that a lexicon lacks, and show how often such guesses are right."""
+    documents = _table(spark, options.documents, "corpus_docs")
+    language.guess_lemmas(documents, _lexicon(spark, options), None, options.output)
+    return Store(spark, options.output).read("accuracy")
+
+
+def choose_concepts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show which number of concepts retrieves the documents of editors' topics best."""
+    inputs = (options.stop_words, _lexicon(spark, options), options.vocabulary_size)
+    documents, labels = _table(spark, options.documents, "corpus_docs"), _table(spark, options.labels, "doc_topics")
+    corpus.choose_concepts(corpus.build_matrix(documents, *inputs), labels, options.output, options.sizes)
+    return Store(spark, options.output).read("by_size").orderBy("k")
 
 
 def load_pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -121,6 +177,10 @@ _ARGUMENTS = {
     "output": {"help": "the output folder"},
     "table": {"help": "the table's name"},
     "requests": {"help": "Parquet: probe_id, kind, phrase, terms"},
+    "index": {"help": "a folder that index-keywords wrote"},
+    "documents": {"help": "Parquet: doc_id, title, text"},
+    "labels": {"help": "Parquet: doc_id, topic, labelled_at"},
+    "lexicon": {"help": "Parquet: form, lemma, freq"},
     "edits": {"help": "Parquet: edit_id, page_xml"},
     "posts": {"help": "Parquet: post_id, film_id, text"},
     "reviews": {"help": "text files with one '<rating> <text>' per line"},
@@ -129,6 +189,8 @@ _ARGUMENTS = {
     "--lexicon": {"help": "Parquet: form, lemma, freq (default: English spelling rules)"},
     "--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE, "help": "default: %(default)s"},
     "--concepts": {"type": int, "default": CONCEPTS, "help": "default: %(default)s"},
+    "--sizes": {"type": int, "nargs": "+", "default": CANDIDATE_SIZES, "help": "default: %(default)s"},
+    "--redirects": {"help": "an output folder of wiki-redirects, whose titles then stand for their articles"},
     "--smoothing": {"type": float, "default": SMOOTHING, "help": "default: %(default)s"},
     "--spaced": {"action": "store_true", "help": "allow white space within a review"},
     "--smart": {"action": "store_true", "help": "settle overlapping words over whole runs, not by longest match"},
@@ -142,7 +204,15 @@ _COMMANDS = {
     wiki_terms: "dump output --stop-words --lexicon",
     wiki_matrix: "dump output --stop-words --lexicon --vocabulary-size",
     wiki_lsa: "dump output --stop-words --lexicon --vocabulary-size --concepts",
-    search: "model requests output",
+    wiki_redirects: "dump output",
+    wiki_drift: "dump edits output --stop-words --lexicon --vocabulary-size --concepts",
+    search: "model requests output --redirects",
+    index_model: "model",
+    index_keywords: "documents output --stop-words --lexicon --vocabulary-size",
+    search_keywords: "index requests output",
+    split_sentences: "documents output",
+    guess_lemmas: "documents lexicon output",
+    choose_concepts: "documents labels output --stop-words --lexicon --vocabulary-size --sizes",
     load_pages: "dump output",
     merge_edits: "edits output",
     build_index: "dump output --stop-words --lexicon --vocabulary-size --concepts",

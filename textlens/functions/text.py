@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 TOKEN = r"[\p{L}\p{Nd}]++(?:[-'’][\p{L}\p{Nd}]++)*+"
 SENTENCE_END = r"\n|[.!?]\s"
 ONLY_LETTERS = r"\A\p{L}++\z"
+WHITE_SPACE = " \t\n\v\f\r"
 MIN_TERM_LENGTH = 3
 
 # The main ideograph block comes first because a range test is much cheaper than a script lookup.

@@ -33,7 +33,7 @@ def attach_labels(rows: DataFrame, labellings: DataFrame) -> DataFrame:
 
 def classify_by_terms(matrix: tfidf.TermMatrix, labellings: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """``doc_id, side, topic, predicted, score`` for every document, by naive Bayes on its TF-IDF row."""
-    labels = _split_labels(labellings)
+    labels = split_labels(labellings)
     counted = {"term_ids": F.array_append("term_ids", naive_bayes.UNSEEN), "weights": F.array_append("weights", 1.0)}
     cells = F.inline_outer(F.arrays_zip("term_ids", "weights")).alias("feature", "value")
     totals = (
@@ -52,7 +52,7 @@ def classify_by_concepts(documents: DataFrame, labellings: DataFrame) -> DataFra
 
     The features are the embedding's direction, since its length says only how long the text is.
     """
-    labels = _split_labels(labellings)
+    labels = split_labels(labellings)
     direction = vectors.divide(F.col("embedding"), F.greatest("norm", F.lit(MIN_NORM)))
     # The constant entry is the intercept, and leaves something to fit when there are no concepts.
     points = documents.select("doc_id", array_to_vector(F.array_append(direction, 1.0)).alias("features"))
@@ -86,7 +86,8 @@ def cluster(documents: DataFrame, themes: int = THEMES) -> DataFrame:
     return centred.select("doc_id", "cluster", vectors.norm(offset).alias("distance"))
 
 
-def _split_labels(labellings: DataFrame) -> DataFrame:
+def split_labels(labellings: DataFrame) -> DataFrame:
+    """:func:`current_labels` with the ``side``, train or test, of each document."""
     return checkpoint(current_labels(labellings).withColumn("side", sampling.side(sampling.draw(F.col("doc_id")))))
 
 

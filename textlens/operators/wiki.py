@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.binding import let
+from textlens.functions.text import WHITE_SPACE
 from textlens.functions.wikitext import plain_text
 from textlens.operators.ranking import top_n
 from textlens.runtime import broadcast_if_small, checkpoint, materialize
 
 ARTICLE = "article"
 CORRUPT = "corrupt"
+REDIRECT = "redirect"
 
 # The ids, hash and flags of one version of a page.
 _VERSION_BYTES = 96
@@ -64,7 +67,7 @@ def parse_pages(blocks: DataFrame) -> DataFrame:
         )
         return F.when(well_formed & page_id.isNotNull() & revision_id.isNotNull() & ns.isNotNull(), fields)
 
-    page = F.from_xml(F.regexp_replace(xml, _LOOKALIKE_TAG, "$0$1"), _PAGE_SCHEMA)
+    page = _read_xml(xml, _PAGE_SCHEMA)
     # A generator keeps later filters from being pushed below the parse, where each would repeat it.
     parsed = blocks.withColumn("_page", F.explode(F.array(let(page, typed))))
     return parsed.select(*blocks.columns, "_page.*", F.col("_page").isNull().alias("corrupt"))
@@ -82,7 +85,7 @@ def verdict() -> Column:
         F.when(F.col("corrupt"), CORRUPT)
         .when(wikitext == "", "empty")
         .when(F.col("ns") != 0, "not_article")
-        .when(F.col("has_redirect") | wikitext.rlike(r"\A(?i)#redirect"), "redirect")
+        .when(F.col("has_redirect") | wikitext.rlike(r"\A(?i)#redirect"), REDIRECT)
         .when(wikitext.rlike(r"\{\{(?i)disambig") | F.col("title").contains("(disambiguation)"), "disambiguation")
         .otherwise(ARTICLE)
     )
@@ -96,24 +99,43 @@ def newest_revisions(pages: DataFrame) -> DataFrame:
     return top_n(pages, ["page_id"], [F.desc("revision_id"), F.desc("page_xml")], 1).drop("rank")
 
 
-def page_states(pages: DataFrame, *columns: str) -> DataFrame:
-    """``page_id, revision_id, title, verdict, text, page_xml, xml_hash`` and ``columns``. Only articles have a text."""
-    text = plain_text(F.when(F.col("verdict") == ARTICLE, F.col("wikitext"))).alias("text")
-    return pages.withColumn("verdict", verdict()).select(
-        "page_id", "revision_id", "title", "verdict", text, "page_xml", F.md5("page_xml").alias("xml_hash"), *columns
-    )
+def article_text() -> Column:
+    """The plain ``text`` of a parsed page whose ``verdict`` is that it is an article."""
+    return plain_text(F.when(F.col("verdict") == ARTICLE, F.col("wikitext"))).alias("text")
+
+
+def redirect_target() -> Column:
+    """The title that a parsed page leads to, as ``target``, if its ``verdict`` is that it is a redirect.
+
+    The ``title`` attribute of its ``<redirect>`` element counts, or without one the link after ``#REDIRECT``.
+    A section or label is cut off, and an empty title is null.
+    """
+    declared = _read_xml(F.col("page_xml"), "redirect struct<_title: string>")["redirect"]["_title"]
+    linked = F.regexp_extract("wikitext", r"\A(?i)#redirect\s*+\[\[(?s)(.*?)]]", 1)
+    title = F.btrim(F.regexp_extract(F.coalesce(declared, linked), r"\A[^#|]*+", 0), F.lit(WHITE_SPACE))
+    return F.when(F.col("verdict") == REDIRECT, let(title, lambda found: F.when(found != "", found))).alias("target")
 
 
-def parse_dump(blocks: DataFrame, *, keep_xml: bool = False) -> ParsedDump:
+def page_states(pages: DataFrame, *columns: str, content: Callable[[], Column] = article_text) -> DataFrame:
+    """``page_id, revision_id, title, verdict``, the ``content``, ``page_xml, xml_hash`` and ``columns``."""
+    xml_hash = F.md5("page_xml").alias("xml_hash")
+    judged = pages.withColumn("verdict", verdict())
+    return judged.select("page_id", "revision_id", "title", "verdict", content(), "page_xml", xml_hash, *columns)
+
+
+def parse_dump(
+    blocks: DataFrame, *, keep_xml: bool = False, content: Callable[[], Column] = article_text
+) -> ParsedDump:
     """Parse and render every block once, and choose among revisions as :func:`newest_revisions` does.
 
     The choice shuffles only ids and hashes, and the few superseded blocks are then filtered out in place.
 
     :param keep_xml: keep the ``page_xml`` of sound pages too; otherwise it is null.
+    :param content: what to make of each page's markup.
     """
     origin, is_corrupt = blocks.drop("page_xml").columns, F.col("verdict") == CORRUPT
     kept = {"page_xml": F.when(is_corrupt | keep_xml, F.col("page_xml")), "_block": F.monotonically_increasing_id()}
-    states = materialize(page_states(parse_pages(blocks), *origin).withColumns(kept))
+    states = materialize(page_states(parse_pages(blocks), *origin, content=content).withColumns(kept))
     sound = states.where(~is_corrupt).drop(*origin)
     superseded = checkpoint(sound.select("_block").join(_newest_blocks(sound, blocks), "_block", "left_anti"))
     pages = sound.join(broadcast_if_small(superseded), "_block", "left_anti").drop("_block")
@@ -162,5 +184,9 @@ def intake_report(blocks: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("blocks") / F.sum("blocks").over(Window.partitionBy("dump_file")))
 
 
+def _read_xml(xml: Column, schema: str) -> Column:
+    return F.from_xml(F.regexp_replace(xml, _LOOKALIKE_TAG, "$0$1"), schema)
+
+
 def _integer(text: Column, kind: str) -> Column:
     return F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text.try_cast(kind))

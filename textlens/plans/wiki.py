@@ -12,11 +12,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textlens.operators import wiki
+from textlens.operators import drift, redirects, wiki
 from textlens.operators.lsa import CONCEPTS, ConceptModel
 from textlens.operators.tfidf import VOCABULARY_SIZE, TermMatrix
 from textlens.plans import corpus
 from textlens.plans.inputs import load_analyzer, require_path
+from textlens.plans.page_table import PageTable
+from textlens.runtime import short_lived
 from textlens.sources.store import Commit, Store
 from textlens.sources.wiki_dump import read_page_blocks
 
@@ -77,6 +79,45 @@ def build_concept_model(
     return ConceptModel.load(spark, output)
 
 
+def resolve_redirects(spark: SparkSession, dump_path: str, output: str) -> DataFrame:
+    """Write the table ``redirects``: where every redirect ends, or why it reaches no article. No text is rendered."""
+    blocks = read_dump(spark, dump_path)
+    with short_lived(spark), Store(spark, output).commit() as commit:
+        dump = wiki.parse_dump(blocks, content=wiki.redirect_target)
+        commit.replace("quarantine", dump.quarantine)
+        return commit.replace("redirects", redirects.resolve_redirects(dump.pages))
+
+
+def refit_after_edits(
+    spark: SparkSession,
+    dump_path: str,
+    edits: DataFrame,
+    output: str,
+    stop_word_file: str | None = None,
+    lexicon: DataFrame | None = None,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    k: int = CONCEPTS,
+) -> DataFrame:
+    """Write the table ``drift``, which compares the wiki's concepts before and after some edits.
+
+    The two models are saved side by side, to the subfolders ``before`` and ``after``, and the pages to ``pages``.
+    """
+    pages = PageTable(spark, f"{output}/pages")
+
+    def fit_and_save(name: str) -> ConceptModel:
+        with short_lived(spark):
+            matrix = corpus.build_matrix(pages.articles(), stop_word_file, lexicon, vocabulary_size)
+            ConceptModel.fit(matrix, k).save(f"{output}/{name}")
+        return ConceptModel.load(spark, f"{output}/{name}")
+
+    pages.load_dump(read_dump(spark, dump_path))
+    before = fit_and_save("before")
+    pages.merge(edits)
+    after = fit_and_save("after")
+    with Store(spark, output).commit() as commit:
+        return commit.replace("drift", drift.concept_drift(before, after))
+
+
 @contextmanager
 def _job(spark: SparkSession, dump_path: str, output: str) -> Iterator[tuple[DataFrame, Commit]]:
     blocks = read_dump(spark, dump_path)

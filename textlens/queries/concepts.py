@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import coherence, dense, svd, topics
+from textlens.operators import coherence, dense, sentences, summaries, svd, tfidf, topics
 from textlens.operators.lsa import ConceptModel
 from textlens.plans import corpus as corpus_jobs
 from textlens.queries.warehouse import Warehouse
+from textlens.runtime import checkpoint
 
 NEW_FROM = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -25,6 +26,11 @@ def approx_svd(spark: SparkSession, folder: str) -> DataFrame:
     return ConceptModel.fit(Warehouse(spark, folder).matrix, solver=svd.approximate_svd).concept_directions()
 
 
+def whole_vocabulary_svd(spark: SparkSession, folder: str) -> DataFrame:
+    """The place in concept space of every term of the corpus, from a model without a vocabulary cut."""
+    return ConceptModel.fit_wide(tfidf.fit_matrix(Warehouse(spark, folder).bags("title"), size=None)).term_embeddings()
+
+
 def update_svd(spark: SparkSession, folder: str, new_from: datetime = NEW_FROM) -> DataFrame:
     """The concepts of a saved model of the older documents, after adding those from ``new_from`` on."""
     data = Warehouse(spark, folder)
@@ -76,3 +82,17 @@ def concept_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """A topic for every document, learnt from concept features instead of term weights."""
     data = Warehouse(spark, folder)
     return topics.classify_by_concepts(data.concept_model.documents, data.table("doc_topics"))
+
+
+def evaluate_retrieval(spark: SparkSession, folder: str) -> DataFrame:
+    """How well TF-IDF and five numbers of concepts retrieve the held-out documents of each topic."""
+    data = Warehouse(spark, folder)
+    return corpus_jobs.choose_concepts(data.matrix, data.table("doc_topics"), data.output("evaluation"))
+
+
+def summarize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The three sentences of every document that lie closest to the whole of it in concept space."""
+    data = Warehouse(spark, folder)
+    abbreviations = checkpoint(sentences.learn_abbreviations(data.corpus()))
+    split = sentences.split_sentences(data.corpus(), abbreviations)
+    return summaries.summarize(data.concept_model, data.analyzer, split)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import analysis, keywords, profiling, tagging, tfidf, topics
+from textlens.operators import analysis, keywords, profiling, sentences, tagging, tfidf, topics
 from textlens.operators.ranking import number_rows
 from textlens.plans import corpus as corpus_jobs
+from textlens.plans import language as language_jobs
 from textlens.queries.warehouse import Warehouse
 from textlens.runtime import spread
 from textlens.sources.lines import read_words
@@ -20,6 +21,17 @@ def tokenize_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.tokenize_sentences(Warehouse(spark, folder).corpus())
 
 
+def learn_abbreviations(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's abbreviations: short words that a full stop nearly always follows."""
+    return sentences.learn_abbreviations(Warehouse(spark, folder).corpus())
+
+
+def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as readable sentences that do not break after the corpus's abbreviations."""
+    data = Warehouse(spark, folder)
+    return language_jobs.split_corpus(data.corpus(), data.output("sentences"))
+
+
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its tokens replaced by their commonest base forms."""
     data = Warehouse(spark, folder)
@@ -32,6 +44,12 @@ def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     return tagging.lemmatize_in_context(data.corpus(), data.lexicon, data.table("token_tags"))
 
 
+def guess_lemmas(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the corpus and the lexicon with the lemma that learned suffix rules give it."""
+    data = Warehouse(spark, folder)
+    return language_jobs.guess_lemmas(data.corpus(), data.lexicon, data.table("token_tags"), data.output("lemmas"))
+
+
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The multilingual documents reduced to lower-case, letters-only terms."""
     return analysis.normalize_terms(spread(Warehouse(spark, folder).table("documents")))

@@ -126,3 +126,17 @@ current_topics AS (
 )
 SELECT doc_id, topic, term_ids, weights FROM matrix JOIN current_topics USING (doc_id)
 """
+
+ABBREVIATIONS = r"""
+WITH written AS (
+    SELECT unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+(?:[-''’][\p{L}\p{Nd}]+)*\.?')) AS token FROM corpus_docs
+),
+counts AS (
+    SELECT rtrim(token, '.') AS word, count(*) AS occurrences, count(*) FILTER (token LIKE '%.') AS dotted
+    FROM written GROUP BY ALL
+),
+usual AS (SELECT sum(dotted) / sum(occurrences) AS p FROM counts HAVING p > 0 AND p < 1)
+SELECT counts.*,
+       2 * (dotted * ln(0.99 / p) + (occurrences - dotted) * ln(0.01 / (1 - p))) * exp(-length(word)) AS score
+FROM counts, usual WHERE regexp_full_match(word, '\p{L}+') AND round(score, 6) >= 0.3
+"""

@@ -119,6 +119,19 @@ def refresh_wiki_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.model().documents.select("doc_id", "revision_id", "title", "folded", "embedding")
 
 
+def resolve_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table that leads every redirect to its final article, or says why it has none."""
+    data = Warehouse(spark, folder)
+    return wiki_jobs.resolve_redirects(spark, data.dump_files, data.output("redirects"))
+
+
+def concept_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The wiki's concepts when refitted after the edits, each beside the earlier one that it resembles most."""
+    data = Warehouse(spark, folder)
+    edits, output = data.table("page_edits"), data.output("refit")
+    return wiki_jobs.refit_after_edits(spark, data.dump_files, edits, output, data.stop_word_file, data.lexicon)
+
+
 def _wiki_model(data: Warehouse) -> ConceptModel:
     output = data.output("model")
     return wiki_jobs.build_concept_model(data.spark, data.dump_files, output, data.stop_word_file, data.lexicon)

@@ -16,16 +16,34 @@ import regex
 
 BUCKETS = 1 << 20
 SPACE = " \t\n\x0b\f\r"
+_TOKEN = r"[\p{L}\p{Nd}]+(?:[-'’][\p{L}\p{Nd}]+)*"
 
 
 def tokens(text):
-    return regex.findall(r"[\p{L}\p{Nd}]+(?:[-'’][\p{L}\p{Nd}]+)*", text or "")
+    return regex.findall(_TOKEN, text or "")
 
 
 def sentences(text):
     return [found for part in re.split(f"\n|[.!?][{SPACE}]", text or "") if (found := tokens(part))]
 
 
+def dotted_tokens(text):
+    """Every token, with the place of the full stop after it, if it has one."""
+    found = regex.finditer(_TOKEN, text or "")
+    return [(token[0], token.end() if text.startswith(".", token.end()) else None) for token in found]
+
+
+def readable_sentences(text, abbreviations):
+    """``(sentence_no, start, sentence, token_count)`` rows."""
+    text, rows = text or "", []
+    spared = {stop for token, stop in dotted_tokens(text) if token in abbreviations}
+    ends = [mark.end() for mark in re.finditer(f"\n|[.!?](?=[{SPACE}])", text) if mark.start() not in spared]
+    for start, end in zip([0, *ends], [*ends, len(text)]):
+        if found := tokens(part := text[start:end].lstrip(SPACE)):
+            rows.append((len(rows), end - len(part), part.rstrip(SPACE), len(found)))
+    return rows
+
+
 def is_term(word):
     return len(word) > 2 and word.isalpha()
 
@@ -108,6 +126,25 @@ def articles(pages):
     return {p.page_id: (p.revision_id, p.title, plain_text(p.wikitext)) for p in current if verdict(p) == "article"}
 
 
+def redirect_target(page):
+    element = ElementTree.fromstring(page.xml).find("redirect[@title]")
+    link = re.match(r"(?ais)#redirect\s*\[\[(.*?)]]", page.wikitext)
+    written = element.get("title") if element is not None else link[1] if link else ""
+    return re.split("[#|]", written)[0].strip(SPACE) or None
+
+
+def walk(pages):
+    """Follows each redirect among ``(page_id, title, verdict, target)`` rows, one page at a time."""
+    named = {page[1]: page for page in sorted(pages, key=lambda page: (page[2] == "article", -page[0]))}
+    for start in (page for page in pages if page[2] == "redirect"):
+        page, seen, outcome = start, set(), "redirect"
+        while outcome == "redirect":
+            seen.add(page)
+            target, page = page[3], named.get(page[3])
+            outcome = "no_target" if not target else "missing" if not page else "cycle" if page in seen else page[2]
+        yield *start[:2], start[3], outcome, *((page[0], len(seen)) if outcome == "article" else (None, None))
+
+
 def is_line(line):
     return line is not None and "\n" not in line and "\r" not in line
 
@@ -352,6 +389,19 @@ class Expected:
     def terms(self, text):
         return [lemma.lower() for lemma in self.lemmas(text) if is_term(lemma) and lemma not in self.stop_words]
 
+    @cached_property
+    def abbreviations(self):
+        """``{word: (occurrences, dotted, score)}``."""
+        found = [token for doc in self.table("corpus_docs") for token in dotted_tokens(doc.text)]
+        seen, dotted = Counter(word for word, _ in found), Counter(word for word, stop in found if stop)
+        learned, p = {}, dotted.total() / max(len(found), 1)
+        for word, n in seen.items() if 0 < p < 1 else ():
+            d = dotted[word]
+            score = 2 * (d * math.log(0.99 / p) + (n - d) * math.log(0.01 / (1 - p))) * math.exp(-len(word))
+            if word.isalpha() and round(score, 6) >= 0.3:
+                learned[word] = n, d, score
+        return learned
+
     @cached_property
     def doc_terms(self):
         return {doc.doc_id: self.terms(doc.text) for doc in self.table("corpus_docs")}

@@ -58,7 +58,8 @@ def best_documents(query: Sequence[tuple[float, PostingList]], n: int, floor: fl
             is_new = np.repeat(factor * postings.block_maxima + later >= floor, BLOCK_POSTINGS)[: len(postings.doc_ids)]
             is_new[places[holds]] = False
             new = np.flatnonzero(is_new)
-            doc_ids, matched = np.append(doc_ids, postings.doc_ids[new]), np.append(matched, np.ones(len(new), np.int32))
+            doc_ids = np.append(doc_ids, postings.doc_ids[new])
+            matched = np.append(matched, np.ones(len(new), np.int32))
             scores = np.append(scores, factor * postings.weights[new])
             postings_scored += len(new)
 

@@ -59,7 +59,7 @@ class KeywordIndex:
         return cls(spark, path)
 
     def best_documents(self, queries: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
-        """``key, rank, doc_id, matched, score`` for queries of ``term_ids`` and ``weights``. Equal ones are run once."""
+        """``key, rank, doc_id, matched, score`` for queries of ``term_ids, weights``. Equal ones are run once."""
         entries = ["term_ids", "weights"]
         queries = checkpoint(queries.select(key, *entries).where(F.size("term_ids") > 0))
         distinct = checkpoint(queries.select(entries).distinct().withColumn("query", F.monotonically_increasing_id()))
@@ -80,26 +80,26 @@ class KeywordIndex:
 
         def search(batch: pa.Table, segment: pa.Table) -> pa.Table:
             lists, found = _by_term(segment), []
-            for term_ids, weights, floor in zip(*(batch[name].to_pylist() for name in ("term_ids", "weights", "floor"))):
-                query = [(weight, lists[term_id]) for term_id, weight in zip(term_ids, weights) if term_id in lists]
-                found.append(best_documents(query, n, floor))
-            doc_ids, matched, scores, counts = zip(*found)
+            for query in batch.to_pylist():
+                terms = zip(query["weights"], map(lists.get, query["term_ids"]))
+                found.append(best_documents([(weight, held) for weight, held in terms if held], n, query["floor"]))
+            *columns, counts = zip(*found)
             scored.add(sum(counts))
-            owners = batch["query"].to_numpy().repeat(list(map(len, doc_ids)))
-            return pa.table([owners, *map(np.concatenate, (doc_ids, matched, scores))], ["query", "doc_id", "matched", "score"])
+            owners = batch["query"].to_numpy().repeat([len(hits.doc_ids) for hits in found])
+            return pa.table([owners, *map(np.concatenate, columns)], ["query", "doc_id", "matched", "score"])
 
         batches = max(1, math.ceil(queries.count() / QUERIES_PER_BATCH))
         batched = queries.withColumn("batch", F.pmod(F.xxhash64("query"), F.lit(batches)))
-        terms = batched.select("query", "batch", F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight"))
+        entries = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
+        leading = self.vocabulary.select("term_id", F.get("leading_weights", n - 1).alias("nth_weight"))
+        terms = checkpoint(lookup_join(batched.select("query", "batch", entries), leading, "term_id"))
         # If one term alone gives n documents some score, no segment need look at any below it.
-        assured = F.max(F.col("weight") * F.get("leading_weights", n - 1))
-        known = lookup_join(terms, self.vocabulary.select("term_id", "leading_weights"), "term_id")
-        floors = known.groupBy("query").agg(F.coalesce(assured, F.lit(0.0)).alias("floor"))
+        floors = terms.groupBy("query").agg(F.zeroifnull(F.max(F.col("weight") * F.col("nth_weight"))).alias("floor"))
 
         every_segment = F.explode(F.sequence(F.lit(0), F.lit(self._segments - 1)))
-        visitors = batched.join(floors, "query").withColumn("segment", every_segment)
-        lists = self.lists_of(checkpoint(known.select("batch", "term_id").distinct()))
-        return visitors.groupBy("batch", "segment").cogroup(lists.groupBy("batch", "segment")).applyInArrow(search, _HITS)
+        visitors = batched.join(floors, "query").withColumn("segment", every_segment).groupBy("batch", "segment")
+        wanted = terms.select(F.col("batch").alias("wanted_by"), "term_id").distinct()
+        return visitors.cogroup(self.lists_of(wanted).groupBy("wanted_by", "segment")).applyInArrow(search, _HITS)
 
 
 def _posting_lists(rows: DataFrame, segments: int, drawers: int) -> DataFrame:
@@ -113,9 +113,8 @@ def _posting_lists(rows: DataFrame, segments: int, drawers: int) -> DataFrame:
         F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "weight").alias("posting"),
     )
     by_list = placed.repartition("drawer", "run").groupBy("drawer", "run", "term_id", "segment")
-    lists = by_list.agg(F.sort_array(F.collect_list("posting")).alias("postings")).select(
-        "drawer", "term_id", "segment", F.col("postings.doc_id").alias("doc_ids"), F.col("postings.weight").alias("weights")
-    )
+    postings = F.sort_array(F.collect_list("posting"))
+    lists = by_list.agg(postings["doc_id"].alias("doc_ids"), postings["weight"].alias("weights")).drop("run")
     block_starts = F.sequence(F.lit(1), F.size("weights"), F.lit(BLOCK_POSTINGS))
     maxima = F.transform(block_starts, lambda start: F.array_max(F.slice("weights", start, BLOCK_POSTINGS)))
     return lists.withColumn("block_maxima", maxima).sortWithinPartitions("drawer", "term_id")

@@ -55,7 +55,7 @@ def _scores_by_concepts(embedded: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """``k, topic, own_topic, score``. Queries are padded with zeros, so one product serves all sizes."""
     embedding, k = F.col("embedding"), F.col("k")
     training = embedded.where(~_is_test()).select("topic", "embedding", F.explode(F.lit(list(sizes))).alias("k"))
-    cut = training.select("k", "topic", F.size(embedding).alias("width"), _unit(F.slice(embedding, 1, k)).alias("vector"))
+    cut = training.withColumns({"width": F.size(embedding), "vector": _unit(F.slice(embedding, 1, k))})
     padded = F.concat(_unit(F.col("vector")), F.array_repeat(F.lit(0.0), F.col("width") - k))
     queries = mean_vectors(cut, ["k", "topic", "width"], "vector").select("k", "topic", padded.alias("vector"))
 
@@ -70,8 +70,8 @@ def _scores_by_terms(labelled: DataFrame) -> DataFrame:
     """``k, topic, own_topic, score`` where a query and a test document share a term."""
     entries = F.inline(F.arrays_zip("term_ids", "weights")).alias("term_id", "weight")
     units = labelled.withColumn("weights", _unit(F.col("weights")))
-    sums = units.where(~_is_test()).select("topic", entries).groupBy("topic", "term_id").agg(F.sum("weight").alias("sum"))
-    sums = checkpoint(sums)
+    training = units.where(~_is_test()).select("topic", entries)
+    sums = checkpoint(training.groupBy("topic", "term_id").agg(F.sum("weight").alias("sum")))
     members = labelled.where(~_is_test()).groupBy("topic").count()
     lengths = sums.groupBy("topic").agg(F.sqrt(F.sum(F.col("sum") ** 2)).alias("length")).join(members, "topic")
     asked = _scaled(F.col("sum") / F.col("count"), F.col("length") / F.col("count")).alias("asked")

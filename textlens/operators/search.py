@@ -184,8 +184,8 @@ def measure_recall(found: DataFrame, true: DataFrame, key: str) -> DataFrame:
     """``probes, rows, hits, recall`` of approximate lists. A hit scores as high as the last of its true list."""
     floors = true.groupBy(key).agg(F.min(rank_score(F.col("score"))).alias("floor"))
     is_hit = rank_score(F.col("score")) >= F.col("floor")
-    counts = F.count_if(F.col("rank") == 1).alias("probes"), F.count("*").alias("rows"), F.count_if(is_hit).alias("hits")
-    return found.join(floors, key).agg(*counts).withColumn("recall", F.try_divide("hits", "rows"))
+    counts = found.join(floors, key).agg(F.count_if(F.col("rank") == 1), F.count("*"), F.count_if(is_hit))
+    return counts.toDF("probes", "rows", "hits").withColumn("recall", F.try_divide("hits", "rows"))
 
 
 def items_of(model: ConceptModel, space: str) -> DataFrame:

@@ -66,7 +66,7 @@ def wide_svd(matrix: StripedMatrix, k: int, tolerance: float = TOLERANCE) -> Wid
     if k < 1:
         raise ValueError("the number of concepts must be at least 1")
     spark, block = matrix.spark, k + _OVERSAMPLING
-    terms = spark.range(matrix.width, numPartitions=shuffle_partitions(spark)).select(F.col("id").cast("int").alias("term_id"))
+    terms = spark.range(matrix.width, numPartitions=shuffle_partitions(spark)).selectExpr("int(id) AS term_id")
     if not matrix.energy:
         return WideFactors(np.zeros(0), terms.withColumn("direction", vectors.constant([])))
 
@@ -82,12 +82,12 @@ def wide_svd(matrix: StripedMatrix, k: int, tolerance: float = TOLERANCE) -> Wid
             if not step.fresh.size:
                 log.info("decomposed in %d passes", passes)
                 return _factors(panel, step, k)
-            mixed = _mix(panel, np.hstack([step.best, step.fresh, step.images]), step.fresh.shape[1], step.best.shape[1])
+            mixed = _mix(panel, step)
     raise RuntimeError(f"the decomposition did not converge in {_MAX_PASSES} passes")
 
 
 def tall_skinny_qr(rows: DataFrame) -> np.ndarray:
-    """The ``R`` of a matrix whose rows are packed as ``entries``: tasks' triangles are stacked and reduced in a tree."""
+    """The ``R`` of a matrix whose rows are packed as ``entries``: tasks' triangles are reduced in a tree."""
 
     def triangle_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         stack = []
@@ -140,8 +140,9 @@ def _random_directions(terms: DataFrame, count: int) -> DataFrame:
     return terms.mapInArrow(draw, "term_id int, kept binary, entries binary")
 
 
-def _mix(panel: DataFrame, mixes: np.ndarray, fresh: int, before: int) -> DataFrame:
-    """All mixes as ``kept``, and as ``entries`` the ``fresh`` ones among them, which have no images yet."""
+def _mix(panel: DataFrame, step: _Step) -> DataFrame:
+    """All of a step's mixes as ``kept``, and as ``entries`` the fresh ones among them, which have no images yet."""
+    mixes, before, fresh = np.hstack([step.best, step.fresh, step.images]), step.best.shape[1], step.fresh.shape[1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,4 +191,5 @@ def _factors(panel: DataFrame, step: _Step, k: int) -> WideFactors:
     entries = directions.select("term_id", F.posexplode("direction").alias("concept", "entry"))
     largest = F.max_by(F.signum("entry"), F.struct(F.rint(F.abs("entry") * 1e9), -F.col("term_id")))
     signs = vectors.constant(sign for _, sign in sorted(entries.groupBy("concept").agg(largest).collect()))
-    return WideFactors(sigmas, materialize(directions.withColumn("direction", vectors.multiply(F.col("direction"), signs))))
+    turned = directions.withColumn("direction", vectors.multiply(F.col("direction"), signs))
+    return WideFactors(sigmas, materialize(turned))

@@ -46,8 +46,10 @@ def index_model(
 def open_model(spark: SparkSession, model_folder: str) -> ConceptModel:
     """A saved model with its indexes. Those built before the model last changed are not used."""
     store = Store(spark, model_folder)
-    model, paths = ConceptModel.read(store), {space: _index_path(store, space) for space in search.SPACES}
-    model.indexes = {space: VectorIndex(spark, path) for space, path in paths.items() if IndexFolder.exists(spark, path)}
+    model = ConceptModel.read(store)
+    for space in search.SPACES:
+        if IndexFolder.exists(spark, path := _index_path(store, space)):
+            model.indexes[space] = VectorIndex(spark, path)
     return model
 
 

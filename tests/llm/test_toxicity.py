@@ -1,6 +1,9 @@
 """The insults and their disguises are made up for these tests."""
 
+import math
+import re
 import zlib
+from itertools import groupby, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from tests.frames import frame_of
 from tests.llm.samples import awkward_rows, documents_of, prose
 from textlens.llm import queries
-from textlens.llm.deobfuscation import Decoder
+from textlens.llm.deobfuscation import Decoder, readings
 from textlens.llm.toxicity import ToxicityModel
 
 LABEL = "doc_id bigint, toxic int"
@@ -48,6 +51,29 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert [row.predicted for row in found] == [1] * len(toxic) + [0] * len(clean)
 
 
+@pytest.mark.parametrize("stretch", ["1d10t", "l.o.$.3.r", "f**l", "g00oood", "s t u p ! d", "b4c3d1", "|1!l"])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
+    table = model.character_costs.reshape([48] * 4).astype(float)
+
+    def cost(path):
+        words = re.findall("[a-z]+", "".join(reading for reading, _ in path))
+        padded = ([0, 0, 0, *(ord(letter) - ord("a") + 1 for letter in word), 0] for word in words)
+        language = sum(table[tuple(word[at : at + 4])] for word in padded for at in range(len(word) - 3))
+        return language + sum(channel for _, channel in path)
+
+    cheapest = min(product(*(readings(glyph, len(list(run))) for glyph, run in groupby(stretch))), key=cost)
+    assert Decoder(model.character_costs).decode(stretch) == "".join(reading for reading, _ in cheapest)
+
+
+def test_scores_are_the_noisy_or_of_all_markers(spark, either_route, model):
+    markers, decoder = dict(model.markers.collect()), Decoder(model.character_costs)
+    texts = [None, "idiot idiot", "idiot idiot", "f00l, l o s e r", *(prose(n, 30) for n in range(100))]
+    held = [set(re.findall("[a-z]+", decoder.restore(text or ""))) for text in texts]
+    found = sorted(model.score(documents_of(spark, enumerate(texts), "word", "text_id", "score")).collect())
+    wanted = [1 - math.prod(1 - markers.get(word, 0) for word in words) for words in held]
+    assert [row.score for row in found] == pytest.approx(wanted) and markers.keys() >= set(INSULTS)
+
+
 def test_awkward_rows(spark, model):
     rows = awkward_rows()
     found = model.score(documents_of(spark, rows, "score", "row")).collect()

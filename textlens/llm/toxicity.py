@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.llm.batches import per_worker, sliced_udf
-from textlens.llm.columns import doc_id, indices, whole_text, with_fields
+from textlens.llm.columns import digest, doc_id, indices, unpack_row, whole_row, whole_text, with_fields
 from textlens.llm.deobfuscation import Decoder, fit_character_model, restored_text
-from textlens.runtime import broadcast_if_small
+from textlens.llm.staging import stored
+from textlens.operators.joins import lookup_join
+from textlens.runtime import broadcast_if_small, measure, worker_limit
 
 THRESHOLD = 0.7
+MAX_LABELS = 4_000_000
 
 # Runs of letters, as Python and as Java spell the same class.
 _WORD_IN_TASK, _WORD_IN_PLAN = re.compile(r"[^\W\d_]+"), r"[\p{L}\p{Nl}\p{No}]+"
@@ -36,26 +39,30 @@ _MIN_PRECISION = 0.85
 _BENEFIT_OF_DOUBT = 5
 _COPY_WINDOW = 5
 _THINNING_ROUNDS = 3
+# A Python dictionary of short words takes about this many times their measured bytes.
+_DICTIONARY_OVERHEAD = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model for restoring words, and the strength, from 0 to 1, of each marker word."""
+    """A character model for restoring words, and a stored table of every marker ``word`` and its ``strength``."""
 
     character_costs: np.ndarray
-    markers: Mapping[str, float]
+    markers: DataFrame
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, max_markers: int = 200_000) -> ToxicityModel:
-        """Count the character model over all documents, and learn the markers from all that have a label.
+    def fit(cls, documents: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
+        """Count the character model over all documents, and learn the markers from those that have a label.
 
         ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids, null labels and labels without a document
-        are ignored; where labels conflict, toxic wins. ``max_markers`` bounds the size of the model, which
-        keeps the markers of most toxic texts. Unless both classes occur, nothing is learned and all scores are 0.
+        are ignored; where labels conflict, toxic wins. Of more than ``max_labels`` labels about that many are
+        drawn, by id, so that their texts can be fetched without shuffling the corpus. No marker is dropped.
+        Unless both classes occur, nothing is learned and all scores are 0.
         """
         costs = fit_character_model(documents)
-        verdicts = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        found = F.regexp_extract_all(restored_text(documents.sparkSession, costs), F.lit(_WORD_IN_PLAN), 0)
+        is_drawn = F.xxhash64(doc_id()) / 2.0**64 + 0.5 <= max_labels / max(labels.count(), 1)
+        verdicts = labels.where(is_drawn).groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        found = _restored_words(documents, costs)
 
         def examples(toxic: bool) -> DataFrame:
             chosen = broadcast_if_small(verdicts.where(F.col("toxic") == toxic))
@@ -70,26 +77,44 @@ class ToxicityModel:
             .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
         )
         is_precise = F.col("toxic") >= F.greatest(F.lit(2), _MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-        chosen = counts.where(is_precise | (F.col("word") == _ANY_TEXT)).orderBy(F.desc("toxic"), "word")
-        tallies = {word: (toxic, clean) for word, toxic, clean in chosen.limit(max_markers + 1).collect()}
-        toxic_texts, clean_texts = tallies.pop(_ANY_TEXT, (0, 0))
+        is_total = F.col("word") == _ANY_TEXT
+        tallies = stored(counts.where(is_precise | is_total), "markers")
+        toxic_texts, clean_texts = tallies.where(is_total).select("toxic", "clean").first() or (0, 0)
         if not (toxic_texts and clean_texts):
-            return cls(costs, {})
-        base_rate = toxic_texts / (toxic_texts + clean_texts)
-        return cls(costs, {word: _strength(*tally, base_rate) for word, tally in tallies.items()})
+            return cls(costs, tallies.limit(0).select("word", F.lit(0.0).alias("strength")))
+        strength = _strength(base_rate=toxic_texts / (toxic_texts + clean_texts))
+        return cls(costs, tallies.where(~is_total).select("word", strength.alias("strength")))
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add a ``score`` from 0 to 1, which depends on the whole ``text`` alone, and ``predicted`` (0 or 1).
 
-        Rows are scored one by one, so repeated rows, null ids and empty tables need no care. A null or
-        empty text scores 0, and a score on the ``threshold`` counts as toxic. Columns named like a result
-        are replaced, and others are kept.
+        Every row gives one row, also if it is repeated or its id is null, and an empty table gives none. A null
+        or empty text scores 0, and a score on the ``threshold`` counts as toxic. Columns named like a result
+        are replaced, and others are kept. Markers that are measured to be few go to every worker, and nothing
+        is shuffled; more are joined to the texts' words, with the same result.
         """
-        scorer = per_worker(documents.sparkSession, _scorer, self.character_costs, dict(self.markers))
-        score = sliced_udf(lambda texts: pa.array(map(scorer(), texts.to_pylist()), pa.float64()), "double")
-        scored = with_fields(documents, F.struct(score(whole_text()).alias("score")))
+        spark = documents.sparkSession
+        if measure(self.markers).bytes * _DICTIONARY_OVERHEAD <= worker_limit(spark):
+            markers = dict(zip(*self.markers.toArrow().to_pydict().values()))
+            scorer = per_worker(spark, _scorer, self.character_costs, markers)
+            score = sliced_udf(lambda texts: pa.array(map(scorer(), texts.to_pylist()), pa.float64()), "double")
+            scored = with_fields(documents, F.struct(score(whole_text()).alias("score")))
+        else:
+            scored = self._score_by_join(documents)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
+    def _score_by_join(self, documents: DataFrame) -> DataFrame:
+        text_id = digest(whole_text()).alias("text_id")
+        word = F.explode_outer(F.array_distinct(_restored_words(documents, self.character_costs))).alias("word")
+        held = lookup_join(documents.select(text_id, word), self.markers, "word", costly=True).distinct()
+        scores = held.groupBy("text_id").agg((1 - F.product(1 - F.col("strength"))).alias("score"))
+        scored = lookup_join(documents.select(whole_row(), text_id), stored(scores, "toxicity"), "text_id", "left")
+        return unpack_row(scored, score=F.coalesce("score", F.lit(0.0)))
+
+
+def _restored_words(documents: DataFrame, costs: np.ndarray) -> Column:
+    return F.regexp_extract_all(restored_text(documents.sparkSession, costs), F.lit(_WORD_IN_PLAN), 0)
+
 
 def _without_copies(examples: DataFrame) -> DataFrame:
     """Let the copies of a toxic text count about once, or all its rare words would pass for markers.
@@ -108,11 +133,12 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples
 
 
-def _strength(toxic: int, clean: int, base_rate: float) -> float:
+def _strength(base_rate: float) -> Column:
     """The chance that a word is a marker and not a word like any other, times a cautious share of toxic texts."""
+    toxic, clean = F.col("toxic"), F.col("clean")
     evidence = toxic * math.log(_MARKER_PRECISION / base_rate)
     evidence += clean * math.log((1 - _MARKER_PRECISION) / (1 - base_rate))
-    is_marker = (1 + math.tanh((math.log(_MARKER_ODDS) + evidence) / 2)) / 2
+    is_marker = (1 + F.tanh((math.log(_MARKER_ODDS) + evidence) / 2)) / 2
     return is_marker * toxic / (toxic + clean + _BENEFIT_OF_DOUBT)
 
 

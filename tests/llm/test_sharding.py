@@ -46,6 +46,35 @@ def test_a_hub_and_a_huge_group_of_copies_do_not_unbalance(spark):
     assert loads == pytest.approx([sum(loads) / 8] * 8, rel=0.01)
 
 
+def test_groups_of_copies_are_cut_into_the_fewest_parts(spark):
+    seeds = [0] * 33 + [1] * 14 + [2] * 11 + [3] * 2
+    rows = [(n, prose(seeds[n % 100] if n % 100 < len(seeds) else n, 20)[:60]) for n in range(6000)]
+    found = assign_shards(documents_of(spark, rows), frame_of(spark, [], LINK), rounds=0).collect()
+    assert checked_loads(found, rows) == pytest.approx([6000 * 61 / 8] * 8, rel=0.01)
+    homes = {(seeds[row.doc_id % 100], row.shard) for row in found if row.doc_id % 100 < len(seeds)}
+    assert Counter(seed for seed, _ in homes) == {0: 3, 1: 2, 2: 1, 3: 1}
+
+
+def test_without_binding_quotas_propagation_equals_plain_voting(spark):
+    draw, rows = random.Random(1), [(n, prose(n, 10)) for n in range(300)]
+    links = [draw.sample(range(300), 2) for _ in range(500)]
+    documents, link_table = documents_of(spark, rows), frame_of(spark, links, LINK)
+
+    def after(rounds):
+        placed = assign_shards(documents, link_table, shards=3, tolerance=9, rounds=rounds)
+        return dict(placed.select("doc_id", "shard").collect())
+
+    shard = after(0)
+    for step in (1, -1):
+        votes = defaultdict(Counter)
+        for one, other in (*links, *(link[::-1] for link in links)):
+            votes[one][shard[other]] += 1
+        for node, own in votes.items():
+            if max(own.values()) == own[(shard[node] + step) % 3] > own[shard[node]]:
+                shard[node] = (shard[node] + step) % 3
+    assert after(2) == shard
+
+
 def test_awkward_rows(spark):
     rows = [*awkward_rows(), (50, f"a preface\n{prose(2)}")]
     documents = documents_of(spark, rows, "size", "node", "shard", "line")

@@ -9,6 +9,7 @@ and Backstrom, 2013). Only these sums reach the application; their number follow
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -44,8 +45,8 @@ def assign_shards(
 
     ``links`` has ``doc_id`` and ``other_id``. It is undirected, a repeated link weighs more, and links to
     null or unknown ids are ignored. Also returns ``size`` (the text's UTF-8 bytes plus one) and ``text_crc32``.
-    No move takes a shard further than ``tolerance`` from the mean size. Equal texts share a shard, unless
-    together they exceed the mean size; they are then spread over all shards.
+    No move takes a shard further than ``tolerance`` from the mean size. Equal texts are cut into the fewest
+    parts that the quotas allow, which is one unless they are too many for a shard.
 
     A null text is empty. A text larger than the mean size gets a shard to itself. Every row is placed,
     also if it is repeated or its id is null, and ties go to the lower shard. An empty table gives no rows.
@@ -53,7 +54,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    spark, cells = documents.sparkSession, shards * _CELLS_PER_SHARD
+    spark = documents.sparkSession
     measured = documents.select(doc_id(), whole_text().alias("text")).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + 1).alias("size"),
@@ -62,32 +63,60 @@ def assign_shards(
         F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id())).alias("draw"),
     )
     with workspace(spark, "sharding") as stage:
-        rows = _split_oversized(stage(measured), shards, cells)
-        cell = F.pmod("node", F.lit(cells))
-        homes, loads = _deal_cells(dict(rows.groupBy(cell).agg(F.sum("size")).collect()), cells, shards)
-        rows = rows.withColumn("shard", constant_array(homes)[cell].cast("int"))
-
+        rows, loads = _first_placement(stage(measured), shards, tolerance)
         moved = _propagate(rows, links, _Quotas(loads, tolerance), rounds, stage)
         placed = rows.join(moved.select("node", F.col("shard").alias("final")), "node", "left")
         placed = stored(placed.withColumn("shard", F.coalesce("final", "shard")).drop("node", "final"), "shards")
     return _with_slots(placed, shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def _split_oversized(rows: DataFrame, shards: int, parts: int) -> DataFrame:
-    """Break up the nodes that no shard could hold. There are fewer of them than shards."""
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    sizes = rows.groupBy("node").agg(F.sum("size").alias("size"))
-    oversized = [row.node for row in sizes.where(F.col("size") > total / shards).collect()]
-    part = F.xxhash64("node", F.pmod("draw", F.lit(parts)))
-    return rows.withColumn("node", F.when(F.col("node").isin(oversized), part).otherwise(F.col("node")))
+def _first_placement(rows: DataFrame, shards: int, tolerance: float) -> tuple[DataFrame, list[int]]:
+    """Add a first ``shard`` to every row, and return the shards' bytes too.
+
+    Rows are placed by *crate*, a fixed share of all bytes. Small nodes share crates by hash, and a large one fills
+    crates of its own. So there are at most a few hundred crates for each shard.
+    """
+    cells = shards * _CELLS_PER_SHARD
+    crate_size = (rows.agg(F.sum("size")).first()[0] or 1) / cells
+    large = rows.groupBy("node").agg(F.ceil(F.sum("size") / crate_size).alias("crates")).where("crates > 1").toArrow()
+    is_large = F.col("crates").isNotNull()
+    crated = rows.join(F.broadcast(rows.sparkSession.createDataFrame(large)), "node", "left").withColumns(
+        {
+            "owner": F.when(is_large, F.col("node")).otherwise(F.pmod("node", F.lit(cells))),
+            "crate": F.when(is_large, F.pmod("draw", "crates")).otherwise(0),
+        }
+    )
+    crates = crated.groupBy("owner", "crate").agg(F.sum("size").alias("bytes")).toArrow().sort_by("crate")
+    homes, loads = _deal_crates(crates["owner"].to_pylist(), crates["bytes"].to_pylist(), shards, tolerance)
+    plan = rows.sparkSession.createDataFrame(crates.append_column("shard", pa.array(homes, pa.int32())))
+    # The parts of a node that was cut move on their own from here on.
+    node = F.when(is_large, F.xxhash64("node", "shard")).otherwise(F.col("node"))
+    placed = crated.join(F.broadcast(plan), ["owner", "crate"]).withColumn("node", node)
+    return placed.select(*rows.columns, "shard"), loads
+
 
+def _deal_crates(owners: list[int], sizes: list[int], shards: int, tolerance: float) -> tuple[list[int], list[int]]:
+    """The shard of each crate, and the bytes of each shard.
 
-def _deal_cells(sizes: dict[int, int], cells: int, shards: int) -> tuple[list[int], list[int]]:
-    """Give each hash cell, largest first, to the lightest shard. Returns the cells' shards and the shards' bytes."""
-    homes, lightest = [0] * cells, [(0, shard) for shard in range(shards)]
-    for cell in sorted(sizes, key=lambda cell: (-sizes[cell], cell)):
-        load, homes[cell] = lightest[0]
-        heapq.heapreplace(lightest, (load + sizes[cell], homes[cell]))
+    Owners go, largest first, to the lightest shard. One that would overrun its quota there only fills it to the
+    mean, and its other crates go on to the next lightest.
+    """
+    crates_of, mean = defaultdict(list), sum(sizes) / shards
+    for crate, owner in enumerate(owners):
+        crates_of[owner].append(crate)
+    totals = {owner: sum(sizes[crate] for crate in crates) for owner, crates in crates_of.items()}
+
+    homes, lightest = [0] * len(sizes), [(0, shard) for shard in range(shards)]
+    for owner in sorted(totals, key=lambda owner: (-totals[owner], owner)):
+        waiting, left = crates_of[owner], totals[owner]
+        while waiting:
+            load, shard = lightest[0]
+            room, taken = left if load + left <= mean * (1 + tolerance) else mean - load, 0
+            while waiting and (not taken or taken + sizes[waiting[-1]] <= room):
+                taken += sizes[waiting[-1]]
+                homes[waiting.pop()] = shard
+            left -= taken
+            heapq.heapreplace(lightest, (load + taken, shard))
     return homes, [load for load, _ in sorted(lightest, key=lambda entry: entry[1])]
 
 

@@ -82,7 +82,20 @@ def test_lines_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatc
     assert sum(members[key] * active[key] for key in members) < 300**2 / 2
 
 
-def test_null_ids_shared_ids_and_clashing_columns(spark):
+def test_lines_that_differ_in_a_short_number_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, tiled = random.Random(0), []
+    lines = [f"Posted by the registered user {draw.randrange(10**7, 10**8)} in the general forum" for _ in range(500)]
+    rows = list(enumerate([*lines, *(line[:30] + mutated(line[30:38], 2, draw) + line[38:] for line in lines[::10])]))
+    deal = line_dedup.deal_into_tiles
+    monkeypatch.setattr(line_dedup, "deal_into_tiles", lambda *given: tiled.extend(given[0].collect()) or deal(*given))
+    match = LineMatch(block_lines=100)
+    assert_same_rows(dedup_lines(documents_of(spark, rows), match).collect(), comparing_all_lines(rows, match))
+
+    members, active = Counter(row.key for row in tiled), Counter(row.key for row in tiled if row.active)
+    assert sum((members[key] - 1) * active[key] for key in members) < len(rows) ** 2 / 20
+
+
+def test_null_ids_shared_ids_and_clashing_columns(spark, either_route):
     rows = [(1, "first\nown"), (None, "first"), (2, "twice\nown"), (2, "twice\nown"), (3, "both\na"), (3, "both\nb")]
     found = dedup_lines(documents_of(spark, rows, "row", "removed", "n_lines")).collect()
     assert {(row.row, row.removed) for row in found} == {("mine", "mine")}

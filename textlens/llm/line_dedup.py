@@ -7,11 +7,13 @@ length, and probes that index with the few substrings that could be such a segme
 in this join. The lines that it brings together are then fetched, each distinct line once, and verified.
 
 Lines made from one template share a segment without being alike. An index entry that they crowd is not
-verified pair by pair: what its lines have in common is cut out, and the same join runs on what is left.
+verified pair by pair: what its lines have in common is cut out, and the same join runs on what is left. A
+rest too short for segments, such as a number, is indexed by its deletion variants instead.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -34,7 +36,10 @@ from textlens.runtime import broadcast_if_small, splittable
 _PLACE = ("doc_id", "text_hash", "line_no")
 _PLACE_TYPE = "struct<doc_id:bigint,text_hash:bigint,line_no:int>"
 _CHARACTER_CLASSES = 64
+_BIGRAM_MIXER = np.uint32(0x9E3779B1)
 _MOST_REFINEMENTS = 8
+# A core is short if it has no more deletion variants than this: eleven code points, at two edits.
+_MOST_VARIANTS = 70
 
 
 @dataclass(frozen=True)
@@ -194,24 +199,51 @@ def _shared_segments(members: DataFrame, edits: int) -> DataFrame:
 
 
 def _without_crowds(postings: DataFrame, members: DataFrame, match: LineMatch, stage: Stage) -> DataFrame:
-    """Replace crowded entries by entries of their members' cores, again and again. No matching pair is parted.
+    """Replace large entries by entries of their members' cores, again and again. No matching pair is parted.
 
-    An entry whose lines become too short to cut stays as it is, and is verified in tiles like any other.
+    An entry of more than a block is indexed by deletion variants if its cores are short. Otherwise, if it is
+    crowded, its cores are joined by segments anew. Any other entry stays as it is, and is verified in tiles.
     """
-    entries = []
+    entries, edits, columns = [], match.max_edits, ("key", "line_id", "active", "load")
     for level in range(_MOST_REFINEMENTS + 1):
         postings = stage(postings.join(members.select("member", "line_id", "length", "load"), "member"))
         indexed = postings.where("active").groupBy("key")
         sizes = indexed.agg(F.sum("load").alias("load"), F.min("length").alias("length"))
-        is_crowded = (F.col("load") > match.crowded_blocks) & (F.col("length") >= (match.max_edits + 1) ** 2)
-        crowded = splittable(sizes.where(is_crowded).select("key"))
-        if level == _MOST_REFINEMENTS or not crowded.count():
+        is_crowded = (F.col("load") > match.crowded_blocks) & (F.col("length") >= (edits + 1) ** 2)
+        large = splittable(sizes.where(is_crowded | (F.col("load") > 1)).select("key", is_crowded.alias("is_crowded")))
+        if level == _MOST_REFINEMENTS or not large.count():
+            entries.append(postings)
             break
-        entries.append(postings.join(crowded, "key", "left_anti"))
-        crowds = postings.join(crowded, "key", "left_semi").join(members.select("member", "line"), "member")
-        members = stage(_cores(stage(crowds), match.max_edits))
-        postings = _shared_segments(members, match.max_edits)
-    return reduce(DataFrame.unionByName, entries, postings).select("key", "line_id", "active", "load")
+        crowds = postings.join(large, "key", "left_semi").join(members.select("member", "line"), "member")
+        cores = stage(_cores(stage(crowds), edits))
+        is_short = (F.max("length") <= _longest_short_core(edits)).alias("is_short")
+        refined = stage(cores.groupBy(F.col("scope").alias("key")).agg(is_short).join(large, "key"))
+        refined = refined.where("is_short OR is_crowded")
+        cores = cores.join(refined.select(F.col("key").alias("scope"), "is_short"), "scope")
+        entries += [postings.join(refined, "key", "left_anti"), _by_deletion_variants(cores.where("is_short"), edits)]
+        if refined.where("NOT is_short").isEmpty():
+            break
+        members = stage(cores.where("NOT is_short"))
+        postings = _shared_segments(members, edits)
+    return reduce(DataFrame.union, (entry.select(*columns) for entry in entries))
+
+
+def _longest_short_core(edits: int) -> int:
+    variants = (sum(math.comb(length, deleted) for deleted in range(edits + 1)) for length in range(_MOST_VARIANTS))
+    return sum(count <= _MOST_VARIANTS for count in variants) - 1
+
+
+def _by_deletion_variants(cores: DataFrame, edits: int) -> DataFrame:
+    """Post each core under all that is left of it after up to ``edits`` deletions. Matching cores share one."""
+
+    def one_shorter(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda at: F.overlay(text, F.lit(""), at, 1))
+
+    variants = F.array("line")
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, one_shorter)))
+    posted = cores.repartition("member").withColumn("variant", F.explode_outer(variants))
+    return posted.withColumn("key", F.xxhash64("scope", "variant"))
 
 
 def _cores(crowds: DataFrame, edits: int) -> DataFrame:
@@ -256,12 +288,14 @@ def _verify(tiles: pa.RecordBatch, edits: int) -> pa.RecordBatch:
     in_order = pc.sort_indices(places, [(name, "ascending") for name in _PLACE], null_placement="at_start").to_numpy()
     rank = np.argsort(in_order)
     ordered = tiles.take(in_order)
-    lines, census = ordered["line"].to_pylist(), _character_census(ordered["line"])
+    lines, (census, parities) = ordered["line"].to_pylist(), _sketches(ordered["line"])
+    own_parities = parities[rank]
 
     original, distances = list(range(len(lines))), [0] * len(lines)
     for left, right in pairs_in(tiles):
-        earlier, later = np.sort([rank[left], rank[right]], axis=0)
-        # One edit changes at most two counts of the census, by one each.
+        # One edit flips at most four parities, and changes at most two counts of the census, by one each.
+        is_possible = np.bitwise_count(own_parities[left] ^ own_parities[right]) <= 4 * edits
+        earlier, later = np.sort([rank[left[is_possible]], rank[right[is_possible]]], axis=0)
         is_close = np.abs(census[earlier] - census[later]).sum(axis=1) <= 2 * edits
         for first, second in sorted(zip(earlier[is_close].tolist(), later[is_close].tolist())):
             distance = bounded_distance(lines[first], lines[second], edits) if first < original[second] else 0
@@ -272,10 +306,18 @@ def _verify(tiles: pa.RecordBatch, edits: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["place", "original", "distance"]).filter(pc.greater(columns[2], 0))
 
 
-def _character_census(lines: pa.Array) -> np.ndarray:
-    """How many characters of each class every line has. A character's class follows from its last byte."""
+def _sketches(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many characters of each class every line has, and as 64 bits which classes of bigrams it has oddly often.
+
+    A character's class follows from its last byte.
+    """
     data, offsets = flat_bytes(lines)
-    rows = np.repeat(np.arange(len(lines)), np.diff(offsets))
     ends_character = np.append(data[1:] & 0xC0 != 0x80, True)
-    cells = (rows * _CHARACTER_CLASSES + data % _CHARACTER_CLASSES)[ends_character]
-    return np.bincount(cells, minlength=len(lines) * _CHARACTER_CLASSES).astype(np.int16).reshape(len(lines), -1)
+    rows, characters = np.repeat(np.arange(len(lines)), np.diff(offsets))[ends_character], data[ends_character]
+    cells = rows * _CHARACTER_CLASSES + characters % _CHARACTER_CLASSES
+    counts = np.bincount(cells, minlength=len(lines) * _CHARACTER_CLASSES)
+
+    bigrams = characters.astype(np.uint32) << 8 | np.roll(characters, 1)
+    bits = (np.diff(rows, prepend=-1) == 0).astype(np.uint64) << (bigrams * _BIGRAM_MIXER >> 26)
+    parities = np.bitwise_xor.reduceat(bits, np.searchsorted(rows, np.arange(len(lines))))
+    return counts.astype(np.int16).reshape(len(lines), -1), parities

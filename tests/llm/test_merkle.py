@@ -1,12 +1,15 @@
+import random
 import re
+from collections import Counter
 from hashlib import sha256
+from os.path import commonprefix
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.frames import frame_of
 from tests.llm.samples import awkward_rows, documents_of, prose
-from textlens.llm.merkle import fingerprint_documents, likeness, locate_edits, merkle_tree
+from textlens.llm.merkle import PHRASE, fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
 
 
 def root_of(text):
@@ -41,12 +44,29 @@ def test_likeness(spark):
         ("abc\ndef", "abc\nxyz", 0.5),
         ("abcdefg\nx", "abcdefg", 16 / 18),
         ("abc", "", 0.0),
+        ("a\nb", "b\na\na", 0.8),
+        ("x" * 10_000, "x" * 10_001, 20_000 / 20_003),
     ]
     pairs = frame_of(spark, cases, "one string, other string, expected double")
     for expected, found in pairs.select("expected", likeness(merkle_tree("one"), merkle_tree("other"))).collect():
         assert found == pytest.approx(expected)
 
 
+def test_likeness_and_first_edit_equal_plain_python(spark):
+    draw, cases = random.Random(0), [("a\nb", "a\nb\nc"), ("a\n\nb", "a\n"), ("same", "same"), ("", "😀, b")]
+    for seed in range(60):
+        text = prose(seed, 300, words_per_line=draw.choice([5, 300]))
+        at = draw.randrange(len(text))
+        cases.append((text, text[:at] + draw.choice(["", "\n", "new", text]) + text[at + draw.randrange(1, 900) :]))
+    trees = merkle_tree("one"), merkle_tree("other")
+    found = frame_of(spark, cases, "one string, other string").select(likeness(*trees), first_edit(*trees)).collect()
+    for pair, (share, edit) in zip(cases, found, strict=True):
+        ours, theirs = (re.findall(PHRASE, text + "\n") for text in pair)
+        shared, unchanged = "".join((Counter(ours) & Counter(theirs)).elements()), "".join(commonprefix([ours, theirs]))
+        assert share == pytest.approx(2 * len(shared) / len("".join(ours + theirs)))
+        assert (edit and edit[1:]) == (None if ours == theirs else (unchanged.count("\n"), len(unchanged)))
+
+
 def test_edits_are_located(spark):
     lines = prose(0, 1200).split("\n")
     text, inserted = "\n".join(lines), "\n".join([*lines[:7], "a new paragraph", *lines[7:]])

@@ -6,6 +6,7 @@ hashes differ need to be opened to find the edit.
 
 A section ends after a blank paragraph, or after one whose hash starts with a low digit. As its borders
 depend on content and not on position, inserting a paragraph leaves the other sections as they were.
+Paragraphs are cut into phrases in the same spirit, so that an edit is also found, and weighed, inside a long one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from textlens.functions.binding import let
 from textlens.llm.columns import WORD, indices, whole_text, with_fields
 
-_HASH_DIGITS = 64
+# A phrase runs up to a mark, a space after one of the letters a to e, or the paragraph's end, 200 code points at most.
+PHRASE = r"(?s).{0,199}?(?:[.,;:!?。，\n]|(?<=[a-e]) )|.{200}"
+
 # One hash in four sorts below this, so a section has four paragraphs on average.
 _SECTION_END = "4"
 
@@ -25,11 +28,17 @@ def merkle_tree(text: Column | str) -> Column:
     """The tree of a whole text, as a struct of ``root`` and ``sections``. A null text is empty.
 
     A section has a ``hash``, the number of its ``first`` paragraph, from 0, and ``leaves``. A leaf has a
-    ``hash`` and a ``length``: the paragraph's code points plus one for its end. Hashes are SHA-256 in hex.
+    ``hash``, a ``length``, which is the paragraph's code points plus one for its end, and ``phrases``, each with
+    a hash and a length too. Hashes are SHA-256 in hex, but those of phrases have 64 bits.
     """
 
+    def phrase(content: Column) -> Column:
+        return F.struct(F.xxhash64(content).alias("hash"), F.length(content).alias("length"))
+
     def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), (F.length(paragraph) + 1).alias("length"))
+        phrases = F.transform(F.regexp_extract_all(F.concat(paragraph, F.lit("\n")), F.lit(PHRASE), 0), phrase)
+        length = F.length(paragraph) + 1
+        return F.struct(_hash("paragraph", paragraph).alias("hash"), length.alias("length"), phrases.alias("phrases"))
 
     def sections(paragraphs: Column) -> Column:
         return let(F.transform(paragraphs, leaf), lambda leaves: _sections(paragraphs, leaves))
@@ -51,24 +60,53 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share, from 0 to 1, of two trees' distinct paragraphs that both hold, weighted by length."""
+    """The share, from 0 to 1, of two trees' code points that lie in phrases which both hold. Repeats each count."""
+
+    def phrases(of: Column, side: int) -> Column:
+        found = F.flatten(F.flatten(of["sections"]["leaves"])["phrases"])
+        return F.transform(found, lambda phrase: phrase.withField("side", F.lit(side)))
+
+    def shared(both: Column) -> Column:
+        def ends_run(at: Column) -> Column:
+            return ~both[at].eqNullSafe(F.get(both, at + 1))
 
-    def leaves(of: Column) -> Column:
-        # Set functions hash strings, but would compare structs pair by pair.
-        found = F.flatten(of["sections"]["leaves"])
-        return F.array_distinct(F.transform(found, lambda leaf: F.concat(leaf["hash"], leaf["length"].cast("string"))))
+        def matched(ends: Column) -> Column:
+            # Where one side's run of a phrase is followed by the other's, the shorter run is matched.
+            def weight(last: Column, number: Column) -> Column:
+                runs = last - F.coalesce(F.get(ends, number - 1), F.lit(-1)), F.get(ends, number + 1) - last
+                goes_on = both[last]["hash"] == F.get(both, last + 1)["hash"]
+                return F.when(goes_on, F.least(*runs).cast("bigint") * both[last]["length"]).otherwise(0)
 
-    def weight(found: Column) -> Column:
-        lengths = F.transform(found, lambda leaf: F.substr(leaf, F.lit(_HASH_DIGITS + 1)).cast("bigint"))
-        return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
+            return _total(F.transform(ends, weight))
 
-    def shared(ours: Column, theirs: Column) -> Column:
-        return 2 * weight(F.array_intersect(ours, theirs)) / (weight(ours) + weight(theirs))
+        return 2 * let(F.filter(indices(F.size(both)), ends_run), matched) / _total(both["length"])
 
-    overlap = let(leaves(tree), lambda ours: let(leaves(other), lambda theirs: shared(ours, theirs)))
+    overlap = let(F.sort_array(F.concat(phrases(tree, 0), phrases(other, 1))), shared)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(overlap)
 
 
+def first_edit(tree: Column, other: Column) -> Column:
+    """Where two texts first differ, or null if they are equal. Only the first differing branch is opened.
+
+    Gives a struct of the ``section`` and the ``paragraph``, from 0, and the ``start`` of the phrase in code points.
+    """
+
+    def in_section(section: Column) -> Column:
+        ours, theirs = (F.get(side["sections"], section)["leaves"] for side in (tree, other))
+
+        def in_paragraph(step: Column) -> Column:
+            own_phrases, other_phrases = (F.get(leaves, step)["phrases"] for leaves in (ours, theirs))
+            equal_phrases = F.slice(own_phrases, 1, _equal_branches(own_phrases, other_phrases))
+            paragraph = F.size(F.flatten(F.slice(tree["sections"], 1, section)["leaves"])) + step
+            before = _total(F.slice(F.flatten(tree["sections"]["leaves"]), 1, paragraph)["length"])
+            start = before + F.coalesce(_total(equal_phrases["length"]), F.lit(0))
+            return F.struct(section.alias("section"), paragraph.alias("paragraph"), start.alias("start"))
+
+        return let(_equal_branches(ours, theirs), in_paragraph)
+
+    return F.when(tree["root"] != other["root"], let(_equal_branches(tree["sections"], other["sections"]), in_section))
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two results of :func:`fingerprint_documents` by ``doc_id``, without their texts.
 
@@ -100,6 +138,16 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.select("doc_id", "change", "section", "paragraph").distinct()
 
 
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
+
+
+def _equal_branches(ours: Column, theirs: Column) -> Column:
+    """How many branches at the start of two lists have equal hashes. A missing list has none."""
+    are_equal = F.zip_with(ours["hash"], theirs["hash"], lambda one, other: one.eqNullSafe(other))
+    return F.coalesce(F.array_position(F.concat(are_equal, F.lit([False])), False).cast("int") - 1, F.lit(0))
+
+
 def _hash(level: str, content: Column) -> Column:
     """Naming the level keeps a paragraph that spells out some hashes from passing for their section."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)

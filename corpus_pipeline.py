@@ -21,18 +21,30 @@ from textlens.session import session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labels, finds toxic. Null texts stay."""
+    """Drop the documents that a model, trained on the folder's labels, finds toxic.
+
+    Null and empty texts stay, long ones are scored whole, and a score on the threshold is toxic. Repeated rows
+    and null ids are judged like any other. Other columns pass through, and an empty table stays empty.
+    """
     model = ToxicityModel.fit(docs, training_labels(spark, sf_dir))
     return model.score(docs.select(whole_row(), "text")).where(F.col("predicted") == 0).select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule for prose. Null and empty texts are too short."""
+    """Drop the documents that break a rule for prose.
+
+    Null and empty texts are too short, and long ones are measured whole. Repeated rows and null ids are judged
+    like any other. Other columns pass through, and an empty table stays empty.
+    """
     return quality.apply_quality_rules(docs.select(whole_row(), "text")).where("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document that loses its last word goes with it."""
+    """Remove repeated lines and update ``n_chars``. A document that loses its last word goes with it.
+
+    Null and empty texts stay, and long ones are compared whole. The lowest id keeps a line, null being lowest, and
+    rows with equal id and text fare alike. Other columns pass through, and an empty table stays empty.
+    """
     without_text = whole_row().withField("text", F.lit("")).alias("row")
     cleaned = line_dedup.dedup_lines(docs.select(without_text, "doc_id", "text"))
     is_emptied = (F.col("n_exact_repeats") + F.col("n_near_repeats") > 0) & ~F.col("text").rlike(WORD)
@@ -41,12 +53,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of documents that share four fifths of their five-word shingles."""
+    """Keep the first of every group of documents that share four fifths of their five-word shingles.
+
+    Null and blank texts belong to no group, and long ones are read whole. A repeated row stays once, and a null id
+    is first only if its group has no other. Other columns pass through, and an empty table stays empty.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its ids, as little-endian 32-bit integers, and its place in a sequence."""
+    """One row per piece of a document: its ids, as little-endian 32-bit integers, and its place in a sequence.
+
+    A null or empty text is one piece of just the end id, and a long one is cut into several. Repeated rows and
+    rows with a null id are each packed. Other columns are left out, and an empty table gives no rows.
+    """
     return packing.pack_pieces(training_pieces(docs))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.frames import frame_of
 from tests.odd_tables import page
+from textlens.functions.brackets import resolve_shallow_brackets
 from textlens.functions.wikitext import plain_text
 from textlens.operators import wiki
 from textlens.plans.corpus import answer_requests
@@ -65,6 +66,36 @@ def test_deep_nesting_takes_linear_time(spark, opener, closer, left):
     assert time.monotonic() - started < 5
 
 
+def test_only_deep_or_odd_nesting_is_left_to_python(spark):
+    shallow = ["plain", None, "{{a|{{b}} {c}}} {| {| d |} |} [[e|f]] [[File:g|[[h]]]]", "{{ open [[ open [[closed]]"]
+    odd = ["{{a" * 11 + "}}" * 11, "{{{a}}}", "[[a|[[b]]]]"]
+    pages = frame_of(spark, zip(shallow + odd), "markup string")
+    pending = pages.select(resolve_shallow_brackets(F.col("markup"))["is_pending"]).collect()
+    assert [row[0] for row in pending] == [False] * len(shallow) + [True] * len(odd)
+
+
+def test_random_nests_of_brackets_match_brute_force(spark):
+    rng = random.Random(1)
+
+    def nest(depth):
+        opener, closer = rng.choice([("{{", "}}"), ("{|", "|}"), ("[[", "]]"), ("[[Image:", "]]"), ("", "")])
+        parts = (nest(depth - 1) if depth and rng.random() < 0.4 else rng.choice("aaaab ||{}[]") for _ in range(3))
+        return opener + "".join(parts) + closer
+
+    sources = [nest(12) + nest(2) for _ in range(5_000)]
+    for source, text in zip(sources, rendered(spark, sources)):
+        assert text == brute_force.plain_text(source), source
+
+
+def test_a_tie_reads_only_its_own_files_again(spark, tmp_path, monkeypatch):
+    for name, xml in {"a": page(1, 2, "one form"), "b": page(1, 2, "other form"), "c": page(2, 1, "untied")}.items():
+        (tmp_path / f"{name}.xml").write_text(xml)
+    fetch = wiki._with_xml
+    monkeypatch.setattr(wiki, "_with_xml", lambda *given: (tmp_path / "c.xml").unlink() or fetch(*given))
+    articles = wiki.articles(read_page_blocks(spark, str(tmp_path)))
+    assert sorted(row.text for row in articles.collect()) == ["other form", "untied"]
+
+
 def test_file_names_that_look_like_numbers(spark, tmp_path):
     names = ["001", "01", "20240301"]
     chunks = frame_of(spark, [(n, name, page(n, 1, "x")) for n, name in enumerate(names)], SCHEMAS["wiki_dump"])

@@ -1,6 +1,7 @@
-"""The nested brackets of wiki markup, paired with a stack in one pass.
+"""The nested brackets of wiki markup.
 
-Regular expressions would need one pass over a page for each level of nesting. In a run of opening
+Ordinary pages are resolved by regular expressions inside Spark. These reach a fixed depth, so a page that is
+nested deeper, or oddly, is left to a stack in Python, which pairs any nesting in one pass. In a run of opening
 brackets, the last two are the innermost opener. Brackets without a partner stay as they are.
 """
 
@@ -9,11 +10,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textlens.functions.binding import let
+
 # In each of these, the group is a run of openers.
 _TEMPLATE_MARKS = re.compile(r"(\{\{+)|\}\}")
 _TABLE_MARKS = re.compile(r"(\{\|)|\|\}")
@@ -22,17 +27,67 @@ _LINK_MARKS = re.compile(r"(\[\[+)|\]\]|\|")
 _HIDDEN_LINK = re.compile("(?ai)(?:file|image|category):")
 _HEAD_LENGTH = len("category:")
 
+_SHALLOW_DEPTH = 10
+
 Stretch = tuple[int, int]
 
 
+def _pair(opener: str, plain: str, closer: str, depth: int = _SHALLOW_DEPTH) -> str:
+    """A pattern for a pair of brackets with all that it holds. It never backtracks, so matching is linear."""
+    inner = f"|{_pair(opener, plain, closer, depth - 1)}" if depth > 1 else ""
+    return f"{opener}(?:{plain}{inner})*+{closer}"
+
+
+_IN_LINK = r"[^\[\]]++|\[(?!\[)|\](?!\])"
+_HIDDEN_CONTENT = "(?i:file|image|category):(?:" + _IN_LINK + "|" + _pair(r"\[\[", _IN_LINK, r"\]\]") + ")*+"
+_LINK_PART = r"(?:[^\[\]|]++|\[(?!\[)|\](?!\]))*+"
+
+# For each kind of bracket: its opener, its closer, the pattern of a pair, and what a pair gives way to.
+_SHALLOW_KINDS = (
+    ("{{", "}}", _pair(r"\{\{", r"[^{}]++|\{(?!\{)|\}(?!\})", r"\}\}"), ""),
+    ("{|", "|}", _pair(r"\{\|", r"[^{|]++|\{(?!\|)|\|(?!\})", r"\|\}"), ""),
+    ("[[", "]]", rf"\[\[(?:{_HIDDEN_CONTENT}|(?:{_LINK_PART}\|)*+({_LINK_PART}))\]\]", "$1"),
+)
+
+
 def resolve_brackets(markup: Column) -> Column:
     """Remove templates, then tables, then media and category links. Other links give way to their labels."""
 
     @F.arrow_udf("string")
-    def resolve(pages: pa.Array) -> pa.Array:
-        return pa.array((page and _resolve(page) for page in pages.to_pylist()), pa.string())
+    def finish(pages: pa.Array) -> pa.Array:
+        is_pending, texts = pages.field("is_pending"), pages.field("text")
+        resolved = pa.array(map(_resolve, texts.filter(is_pending).to_pylist()), pa.string())
+        return pc.replace_with_mask(texts, is_pending, resolved)
+
+    return finish(resolve_shallow_brackets(markup))
+
+
+def resolve_shallow_brackets(markup: Column) -> Column:
+    """A struct of the resolved ``text``, or of the markup unchanged if it ``is_pending`` and needs the stack."""
+
+    def begin(original: Column) -> Column:
+        return F.struct(F.lit(False).alias("is_pending"), original.alias("text"), original.alias("original"))
+
+    def resolve_kind(page: Column, kind: tuple[str, str, str, str]) -> Column:
+        opener, closer, pattern, replacement = kind
+
+        def judge(state: Column) -> Column:
+            text, rest = state["text"], state["rest"]
+            is_odd = text.contains(opener[0] + opener) | (rest.contains(opener) & rest.contains(closer))
+            is_pending = state["is_pending"] | F.coalesce(is_odd, F.lit(False))
+            return F.struct(is_pending.alias("is_pending"), rest.alias("text"), state["original"].alias("original"))
+
+        def replace(state: Column) -> Column:
+            return state.withField("rest", F.regexp_replace(state["text"], pattern, replacement))
+
+        return let(let(page, replace), judge)
+
+    def end(state: Column) -> Column:
+        text = F.when(state["is_pending"], state["original"]).otherwise(state["text"])
+        return F.struct(state["is_pending"].alias("is_pending"), text.alias("text"))
 
-    return resolve(markup)
+    # The steps are chained and not nested, as Spark cannot pass nested lambdas' results to Python.
+    return let(reduce(resolve_kind, _SHALLOW_KINDS, let(markup, begin)), end)
 
 
 def _resolve(text: str) -> str:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from textlens.functions.binding import let
 from textlens.functions.text import WHITE_SPACE
 from textlens.functions.wikitext import plain_text
+from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import top_n
-from textlens.runtime import broadcast_if_small, checkpoint, materialize
+from textlens.runtime import checkpoint, materialize
 
 ARTICLE = "article"
 CORRUPT = "corrupt"
 REDIRECT = "redirect"
 
-# The ids, hash and flags of one version of a page.
-_VERSION_BYTES = 96
+# The ids of a page and of the block that counts for it.
+_WINNER_BYTES = 24
+_MOST_NAMED_FILES = 1_000
 
 # Numbers are read as text and checked here, because the XML reader accepts forms such as "1,000".
 _PAGE_SCHEMA = (
@@ -126,9 +128,10 @@ def page_states(pages: DataFrame, *columns: str, content: Callable[[], Column] =
 def parse_dump(
     blocks: DataFrame, *, keep_xml: bool = False, content: Callable[[], Column] = article_text
 ) -> ParsedDump:
-    """Parse and render every block once, and choose among revisions as :func:`newest_revisions` does.
+    """Parse every ``dump_file, page_xml`` block once, and choose among revisions as :func:`newest_revisions` does.
 
-    The choice shuffles only ids and hashes, and the few superseded blocks are then filtered out in place.
+    The choice shuffles only ids and hashes, and the few superseded blocks are then filtered out in place. Only
+    where one revision comes in several forms is XML read again, from the files that hold these.
 
     :param keep_xml: keep the ``page_xml`` of sound pages too; otherwise it is null.
     :param content: what to make of each page's markup.
@@ -136,27 +139,42 @@ def parse_dump(
     origin, is_corrupt = blocks.drop("page_xml").columns, F.col("verdict") == CORRUPT
     kept = {"page_xml": F.when(is_corrupt | keep_xml, F.col("page_xml")), "_block": F.monotonically_increasing_id()}
     states = materialize(page_states(parse_pages(blocks), *origin, content=content).withColumns(kept))
-    sound = states.where(~is_corrupt).drop(*origin)
-    superseded = checkpoint(sound.select("_block").join(_newest_blocks(sound, blocks), "_block", "left_anti"))
-    pages = sound.join(broadcast_if_small(superseded), "_block", "left_anti").drop("_block")
+    sound = states.where(~is_corrupt)
+
+    contested = checkpoint(_contested_pages(sound))
+    count, ties = contested.agg(F.count("*"), F.count_if("is_tied")).first()
+    winners = contested.where(~F.col("is_tied")).select("page_id", "_winner")
+    if ties:
+        rivals = sound.join(contested.where("is_tied"), ["page_id", "revision_id"], "semi")
+        settled = newest_revisions(rivals if keep_xml else _with_xml(rivals, blocks))
+        winners = checkpoint(winners.union(settled.select("page_id", "_block")))
+    judged = lookup_join(sound, winners, "page_id", "left", max_bytes=count * _WINNER_BYTES)
+    pages = judged.where(F.coalesce("_winner", "_block") == F.col("_block")).drop(*origin, "_block", "_winner")
     return ParsedDump(pages, states.where(is_corrupt).select(blocks.columns))
 
 
-def _newest_blocks(states: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``_block`` that counts for each page. XML is fetched only where one revision comes in several forms."""
-    versions = states.groupBy("page_id", "revision_id", "xml_hash").agg(F.min("_block").alias("_block"))
-    page = Window.partitionBy("page_id")
-    newest = checkpoint(
-        versions.withColumn("age", F.rank().over(page.orderBy(F.desc("revision_id"))))
-        .where(F.col("age") == 1)
-        .withColumn("is_tied", F.count("*").over(page) > 1)
+def _contested_pages(states: DataFrame) -> DataFrame:
+    """The pages of several blocks: their newest ``revision_id``, a block of it, and whether its blocks differ."""
+    newest = F.max(F.struct("revision_id", "xml_hash", "_block"))
+    least_hash = F.min(F.struct(F.bitwise_not("revision_id"), "xml_hash"))["xml_hash"]
+    by_page = states.groupBy("page_id").agg(
+        F.count("*").alias("blocks"),
+        newest["revision_id"].alias("revision_id"),
+        newest["_block"].alias("_winner"),
+        (newest["xml_hash"] != least_hash).alias("is_tied"),
     )
-    tied = newest.where("is_tied")
-    if not (ties := tied.count()):
-        return newest.select("_block")
-    hashed = blocks.select("page_xml", F.md5("page_xml").alias("xml_hash"))
-    winners = newest_revisions(hashed.join(broadcast_if_small(tied, max_bytes=ties * _VERSION_BYTES), "xml_hash"))
-    return newest.where(~F.col("is_tied")).select("_block").union(winners.select("_block"))
+    return by_page.where(F.col("blocks") > 1).drop("blocks")
+
+
+def _with_xml(rivals: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Fetch the ``page_xml`` of each form of some revisions, from only the files that hold them."""
+    forms = rivals.groupBy("page_id", "revision_id", "xml_hash").agg(
+        F.min("_block").alias("_block"), F.min("dump_file").alias("source")
+    )
+    forms = checkpoint(forms)
+    files = forms.select("source").distinct().limit(_MOST_NAMED_FILES + 1).toArrow()["source"].to_pylist()
+    reread = blocks.where(F.col("dump_file").isin(files)) if len(files) <= _MOST_NAMED_FILES else blocks
+    return lookup_join(reread.select("page_xml", F.md5("page_xml").alias("xml_hash")), forms, "xml_hash")
 
 
 def as_articles(states: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -112,3 +113,41 @@ def test_coherence(run, expected):
         np.testing.assert_allclose(weights, [row[3] for row in m.best_terms(m.v[:, concept])], atol=1e-5)
         scores = [score(*pair) for pair in combinations(terms, 2)]
         assert_same_rows([[coherence]], [[np.mean(scores) if scores else None]])
+
+
+def test_the_model_of_the_whole_vocabulary_equals_dense_algebra(run, expected):
+    m = brute_force.Matrix(expected.doc_terms, size=None)
+    rows = [(term_id, m.terms[term_id], row, np.linalg.norm(row)) for term_id, row in enumerate(m.v * m.sigmas)]
+    assert_same_rows(run(concepts.whole_vocabulary_svd), rows, 1e-4)
+
+
+def test_retrieval_equals_ranking_every_test_document(run, expected):
+    def unit(vectors):
+        lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+        return vectors / np.where(lengths < 1e-6, np.inf, lengths)
+
+    m, rows = expected.corpus, []
+    u, sigmas, _ = np.linalg.svd(m.a, full_matrices=False)
+    topic, side = (np.array([of(doc) for doc in m.docs]) for of in (expected.topics.get, expected.topic_side))
+    for k in (0, 10, 25, 50, 100, 200):
+        points = unit((u * sigmas)[:, :k] if k else m.a)
+        for name in set(topic[side == "train"]) & set(topic[side == "test"]):
+            scores = (points[side == "test"] @ unit(points[(side == "train") & (topic == name)].mean(axis=0))).round(6)
+            is_relevant = topic[side == "test"] == name
+            precision = np.mean([is_relevant[scores >= score].mean() for score in scores[is_relevant]])
+            rows.append((k, name, is_relevant.sum(), precision))
+    assert_same_rows(run(concepts.evaluate_retrieval), rows, 1e-6)
+
+
+def test_summaries_equal_scoring_every_sentence(run, expected):
+    m, rows = expected.corpus, []
+    texts = {doc.doc_id: doc.text for doc in expected.table("corpus_docs")}
+    for doc, direction in zip(*m.doc_units):
+        candidates = {}
+        for number, _, sentence, _ in brute_force.readable_sentences(texts[doc], expected.abbreviations):
+            embedding = m.embed(m.weigh(Counter(expected.terms(sentence))))
+            if (length := np.linalg.norm(embedding)) >= 1e-6:
+                candidates.setdefault(sentence, (number, sentence, embedding @ direction / length))
+        best = sorted(candidates.values(), key=lambda row: (-round(row[2], 6), row[0]))[:3]
+        rows += [(doc, rank, *row) for rank, row in enumerate(best, start=1)]
+    assert_same_rows(run(concepts.summarize_documents), rows, 1e-7)

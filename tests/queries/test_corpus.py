@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 from tests import brute_force
@@ -162,3 +162,36 @@ def test_context_matrix_follows_from_the_tagged_lemmas(run, expected):
         lists = (None, None) if row is None else (list(row), list(row.values()))
         rows.append((doc.doc_id, doc.title, terms[doc.doc_id], changed, *lists))
     assert_same_rows(run(corpus.context_term_matrix), rows)
+
+
+def test_abbreviations(run, expected):
+    assert_same_rows(run(corpus.learn_abbreviations), [(word, *row) for word, row in expected.abbreviations.items()])
+
+
+def test_readable_sentences(run, expected):
+    docs, known = expected.table("corpus_docs"), expected.abbreviations
+    rows = [(doc.doc_id, *row) for doc in docs for row in brute_force.readable_sentences(doc.text, known)]
+    assert_same_rows(run(corpus.split_sentences), rows)
+
+
+def test_guessed_lemmas_cover_every_word_and_beat_changing_nothing(run, expected):
+    def as_word(token):
+        return (token[:-2] if token.endswith(("'s", "’s")) else token).lower()
+
+    counts = Counter(as_word(token) for doc in expected.table("corpus_docs") for token in brute_force.tokens(doc.text))
+    listed = {form: lemma.lower() for form, lemma in expected.lemma_of.items() if form and form == form.lower()}
+    opinions = defaultdict(Counter)
+    for tag in expected.table("token_tags"):
+        if tag.token and tag.lemma is not None:
+            opinions[as_word(tag.token)][tag.lemma.lower()] += 1
+    tagged = {word: min(votes, key=lambda lemma: (-votes[lemma], lemma)) for word, votes in opinions.items()}
+    rows = [(word, brute_force.side(lemma), counts[word], lemma) for word, lemma in listed.items()]
+    rows += [(word, "unlisted", count, tagged.get(word)) for word, count in counts.items() if word not in listed]
+
+    found = run(corpus.guess_lemmas)
+    assert_same_rows([row[:4] for row in found], [row for row in rows if row[0].isalpha()])
+    assert all(predicted and predicted == predicted.lower() for *_, predicted in found)
+    for name, least in (("test", 0.9), ("unlisted", 0.95)):
+        judged = [(word, lemma, predicted) for word, side, _, lemma, predicted in found if side == name and lemma]
+        right, unchanged = (sum(row[column] == row[1] for row in judged) for column in (2, 0))
+        assert not judged or right >= least * len(judged) and right > unchanged

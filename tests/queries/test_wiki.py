@@ -116,3 +116,25 @@ def test_refreshed_index_equals_folding_in_every_article(run, expected):
         if len(terms := expected.terms(article[2])) > 1:
             rows.append((doc, *article[:2], expected.articles.get(doc) != article, m.embed(m.weigh(Counter(terms)))))
     assert_same_rows(run(wiki.refresh_wiki_index), rows, 1e-6)
+
+
+def test_redirects_equal_a_plain_walk(run, expected):
+    current = brute_force.newest(expected.pages).values()
+    pages = [(p.page_id, p.title, brute_force.verdict(p), brute_force.redirect_target(p)) for p in current]
+    assert_same_rows(run(wiki.resolve_redirects), brute_force.walk(pages))
+
+
+def test_drift_equals_dense_algebra(run, expected):
+    old, new = expected.wiki, expected.article_matrix(expected.edited_articles)
+    is_old = np.array([term in old.term_id for term in new.terms], bool)
+    cosines = np.abs(new.v[is_old].T @ old.v[[old.term_id[term] for term in new.terms if term in old.term_id]])
+    found = np.array(sorted(run(wiki.concept_drift)), float).reshape(-1, 6)
+    assert_same_rows(found[:, :2].tolist(), [(float(n), sigma) for n, sigma in enumerate(new.sigmas)], 1e-6)
+
+    # Concepts of one singular value may be any rotation of each other, so only their sums are fixed.
+    ties, old_ties = (np.isclose(model.sigmas[:, None], model.sigmas) for model in (new, old))
+    np.testing.assert_allclose(ties @ found[:, 4], ties @ np.sum(cosines**2, axis=1), atol=1e-6)
+    np.testing.assert_allclose(ties @ found[:, 5], ties @ np.sum(new.v[~is_old] ** 2, axis=0), atol=1e-6)
+    for row, own, tied in zip(found, cosines, ties):
+        if tied.sum() == 1 and own.max(initial=0) > 1e-4 and old_ties[own.argmax()].sum() == 1:
+            np.testing.assert_allclose(row[2:4], [own.argmax(), own.max()], atol=1e-6)

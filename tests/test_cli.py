@@ -6,7 +6,9 @@ from tests.frames import frame_of
 from tests.odd_tables import page
 from textlens.cli import main
 from textlens.operators.lsa import ConceptModel
+from textlens.operators.search import DOCUMENT_DIRECTIONS
 from textlens.plans.page_table import PageTable
+from textlens.plans.serving import index_model, open_model
 from textlens.sources.store import Store
 from textlens.sources.tables import SCHEMAS
 
@@ -89,3 +91,28 @@ def test_an_index_follows_edits(spark, dump, tmp_path):
     edits = [(1, None, page(0, 2, "")), (2, None, page(9, 1, "Mice chase dogs.", "Mouse"))]
     main(["refresh-index", index, parquet(spark, tmp_path / "edits", edits, "page_edits")])
     assert {row.title for row in ConceptModel.load(spark, index).documents.collect()} == {"Tree", "Cat", "Dog", "Mouse"}
+
+
+def test_an_indexed_model_answers_for_redirects_and_drops_stale_indexes(spark, dump, tmp_path):
+    model, redirects, output = (str(tmp_path / name) for name in ("model", "redirects", "answers"))
+    with open(dump, "a") as file:
+        file.write(page(7, 1, "#REDIRECT [[Hound]]", "Puppy") + page(8, 1, "#REDIRECT [[Dog]]", "Hound"))
+    main(["wiki-lsa", dump, model, "--concepts", "2"])
+    main(["wiki-redirects", dump, redirects])
+    assert list(index_model(spark, model, spaces=[DOCUMENT_DIRECTIONS]).indexes) == [DOCUMENT_DIRECTIONS]
+    requests = parquet(spark, tmp_path / "requests", [(1, "similar_docs", "Puppy", None)], "saved_probes")
+    main(["search", model, requests, output, "--redirects", redirects])
+    best = Store(spark, output).read("answers").where("rank <= 2").collect()
+    assert {(row.source_id, row.name) for row in best} == {(3, "Cat"), (3, "Dog")}
+
+    ConceptModel.load(spark, model).save(model)
+    assert open_model(spark, model).indexes == {}
+
+
+def test_from_documents_to_keyword_answers(spark, tmp_path):
+    rows = [(n, title, text, None) for n, (title, text) in enumerate(ARTICLES.items())]
+    index, output = str(tmp_path / "index"), str(tmp_path / "answers")
+    main(["index-keywords", parquet(spark, tmp_path / "documents", rows, "corpus_docs"), index])
+    requests = parquet(spark, tmp_path / "requests", [(1, "docs_for_query", None, ["dog", "cat"])], "saved_probes")
+    main(["search-keywords", index, requests, output])
+    assert sorted(row[1:4] for row in Store(spark, output).read("answers").collect()) == [(1, 3, 2), (2, 2, 1)]

@@ -68,7 +68,7 @@ def test_a_contest_goes_by_wins_then_by_chance_then_by_order():
 
 def test_close_relatives_share_a_family_and_are_told_apart_within_it(spark, model):
     assert [contest.classes for contest in model.languages] == [["far"], ["north", "south", "west"]]
-    assert [len(contest.normals) for contest in (model.families, *model.languages)] == [1, 0, 3]
+    assert [len(contest.normals) for contest in (model.families, *model.languages)] == [2, 0, 3]
     predicted = model.predict(frame_of(spark, texts_in(SYLLABLES, range(100, 125)), LABELLED)).collect()
     assert all(row.lang_pred == row.lang and row.score > 0.5 for row in predicted)
 
@@ -115,5 +115,8 @@ def test_query_is_accurate_on_held_out_documents_and_never_sees_their_labels(spa
     pq.write_table(table.drop_columns("lang").append_column("lang", hidden), tmp_path / "documents.parquet")
     rows = queries.identify_languages(spark, str(tmp_path)).collect()
     assert len(rows) == len(truth) and {row.doc_id for row in rows if row.held_out} == held_out
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.95
+    wordless = {row["doc_id"] for row in table.to_pylist() if not any(map(str.isalpha, row["text"] or ""))}
+    assert {row.doc_id for row in rows if row.lang_pred == "und"} == wordless
+    judged = [row for row in rows if row.doc_id in held_out - wordless and truth[row.doc_id]]
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in judged]) >= 0.95
     assert all(row.lang_pred != "hidden" for row in rows)

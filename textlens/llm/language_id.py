@@ -1,8 +1,9 @@
 """The language of a text, found in two steps: first its family, then the language within that family.
 
-Both steps are contests of one-versus-one linear support vector machines on character n-grams. The machines
-within a family see only its languages, so they spend their weights on the little that sets close relatives
-apart. Every machine is trained in a task of its own, and a text meets only those of one family.
+Both steps use linear support vector machines on character n-grams. Each family has one against all the rest.
+Within a family every pair of languages has one, which sees only these two and so spends its weights on the little
+that sets close relatives apart. Every machine is trained in a task of its own, and a text meets the pairs of only
+one family.
 """
 
 from __future__ import annotations
@@ -74,11 +75,24 @@ class Contest:
         return winners, chances[winners, np.arange(len(winners))]
 
 
+@dataclass(frozen=True)
+class OneAgainstRest:
+    """Chooses among ``classes``, with one row of ``normals`` for each. A lone class needs none."""
+
+    classes: Sequence[str]
+    normals: np.ndarray
+
+    def decide(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the class with the widest margin for each vector, and its chance. Ties go to the first."""
+        margins = np.array([vectors.times(normal) for normal in self.normals] or [np.ones(len(vectors.sizes))])
+        return margins.argmax(axis=0), (1 + margins.max(axis=0).clip(-1, 1)) / 2
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A contest among ``families``, and for each of them, in the same order, one among its ``languages``."""
+    """The choice among ``families``, and for each of them, in the same order, a contest among its ``languages``."""
 
-    families: Contest
+    families: OneAgainstRest
     languages: Sequence[Contest]
 
     @classmethod
@@ -98,14 +112,17 @@ class LanguageModel:
         """
         with workspace(documents.sparkSession, "languages") as stage:
             examples = stage(_draw_examples(documents, texts_per_language))
-            members = _group_into_families(_mean_vectors(examples), families)
-            contests = [members, *({language: [language] for language in found} for found in members.values())]
-            duels = [pair for contest in contests for pair in combinations(contest.values(), 2)]
+            means = _mean_vectors(examples)
+            members = _group_into_families(means, families)
+            contests = [
+                [(own, sorted(means.keys() - own)) for own in members.values() if len(members) > 1],
+                *([([one], [other]) for one, other in combinations(own, 2)] for own in members.values()),
+            ]
+            duels = [duel for contest in contests for duel in contest]
             _require_room(len(duels))
             normals = _train_machines(examples, duels, texts_per_language, cost)
-        ends = np.cumsum([len(contest) * (len(contest) - 1) // 2 for contest in contests])
-        first, *others = map(Contest, map(list, contests), np.split(normals, ends[:-1]))
-        return cls(first, others)
+        of_families, *of_pairs = np.split(normals, np.cumsum([len(contest) for contest in contests])[:-1])
+        return cls(OneAgainstRest(list(members), of_families), list(map(Contest, members.values(), of_pairs)))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``family``, ``lang_pred`` and a ``score`` from 0 to 1, which depend on the whole ``text`` alone.
@@ -122,7 +139,7 @@ class LanguageModel:
 
 def _predictor(contests: Sequence[tuple[Sequence[str], np.ndarray]]) -> Callable[[pa.Array], pa.Array]:
     counter = NgramCounter()
-    among_families, *within_family = (Contest(*contest) for contest in contests)
+    among_families, within_family = OneAgainstRest(*contests[0]), [Contest(*contest) for contest in contests[1:]]
 
     def predict(texts: pa.Array) -> pa.Array:
         vectors = counter.vectors(texts)

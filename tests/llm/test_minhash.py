@@ -57,7 +57,7 @@ def test_equals_comparing_all_pairs(spark, method):
     assert_same_rows(results, comparing_all_pairs(rows, method.shingle_words))
 
 
-def test_one_of_each_group_stays_and_the_threshold_is_exact(spark):
+def test_one_of_each_group_stays_and_the_threshold_is_exact(spark, either_route):
     def counted(name, words):
         return " ".join(f"{name}{n}" for n in range(words))
 

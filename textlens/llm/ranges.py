@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.binding import let
 from textlens.llm.columns import constant_array
-from textlens.llm.staging import shuffle_partitions
+from textlens.runtime import shuffle_partitions
 
 # Ranges reach their partitions by hash, which is even only if each partition gets several.
 _RANGES_PER_PARTITION = 8

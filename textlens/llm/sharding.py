@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.columns import constant_array, doc_id, whole_text
-from textlens.llm.staging import Stage, shuffle_partitions, stored, workspace
-from textlens.runtime import splittable
+from textlens.llm.staging import Stage, stored, workspace
+from textlens.runtime import shuffle_partitions, splittable
 
 _CELLS_PER_SHARD = 256
 _LOTS_PER_GAIN = 4096

@@ -21,11 +21,6 @@ _WHILE_WRITING = {
 }
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions, which is how a deployment says how large its data is."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once, into a table that lasts as long as the application."""
     return _write_and_read(frame, f"{scratch_folder(frame.sparkSession, purpose)}/table")

@@ -117,7 +117,8 @@ def test_coherence(run, expected):
 
 def test_the_model_of_the_whole_vocabulary_equals_dense_algebra(run, expected):
     m = brute_force.Matrix(expected.doc_terms, size=None)
-    rows = [(term_id, m.terms[term_id], row, np.linalg.norm(row)) for term_id, row in enumerate(m.v * m.sigmas)]
+    embeddings = (m.v * m.sigmas)[:, :20]
+    rows = [(term_id, m.terms[term_id], row, np.linalg.norm(row)) for term_id, row in enumerate(embeddings)]
     assert_same_rows(run(concepts.whole_vocabulary_svd), rows, 1e-4)
 
 

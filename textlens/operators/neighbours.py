@@ -39,7 +39,7 @@ SHELF_ROWS = 8_192
 RECALL = 0.97
 
 # With fewer probes or fewer items than this, scoring all pairs costs less than building an index.
-INDEX_FROM = 8_192
+INDEX_FROM = 32_768
 
 _LEAST_PROBES_PER_TILE = 256
 _PAIRS_AT_ONCE = 8_192
@@ -154,12 +154,12 @@ class VectorIndex:
             scored = self.pairs_scored.value - before
             figures = self.settings | {"cells": len(self._atlas.homes), "share": scored / pairs}
             log.info("a probe visits %(visits)d of %(cells)d cells, which scores %(share).3f of all pairs", figures)
-            return ranking.best(self._rescore(distinct, shortlists, ranking), matching.probe_key(distinct))
+            return ranking.best(self._rescore(shortlists, ranking), matching.probe_key(distinct))
 
         return matching.once_per_vector(checkpoint(probes), search)
 
     def _shortlists(self, probes: DataFrame) -> DataFrame:
-        """Per probe and ``_shelf``, the ids of the ``_candidates`` whose codes score best. No vector is read."""
+        """Each probe with the ``_candidates``, by ``_shelf``, whose codes score best. No item's vector is read."""
         key, shared, scored_pairs = matching.probe_key(probes), self._shared, self.pairs_scored
         visits, n = self.settings["visits"], self.ranking.n
         ranking = replace(self.ranking, n=self.settings["shortlist"])
@@ -180,9 +180,9 @@ class VectorIndex:
         codes = self._items.select(ranking.item_id, F.col("_shelf").alias("_at"), "_home", "_length", "_code", "_shelf")
         scored = self._visit(routes, codes, score, hidden=("_homes", "_home", "_length", "_code"))
         by_shelf = ranking.best(scored, key).groupBy(*key, F.col("_at").alias("_shelf"))
-        return by_shelf.agg(F.collect_list(ranking.item_id).alias("_candidates"))
+        return by_shelf.agg(F.collect_list(ranking.item_id).alias("_candidates")).join(probes, key)
 
-    def _rescore(self, probes: DataFrame, shortlists: DataFrame, ranking: Ranking) -> DataFrame:
+    def _rescore(self, shortlists: DataFrame, ranking: Ranking) -> DataFrame:
         """The true scores of the candidates. A vector travels once to its tile, not once for each pair."""
 
         def score(visitors: pa.Table, items: pa.Table) -> Iterator[pa.Table]:
@@ -197,9 +197,8 @@ class VectorIndex:
                 yield paired(visitors.drop_columns("_candidates"), items, rows, columns, scores)
 
         wanted = shortlists.select(F.explode("_candidates").alias(ranking.item_id))
-        routes = shortlists.join(probes, matching.probe_key(probes))
         items = self._items.select(*self._own_columns, "_shelf")
-        return self._visit(routes, items, score, hidden=("_candidates",), wanted=wanted)
+        return self._visit(shortlists, items, score, hidden=("_candidates",), wanted=wanted)
 
     def _route(self, probes: DataFrame, choose: _Chooser) -> DataFrame:
         """A copy of each probe for every ``_shelf`` on which it chooses cells, with these as ``_homes``."""

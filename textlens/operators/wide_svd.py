@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from typing import NamedTuple
 
@@ -41,8 +41,11 @@ _NOISE = 1e-13
 _OVERSAMPLING = 10
 _MAX_PASSES = 200
 # When the directions reach so many blocks, they are cut back to the best so many.
-_BASIS_BLOCKS, _KEPT_BLOCKS = 4, 2
+_BASIS_BLOCKS, _KEPT_BLOCKS = 3, 2
 _TRIANGLES_PER_TASK = 16
+# A triangle is worth reducing again only under several times its own number of new rows.
+_ROWS_PER_COLUMN = 8
+_ROWS = "term_id int, entries binary"
 
 
 class WideFactors(NamedTuple):
@@ -53,13 +56,20 @@ class WideFactors(NamedTuple):
 
 
 class _Step(NamedTuple):
-    """Eigenvalues, and as mixes of the panel's columns: their vectors, their images, and new directions."""
+    """Eigenvalues, their vectors as mixes of the panel's directions, and fresh ones as mixes of all its columns."""
 
     values: np.ndarray
     best: np.ndarray
-    images: np.ndarray
     fresh: np.ndarray
 
+    def fresh_part(self, rows: np.ndarray) -> np.ndarray:
+        return rows @ self.fresh
+
+    def known_part(self, rows: np.ndarray) -> np.ndarray:
+        """Rows of the next panel, but for the images of the fresh directions."""
+        directions, images = np.hsplit(rows, 2)
+        return np.hstack([directions @ self.best, self.fresh_part(rows), images @ self.best])
+
 
 def wide_svd(matrix: StripedMatrix, k: int, tolerance: float = TOLERANCE) -> WideFactors:
     """The ``k`` leading singular values and vectors, or fewer if the matrix has lower rank."""
@@ -70,19 +80,21 @@ def wide_svd(matrix: StripedMatrix, k: int, tolerance: float = TOLERANCE) -> Wid
     if not matrix.energy:
         return WideFactors(np.zeros(0), terms.withColumn("direction", vectors.constant([])))
 
-    mixed = _random_directions(terms, block)
+    known = fresh = _random_directions(terms, block)
+    fresh_count = block
     with ExitStack() as newest:
         for passes in range(1, _MAX_PASSES + 1):
             # Each panel is removed as soon as the next is written.
             with newest.pop_all():
                 folder = newest.enter_context(filesystem.working_folder(spark, shared_folder(spark), "panel"))
-                _with_images(mixed, matrix).write.parquet(f"{folder}/rows", compression="none")
-            panel = spark.read.schema("term_id int, entries binary").parquet(f"{folder}/rows")
+                _with_images(known, fresh, fresh_count, matrix).write.parquet(f"{folder}/rows", compression="none")
+            panel = spark.read.schema(_ROWS).parquet(f"{folder}/rows")
             step = _next_step(tall_skinny_qr(panel), k, block, tolerance)
             if not step.fresh.size:
                 log.info("decomposed in %d passes", passes)
                 return _factors(panel, step, k)
-            mixed = _mix(panel, step)
+            known, fresh = _map_rows(panel, step.known_part), _map_rows(panel, step.fresh_part)
+            fresh_count = step.fresh.shape[1]
     raise RuntimeError(f"the decomposition did not converge in {_MAX_PASSES} passes")
 
 
@@ -92,8 +104,10 @@ def tall_skinny_qr(rows: DataFrame) -> np.ndarray:
     def triangle_of(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         stack = []
         for batch in batches:
-            stack = [np.linalg.qr(np.vstack([*stack, unpack_rows(batch["entries"])]), mode="r")]
-        return stack[0] if stack else np.zeros((0, 0))
+            stack.append(unpack_rows(batch["entries"]))
+            if sum(map(len, stack)) > _ROWS_PER_COLUMN * stack[0].shape[1]:
+                stack = [np.linalg.qr(np.vstack(stack), mode="r")]
+        return np.linalg.qr(np.vstack(stack), mode="r") if stack else np.zeros((0, 0))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"entries": pack_rows(triangle_of(batches))})
@@ -117,63 +131,52 @@ def _next_step(triangle: np.ndarray, k: int, block: int, tolerance: float) -> _S
     values, mixes = np.linalg.eigh((projected + projected.T) / 2)
     kept = _KEPT_BLOCKS * block if len(values) + block > _BASIS_BLOCKS * block else len(values)
     values, mixes = values[::-1][:kept].clip(min=0), to_frame @ mixes[:, ::-1][:, :kept]
-    best, best_images = np.vstack([mixes, 0 * mixes]), np.vstack([0 * mixes, mixes])
 
     # Scaled so that a residual longer than 1 is too long.
-    residuals = ((best_images - best * values) / (tolerance * values + _NOISE * values[0]))[:, :block]
+    residuals = (np.vstack([-mixes * values, mixes]) / (tolerance * values + _NOISE * values[0]))[:, :block]
     errors = np.linalg.norm(triangle @ residuals, axis=0)
     if (errors[:k] <= 1).all():
-        return _Step(values, best, best_images, residuals[:, :0])
+        return _Step(values, mixes, residuals[:, :0])
     residuals = residuals[:, errors > 1] / errors[errors > 1]
     _, lengths, axes = np.linalg.svd(triangle @ residuals, full_matrices=False)
     is_real = lengths > math.sqrt(RANK_CUT)
-    return _Step(values, best, best_images, residuals @ axes[is_real].T / lengths[is_real])
+    return _Step(values, mixes, residuals @ axes[is_real].T / lengths[is_real])
 
 
 def _random_directions(terms: DataFrame, count: int) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             random = np.random.default_rng(batch["term_id"][0].as_py())
-            entries = pack_rows(random.standard_normal((len(batch), count)))
-            yield pa.record_batch({"term_id": batch["term_id"], "kept": entries, "entries": entries})
+            yield batch.append_column("entries", pack_rows(random.standard_normal((len(batch), count))))
 
-    return terms.mapInArrow(draw, "term_id int, kept binary, entries binary")
+    return terms.mapInArrow(draw, _ROWS)
 
 
-def _mix(panel: DataFrame, step: _Step) -> DataFrame:
-    """All of a step's mixes as ``kept``, and as ``entries`` the fresh ones among them, which have no images yet."""
-    mixes, before, fresh = np.hstack([step.best, step.fresh, step.images]), step.best.shape[1], step.fresh.shape[1]
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_rows(panel: DataFrame, work: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mixed = unpack_rows(batch["entries"]) @ mixes
-            columns = [batch["term_id"], pack_rows(mixed), pack_rows(mixed[:, before : before + fresh])]
-            yield pa.record_batch(columns, ["term_id", "kept", "entries"])
+            yield batch.select(["term_id"]).append_column("entries", pack_rows(work(unpack_rows(batch["entries"]))))
 
-    return panel.mapInArrow(multiply, "term_id int, kept binary, entries binary")
+    return panel.mapInArrow(apply, _ROWS)
 
 
-def _with_images(mixed: DataFrame, matrix: StripedMatrix) -> DataFrame:
-    """The next panel: the kept columns, and the images of the fresh ones, summed over the stripes block by block."""
+def _with_images(known: DataFrame, fresh: DataFrame, fresh_count: int, matrix: StripedMatrix) -> DataFrame:
+    """The next panel: the ``known`` columns, then the images of the ``fresh`` ones, summed block by block."""
     blocks = max(math.ceil(matrix.width / BLOCK_TERMS), 2 * shuffle_partitions(matrix.spark))
     height = math.ceil(matrix.width / blocks)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        term_ids, sides = np.full(height, -1, np.int32), {}
+        images, held = np.zeros((height, fresh_count)), []
         for batch in batches:
-            for name in ("kept", "entries"):
-                rows = batch.filter(batch[name].is_valid())
-                if len(rows):
-                    ids, entries = rows["term_id"].to_numpy(), unpack_rows(rows[name])
-                    term_ids[ids // blocks] = ids
-                    np.add.at(sides.setdefault(name, np.zeros((height, entries.shape[1]))), ids // blocks, entries)
-        entries = np.hstack([sides["kept"], sides["entries"]])
-        yield pa.record_batch({"term_id": term_ids[term_ids >= 0], "entries": pack_rows(entries[term_ids >= 0])})
+            held.append(batch.filter(batch["is_known"]))
+            if len(shares := batch.filter(batch["is_known"].is_null())):
+                np.add.at(images, shares["term_id"].to_numpy() // blocks, unpack_rows(shares["entries"]))
+        for rows in filter(len, held):
+            entries = np.hstack([unpack_rows(rows["entries"]), images[rows["term_id"].to_numpy() // blocks]])
+            yield pa.record_batch({"term_id": rows["term_id"], "entries": pack_rows(entries)})
 
-    # A term of no document gets no share of an image, so every term starts from zeros.
-    zeros = F.lpad(F.lit(b""), F.octet_length("entries"), F.lit(b"\0"))
-    parts = mixed.withColumn("entries", zeros).unionByName(matrix.gram_shares(mixed.drop("kept")), True)
-    return parts.groupBy(F.col("term_id") % blocks).applyInArrow(assemble, "term_id int, entries binary")
+    parts = known.withColumn("is_known", F.lit(True)).unionByName(matrix.gram_shares(fresh), allowMissingColumns=True)
+    return parts.groupBy(F.col("term_id") % blocks).applyInArrow(assemble, _ROWS)
 
 
 def _factors(panel: DataFrame, step: _Step, k: int) -> WideFactors:
@@ -184,9 +187,9 @@ def _factors(panel: DataFrame, step: _Step, k: int) -> WideFactors:
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch["term_id"], from_numpy(unpack_rows(batch["entries"]) @ mixes)], names)
+            mixed = unpack_rows(batch["entries"])[:, : len(mixes)] @ mixes
+            yield pa.record_batch({"term_id": batch["term_id"], "direction": from_numpy(mixed)})
 
-    names = ["term_id", "direction"]
     directions = panel.mapInArrow(multiply, "term_id int, direction array<double>")
     entries = directions.select("term_id", F.posexplode("direction").alias("concept", "entry"))
     largest = F.max_by(F.signum("entry"), F.struct(F.rint(F.abs("entry") * 1e9), -F.col("term_id")))

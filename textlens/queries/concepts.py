@@ -26,9 +26,10 @@ def approx_svd(spark: SparkSession, folder: str) -> DataFrame:
     return ConceptModel.fit(Warehouse(spark, folder).matrix, solver=svd.approximate_svd).concept_directions()
 
 
-def whole_vocabulary_svd(spark: SparkSession, folder: str) -> DataFrame:
-    """The place in concept space of every term of the corpus, from a model without a vocabulary cut."""
-    return ConceptModel.fit_wide(tfidf.fit_matrix(Warehouse(spark, folder).bags("title"), size=None)).term_embeddings()
+def whole_vocabulary_svd(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The place of every term of the corpus among the leading concepts of a model without a vocabulary cut."""
+    matrix = tfidf.fit_matrix(Warehouse(spark, folder).bags("title"), size=None)
+    return ConceptModel.fit_wide(matrix, k).term_embeddings()
 
 
 def update_svd(spark: SparkSession, folder: str, new_from: datetime = NEW_FROM) -> DataFrame:

@@ -35,6 +35,14 @@ SHARED_INPUTS = (
 )
 
 
+class Rows(list):
+    """The rows of a DataFrame as tuples, with its ``dtypes``."""
+
+    def __init__(self, frame):
+        super().__init__(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+        self.dtypes = frame.dtypes
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", help="check the queries on this folder instead of the sample with odd rows added")
 
@@ -102,8 +110,7 @@ def run(spark, tables):
 
     @functools.cache
     def rows(query, folder=tables):
-        table = query(spark, str(folder)).toArrow()
-        return list(zip(*(column.to_pylist() for column in table.columns)))
+        return Rows(query(spark, str(folder)))
 
     with pytest.MonkeyPatch.context() as patch:
         for name in SHARED_INPUTS:

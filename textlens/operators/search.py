@@ -16,7 +16,7 @@ from textlens.operators.lsa import ConceptModel, unit_vectors
 from textlens.operators.matching import COPIES, Ranking, without_self
 from textlens.operators.neighbours import VectorIndex, approximate_matches, exact_matches
 from textlens.operators.postings import KeywordIndex
-from textlens.operators.ranking import TOP_N, by_score, rank_score, top_n
+from textlens.operators.ranking import TOP_N, rank_score
 from textlens.runtime import checkpoint, temporary_path
 
 SIMILAR_TERMS = "similar_terms"

@@ -35,8 +35,8 @@ def largest_share(frame):
 def test_results_equal_a_plain_join(spark, how):
     left = keyed(spark, 4_000, "one", 0, 2).union(keyed(spark, 3_000, "one", None, 2))
     right = keyed(spark, 900, "other", 0, 200).union(keyed(spark, 4, "other", None, 2))
-    # Keys of different widths, and a column that Spark cannot hash.
-    left = left.withColumns({"key": F.col("key").cast("int"), "notes": F.create_map("one", "one")})
+    # Keys of different widths, and a caller's working column that Spark cannot hash.
+    left = left.withColumns({"key": F.col("key").cast("int"), "_key": F.create_map("one", "one")})
     salted, plain = salted_join(left, right, "key", how), left.join(right, "key", how)
     assert salted.columns == plain.columns
     assert_same_rows(salted.collect(), plain.collect())
@@ -58,8 +58,8 @@ def test_a_title_with_few_rows_but_many_pairs_is_split_on_both_sides(spark, unai
 
 def test_only_the_partners_of_heavy_keys_are_copied(spark):
     left, right = keyed(spark, 100_000, "one", 0, 2), keyed(spark, 100_000, "other", 1, 2)
-    grids = joins.plan_grids(left, right, F.col("key"), may_copy_left=True).sort_by("_key").to_pydict()
-    assert grids == {"_key": [0, 1], "_grid_rows": [6, 1], "_grid_columns": [1, 11]}
+    grids = joins.plan_grids(left, right, F.col("key"), may_copy_left=True).sort_by("_grid_key").to_pydict()
+    assert grids == {"_grid_key": [0, 1], "_grid_rows": [6, 1], "_grid_columns": [1, 11]}
 
 
 def test_an_unknown_kind_of_join_is_refused(spark):

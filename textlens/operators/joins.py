@@ -74,14 +74,14 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
         parts, copies = F.col(f"{dealt}s"), F.coalesce(f"{copied}s", F.lit(1))
         own = F.when(parts > 1, F.pmod(_row_hash(side), parts)).otherwise(0).cast("int").alias(dealt)
         every = F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied)
-        return side.join(heavy, key_hash == F.col("_key"), "left").select("*", own, every).drop(*heavy.columns)
+        return side.join(heavy, key_hash == F.col("_grid_key"), "left").select("*", own, every).drop(*heavy.columns)
 
     cell = ["_grid_row", "_grid_column"]
     return salted(left, *cell).join(salted(right, *reversed(cell)), [*keys, *cell], how).drop(*cell)
 
 
 def plan_grids(left: DataFrame, right: DataFrame, key_hash: Column, may_copy_left: bool) -> pa.Table:
-    """``_key, _grid_rows, _grid_columns`` for every key with more than a cell's share of the join's work.
+    """``_grid_key, _grid_rows, _grid_columns`` for every key with more than a cell's share of the join's work.
 
     The work of a key is its rows on both sides plus their pairs. Its grid is shaped like the two sides, which
     makes the fewest copies. Where unmatched left rows are kept they must not be copied, so it has one column.
@@ -99,7 +99,7 @@ def plan_grids(left: DataFrame, right: DataFrame, key_hash: Column, may_copy_lef
     wanted = np.ceil(work / share)
     rows = np.clip(np.rint(np.sqrt(wanted * lefts / rights)), 1, wanted) if may_copy_left else wanted
     shape = {"_grid_rows": np.minimum(rows, lefts), "_grid_columns": np.ceil(wanted / rows)}
-    return pa.table({"_key": heavy["key"]} | {name: sizes.astype(np.int32) for name, sizes in shape.items()})
+    return pa.table({"_grid_key": heavy["key"]} | {name: sizes.astype(np.int32) for name, sizes in shape.items()})
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

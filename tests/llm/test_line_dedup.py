@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from tests.brute_force import edit_distance
 from tests.compare import assert_same_rows
 from tests.llm.samples import AWKWARD_TEXTS, documents_of, prose
 from textlens.llm import line_dedup, queries
-from textlens.llm.edit_distance import bounded_distance
+from textlens.llm.edit_distance import LineBatch, bounded_distance
 from textlens.llm.line_dedup import LineMatch, dedup_lines, find_repeated_lines
 
 
@@ -49,6 +50,16 @@ def test_banded_distance_equals_the_full_table(one, other, limit):
     assert bounded_distance(one, other, limit) == min(edit_distance(one, other), limit + 1)
 
 
+@pytest.mark.parametrize("limit", [0, 1, 2, 5, 30, 31])
+def test_distances_in_arrays_equal_the_full_table(limit):
+    draw = random.Random(limit)
+    lines = [mutated(draw.choice(["", "ab" * 9, prose(0, 8)]), draw.randint(0, 5), draw) for _ in range(45)]
+    ones, others = np.divmod(np.arange(len(lines) ** 2), len(lines))
+    wanted = [min(edit_distance(one, other), limit + 1) for one in lines for other in lines]
+    assert LineBatch(lines).distances(ones, others, limit).tolist() == wanted
+    assert LineBatch([]).distances(ones[:0], others[:0], limit).tolist() == []
+
+
 @pytest.mark.parametrize(
     "match", [LineMatch(), LineMatch(3, 8, block_lines=6, crowded_blocks=99)], ids=["plain", "tiled"]
 )

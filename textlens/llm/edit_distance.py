@@ -1,8 +1,22 @@
-"""Edit distance up to a small limit."""
+"""Edit distance up to a small limit, for one pair of lines or for arrays of pairs."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from os.path import commonprefix
+from typing import TypeVar
+
+import numpy as np
+
+from textlens.llm.batches import offsets_of
+
+# With fewer pairs than this, a step in arrays costs more than their steps one by one.
+_LEAST_PAIRS_IN_STEP = 48
+# The band of a greater limit does not fit a 64-bit integer.
+_GREATEST_ARRAY_LIMIT = 30
+_POINTS_AT_ONCE = 1 << 19
+
+Bits = TypeVar("Bits", int, np.ndarray)
 
 
 def bounded_distance(one: str, other: str, limit: int) -> int:
@@ -35,12 +49,69 @@ def bounded_distance(one: str, other: str, limit: int) -> int:
             places[entering] = rows_of(entering, column) | lowest_row, column
         if column < 0:
             continue
-        matches = rows_of(shorter[column], column)
-        free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        free, rises, falls = _next_column(rows_of(shorter[column], column), rises, falls, band)
         if not free & final_diagonal:
             distance += 1
             if distance > limit:
                 break
-        rises_across, falls_across = falls | ~(free | rises), free & rises
-        rises, falls = (falls_across | ~(free >> 1 | rises_across)) & band, free >> 1 & rises_across
     return distance
+
+
+class LineBatch:
+    """Lines inside a task, as one array of code points, so that many pairs of them can be compared in step."""
+
+    def __init__(self, lines: Sequence[str]):
+        self._lines = lines
+        self._points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+        self._lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        self._offsets = offsets_of(self._lengths)
+
+    def distances(self, ones: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
+        """:func:`bounded_distance` for pairs of line numbers.
+
+        The bands of all pairs advance together, and a pair leaves once it is settled. The last few are
+        finished one by one, so that a very long line does not keep the arrays waiting.
+        """
+        offsets, lengths = self._offsets, self._lengths
+        longer, shorter = np.where(lengths[ones] >= lengths[others], [ones, others], [others, ones])
+        head = self._equal_run(offsets[longer], offsets[shorter], lengths[shorter], 1)
+        tail = self._equal_run(offsets[longer + 1] - 1, offsets[shorter + 1] - 1, lengths[shorter] - head, -1)
+        gaps, columns = lengths[longer] - lengths[shorter], lengths[shorter] - head - tail
+        first_row, first_column = offsets[longer] + head, offsets[shorter] + head
+
+        distances, live = np.minimum(gaps, limit + 1), np.flatnonzero((gaps <= limit) & (columns > 0))
+        band = (2 << 2 * limit) - 1
+        rises, falls, column = band >> limit << limit, 0, 0
+        while len(live) >= _LEAST_PAIRS_IN_STEP and limit <= _GREATEST_ARRAY_LIMIT:
+            wanted, top, rows = self._points[first_column[live] + column], first_row[live], columns[live] + gaps[live]
+            matches = np.zeros(len(live), np.int64)
+            for row in range(max(column - limit, 0), column + limit + 1):
+                is_equal = (self._points.take(top + row, mode="clip") == wanted) & (row < rows)
+                matches |= is_equal.astype(np.int64) << row - column + limit
+            free, rises, falls = _next_column(matches, rises, falls, band)
+            distances[live] += (~free >> limit + gaps[live]) & 1
+            column += 1
+            goes_on = (distances[live] <= limit) & (column < columns[live])
+            live, rises, falls = live[goes_on], rises[goes_on], falls[goes_on]
+        distances[live] = [bounded_distance(self._lines[longer[at]], self._lines[shorter[at]], limit) for at in live]
+        return distances
+
+    def _equal_run(self, ones: np.ndarray, others: np.ndarray, most: np.ndarray, direction: int) -> np.ndarray:
+        """How many code points, up to ``most``, are equal from pairs of positions on. Windows double in width."""
+        run, live, width = np.zeros_like(most), np.flatnonzero(most), 8
+        while len(live):
+            width = max(min(2 * width, _POINTS_AT_ONCE // len(live)), 1)
+            steps = direction * (run[live, None] + np.arange(width))
+            one, other = (self._points.take(starts[live, None] + steps, mode="clip") for starts in (ones, others))
+            differs = one != other
+            has_ended = differs.any(axis=1)
+            run[live] += np.where(has_ended, differs.argmax(axis=1), width)
+            live = live[~has_ended & (run[live] < most[live])]
+        return np.minimum(run, most)
+
+
+def _next_column(matches: Bits, rises: Bits, falls: Bits, band: int) -> tuple[Bits, Bits, Bits]:
+    """The diagonals that cost nothing in a column, and the rises and falls after the band has moved down."""
+    free = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+    rises_across, falls_across = falls | ~(free | rises), free & rises
+    return free, (falls_across | ~(free >> 1 | rises_across)) & band, free >> 1 & rises_across

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from textlens.functions.binding import let
 from textlens.llm.batches import flat_bytes
 from textlens.llm.columns import WORD, digest, doc_id, indices, unpack_row, whole_row, whole_text
-from textlens.llm.edit_distance import bounded_distance
+from textlens.llm.edit_distance import LineBatch
 from textlens.llm.staging import Stage, stored, workspace
 from textlens.llm.tiles import deal_into_tiles, map_tiles, pairs_in
 from textlens.runtime import broadcast_if_small, splittable
@@ -288,21 +288,24 @@ def _verify(tiles: pa.RecordBatch, edits: int) -> pa.RecordBatch:
     in_order = pc.sort_indices(places, [(name, "ascending") for name in _PLACE], null_placement="at_start").to_numpy()
     rank = np.argsort(in_order)
     ordered = tiles.take(in_order)
-    lines, (census, parities) = ordered["line"].to_pylist(), _sketches(ordered["line"])
+    lines, (census, parities) = LineBatch(ordered["line"].to_pylist()), _sketches(ordered["line"])
     own_parities = parities[rank]
 
-    original, distances = list(range(len(lines))), [0] * len(lines)
+    original, distances = np.arange(len(tiles)), np.zeros(len(tiles), np.int32)
     for left, right in pairs_in(tiles):
         # One edit flips at most four parities, and changes at most two counts of the census, by one each.
         is_possible = np.bitwise_count(own_parities[left] ^ own_parities[right]) <= 4 * edits
         earlier, later = np.sort([rank[left[is_possible]], rank[right[is_possible]]], axis=0)
         is_close = np.abs(census[earlier] - census[later]).sum(axis=1) <= 2 * edits
-        for first, second in sorted(zip(earlier[is_close].tolist(), later[is_close].tolist())):
-            distance = bounded_distance(lines[first], lines[second], edits) if first < original[second] else 0
-            if 0 < distance <= edits:
-                original[second], distances[second] = first, distance
-
-    columns = [ordered["place"], ordered["place"].take(original), pa.array(distances, pa.int32())]
+        is_open = is_close & (earlier < original[later])
+        earlier, later = earlier[is_open], later[is_open]
+        found = lines.distances(earlier, later, edits)
+        is_match = (0 < found) & (found <= edits)
+        np.minimum.at(original, later[is_match], earlier[is_match])
+        is_earliest = is_match & (earlier == original[later])
+        distances[later[is_earliest]] = found[is_earliest]
+
+    columns = [ordered["place"], ordered["place"].take(original), pa.array(distances)]
     return pa.record_batch(columns, ["place", "original", "distance"]).filter(pc.greater(columns[2], 0))
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,9 +10,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.frames import frame_of
 from tests.llm.samples import awkward_rows, documents_of, prose
-from textlens.llm import queries, queries_sql
+from textlens.llm import minhash, queries, queries_sql
 from textlens.llm.components import LINKS, connected_components
-from textlens.llm.minhash import MinHash, drop_near_duplicates, mark_near_duplicates
+from textlens.llm.minhash import MinHash, drop_near_duplicates, mark_near_duplicates, near_duplicate_groups
 from textlens.llm.shingles import Shingles
 from textlens.llm.staging import workspace
 
@@ -48,7 +49,11 @@ def families():
     return [*enumerate(texts, start=100), (None, " ".join(base)), *awkward_rows()]
 
 
-@pytest.mark.parametrize("method", [MinHash(), MinHash(shingle_words=2, block_texts=7)], ids=["plain", "tiled"])
+@pytest.mark.parametrize(
+    "method",
+    [MinHash(), MinHash(shingle_words=2, block_texts=7), MinHash(shingle_words=2, crowd_outliers=0)],
+    ids=["plain", "tiled", "crowded"],
+)
 def test_equals_comparing_all_pairs(spark, method):
     rows = families()
     found = mark_near_duplicates(documents_of(spark, rows, "digest", "node", "kept"), method).collect()
@@ -57,14 +62,33 @@ def test_equals_comparing_all_pairs(spark, method):
     assert_same_rows(results, comparing_all_pairs(rows, method.shingle_words))
 
 
-def test_one_of_each_group_stays_and_the_threshold_is_exact(spark, either_route):
+def test_outliers_are_not_compared_with_their_whole_group(spark, monkeypatch):
+    draw, base, tiled = random.Random(0), [f"w{n}" for n in range(200)], []
+
+    def edited(changes):
+        replaced = draw.sample(range(1, len(base) - 1, 2), changes)
+        return " ".join(f"new{draw.random()}" if at in replaced else word for at, word in enumerate(base))
+
+    members, outliers = [edited(2) for _ in range(200)], [edited(13) for _ in range(200)]
+    rows = list(enumerate([*members, *outliers, f"{outliers[0]} again"]))
+    deal = minhash.deal_into_tiles
+    monkeypatch.setattr(minhash, "deal_into_tiles", lambda *given: tiled.extend(given[0].collect()) or deal(*given))
+    found = near_duplicate_groups(documents_of(spark, rows, "row"), MinHash(shingle_words=2)).collect()
+    assert_same_rows(found, comparing_all_pairs(rows, 2))
+
+    posted, active = Counter(row.key for row in tiled), Counter(row.key for row in tiled if row.active)
+    assert sum(posted[key] * active[key] for key in posted) < len(members) * len(outliers) / 2
+
+
+@pytest.mark.parametrize("method", [MinHash(), MinHash(crowd_outliers=0)], ids=["plain", "crowded"])
+def test_one_of_each_group_stays_and_the_threshold_is_exact(spark, either_route, method):
     def counted(name, words):
         return " ".join(f"{name}{n}" for n in range(words))
 
     at_threshold = [(1, counted("a", 84)), (2, counted("a", 104))]
     below = [(3, counted("b", 83)), (4, counted("b", 104))]
     rows = [*at_threshold, *below, below[0], (5, None), (6, None), (None, "alone")]
-    kept = drop_near_duplicates(documents_of(spark, rows, "identity", "kept"))
+    kept = drop_near_duplicates(documents_of(spark, rows, "identity", "kept"), method)
     assert kept.columns == ["doc_id", "text", "identity", "kept"]
     assert_same_rows(kept.select("doc_id").collect(), [(1,), (3,), (4,), (5,), (6,), (None,)])
 

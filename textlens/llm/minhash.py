@@ -10,6 +10,10 @@
 Steps 3 and 4 run twice. First each text is tried against the most typical text of its lists, which ties
 up most of a large group of copies in linear time. Then the lists are merged in full, but pairs that are
 connected already are skipped. No list is cut short, and no link that could join two groups is left untried.
+
+A large group has outliers: copies that are edited a little too much to link. Each would be compared with the
+whole group. But a shingle that only one text holds is common to no pair, so counting these bounds a text's
+similarity to all others at once. A text that cannot reach the threshold leaves the crowded lists beforehand.
 """
 
 from __future__ import annotations
@@ -45,7 +49,8 @@ class MinHash:
 
     No false link is made. A pair exactly at ``similarity`` is missed with probability ``miss_rate`` at
     most, and a more similar pair far more rarely. One block of a posting list holds ``block_texts`` texts
-    or ``block_shingles`` shingles; these two bound the memory of a task and change no result.
+    or ``block_shingles`` shingles, and a list with more than ``crowd_outliers`` texts outside its main group is
+    crowded. These three bound the memory and work of a task and change no result.
     """
 
     shingle_words: int = 5
@@ -54,6 +59,7 @@ class MinHash:
     miss_rate: float = 1e-6
     block_texts: int = 1024
     block_shingles: int = 400_000
+    crowd_outliers: int = 64
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1 or not 0 < self.coordinates <= 256:
@@ -68,6 +74,11 @@ class MinHash:
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(chance <= self.miss_rate for chance in at_most)
 
+    @property
+    def exact_similarity(self) -> tuple[int, int]:
+        """``similarity`` as a numerator and a denominator, so that no rounding decides a link."""
+        return Fraction(str(self.similarity)).as_integer_ratio()
+
 
 def mark_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the lowest ``doc_id`` that links lead to) and ``kept`` (it is its own).
@@ -80,14 +91,12 @@ def mark_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     names a component only if it has no other. An empty table gives no rows. Columns named like a result
     are replaced, and others are kept.
     """
-    rows = documents.select(whole_row(), doc_id(), digest(whole_text()).alias("digest"))
-    component = _component_id()
-    return unpack_row(
-        rows.join(_classify_texts(documents, method), "digest"),
-        n_shingles=F.col("n_shingles"),
-        component_id=component,
-        kept=F.col("doc_id").eqNullSafe(component),
-    )
+    return _marked(documents, whole_row(), method)
+
+
+def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """:func:`mark_near_duplicates` with ``doc_id`` as the only other column, which spares shuffling the texts."""
+    return _marked(documents, F.struct("doc_id").alias("row"), method)
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -99,6 +108,17 @@ def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     return rows.select("row", identity).join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
+def _marked(documents: DataFrame, row: Column, method: MinHash) -> DataFrame:
+    rows = documents.select(row, doc_id(), digest(whole_text()).alias("digest"))
+    component = _component_id()
+    return unpack_row(
+        rows.join(_classify_texts(documents, method), "digest"),
+        n_shingles=F.col("n_shingles"),
+        component_id=component,
+        kept=F.col("doc_id").eqNullSafe(component),
+    )
+
+
 def _component_id() -> Column:
     return F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
 
@@ -113,9 +133,10 @@ def _classify_texts(documents: DataFrame, method: MinHash) -> DataFrame:
             prefixes = stage(_prefixes(signed, method, stage_briefly).join(texts, "node"))
         suspects = stage(_with_text(prefixes, contents, method))
 
-        to_heads = _links(_posted_under_heads(suspects), suspects, method, stage)
+        to_heads = _links(stage(_posted_under_heads(suspects)), suspects, method, stage)
         groups = connected_components(to_heads, stage)
-        between_groups = _links(_posted_under_prefixes(suspects, groups, stage), suspects, method, stage)
+        postings = stage(_posted_under_prefixes(suspects, groups, stage))
+        between_groups = _links(_within_reach(postings, suspects, method, stage), suspects, method, stage)
         components = connected_components(groups.union(between_groups), stage)
 
         placed = _with_component(texts.select("node", "digest", "doc_id", "n_shingles"), components)
@@ -201,17 +222,49 @@ def _posted_under_heads(suspects: DataFrame) -> DataFrame:
 
 def _posted_under_prefixes(suspects: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
     """The prefix lists. Members that are already connected with their list's most typical text are passive."""
-    placed = stage(_with_component(suspects.select("node", "prefix", "typical", "load"), groups))
+    placed = stage(_with_component(suspects.select("node", "prefix", "typical", "load", "n_shingles"), groups))
     postings = placed.withColumn("key", F.explode("prefix"))
     main = postings.groupBy("key").agg(F.max_by("component", "typical").alias("main"))
     active = (F.col("component") != F.col("main")).alias("active")
-    return postings.join(splittable(main), "key").select("key", "node", "load", active, "component")
+    return postings.join(splittable(main), "key").select("key", "node", "load", active, "component", "n_shingles")
+
+
+def _within_reach(postings: DataFrame, suspects: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
+    """Take out of a list the texts that share too few shingles to link even with its smallest member.
+
+    Shingles are counted among the members of crowded lists, so the bound serves every list that has no other.
+    """
+    columns = postings.drop("n_shingles").columns
+    crowded = stage(postings.where("active").groupBy("key").count().where(F.col("count") > method.crowd_outliers))
+    if crowded.isEmpty():
+        return postings.select(columns)
+    crowd = stage(postings.join(crowded, "key", "semi").select("node").distinct())
+    private = _private_shingles(suspects.join(broadcast_if_small(crowd), "node", "semi"), method)
+    counted = postings.join(stage(crowd.join(private, "node", "left").fillna(0)), "node", "left")
+
+    is_covered = F.count("private") == F.count("*")
+    lists = counted.groupBy("key").agg(F.when(is_covered, F.min("n_shingles")).alias("smallest"))
+    (needed, whole), common = method.exact_similarity, F.col("n_shingles") - F.col("private")
+    may_link = common * whole >= needed * (F.col("private") + F.greatest("smallest", common))
+    return stage(counted.join(splittable(lists), "key").where(F.col("smallest").isNull() | may_link).select(columns))
+
+
+def _private_shingles(texts: DataFrame, method: MinHash) -> DataFrame:
+    """How many shingles of each ``node`` no other of ``texts`` holds. Hashes that collide can only lower that."""
+
+    def hash_shingles(batch: pa.Array) -> pa.Array:
+        hashes, offsets = Shingles(batch, method.shingle_words).hashes()
+        return list_array(hashes.view(np.int64), offsets)
+
+    held = texts.select("node", F.explode_outer(sliced_udf(hash_shingles, "array<bigint>")("text")).alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    return holders.where(F.col("node") == F.col("last")).groupBy("node").agg(F.count("*").alias("private"))
 
 
 def _links(postings: DataFrame, suspects: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
-    """Enough confirmed links to join all components that the lists join. Only candidates' texts are sent."""
+    """Enough confirmed links to join all components that the stored lists join. Only candidates' texts are sent."""
     signatures = suspects.select("node", "prefix", "n_shingles", "sketch")
-    members = deal_into_tiles(stage(postings), "node").join(signatures, "node")
+    members = deal_into_tiles(postings, "node").join(signatures, "node")
     earlier = F.slice("prefix", 1, F.greatest(F.array_position("prefix", F.col("key")) - 1, F.lit(0)))
     candidates = map_tiles(
         members.withColumn("earlier", earlier).drop("prefix", "key"),
@@ -255,7 +308,7 @@ def _confirm(tiles: pa.RecordBatch, method: MinHash) -> pa.RecordBatch:
     nodes = tiles["node"].to_pylist()
     sets = dict(zip(nodes, np.split(shingles, offsets[1:-1])))
     components = dict(zip(nodes, tiles["component"].to_pylist()))
-    needed, whole = Fraction(str(method.similarity)).as_integer_ratio()
+    needed, whole = method.exact_similarity
 
     forest, is_held = Forest(), np.zeros(shingles.max() + 1, bool)
     for node, partners in zip(nodes, tiles["partners"]):

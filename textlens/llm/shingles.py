@@ -46,16 +46,19 @@ class Shingles:
         entries = entries[np.diff(entries, prepend=-1) != 0]
         return entries & 0xFFFFFFFF, np.searchsorted(entries >> 32, np.arange(len(self._counts) + 1))
 
-    def signatures(self, coordinates: int) -> np.ndarray:
-        """For each text and each of ``coordinates`` permutations, the least 64-bit hash of a shingle, or 0."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """A 64-bit hash of every window of all texts end to end, equal in any batch, and the offsets of the texts."""
         words = self._vocabulary.cast(pa.large_binary()).to_pylist()
         word_hashes = np.array([0, *map(xxhash.xxh3_64_intdigest, words)], np.uint64)
         hashes = np.zeros(len(self._rows), np.uint64)
         for place in self._places:
             hashes = _mix(hashes + word_hashes[place])
+        return hashes, offsets_of(self._counts)
 
-        has_words = self._counts > 0
-        starts = offsets_of(self._counts)[:-1][has_words]
+    def signatures(self, coordinates: int) -> np.ndarray:
+        """For each text and each of ``coordinates`` permutations, the least hash of a shingle, or 0."""
+        (hashes, offsets), has_words = self.hashes(), self._counts > 0
+        starts = offsets[:-1][has_words]
         signatures, permuted = np.zeros((len(self._counts), coordinates), np.uint64), np.empty_like(hashes)
         for coordinate, multiplier in enumerate(_mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)):
             signatures[has_words, coordinate] = np.minimum.reduceat(np.multiply(hashes, multiplier, permuted), starts)

@@ -2,6 +2,7 @@
 
 import os
 import re
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -139,3 +140,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_steps_side_by_side_overlap_and_keep_the_callers_context(spark):
+    both_running = threading.Barrier(2, timeout=30)
+
+    def step():
+        both_running.wait()
+        return spark.sparkContext.getLocalProperty("owner"), os.path.dirname(runtime.temporary_path(spark))
+
+    spark.sparkContext.setLocalProperty("owner", "caller")
+    with runtime.short_lived(spark):
+        folder = os.path.dirname(runtime.temporary_path(spark))
+        assert runtime.side_by_side(spark, step, step) == [("caller", folder)] * 2
+
+
+def test_a_failed_step_is_raised_only_when_the_others_have_ended(spark):
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        runtime.side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
+    assert counted == [3]

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.functions import vectors
 from textlens.operators import svd, tfidf
 from textlens.operators.analysis import DOC_KEY
-from textlens.operators.dense import to_numpy
+from textlens.operators.dense import from_numpy, to_numpy
 from textlens.operators.joins import lookup_join
 from textlens.operators.neighbours import VectorIndex
 from textlens.operators.ranking import TOP_N, by_score, top_n
 from textlens.operators.sparse import Basis, SparseMatrix, StripedMatrix, TableBasis
 from textlens.operators.wide_svd import wide_svd
-from textlens.runtime import checkpoint
+from textlens.runtime import checkpoint, side_by_side
 from textlens.sources.store import Commit, Store
 
 CONCEPTS = 100
@@ -114,8 +115,8 @@ class ConceptModel:
 
     def write(self, commit: Commit) -> None:
         """Add the model to a commit that may hold other tables too."""
-        self.write_space(commit)
-        commit.replace("documents", self.documents)
+        spark = self.terms.sparkSession
+        side_by_side(spark, lambda: self.write_space(commit), lambda: commit.replace("documents", self.documents))
 
     def write_space(self, commit: Commit) -> None:
         """Add all of the model but its documents to a commit."""
@@ -169,7 +170,16 @@ class ConceptModel:
     @cached_property
     def term_vectors(self) -> DataFrame:
         """``term_id, term`` and the unit ``vector`` of every term that has a direction."""
-        return checkpoint(unit_vectors(self.term_embeddings()), lasting=True)
+        sigmas, terms = np.array(self.sigmas), self.terms.select("term_id", "term", F.col("direction").alias("vector"))
+
+        def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                embeddings = to_numpy(batch["vector"]).reshape(len(batch), len(sigmas)) * sigmas
+                norms = np.linalg.norm(embeddings, axis=1)
+                units = from_numpy(embeddings / np.maximum(norms, MIN_NORM)[:, None])
+                yield batch.drop_columns("vector").append_column("vector", units).filter(norms >= MIN_NORM)
+
+        return checkpoint(terms.mapInArrow(scale, terms.schema), lasting=True)
 
     def top_terms(self, concepts: int = REPORTED_CONCEPTS, n: int = TOP_N) -> DataFrame:
         """For each leading concept, the terms with the greatest signed ``weight`` in ``V``."""

@@ -17,7 +17,7 @@ from textlens.operators.matching import COPIES, Ranking, without_self
 from textlens.operators.neighbours import VectorIndex, approximate_matches, exact_matches
 from textlens.operators.postings import KeywordIndex
 from textlens.operators.ranking import TOP_N, rank_score
-from textlens.runtime import checkpoint, temporary_path
+from textlens.runtime import checkpoint, side_by_side, temporary_path
 
 SIMILAR_TERMS = "similar_terms"
 DOCS_FOR_TERM = "docs_for_term"
@@ -105,12 +105,18 @@ def answer(model: ConceptModel, requests: DataFrame, key: str, n: int = TOP_N) -
     def labelled(frame: DataFrame, kind: str) -> DataFrame:
         return frame.withColumn("kind", F.lit(kind))
 
-    terms = labelled(similar_terms(model, of_kind(requests, SIMILAR_TERMS), key, n), SIMILAR_TERMS)
-    alike = labelled(similar_docs(model, of_kind(requests, SIMILAR_DOCS), key, n), SIMILAR_DOCS)
-    # Both dot-product kinds share one pass over the documents.
-    single = labelled(_direction_probes(model, of_kind(requests, DOCS_FOR_TERM), key), DOCS_FOR_TERM)
-    several = labelled(concept_queries(model, of_kind(requests, DOCS_FOR_QUERY), key), DOCS_FOR_QUERY)
-    relevant = _best(model, DOCUMENT_EMBEDDINGS, single.unionByName(several), n)
+    def by_dot_product() -> DataFrame:
+        """Both of these kinds share one pass over the documents."""
+        single = labelled(_direction_probes(model, of_kind(requests, DOCS_FOR_TERM), key), DOCS_FOR_TERM)
+        several = labelled(concept_queries(model, of_kind(requests, DOCS_FOR_QUERY), key), DOCS_FOR_QUERY)
+        return _best(model, DOCUMENT_EMBEDDINGS, single.unionByName(several), n)
+
+    terms, alike, relevant = side_by_side(
+        requests.sparkSession,
+        lambda: labelled(similar_terms(model, of_kind(requests, SIMILAR_TERMS), key, n), SIMILAR_TERMS),
+        lambda: labelled(similar_docs(model, of_kind(requests, SIMILAR_DOCS), key, n), SIMILAR_DOCS),
+        by_dot_product,
+    )
     documents = shaped(alike, "doc_id", "title").unionByName(shaped(relevant, "doc_id", "title"))
     return documents.unionByName(shaped(terms, "term_id", "term"))
 

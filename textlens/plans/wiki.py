@@ -13,12 +13,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.operators import drift, redirects, wiki
+from textlens.operators.analysis import Analyzer
 from textlens.operators.lsa import CONCEPTS, ConceptModel
-from textlens.operators.tfidf import VOCABULARY_SIZE, TermMatrix
+from textlens.operators.tfidf import VOCABULARY_SIZE, TermMatrix, fit_matrix
 from textlens.plans import corpus
 from textlens.plans.inputs import load_analyzer, require_path
 from textlens.plans.page_table import PageTable
-from textlens.runtime import short_lived
+from textlens.runtime import short_lived, side_by_side
 from textlens.sources.store import Commit, Store
 from textlens.sources.wiki_dump import read_page_blocks
 
@@ -32,8 +33,15 @@ def read_dump(spark: SparkSession, dump_path: str) -> DataFrame:
 
 def extract_articles(spark: SparkSession, dump_path: str, output: str) -> DataFrame:
     """Write the table ``articles``: ``doc_id, revision_id, title, text``."""
-    with _job(spark, dump_path, output) as (articles, commit):
-        return commit.replace("articles", articles)
+    blocks = read_dump(spark, dump_path)
+    with Store(spark, output).commit() as commit:
+        dump = wiki.parse_dump(blocks)
+        articles, _ = side_by_side(
+            spark,
+            lambda: commit.replace("articles", wiki.as_articles(dump.pages)),
+            lambda: commit.replace("quarantine", dump.quarantine),
+        )
+    return articles
 
 
 def extract_terms(
@@ -44,9 +52,8 @@ def extract_terms(
     lexicon: DataFrame | None = None,
 ) -> DataFrame:
     """Write the table ``article_terms``: ``doc_id, title, terms``."""
-    with _job(spark, dump_path, output) as (articles, commit):
-        analyzer = load_analyzer(spark, stop_word_file, lexicon)
-        return commit.replace("article_terms", analyzer.terms(articles.drop("revision_id")))
+    with _analysis_job(spark, dump_path, output, stop_word_file, lexicon) as (articles, analyzer, commit):
+        return commit.replace("article_terms", analyzer.terms(articles))
 
 
 def build_matrix(
@@ -58,8 +65,8 @@ def build_matrix(
     vocabulary_size: int = VOCABULARY_SIZE,
 ) -> TermMatrix:
     """Write the tables ``matrix``, ``vocabulary`` and ``titles``."""
-    with _job(spark, dump_path, output) as (articles, commit):
-        return corpus.store_matrix(corpus.analyse(articles, stop_word_file, lexicon), commit, vocabulary_size)
+    with _analysis_job(spark, dump_path, output, stop_word_file, lexicon) as (articles, analyzer, commit):
+        return corpus.store_matrix(analyzer.bags(articles), commit, vocabulary_size)
 
 
 def build_concept_model(
@@ -72,8 +79,8 @@ def build_concept_model(
     k: int = CONCEPTS,
 ) -> ConceptModel:
     """Fit and save the latent semantic model of a dump, and return it as loaded from ``output``."""
-    with _job(spark, dump_path, output) as (articles, commit):
-        model = ConceptModel.fit(corpus.build_matrix(articles, stop_word_file, lexicon, vocabulary_size), k)
+    with _analysis_job(spark, dump_path, output, stop_word_file, lexicon) as (articles, analyzer, commit):
+        model = ConceptModel.fit(fit_matrix(analyzer.bags(articles), vocabulary_size), k)
         log.info("singular values: %s", model.sigmas)
         model.write(commit)
     return ConceptModel.load(spark, output)
@@ -119,9 +126,14 @@ def refit_after_edits(
 
 
 @contextmanager
-def _job(spark: SparkSession, dump_path: str, output: str) -> Iterator[tuple[DataFrame, Commit]]:
+def _analysis_job(
+    spark: SparkSession, dump_path: str, output: str, stop_word_file: str | None, lexicon: DataFrame | None
+) -> Iterator[tuple[DataFrame, Analyzer, Commit]]:
+    """Yield the articles' ``doc_id, title, text``, and an analyzer that was loaded while they were parsed."""
     blocks = read_dump(spark, dump_path)
     with Store(spark, output).commit() as commit:
-        dump = wiki.parse_dump(blocks)
-        yield wiki.as_articles(dump.pages), commit
+        analyzer, dump = side_by_side(
+            spark, lambda: load_analyzer(spark, stop_word_file, lexicon), lambda: wiki.parse_dump(blocks)
+        )
+        yield wiki.as_articles(dump.pages).drop("revision_id"), analyzer, commit
         commit.replace("quarantine", dump.quarantine)

@@ -8,11 +8,12 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from typing import NamedTuple, TypeVar
+from contextvars import ContextVar, copy_context
+from typing import Any, NamedTuple, TypeVar
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +112,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs are submitted together so that small ones share the cores.
+
+    Each step keeps the caller's job group and :func:`short_lived` block. All steps end before an error is raised.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has too few splits. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -73,7 +73,7 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share four fifths of their word pairs, directly or through others."""
     documents = read_table(spark, folder, "documents")
-    return minhash.mark_near_duplicates(documents, minhash.MinHash(shingle_words=2)).drop("text")
+    return minhash.near_duplicate_groups(documents, minhash.MinHash(shingle_words=2))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

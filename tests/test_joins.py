@@ -31,7 +31,7 @@ def largest_share(frame):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "semi", "anti"])
 def test_results_equal_a_plain_join(spark, how):
     left = keyed(spark, 4_000, "one", 0, 2).union(keyed(spark, 3_000, "one", None, 2))
     right = keyed(spark, 900, "other", 0, 200).union(keyed(spark, 4, "other", None, 2))
@@ -49,6 +49,26 @@ def test_a_key_with_half_the_rows_is_spread_over_many_tasks(spark, unaided, hot,
     assert largest_share(lookup_join(left, right, "key", how)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_an_outer_join_spreads_a_key_that_is_hot_on_the_other_side(spark, unaided, how):
+    left, right = keyed(spark, 40_000, "one", 0, 40_000), keyed(spark, 100_000, "other", 0, 2)
+    salted, plain = lookup_join(left, right, "key", how), left.join(right, "key", how)
+    assert largest_share(plain) > 0.4 and largest_share(salted) < 0.1
+    assert salted.count() == plain.count() and salted.exceptAll(plain).isEmpty()
+
+
+def test_keys_that_share_a_grid_keep_their_unmatched_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_key_hash", lambda *_: F.col("key") % 2)
+    left, right = keyed(spark, 900, "one", 0, 3), keyed(spark, 1_200, "other", None, 5)
+    assert_same_rows(salted_join(left, right, "key", "full").collect(), left.join(right, "key", "full").collect())
+
+
+def test_null_keys_on_both_sides_do_not_hide_a_heavy_key(spark, unaided):
+    left = keyed(spark, 100_000, "one", 0, 2).union(keyed(spark, 50_000, "one", None, 1))
+    right = keyed(spark, 100_000, "other", 0, 100_000).union(keyed(spark, 50_000, "other", None, 1))
+    assert largest_share(salted_join(left, right, "key")) < 0.1
+
+
 def test_a_title_with_few_rows_but_many_pairs_is_split_on_both_sides(spark, unaided):
     documents = keyed(spark, 50_000, "doc_id", 0, 100).selectExpr("doc_id", "string(key) AS title")
     requests = keyed(spark, 50_000, "request_id", 0, 100).selectExpr("request_id", "string(key) AS phrase")
@@ -64,4 +84,4 @@ def test_only_the_partners_of_heavy_keys_are_copied(spark):
 
 def test_an_unknown_kind_of_join_is_refused(spark):
     with pytest.raises(ValueError, match="kind"):
-        salted_join(spark.range(1), spark.range(1), "id", "full")
+        salted_join(spark.range(1), spark.range(1), "id", "cross")

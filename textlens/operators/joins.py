@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,11 @@ _CELLS_PER_TASK = 4
 _LEAST_CELL_WORK = 1_000
 
 _FILTERS = ("semi", "anti")
-_KINDS = ("inner", "left", *_FILTERS)
+_KINDS = ("inner", "left", "right", "full", *_FILTERS)
+# The kinds that keep the unmatched rows of either side.
+_KEEPS_LEFT, _KEEPS_RIGHT = ("left", "full", "anti"), ("right", "full")
+
+_ROW, _COLUMN = "_grid_row", "_grid_column"
 
 
 def lookup_join(
@@ -43,17 +49,17 @@ def lookup_join(
     :param costly: ``rows`` are better stored than computed twice, should their keys have to be counted.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if max_bytes <= limit or measure(side).bytes <= limit:
+    if how not in _KEEPS_RIGHT and (max_bytes <= limit or measure(side).bytes <= limit):
         return rows.join(F.broadcast(side), _names(on), how)
     return salted_join(materialize(rows) if costly and not rows.isStreaming else rows, side, on, how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``left.join(right, on, how)`` as a shuffle join in which no key is left to one task.
+    """``left.join(right, on, how)`` as a shuffle join in which no key is left to one task, whichever side it is hot on.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The key columns of both sides are read once more, to
-    count them. Null keys match nothing, and are spread like any other where their rows are kept. The keys of
-    a stream cannot be counted beforehand, so it is joined as it is.
+    ``how`` is ``inner``, ``left``, ``right``, ``full``, ``semi`` or ``anti``. The key columns of both sides are
+    read once more, to count them. Null keys match nothing, and are spread like any other where their rows are
+    kept. The keys of a stream cannot be counted beforehand, so it is joined as it is.
     """
     if how not in _KINDS:
         raise ValueError(f"the kind of join must be one of {_KINDS}")
@@ -62,35 +68,69 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
         right = right.select(keys).distinct()
     if left.isStreaming:
         return left.join(right, keys, how)
+    left = left if how in _KEEPS_LEFT else left.where(_is_complete(keys))
+    right = right if how in _KEEPS_RIGHT else right.where(_is_complete(keys))
     key_hash = _key_hash(left, right, keys)
-    grids = plan_grids(left, right, key_hash, may_copy_left=how == "inner")
+    grids = plan_grids(left, right, key_hash, may_copy_left=how not in _FILTERS)
     if not len(grids):
         return left.join(right, keys, how)
-
-    # There are fewer heavy keys than cells, whose number follows from the number of partitions.
-    heavy = F.broadcast(left.sparkSession.createDataFrame(grids))
-
-    def salted(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+    return _GridJoin(left, right, keys, how, key_hash, grids).rows()
+
+
+class _GridJoin:
+    """A join within the cells of the grids that :func:`plan_grids` has laid out."""
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: list[str], how: str, key_hash: Column, grids: pa.Table):
+        self._left, self._right, self._keys, self._how, self._grids = left, right, keys, how, grids
+        # There are fewer heavy keys than cells, whose number follows from the number of partitions.
+        self._heavy = F.broadcast(left.sparkSession.createDataFrame(grids))
+        self._is_heavy = key_hash.eqNullSafe(F.col("_grid_key"))
+
+    def rows(self) -> DataFrame:
+        """A copied row sees only some partners in each cell, so no cell may report it as unmatched."""
+        left, right, keys, how = self._left, self._right, self._keys, self._how
+        unmatched = []
+        if how in _KEEPS_LEFT and self._has_copies(_COLUMN):
+            unmatched.append(self._unmatched_copies(left, right, _COLUMN).join(right.limit(0), keys, how))
+        if how in _KEEPS_RIGHT and self._has_copies(_ROW):
+            unmatched.append(left.limit(0).join(self._unmatched_copies(right, left, _ROW), keys, how))
+
+        marks = "_left_is_copied", "_right_is_copied"
+        by_row, by_column = self._dealt(left, _ROW, _COLUMN, marks[0]), self._dealt(right, _COLUMN, _ROW, marks[1])
+        joined = by_row.join(by_column, [*keys, _ROW, _COLUMN], how)
+        if unmatched:
+            joined = joined.where(_is_complete(marks) | ~F.coalesce(*marks))
+        return reduce(DataFrame.union, unmatched, joined.drop(_ROW, _COLUMN, *marks))
+
+    def _dealt(self, side: DataFrame, dealt: str, copied: str, mark: str) -> DataFrame:
         parts, copies = F.col(f"{dealt}s"), F.coalesce(f"{copied}s", F.lit(1))
         own = F.when(parts > 1, F.pmod(_row_hash(side), parts)).otherwise(0).cast("int").alias(dealt)
         every = F.explode(F.sequence(F.lit(0), copies - 1)).alias(copied)
-        return side.join(heavy, key_hash == F.col("_grid_key"), "left").select("*", own, every).drop(*heavy.columns)
+        placed = side.join(self._heavy, self._is_heavy, "left").select("*", own, every, (copies > 1).alias(mark))
+        return placed.drop(*self._heavy.columns)
 
-    cell = ["_grid_row", "_grid_column"]
-    return salted(left, *cell).join(salted(right, *reversed(cell)), [*keys, *cell], how).drop(*cell)
+    def _has_copies(self, copied: str) -> bool:
+        return self._grids[f"{copied}s"].to_numpy().max() > 1
+
+    def _unmatched_copies(self, side: DataFrame, other: DataFrame, copied: str) -> DataFrame:
+        """The copied rows of ``side`` that have no partner. They need only be held against a few distinct keys."""
+        grids = self._heavy.where(F.col(f"{copied}s") > 1)
+        own, partners = (rows.join(grids, self._is_heavy, "semi") for rows in (side, other))
+        return lookup_join(own, materialize(partners.select(self._keys).distinct()), self._keys, "anti")
 
 
 def plan_grids(left: DataFrame, right: DataFrame, key_hash: Column, may_copy_left: bool) -> pa.Table:
     """``_grid_key, _grid_rows, _grid_columns`` for every key with more than a cell's share of the join's work.
 
-    The work of a key is its rows on both sides plus their pairs. Its grid is shaped like the two sides, which
-    makes the fewest copies. Where unmatched left rows are kept they must not be copied, so it has one column.
+    The work of a key is its rows on both sides plus their pairs, of which a null key has none. Its grid is shaped
+    like the two sides, which makes the fewest copies. Where left rows must not be copied, it has one column.
     """
     cells = _CELLS_PER_TASK * shuffle_partitions(left.sparkSession)
     key = key_hash.alias("key")
     both = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     lefts, rights = F.count_if("is_left").cast("double"), F.count_if(~F.col("is_left")).cast("double")
-    counts = [lefts.alias("lefts"), rights.alias("rights"), (lefts + rights + lefts * rights).alias("work")]
+    pairs = F.when(F.col("key").isNotNull(), lefts * rights).otherwise(0)
+    counts = [lefts.alias("lefts"), rights.alias("rights"), (lefts + rights + pairs).alias("work")]
     with cached(both.groupBy("key").agg(*counts)) as counted:
         share = max((counted.agg(F.sum("work")).first()[0] or 0) / cells, _LEAST_CELL_WORK)
         heavy = counted.where(F.col("work") > share).toArrow()
@@ -106,10 +146,14 @@ def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _is_complete(names: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Hashes follow types, so keys are first widened as the join will widen them. Keys that collide share a grid."""
     widened = left.select(*keys).union(right.select(*keys)).schema
-    return F.xxhash64(*(F.col(name).cast(widened[name].dataType) for name in keys))
+    return F.when(_is_complete(keys), F.xxhash64(*(F.col(name).cast(widened[name].dataType) for name in keys)))
 
 
 def _row_hash(side: DataFrame) -> Column:

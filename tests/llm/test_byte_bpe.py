@@ -1,5 +1,6 @@
 import base64
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 import tiktoken
@@ -51,6 +52,16 @@ def test_ids_offsets_and_round_trip_of_awkward_rows(spark, codec, tokenizer, by_
         assert decoded == (text or "")
 
 
+def test_a_round_trip_sums_up_the_spans(spark, codec, tokenizer):
+    rows = [*awkward_rows(), (90, "𝐀 😀𠀀"), (91, None)]
+    found = documents_of(spark, rows).select("text", codec.round_trip("text")).collect()
+    for text, trip in found:
+        spans = tokenizer.encode(text or "").offsets
+        assert trip.n_chars == len(text or "")
+        assert trip.n_split_tokens == sum(start < end for (_, end), (start, _) in pairwise(spans))
+    assert len(found) == len(rows) and any(trip.n_split_tokens for _, trip in found)
+
+
 def test_split_characters_and_bad_ids(spark, codec, ranks):
     face = [ranks[bytes([byte])] for byte in "😀".encode()]
     lists = [face, face[:3], [ranks[b"a"], -1, None, 10**6], [], None]
@@ -75,6 +86,8 @@ def test_vocabulary_must_hold_every_byte():
 def test_query(spark, corpus, corpus_texts, by_rank):
     def row(doc_id, text):
         ids = by_rank.encode_ordinary(text)
-        return doc_id, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+        digests = (sha256(content.encode()).hexdigest() for content in (",".join(map(str, ids)), text))
+        continuing = sum(token[0] & 0xC0 == 0x80 for token in by_rank.decode_tokens_bytes(ids))
+        return doc_id, len(ids), *digests, len(text), continuing
 
     assert_same_rows(queries.encode_and_decode(spark, corpus).collect(), [row(*item) for item in corpus_texts.items()])

@@ -80,7 +80,10 @@ class ByteLevelCodec:
         encoder, token_bytes = self._encoder, self._token_bytes
 
         def encode(texts: pa.Array) -> pa.Array:
-            return _with_offsets(texts, encoder().encode(texts), token_bytes())
+            ids = encoder().encode(texts)
+            *bounds, offsets = _spans(texts, ids, token_bytes())
+            fields = [ids, *(list_array(values.astype(np.int32), offsets) for values in bounds)]
+            return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
 
         return sliced_udf(encode, "struct<ids:array<int>,starts:array<int>,ends:array<int>>")(whole_text(text))
 
@@ -98,14 +101,20 @@ class ByteLevelCodec:
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
     def round_trip(self, text: Column | str) -> Column:
-        """A struct of the ``ids`` of a text and the bytes that they are ``decoded`` to, both made in one worker."""
+        """A struct of the ``ids`` of a text and the bytes that they are ``decoded`` to, both made in one worker.
+
+        It also sums up the spans of :meth:`encode_with_offsets`: they cover ``n_chars`` code points, and
+        ``n_split_tokens`` begin inside a character, so a sequence that is cut before one of those breaks it.
+        """
         encoder, token_bytes = self._encoder, self._token_bytes
 
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             ids = encoder().encode(texts)
-            return pa.StructArray.from_arrays([ids, _join_bytes(ids, token_bytes())], ["ids", "decoded"])
+            fields = [ids, _join_bytes(ids, token_bytes()), *_span_totals(*_spans(texts, ids, token_bytes()))]
+            return pa.StructArray.from_arrays(fields, ["ids", "decoded", "n_chars", "n_split_tokens"])
 
-        return sliced_udf(encode_and_decode, "struct<ids:array<int>,decoded:binary>")(whole_text(text))
+        returns = "struct<ids:array<int>,decoded:binary,n_chars:bigint,n_split_tokens:bigint>"
+        return sliced_udf(encode_and_decode, returns)(whole_text(text))
 
 
 def bytes_by_id(vocabulary: Mapping[str, int]) -> pa.Array:
@@ -124,7 +133,8 @@ def _join_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     return pc.binary_join(list_array(tokens, offsets), b"")
 
 
-def _with_offsets(texts: pa.Array, lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+def _spans(texts: pa.Array, lists: pa.Array, token_bytes: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every token starts and ends in its text, in code points, and the offsets of the texts among the tokens."""
     (data, text_offsets), (ids, id_offsets) = flat_bytes(texts), flat_values(lists)
     characters_begun = offsets_of((data & 0xC0) != 0x80)
     borders = offsets_of(pc.binary_length(token_bytes).to_numpy()[ids])
@@ -133,5 +143,11 @@ def _with_offsets(texts: pa.Array, lists: pa.Array, token_bytes: pa.Array) -> pa
     before_text = np.repeat(characters_begun[text_offsets[:-1]], np.diff(id_offsets))
     starts = characters_begun[borders[:-1] + 1] - 1 - before_text
     ends = characters_begun[borders[1:]] - before_text
-    fields = [list_array(values.astype(np.int32), id_offsets) for values in (ids, starts, ends)]
-    return pa.StructArray.from_arrays(fields, ["ids", "starts", "ends"])
+    return starts, ends, id_offsets
+
+
+def _span_totals(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+    """Per text, the code points that its spans cover, and the spans that overlap the one before."""
+    earlier_ends = np.roll(ends, 1)
+    earlier_ends[offsets[offsets < len(ends)]] = 0
+    return [pa.array(np.diff(offsets_of(counts)[offsets])) for counts in (ends - earlier_ends, starts < earlier_ends)]

@@ -59,7 +59,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document with the multilingual byte-level vocabulary, decode it, and digest both."""
+    """Encode each document with the multilingual byte-level vocabulary, decode it, digest both, and tally its spans."""
     codec = ByteLevelCodec.from_rank_file(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = read_table(spark, folder, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
     return encoded.select("doc_id", "trip.*").select(
@@ -67,6 +67,8 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_chars",
+        "n_split_tokens",
     )
 
 

@@ -100,7 +100,8 @@ def test_held_out_accuracy(spark, sample_data):
 
     flagged = [labels[doc_id] for doc_id, predicted in held_out.items() if predicted]
     assert sum(flagged) >= 0.95 * len(flagged)
-    # Recall is taken on prose: some junk is labelled toxic, but has lost the words that made it so.
+    assert sum(flagged) >= 0.9 * sum(labels[doc_id] for doc_id in held_out)
+    # Recall is higher on prose: some junk is labelled toxic, but has lost the words that made it so.
     is_prose = {row["doc_id"]: row["quality"] for row in table}
     caught = [predicted for doc_id, predicted in held_out.items() if labels[doc_id] and is_prose[doc_id]]
     assert sum(caught) >= 0.95 * len(caught)

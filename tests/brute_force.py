@@ -48,6 +48,33 @@ def is_term(word):
     return len(word) > 2 and word.isalpha()
 
 
+def as_word(token):
+    return (token[:-2] if token.endswith(("'s", "’s")) else token).lower()
+
+
+def suffix_guesser(lemma_of, longest=7, min_support=2):
+    """A function that edits a word as the most words with its longest known ending are edited."""
+
+    def endings(word):
+        return [word[len(word) - size :] for size in range(min(len(word) - 1, longest), -1, -1)]
+
+    edits = {}
+    for word, lemma in lemma_of.items():
+        kept = max(size for size in range(len(word) + 1) if lemma.startswith(word[:size]))
+        for ending in endings(word):
+            if len(word) - kept <= len(ending):
+                edits.setdefault(ending, Counter())[len(word) - kept, lemma[kept:]] += 1
+
+    def guess(word):
+        for votes in filter(None, map(edits.get, endings(word))):
+            cut, added = min(votes, key=lambda edit: (-votes[edit], edit))
+            if votes[cut, added] >= min_support:
+                return word[: len(word) - cut] + added
+        return word
+
+    return guess
+
+
 def page_blocks(xml):
     return re.findall(r"<page>(?:(?!<page>).)*?</page>", xml or "", re.S)
 

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from tests import brute_force
+from tests.brute_force import as_word
 from tests.compare import assert_same_rows
 from textlens.queries import corpus
 
@@ -175,9 +176,6 @@ def test_readable_sentences(run, expected):
 
 
 def test_guessed_lemmas_cover_every_word_and_beat_changing_nothing(run, expected):
-    def as_word(token):
-        return (token[:-2] if token.endswith(("'s", "’s")) else token).lower()
-
     counts = Counter(as_word(token) for doc in expected.table("corpus_docs") for token in brute_force.tokens(doc.text))
     listed = {form: lemma.lower() for form, lemma in expected.lemma_of.items() if form and form == form.lower()}
     opinions = defaultdict(Counter)
@@ -191,7 +189,39 @@ def test_guessed_lemmas_cover_every_word_and_beat_changing_nothing(run, expected
     found = run(corpus.guess_lemmas)
     assert_same_rows([row[:4] for row in found], [row for row in rows if row[0].isalpha()])
     assert all(predicted and predicted == predicted.lower() for *_, predicted in found)
+    guess = brute_force.suffix_guesser({word: lemma for word, side, _, lemma, _ in found if side == "train"})
+    assert [row[-1] for row in found] == [guess(row[0]) for row in found]
     for name, least in (("test", 0.9), ("unlisted", 0.95)):
         judged = [(word, lemma, predicted) for word, side, _, lemma, predicted in found if side == name and lemma]
         right, unchanged = (sum(row[column] == row[1] for row in judged) for column in (2, 0))
         assert not judged or right >= least * len(judged) and right > unchanged
+
+
+def test_matrix_with_guessed_lemmas(run, expected):
+    listed = {form: lemma.lower() for form, lemma in expected.lemma_of.items() if form and form == form.lower()}
+    guess = brute_force.suffix_guesser({form: lemma for form, lemma in listed.items() if form.isalpha()})
+    stopped = {word.lower() for word in expected.stop_words if word}
+
+    def terms(token):
+        both = word, guessed = as_word(token), guess(as_word(token))
+        is_guessed = word not in listed and all(map(brute_force.is_term, both)) and stopped.isdisjoint(both)
+        return [guessed] if is_guessed and guessed != word else expected.terms(token)
+
+    tokens = {doc.doc_id: brute_force.tokens(doc.text) for doc in expected.table("corpus_docs")}
+    m = brute_force.Matrix({doc: [term for token in found for term in terms(token)] for doc, found in tokens.items()})
+    rows = [(doc, expected.corpus.titles[doc], list(row), list(row.values())) for doc, row in m.rows.items()]
+    assert_same_rows(run(corpus.guessed_term_matrix), rows)
+    assert m.corpus_count.total() == expected.corpus.corpus_count.total()
+    assert len(m.corpus_count) <= len(expected.corpus.corpus_count)
+
+
+def test_tokens_are_tagged_within_whole_sentences(run, expected):
+    places = [
+        (doc.doc_id, sentence_no, *token)
+        for doc in expected.table("corpus_docs")
+        for sentence_no, _, sentence, _ in brute_force.readable_sentences(doc.text, expected.abbreviations)
+        for token in enumerate(brute_force.tokens(sentence))
+    ]
+    whole, cut = sorted(run(corpus.tag_whole_sentences)), sorted(run(corpus.lemmatize_in_context))
+    assert [row[:4] for row in whole] == sorted(places)
+    assert sum(one[3:] == other[3:] for one, other in zip(whole, cut, strict=True)) >= 0.98 * len(whole)

@@ -5,8 +5,9 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.frames import frame_of
+from textlens import cli
 from textlens.operators import analysis, sentences
-from textlens.operators.inflection import SuffixRules
+from textlens.operators.inflection import SuffixRules, missing_entries
 from textlens.plans import language
 from textlens.sources.store import Store
 from textlens.sources.tables import SCHEMAS
@@ -28,10 +29,26 @@ def test_only_the_whole_token_in_its_own_case_is_an_abbreviation(spark, either_r
         "One more. Dr. Who? " * 3_000,
     ]
     known, documents = ["Dr", "𝐀"], frame_of(spark, enumerate(texts), TEXT)
-    split = sentences.split_sentences(documents, frame_of(spark, zip(known), "word string"))
+    abbreviations = frame_of(spark, zip(known), "word string")
+    split = sentences.split_sentences(documents, abbreviations)
     rows = [(doc, *row) for doc, text in enumerate(texts) for row in brute_force.readable_sentences(text, known)]
     assert_same_rows(split.collect(), rows)
 
+    undotted = dict(sentences.without_abbreviation_stops(documents, abbreviations).collect())
+    for doc, text in enumerate(texts):
+        assert brute_force.sentences(undotted[doc]) == [brute_force.tokens(row[3]) for row in rows if row[0] == doc]
+        assert undotted[doc] is text is None or undotted[doc].replace(".", " ") == text.replace(".", " ")
+
+
+def test_tags_follow_their_tokens_into_whole_sentences(spark):
+    documents = frame_of(spark, [(1, "Ask Dr. Lee or Dr. Wu. Then go"), (2, None)], TEXT)
+    undotted = sentences.without_abbreviation_stops(documents, frame_of(spark, [("Dr",)], "word string"))
+    placed = [(1, 0, 1, "Dr"), (1, 1, 0, "Lee"), (1, 2, 0, "Wu"), (1, 3, 1, "go"), (1, 3, 1, "go")]
+    astray = [(1, 0, 2, "Lee"), (1, 1, -1, "Dr"), (1, None, 0, "Ask"), (1, 0, None, "Ask"), (2, 0, 0, "a")]
+    tags = frame_of(spark, placed + astray, "doc_id bigint, sentence_no int, position int, token string")
+    moved = [(1, 0, 1, "Dr"), (1, 0, 2, "Lee"), (1, 0, 5, "Wu"), (1, 1, 1, "go"), (1, 1, 1, "go")]
+    assert_same_rows(sentences.renumber_places(tags, documents, undotted).collect(), moved)
+
 
 @pytest.mark.parametrize("text", [None, "no full stop", "a. b. c."])
 def test_nothing_is_learned_if_no_token_or_every_token_is_dotted(spark, text):
@@ -55,3 +72,23 @@ def test_the_supplement_lets_the_lexicon_lemmatise_new_words(spark, tmp_path):
     supplemented = lexicon.union(store.read("supplement"))
     assert analysis.lemmatize(documents, supplemented).first().lemmas == ["zapp", "bom", "x1"]
     assert store.read("accuracy").where("side = 'test'").first()[2:] == (1.0, 0.5)
+
+
+def test_a_guess_never_makes_or_removes_a_term(spark, either_route):
+    rows = [(f"{stem}s", stem, "noun", 1) for stem in ("cat", "dog", "pen")]
+    documents = frame_of(spark, [(1, "Thus Hats, cats and ors, thems"), (2, None)], TEXT)
+    stop_words = frame_of(spark, zip(["Thus", "them", None]), "word string")
+    entries = missing_entries(documents, frame_of(spark, rows, SCHEMAS["lemma_forms"]), stop_words)
+    assert entries.collect() == [("hats", "hat", None, 1)]
+
+
+@pytest.mark.parametrize(("text", "terms"), [("Hats hat cats", ["cat", "hat"]), (None, [])])
+def test_commands_that_learn_from_the_corpus(spark, tmp_path, text, terms):
+    documents, lexicon, matrix, tagged = (str(tmp_path / name) for name in ("documents", "lexicon", "matrix", "tagged"))
+    frame_of(spark, [(1, text)], TEXT).write.parquet(documents)
+    rows = [(f"{stem}s", stem, "noun", 1) for stem in ("cat", "dog")]
+    frame_of(spark, rows, SCHEMAS["lemma_forms"]).write.parquet(lexicon)
+    cli.main(["guessed-matrix", documents, lexicon, matrix])
+    assert sorted(row.term for row in Store(spark, matrix).read("vocabulary").collect()) == terms
+    cli.main(["tag-words", documents, lexicon, tagged])
+    assert [row.token for row in sorted(Store(spark, tagged).read("tokens").collect())] == brute_force.tokens(text)

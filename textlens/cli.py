@@ -110,6 +110,20 @@ def guess_lemmas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Store(spark, options.output).read("accuracy")
 
 
+def guessed_matrix(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn a table of documents into a TF-IDF matrix, with guessed lemmas for the words that a lexicon lacks."""
+    inputs = (_lexicon(spark, options), options.output, options.stop_words, options.vocabulary_size)
+    matrix = corpus.build_guessed_matrix(_table(spark, options.documents, "corpus_docs"), *inputs)
+    return matrix.vocabulary.orderBy("term_id")
+
+
+def tag_words(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give every token of a table of documents its word class and lemma, judged within its whole sentence."""
+    documents = _table(spark, options.documents, "corpus_docs")
+    tags = _table(spark, options.tags, "token_tags") if options.tags else None
+    return language.tag_corpus(documents, _lexicon(spark, options), tags, options.output)
+
+
 def choose_concepts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show which number of concepts retrieves the documents of editors' topics best."""
     inputs = (options.stop_words, _lexicon(spark, options), options.vocabulary_size)
@@ -187,6 +201,7 @@ _ARGUMENTS = {
     "dictionary": {"help": "a text file with one Han word per line"},
     "--stop-words": {"help": "a text file with one word per line (default: an English list)"},
     "--lexicon": {"help": "Parquet: form, lemma, freq (default: English spelling rules)"},
+    "--tags": {"help": "Parquet: doc_id, sentence_no, position, token, word_class, to learn from"},
     "--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE, "help": "default: %(default)s"},
     "--concepts": {"type": int, "default": CONCEPTS, "help": "default: %(default)s"},
     "--sizes": {"type": int, "nargs": "+", "default": CANDIDATE_SIZES, "help": "default: %(default)s"},
@@ -212,6 +227,8 @@ _COMMANDS = {
     search_keywords: "index requests output",
     split_sentences: "documents output",
     guess_lemmas: "documents lexicon output",
+    guessed_matrix: "documents lexicon output --stop-words --vocabulary-size",
+    tag_words: "documents lexicon output --tags",
     choose_concepts: "documents labels output --stop-words --lexicon --vocabulary-size --sizes",
     load_pages: "dump output",
     merge_edits: "edits output",

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import sampling
-from textlens.functions.text import ONLY_LETTERS, lower_case, tokens, without_possessive
+from textlens.functions.text import ONLY_LETTERS, is_term, lower_case, tokens, without_possessive
 from textlens.operators.analysis import commonest_lemmas
 from textlens.operators.joins import lookup_join
-from textlens.runtime import checkpoint
+from textlens.runtime import checkpoint, materialize
 
 LONGEST_ENDING = 7
 MIN_SUPPORT = 2
@@ -97,6 +97,21 @@ def as_lexicon(guesses: DataFrame) -> DataFrame:
     return guesses.where(F.col("side") == UNLISTED).select(*columns).toDF("form", "lemma", "word_class", "freq")
 
 
+def missing_entries(documents: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Lexicon rows for the unlisted words of a corpus that rules learned from the whole lexicon would change.
+
+    A guess may merge index terms, but never makes or removes one. So there is none for or to a stop word, in
+    any case, or a word that is too short to be a term.
+    """
+    words, is_unlisted = materialize(word_list(documents, lexicon)), F.col("side") == UNLISTED
+    entries = as_lexicon(SuffixRules.fit(words.where(~is_unlisted)).predict(words.where(is_unlisted)))
+    entries = entries.where(F.col("form") != F.col("lemma"))
+    for name in ("form", "lemma"):
+        stopped = stop_words.select(lower_case(F.col("word")).alias(name))
+        entries = lookup_join(entries.where(is_term(F.col(name))), stopped, name, "anti", costly=True)
+    return entries.select("form", "lemma", "word_class", "freq")
+
+
 def _endings() -> Column:
     """One row for each ``ending`` of the ``word``, from the empty one on, that leaves a letter before it."""
     longest = F.greatest(F.least(F.length("word") - 1, F.lit(LONGEST_ENDING)), F.lit(0))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.binding import let
-from textlens.functions.text import ONLY_LETTERS, TOKEN, WHITE_SPACE, tokens
+from textlens.functions.text import ONLY_LETTERS, TOKEN, WHITE_SPACE, sentences, tokens
 from textlens.operators.joins import salted_join
 from textlens.operators.ranking import rank_score
 from textlens.runtime import broadcast_limit, materialize, measure
@@ -51,19 +51,61 @@ def split_sentences(documents: DataFrame, abbreviations: DataFrame) -> DataFrame
     ``word`` of the stored table ``abbreviations``. It keeps its closing mark and loses its outer white space.
     ``start`` is its place in the text, in code points from 0.
     """
+    pieces, is_abbreviation = _cut_at_every_mark(documents, abbreviations)
+    stretches = _joined_up(F.col("pieces"), is_abbreviation)
+    placed = pieces.select("doc_id", F.posexplode_outer(let(stretches, _placed)).alias("sentence_no", "found"))
+    return placed.where(F.col("found").isNotNull()).select("doc_id", "sentence_no", "found.*")
+
+
+def without_abbreviation_stops(documents: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """``doc_id, text`` with a space for each full stop that :func:`split_sentences` would not cut at.
+
+    Tokens and their places stay as they are, so any step that cuts at every full stop now sees whole sentences.
+    A null text stays null.
+    """
+    pieces, is_abbreviation = _cut_at_every_mark(documents, abbreviations)
+
+    def undotted(piece: Column) -> Column:
+        spaced = F.overlay(piece, F.lit(" "), F.length(piece))
+        return F.when(is_abbreviation(_dotted_word(piece)), spaced).otherwise(piece)
+
+    return pieces.select("doc_id", F.array_join(F.transform("pieces", undotted), "").alias("text"))
+
+
+def renumber_places(tags: DataFrame, documents: DataFrame, undotted: DataFrame) -> DataFrame:
+    """Move the ``sentence_no, position`` of tags from ``documents`` to their :func:`without_abbreviation_stops`.
+
+    A tag whose place holds no token is dropped. No more than the sentences of one document meet in a window.
+    """
+
+    def starts(texts: DataFrame) -> DataFrame:
+        sizes = F.posexplode(F.transform(sentences(F.col("text")), F.size)).alias("sentence_no", "size")
+        before = F.sum("size").over(Window.partitionBy("doc_id").orderBy("sentence_no")) - F.col("size")
+        return texts.select("doc_id", sizes).withColumn("start", before)
+
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    whole = starts(undotted).select("doc_id", "start", F.struct("sentence_no", "start").alias("whole"))
+    within = starts(documents).join(whole, ["doc_id", "start"], "left")
+    move = F.struct("size", "start", F.max("whole").over(in_order).alias("whole")).alias("_move")
+    moved = salted_join(tags, materialize(within.select("doc_id", "sentence_no", move)), ["doc_id", "sentence_no"])
+    position = (F.col("position") + F.col("_move.start") - F.col("_move.whole.start")).cast("int")
+    return (
+        moved.where(F.col("position").between(0, F.col("_move.size") - 1))
+        .withColumns({"sentence_no": F.col("_move.whole.sentence_no"), "position": position})
+        .select(tags.columns)
+    )
+
+
+def _cut_at_every_mark(documents: DataFrame, abbreviations: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Every ``doc_id`` with the ``pieces`` of its text, and a test for the dotted words of these rows."""
     pieces = documents.select("doc_id", F.split("text", r"(?<=\n)|(?<=[.!?])(?=\s)").alias("pieces"))
-    words = abbreviations.select("word").dropna()
+    words = abbreviations.select("word").where(F.col("word") != "")
     if measure(words).bytes <= min(_INLINE_LIST_BYTES, broadcast_limit(documents.sparkSession)):
         listed = words.toArrow()["word"].to_pylist()
-        stretches = _joined_up(F.col("pieces"), lambda word: word.isin(listed))
-    else:
-        dotted = pieces.select("doc_id", F.explode(F.array_distinct(F.transform("pieces", _dotted_word))).alias("word"))
-        own = salted_join(dotted, words, "word", "semi").groupBy("doc_id").agg(F.collect_list("word").alias("own"))
-        pieces = pieces.join(own, "doc_id", "left")
-        stretches = _joined_up(F.col("pieces"), lambda word: F.array_contains(F.coalesce("own", F.array()), word))
-
-    placed = pieces.select("doc_id", F.posexplode_outer(let(stretches, _placed)).alias("sentence_no", "found"))
-    return placed.where(F.col("found").isNotNull()).select("doc_id", "sentence_no", "found.*")
+        return pieces, lambda word: word.isin(listed)
+    dotted = pieces.select("doc_id", F.explode(F.array_distinct(F.transform("pieces", _dotted_word))).alias("word"))
+    own = salted_join(dotted, words, "word", "semi").groupBy("doc_id").agg(F.collect_list("word").alias("own"))
+    return pieces.join(own, "doc_id", "left"), lambda word: F.array_contains(F.coalesce("own", F.array()), word)
 
 
 def _dotted_word(piece: Column) -> Column:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.operators import inflection, sentences
+from textlens.operators import inflection, sentences, tagging
 from textlens.runtime import materialize, short_lived
 from textlens.sources.store import Store
 
@@ -37,3 +37,16 @@ def split_corpus(documents: DataFrame, output: str) -> DataFrame:
     with short_lived(documents.sparkSession), Store(documents.sparkSession, output).commit() as commit:
         abbreviations = commit.replace("abbreviations", sentences.learn_abbreviations(documents))
         return commit.replace("sentences", sentences.split_sentences(documents, abbreviations))
+
+
+def tag_corpus(documents: DataFrame, lexicon: DataFrame, tags: DataFrame | None, output: str) -> DataFrame:
+    """Write the corpus's ``abbreviations``, and its ``tokens`` with word class and lemma, which it returns.
+
+    Sentences are those of :func:`split_corpus`, so the words on either side of "Dr." are neighbours to the
+    tagger. Editors' ``tags`` count sentences at every full stop, and are renumbered before they are learned from.
+    """
+    with short_lived(documents.sparkSession), Store(documents.sparkSession, output).commit() as commit:
+        abbreviations = commit.replace("abbreviations", sentences.learn_abbreviations(documents))
+        undotted = materialize(sentences.without_abbreviation_stops(documents, abbreviations))
+        renumbered = None if tags is None else sentences.renumber_places(tags, documents, undotted)
+        return commit.replace("tokens", tagging.lemmatize_in_context(undotted, lexicon, renumbered))

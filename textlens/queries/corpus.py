@@ -44,6 +44,12 @@ def lemmatize_in_context(spark: SparkSession, folder: str) -> DataFrame:
     return tagging.lemmatize_in_context(data.corpus(), data.lexicon, data.table("token_tags"))
 
 
+def tag_whole_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token with its word class and lemma, tagged in sentences that do not break after abbreviations."""
+    data = Warehouse(spark, folder)
+    return language_jobs.tag_corpus(data.corpus(), data.lexicon, data.table("token_tags"), data.output("tokens"))
+
+
 def guess_lemmas(spark: SparkSession, folder: str) -> DataFrame:
     """Every word of the corpus and the lexicon with the lemma that learned suffix rules give it."""
     data = Warehouse(spark, folder)
@@ -119,6 +125,14 @@ def context_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_jobs.build_context_matrix(data.corpus("title"), data.lexicon, tags, output, data.stop_word_file)
 
 
+def guessed_term_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored TF-IDF rows in which learned suffix rules lemmatise the words that the lexicon lacks."""
+    data = Warehouse(spark, folder)
+    documents, output = data.corpus("title"), data.output("matrix")
+    matrix = corpus_jobs.build_guessed_matrix(documents, data.lexicon, output, data.stop_word_file)
+    return matrix.rows.select("doc_id", "title", "term_ids", "weights")
+
+
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most distinctive terms of every document."""
     return keywords.document_keywords(Warehouse(spark, folder).matrix)

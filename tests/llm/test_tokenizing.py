@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -24,6 +24,7 @@ def pair(request):
 
 
 @given(texts=TRICKY_TEXTS)
+@example(texts=["\n\n", "1", "a \n\n", "", "b  ", "c"])
 @settings(max_examples=400, deadline=None, database=None)
 def test_any_mix_of_spaces_and_marks(pair, texts):
     tokenizer, encoder = pair

@@ -161,7 +161,10 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     data, offsets = flat_bytes(texts)
     this, following = data[:-1], data[1:]
-    ahead_of_visible = _starts_visible(following)
+    # The first character of a text does not follow the last of the text before it.
+    follows_visibly = np.append(_starts_visible(data), False)
+    follows_visibly[offsets] = False
+    ahead_of_visible = follows_visibly[1:-1]
     line_feed = ahead_of_visible & (this == ord("\n"))
     word_end = (this >= ord("a")) & (this <= ord("z")) & ((following == ord(".")) | (following == ord(",")))
     is_cut = np.zeros(len(data) + 1, bool)

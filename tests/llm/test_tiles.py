@@ -20,3 +20,9 @@ def test_every_pair_with_an_active_member_meets_once_in_a_small_tile(spark):
         met += [tuple(sorted(pair)) for left, right in pairs_in(tiles) for pair in zip(members[left], members[right])]
     assert sorted(met) == [(a, b) for found in lists for (a, one), (b, other) in combinations(found, 2) if one or other]
     assert max(Counter(dealt["tile"].to_pylist()).values()) <= 32
+
+
+def test_a_long_list_with_one_active_member_is_spread_thinly(spark):
+    postings = spark.range(4_001).selectExpr("0L AS key", "id AS member", "id = 0 AS active", "1 / 1024 AS load")
+    sizes = [size for _, size in deal_into_tiles(postings, "member").groupBy("tile").count().collect()]
+    assert max(sizes) < 128 and sum(sizes) == 4_000 + len(sizes)

@@ -21,6 +21,7 @@ from textlens.runtime import splittable
 # A member's side in a tile. Left members meet right ones; those on both sides also meet each other.
 _LEFT, _BOTH, _RIGHT = 0, 1, 2
 _FULL_LOAD = 1 << 20
+_LEAST_PASSIVE_LOAD = _FULL_LOAD // 16
 _PAIRS_AT_ONCE = 1 << 15
 _ROW_BYTES = 256
 
@@ -31,15 +32,20 @@ def deal_into_tiles(postings: DataFrame, member: str) -> DataFrame:
     A posting has the ``key`` of its list, a ``member`` id, whether it is ``active``, and its ``load``: the
     share of a block that it takes up. Any two members of a list meet in exactly one tile, unless both are
     passive. Lists without such a pair are left out.
+
+    Few active members are cheap to copy, so the passive blocks of their list are cut about as small as they are.
+    That spreads a long list over many tasks, for no more copies than it has passive members, by load.
     """
     # Integers add up alike in any order, so a task that is run again cuts a list into the same blocks.
     active, load = F.col("active"), F.ceil(F.col("load") * _FULL_LOAD)
+    active_load, passive_load = F.sum(F.when(active, load)), F.sum(F.when(~active, load))
+    passive_block = F.greatest(F.least(active_load, F.lit(_FULL_LOAD)), F.lit(_LEAST_PASSIVE_LOAD))
     blocks = (
         postings.groupBy("key")
         .agg(
             F.count("*").alias("members"),
-            F.ceil(F.sum(F.when(active, load)) / _FULL_LOAD).alias("active_blocks"),
-            F.coalesce(F.ceil(F.sum(F.when(~active, load)) / _FULL_LOAD), F.lit(1)).alias("passive_blocks"),
+            F.ceil(active_load / _FULL_LOAD).alias("active_blocks"),
+            F.coalesce(F.ceil(passive_load / passive_block), F.lit(1)).alias("passive_blocks"),
         )
         .where((F.col("members") > 1) & F.col("active_blocks").isNotNull())
     )

@@ -135,8 +135,8 @@ def _classify_texts(documents: DataFrame, method: MinHash) -> DataFrame:
 
         to_heads = _links(stage(_posted_under_heads(suspects)), suspects, method, stage)
         groups = connected_components(to_heads, stage)
-        postings = stage(_posted_under_prefixes(suspects, groups, stage))
-        between_groups = _links(_within_reach(postings, suspects, method, stage), suspects, method, stage)
+        grouped = stage(_with_component(suspects.select("node", "prefix", "typical", "load", "n_shingles"), groups))
+        between_groups = _links(_within_reach(grouped, suspects, method, stage), suspects, method, stage)
         components = connected_components(groups.union(between_groups), stage)
 
         placed = _with_component(texts.select("node", "digest", "doc_id", "n_shingles"), components)
@@ -220,33 +220,32 @@ def _posted_under_heads(suspects: DataFrame) -> DataFrame:
     return both.distinct().withColumn("component", F.col("node"))
 
 
-def _posted_under_prefixes(suspects: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
+def _posted_under_prefixes(texts: DataFrame, *per_list: Column) -> DataFrame:
     """The prefix lists. Members that are already connected with their list's most typical text are passive."""
-    placed = stage(_with_component(suspects.select("node", "prefix", "typical", "load", "n_shingles"), groups))
-    postings = placed.withColumn("key", F.explode("prefix"))
-    main = postings.groupBy("key").agg(F.max_by("component", "typical").alias("main"))
-    active = (F.col("component") != F.col("main")).alias("active")
-    return postings.join(splittable(main), "key").select("key", "node", "load", active, "component", "n_shingles")
+    postings = texts.withColumn("key", F.explode("prefix")).drop("prefix")
+    lists = postings.groupBy("key").agg(F.max_by("component", "typical").alias("main"), *per_list)
+    return postings.join(splittable(lists), "key").withColumn("active", F.col("component") != F.col("main"))
 
 
-def _within_reach(postings: DataFrame, suspects: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
-    """Take out of a list the texts that share too few shingles to link even with its smallest member.
+def _within_reach(texts: DataFrame, suspects: DataFrame, method: MinHash, stage: Stage) -> DataFrame:
+    """The prefix lists, each without the texts that share too few shingles to link even with its smallest member.
 
     Shingles are counted among the members of crowded lists, so the bound serves every list that has no other.
     """
-    columns = postings.drop("n_shingles").columns
+    columns = ["key", "node", "load", "active", "component"]
+    postings = stage(_posted_under_prefixes(texts).select(columns))
     crowded = stage(postings.where("active").groupBy("key").count().where(F.col("count") > method.crowd_outliers))
     if crowded.isEmpty():
-        return postings.select(columns)
+        return postings
     crowd = stage(postings.join(crowded, "key", "semi").select("node").distinct())
     private = _private_shingles(suspects.join(broadcast_if_small(crowd), "node", "semi"), method)
-    counted = postings.join(stage(crowd.join(private, "node", "left").fillna(0)), "node", "left")
+    counted = stage(texts.join(crowd.join(private, "node", "left").fillna(0), "node", "left"))
 
     is_covered = F.count("private") == F.count("*")
-    lists = counted.groupBy("key").agg(F.when(is_covered, F.min("n_shingles")).alias("smallest"))
+    bounded = _posted_under_prefixes(counted, F.when(is_covered, F.min("n_shingles")).alias("smallest"))
     (needed, whole), common = method.exact_similarity, F.col("n_shingles") - F.col("private")
     may_link = common * whole >= needed * (F.col("private") + F.greatest("smallest", common))
-    return stage(counted.join(splittable(lists), "key").where(F.col("smallest").isNull() | may_link).select(columns))
+    return stage(bounded.where(F.col("smallest").isNull() | may_link).select(columns))
 
 
 def _private_shingles(texts: DataFrame, method: MinHash) -> DataFrame:

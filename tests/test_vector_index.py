@@ -14,6 +14,7 @@ from textlens.operators.matching import Ranking
 from textlens.operators.neighbours import VectorIndex
 from textlens.operators.pruning import Leaders, search_blocks
 from textlens.operators.quantization import ProductQuantizer, unit_rows
+from textlens.runtime import measure
 
 ITEMS = clustered(6_000, 2)
 # Copies, a zero vector, and different vectors that tie at six decimals.
@@ -117,3 +118,19 @@ def test_a_stopped_build_can_be_rerun_and_an_empty_index_finds_nothing(spark, tm
         VectorIndex.build(nothing, Ranking("item"), str(tmp_path), probes)
     index = VectorIndex.build(nothing, Ranking("item"), str(tmp_path), probes)
     assert index.exact(probes).collect() == index.approximate(probes).collect() == []
+
+
+def test_probes_that_visit_every_shelf_are_not_stored_once_for_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PARCEL_ROWS", 200, raising=False)
+    points, _ = unit_rows(np.random.default_rng(0).normal(size=(1_500, 100)))
+    probes = vectors(spark, "probe", points[:500])
+    index = VectorIndex.build(vectors(spark, "item", points), Ranking("item", 3), str(tmp_path), shelf_rows=30)
+    sizes = []
+
+    def watched(frame, *args, store=type(probes).checkpoint):
+        sizes.append(measure(stored := store(frame, *args)).bytes)
+        return stored
+
+    monkeypatch.setattr(type(probes), "checkpoint", watched)
+    assert_same_rows(listed(index.exact(probes)), best_by_brute_force(points[:500], points, 3))
+    assert sum(sizes) < 4 * points.nbytes

@@ -69,3 +69,14 @@ def test_a_large_model_is_fitted_saved_and_searched_without_collecting_its_terms
     assert max(sizes) < matrix.vocabulary.count() / 3
     with pytest.raises(ValueError, match="too large"):
         saved.updated(bags)
+
+
+def test_close_singular_values_take_few_passes_and_a_concept_of_rare_terms_is_found(spark, caplog):
+    caplog.set_level("INFO", wide_svd.__name__)
+    random, dense = np.random.default_rng(0), np.zeros((81, 1_000))
+    dense[:80, :200] = np.linalg.qr(random.normal(size=(200, 80))).Q.T * 0.995 ** np.arange(80)[:, None]
+    dense[:80, 200:900] = 0.001 * random.normal(size=(80, 700)) * (random.random((80, 700)) < 0.1)
+    dense[80, 900:] = 0.2
+    sigmas, _ = decomposed(spark, dense, 5)
+    np.testing.assert_allclose(sigmas, np.linalg.svd(dense, compute_uv=False)[:5], rtol=1e-9)
+    assert caplog.records[-1].args[0] <= 14

@@ -134,3 +134,17 @@ def test_probes_that_visit_every_shelf_are_not_stored_once_for_each(spark, tmp_p
     monkeypatch.setattr(type(probes), "checkpoint", watched)
     assert_same_rows(listed(index.exact(probes)), best_by_brute_force(points[:500], points, 3))
     assert sum(sizes) < 4 * points.nbytes
+
+
+def test_a_search_for_every_item_makes_no_row_for_each_candidate(spark, folder, monkeypatch):
+    emitted, score_in_tiles = [], matching.score_in_tiles
+
+    def watched(*sides):
+        emitted.append((scored := score_in_tiles(*sides).checkpoint()).count())
+        return scored
+
+    monkeypatch.setattr(matching, "score_in_tiles", watched)
+    probes, index = clustered(6_000, 7), VectorIndex(spark, folder)
+    found = index.approximate(vectors(spark, "probe", probes), n=1).orderBy("probe").toArrow()
+    assert np.mean(found["score"].to_numpy() >= (probes @ ITEMS.T).max(axis=1) - 1e-6) >= 0.9
+    assert sum(emitted) <= len(probes) * index.settings["visits"]

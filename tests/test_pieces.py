@@ -5,6 +5,7 @@ import pytest
 from tests.frames import frame_of
 from tests.test_svd import as_rows, random_sparse
 from textlens import pieces
+from textlens.functions import brackets
 from textlens.operators import analysis
 from textlens.operators.sparse import Basis
 
@@ -49,3 +50,20 @@ def test_the_size_of_embeddings_counts_towards_a_piece(spark, small_pieces, monk
     batches, rows = counting_batches(lambda: Basis(spark, basis).project(matrix, ["id"]), monkeypatch)
     np.testing.assert_allclose([row.embedding for row in sorted(rows)], dense @ basis, atol=1e-9)
     assert batches >= 200 * 800 / 4_000
+
+
+def counting_pieces(spark, module, monkeypatch):
+    """An accumulator of the pieces that the tasks of a module work on."""
+    seen, in_pieces = spark.sparkContext.accumulator(0), pieces.in_pieces
+    monkeypatch.setattr(module, "in_pieces", lambda batches: (seen.add(1) or piece for piece in in_pieces(batches)))
+    return seen
+
+
+def test_markup_is_resolved_a_piece_at_a_time(spark, small_pieces, monkeypatch):
+    # Made up for the test: every third page is nested too deeply for the regular expressions.
+    depths = [12 if page % 3 == 0 else 1 for page in range(500)]
+    markup = [(page, "{{a" * depth + "}}" * depth + f"[[b|page {page}]]") for page, depth in enumerate(depths)]
+    pages = frame_of(spark, [*markup, (500, None)], "page int, text string").coalesce(1)
+    seen = counting_pieces(spark, brackets, monkeypatch)
+    resolved = dict(pages.select("page", brackets.resolve_brackets(pages["text"])).collect())
+    assert resolved == {page: f"page {page}" for page in range(500)} | {500: None} and seen.value > 4

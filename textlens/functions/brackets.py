@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textlens.functions.binding import let
+from textlens.pieces import in_pieces
 
 # In each of these, the group is a run of openers.
 _TEMPLATE_MARKS = re.compile(r"(\{\{+)|\}\}")
@@ -54,10 +55,11 @@ def resolve_brackets(markup: Column) -> Column:
     """Remove templates, then tables, then media and category links. Other links give way to their labels."""
 
     @F.arrow_udf("string")
-    def finish(pages: pa.Array) -> pa.Array:
-        is_pending, texts = pages.field("is_pending"), pages.field("text")
-        resolved = pa.array(map(_resolve, texts.filter(is_pending).to_pylist()), pa.string())
-        return pc.replace_with_mask(texts, is_pending, resolved)
+    def finish(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in in_pieces(batches):
+            is_pending, texts = pages.field("is_pending"), pages.field("text")
+            resolved = pa.array(map(_resolve, texts.filter(is_pending).to_pylist()), pa.string())
+            yield pc.replace_with_mask(texts, is_pending, resolved)
 
     return finish(resolve_shallow_brackets(markup))
 

@@ -148,3 +148,11 @@ def test_a_search_for_every_item_makes_no_row_for_each_candidate(spark, folder,
     found = index.approximate(vectors(spark, "probe", probes), n=1).orderBy("probe").toArrow()
     assert np.mean(found["score"].to_numpy() >= (probes @ ITEMS.T).max(axis=1) - 1e-6) >= 0.9
     assert sum(emitted) <= len(probes) * index.settings["visits"]
+
+
+def test_only_the_items_that_could_enter_a_list_are_sorted(monkeypatch):
+    widths, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: widths.append(keys[0].shape[1]) or lexsort(keys))
+    scores, leaders = np.random.default_rng(0).normal(size=(4, 900)), Leaders(np.full(4, -np.inf), 5, np.arange(900))
+    leaders.offer(np.arange(4), np.arange(900), scores)
+    assert (leaders.pairs()[1].reshape(4, 5) == np.argsort(-scores)[:, :5]).all() and widths == [10]

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,3 +78,14 @@ def test_long_lists_and_no_requests(spark, folder):
     found = search.keyword_search(index, requests, "request_id", n=40).orderBy("rank").collect()
     assert [row.doc_id for row in found] == sorted(DOCUMENTS, reverse=True)[:40]
     assert search.keyword_search(index, requests.limit(0), "request_id").collect() == []
+
+
+def test_posting_lists_that_arrive_in_several_batches_are_not_copied():
+    def batch(term):
+        lists = {"doc_ids": [[term, 7], [8]], "weights": [[1.0, 2.0], [3.0]], "block_maxima": [[2.0], [3.0]]}
+        return pa.record_batch({"term_id": [term, term + 1]} | lists)
+
+    batches = [batch(0), batch(2)]
+    lists = postings._by_term(pa.Table.from_batches(batches))
+    assert {term: held.doc_ids.tolist() for term, held in lists.items()} == {0: [0, 7], 1: [8], 2: [2, 7], 3: [8]}
+    assert np.shares_memory(lists[2].weights, batches[1]["weights"].values.to_numpy())

@@ -6,7 +6,7 @@ from tests.frames import frame_of
 from tests.test_svd import as_rows, random_sparse
 from textlens import pieces
 from textlens.functions import brackets
-from textlens.operators import analysis
+from textlens.operators import analysis, lsa
 from textlens.operators.sparse import Basis
 
 
@@ -67,3 +67,16 @@ def test_markup_is_resolved_a_piece_at_a_time(spark, small_pieces, monkeypatch):
     seen = counting_pieces(spark, brackets, monkeypatch)
     resolved = dict(pages.select("page", brackets.resolve_brackets(pages["text"])).collect())
     assert resolved == {page: f"page {page}" for page in range(500)} | {500: None} and seen.value > 4
+
+
+def model_of(spark, directions):
+    rows = [(term, f"t{term}", direction.tolist()) for term, direction in enumerate(directions)]
+    terms = frame_of(spark, rows, "term_id int, term string, direction array<double>").coalesce(1)
+    return lsa.ConceptModel([2.0] * directions.shape[1], 1e3, terms.drop("direction"), terms, None)
+
+
+def test_term_vectors_are_scaled_a_piece_at_a_time(spark, small_pieces, monkeypatch):
+    directions, seen = np.random.default_rng(0).normal(size=(300, 20)), counting_pieces(spark, lsa, monkeypatch)
+    units = [row.vector for row in sorted(model_of(spark, directions).term_vectors.collect())]
+    np.testing.assert_allclose(units, directions / np.linalg.norm(directions, axis=1, keepdims=True))
+    assert seen.value >= directions.nbytes / 4_000

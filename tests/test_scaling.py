@@ -160,3 +160,18 @@ def test_a_failed_step_is_raised_only_when_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
     assert counted == [3]
+
+
+def test_group_keywords_count_in_tasks_sized_by_the_data_and_leave_the_settings_alone(spark, monkeypatch):
+    tasks, settings = [], spark.conf.getAll
+
+    def watched(frame):
+        tasks.append((stored := runtime.checkpoint(frame)).rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(keywords, "checkpoint", watched)
+    monkeypatch.setattr(keywords, "_TASK_BYTES", 1 << 18, raising=False)
+    words = F.array(F.sha2(F.col("id").cast("string"), 512)).alias("words")
+    texts = spark.range(60_000).select((F.col("id") % 3).alias("film_id"), words)
+    assert keywords.group_keywords(texts, "film_id").count() == 30
+    assert tasks[0] > runtime.shuffle_partitions(spark) and spark.conf.getAll == settings

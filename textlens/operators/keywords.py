@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from textlens.operators import tfidf
 from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import TOP_N, by_score, rank_score, top_n
-from textlens.runtime import checkpoint
+from textlens.runtime import checkpoint, shuffle_partitions, with_settings
+
+# Counting and sorting short words takes over ten times their compressed bytes, so their tasks are cut small.
+_TASK_BYTES = 8 << 20
+_TASKS_PER_PARTITION = 8
 
 
 def document_keywords(matrix: tfidf.TermMatrix, n: int = TOP_N) -> DataFrame:
@@ -32,7 +36,14 @@ def group_keywords(texts: DataFrame, group: str, n: int = TOP_N) -> DataFrame:
     """``group, rank, word, tf, weight``, with the ``words`` of all rows of a group as one document."""
     # A plain explode would make Spark compute the words a second time, to filter out empty lists early.
     words = texts.select(group, F.explode_outer("words").alias("word")).dropna(subset=["word"])
-    counts = checkpoint(words.groupBy(group, "word").agg(F.count("*").alias("tf")))
+    most_tasks = _TASKS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": str(4 * _TASK_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(most_tasks),
+    }
+    with with_settings(texts.sparkSession, small_tasks):
+        counts = checkpoint(words.groupBy(group, "word").agg(F.count("*").alias("tf")))
     groups = counts.select(group).distinct().count()
     weights = checkpoint(counts.groupBy("word").agg(tfidf.idf(F.lit(groups), F.count("*")).alias("idf")))
     weighted = lookup_join(counts, weights, "word").withColumn("weight", F.col("tf") * F.col("idf"))

@@ -6,7 +6,7 @@ from tests.frames import frame_of
 from tests.test_svd import as_rows, random_sparse
 from textlens import pieces
 from textlens.functions import brackets
-from textlens.operators import analysis, lsa
+from textlens.operators import analysis, drift, lsa
 from textlens.operators.sparse import Basis
 
 
@@ -80,3 +80,11 @@ def test_term_vectors_are_scaled_a_piece_at_a_time(spark, small_pieces, monkeypa
     units = [row.vector for row in sorted(model_of(spark, directions).term_vectors.collect())]
     np.testing.assert_allclose(units, directions / np.linalg.norm(directions, axis=1, keepdims=True))
     assert seen.value >= directions.nbytes / 4_000
+
+
+def test_concepts_are_compared_a_piece_at_a_time(spark, small_pieces, monkeypatch):
+    directions = np.linalg.qr(np.random.default_rng(0).normal(size=(300, 20))).Q
+    seen = counting_pieces(spark, drift, monkeypatch)
+    rows = sorted(drift.concept_drift(model_of(spark, directions), model_of(spark, directions[:, ::-1])).collect())
+    assert [row.old_concept for row in rows] == [*reversed(range(20))]
+    assert [row.similarity for row in rows] == pytest.approx([1.0] * 20) and seen.value >= 2 * directions.nbytes / 4_000

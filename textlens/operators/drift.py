@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textlens.functions import vectors
 from textlens.operators.dense import from_numpy, sum_vectors, to_numpy
 from textlens.operators.lsa import ConceptModel
+from textlens.pieces import in_pieces
 
 
 def concept_drift(old: ConceptModel, new: ConceptModel) -> DataFrame:
@@ -23,7 +24,7 @@ def concept_drift(old: ConceptModel, new: ConceptModel) -> DataFrame:
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cosines = sum(to_numpy(batch["new"]).T @ to_numpy(batch["old"]) for batch in batches)
+        cosines = sum(to_numpy(batch["new"]).T @ to_numpy(batch["old"]) for batch in in_pieces(batches))
         if np.ndim(cosines):
             yield pa.record_batch({"concept": np.arange(len(cosines), dtype=np.int32), "cosines": from_numpy(cosines)})
 

@@ -7,10 +7,16 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.frames import frame_of
+from tests.odd_tables import page
 from textlens import pieces
+from textlens.functions import brackets
 from textlens.operators import analysis, lookup, search, sparse, tfidf
 from textlens.operators.lsa import ConceptModel
 from textlens.runtime import cached, with_settings
+from textlens.sources.store import Store
+from textlens.sources.tables import SCHEMAS
+from textlens.streaming.feeds import Feed
+from textlens.streaming.wiki import match_standing_queries
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PIECE_BYTES = 4_000
@@ -35,6 +41,11 @@ def model(matrix):
     return ConceptModel.fit(matrix, 5)
 
 
+@pytest.fixture(scope="module")
+def analyzer(spark):
+    return analysis.Analyzer(frame_of(spark, [], SCHEMAS["lemma_forms"]), frame_of(spark, [], SCHEMAS["stop_words"]))
+
+
 @pytest.fixture
 def python_steps(capsys):
     """``python_steps(frame)`` gives the number of Python workers in a frame's plan, down to what is cached."""
@@ -97,3 +108,18 @@ def test_a_step_reads_the_cache_of_the_one_before_it(spark, matrix):
     with cached(lookup.count_tokens(documents, "terms", lambda term: converted.add(1) or term)) as bags:
         assert bags.count() == len(tfidf.vectorize(bags, matrix.vocabulary).collect()) == 1
     assert converted.value == len(WORDS)
+
+
+def test_standing_queries_take_one_worker_a_task(spark, model, analyzer, python_steps, arrivals, tmp_path, monkeypatch):
+    revisions = [(doc, page(doc, 1, " ".join(terms))) for doc, terms in enumerate(TEXTS)]
+    feed = Feed.replay(frame_of(spark, revisions, "edit_id bigint, page_xml string"), "edit_id", f"{tmp_path}/feed", 2)
+    queries = frame_of(spark, [(1, WORDS[:3])], "probe_id int, terms array<string>")
+    best = search.docs_for_query(model, queries, "probe_id").select("rank", "doc_id", "score").collect()
+
+    workers, write, store = [], type(queries).write.fget, Store(spark, f"{tmp_path}/matches")
+    watched = property(lambda frame: workers.append(python_steps(frame)) or write(frame))
+    monkeypatch.setattr(type(queries), "write", watched)
+    small, large = arrivals(brackets)
+    match_standing_queries(feed.stream(), queries, "probe_id", model, analyzer, store).awaitTermination()
+    assert_same_rows(store.read("matches").select("rank", "edit_id", "score").collect(), best)
+    assert max(workers) == 1 and small.value > 0 and large.value == 0

@@ -11,6 +11,7 @@ from textlens.operators import search, wiki
 from textlens.operators.analysis import Analyzer
 from textlens.operators.lsa import ConceptModel
 from textlens.operators.matching import Ranking, top_matches
+from textlens.pieces import small_batches
 from textlens.plans.page_table import PageTable
 from textlens.runtime import checkpoint
 from textlens.sources.store import Commit, Store
@@ -55,7 +56,8 @@ def match_standing_queries(
     def write(batch: DataFrame, commit: Commit) -> None:
         revisions = wiki.parse_pages(batch.distinct()).where(wiki.verdict() == wiki.ARTICLE)
         texts = revisions.select("edit_id", "page_id", plain_text(F.col("wikitext")).alias("text"))
-        embedded = model.fold_in(analyzer.bags(texts, ["edit_id"]), ["edit_id"])
+        # Storing the texts and their embeddings leaves every task with a single Python worker.
+        embedded = checkpoint(model.fold_in(analyzer.bags(checkpoint(texts), ["edit_id"]), ["edit_id"]))
         candidates = embedded.select("edit_id", "page_id", F.col("embedding").alias("vector"))
         matches = top_matches(probes, candidates, ranking)
         if "matches" in store:
@@ -63,4 +65,6 @@ def match_standing_queries(
             matches = ranking.best(contenders, [key])
         commit.replace("matches", matches.select(key, "rank", "edit_id", "page_id", "score"))
 
-    return commit_batches(edits.select("edit_id", "page_xml"), store, write, every)
+    # A stream keeps the settings that it starts with.
+    with small_batches(edits.sparkSession):
+        return commit_batches(edits.select("edit_id", "page_xml"), store, write, every)

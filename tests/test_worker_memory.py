@@ -12,6 +12,7 @@ from textlens import pieces
 from textlens.functions import brackets
 from textlens.operators import analysis, lookup, search, sparse, tfidf
 from textlens.operators.lsa import ConceptModel
+from textlens.queries.wiki import fold_in_articles
 from textlens.runtime import cached, with_settings
 from textlens.sources.store import Store
 from textlens.sources.tables import SCHEMAS
@@ -57,6 +58,15 @@ def python_steps(capsys):
     return count
 
 
+@pytest.fixture
+def workers(spark, python_steps, monkeypatch):
+    """The Python workers of each plan that is written during a test."""
+    counts, kind = [], type(spark.range(0))
+    write = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda frame: counts.append(python_steps(frame)) or write(frame)))
+    return counts
+
+
 @pytest.fixture
 def arrivals(spark, monkeypatch):
     """``arrivals(module)`` gives accumulators of the batches that its tasks get: up to a piece, and larger."""
@@ -110,16 +120,32 @@ def test_a_step_reads_the_cache_of_the_one_before_it(spark, matrix):
     assert converted.value == len(WORDS)
 
 
-def test_standing_queries_take_one_worker_a_task(spark, model, analyzer, python_steps, arrivals, tmp_path, monkeypatch):
+def test_standing_queries_take_one_worker_a_task(spark, model, analyzer, workers, arrivals, tmp_path):
     revisions = [(doc, page(doc, 1, " ".join(terms))) for doc, terms in enumerate(TEXTS)]
     feed = Feed.replay(frame_of(spark, revisions, "edit_id bigint, page_xml string"), "edit_id", f"{tmp_path}/feed", 2)
     queries = frame_of(spark, [(1, WORDS[:3])], "probe_id int, terms array<string>")
     best = search.docs_for_query(model, queries, "probe_id").select("rank", "doc_id", "score").collect()
 
-    workers, write, store = [], type(queries).write.fget, Store(spark, f"{tmp_path}/matches")
-    watched = property(lambda frame: workers.append(python_steps(frame)) or write(frame))
-    monkeypatch.setattr(type(queries), "write", watched)
+    store = Store(spark, f"{tmp_path}/matches")
     small, large = arrivals(brackets)
     match_standing_queries(feed.stream(), queries, "probe_id", model, analyzer, store).awaitTermination()
     assert_same_rows(store.read("matches").select("rank", "edit_id", "score").collect(), best)
     assert max(workers) == 1 and small.value > 0 and large.value == 0
+
+
+def test_articles_are_rendered_and_folded_in_one_piece_at_a_time(spark, workers, arrivals, tmp_path):
+    articles = [*TEXTS, ["no", "1"]]
+    tables = {
+        "corpus_docs": [(doc, f"doc {doc}", " ".join(terms), None) for doc, terms in enumerate(TEXTS[:-1])],
+        "wiki_dump": [(doc, "dump.xml", page(doc, 1, " ".join(terms * 4))) for doc, terms in enumerate(articles)],
+        "lemma_forms": [],
+        "stop_words": [],
+    }
+    for name, rows in tables.items():
+        frame_of(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    seen = [arrivals(brackets), arrivals(lookup)]
+    folded = fold_in_articles(spark, str(tmp_path)).select("doc_id", "known_count", "unknown_count", "fit").collect()
+    # There are as many concepts as words, so they keep the whole of every vector.
+    assert_same_rows(folded, [*((doc, 48, 0, 1.0) for doc in range(400)), (400, 0, 8, None), (401, 0, 0, None)])
+    assert max(workers) == 1
+    assert [(small.value > 0, large.value) for small, large in seen] == [(True, 0)] * 2

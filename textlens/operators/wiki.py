@@ -13,6 +13,7 @@ from textlens.functions.text import WHITE_SPACE
 from textlens.functions.wikitext import plain_text
 from textlens.operators.joins import lookup_join
 from textlens.operators.ranking import top_n
+from textlens.pieces import small_batches
 from textlens.runtime import checkpoint, materialize
 
 ARTICLE = "article"
@@ -138,7 +139,8 @@ def parse_dump(
     """
     origin, is_corrupt = blocks.drop("page_xml").columns, F.col("verdict") == CORRUPT
     kept = {"page_xml": F.when(is_corrupt | keep_xml, F.col("page_xml")), "_block": F.monotonically_increasing_id()}
-    states = materialize(page_states(parse_pages(blocks), *origin, content=content).withColumns(kept))
+    with small_batches(blocks.sparkSession):
+        states = materialize(page_states(parse_pages(blocks), *origin, content=content).withColumns(kept))
     sound = states.where(~is_corrupt)
 
     contested = checkpoint(_contested_pages(sound))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from textlens.functions.wikitext import plain_text
 from textlens.operators import wiki
 from textlens.operators.lsa import ConceptModel
+from textlens.pieces import small_batches
 from textlens.plans import corpus as corpus_jobs
 from textlens.plans import page_table
 from textlens.plans import wiki as wiki_jobs
 from textlens.plans.search_index import SearchIndex
 from textlens.queries.warehouse import Warehouse
+from textlens.runtime import materialize
 from textlens.sources.wiki_dump import read_page_blocks
 
 
@@ -84,7 +86,9 @@ def fold_in_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The wiki's articles placed in the corpus's saved concept space, and how well it fits each."""
     data = Warehouse(spark, folder)
     bags = data.analyzer.bags(wiki.articles(data.page_blocks).select("doc_id", "text"))
-    return data.saved_concept_model.fold_in(bags)
+    # Articles are long. They are placed here and not when the result is read, while batches are still small.
+    with small_batches(spark):
+        return materialize(data.saved_concept_model.fold_in(bags))
 
 
 def upsert_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.frames import frame_of
 from tests.odd_tables import page
 from textlens import pieces
 from textlens.functions import brackets
-from textlens.operators import analysis, lookup, search, sparse, tfidf
+from textlens.operators import analysis, lookup, matching, retrieval, search, sparse, tfidf
 from textlens.operators.lsa import ConceptModel
 from textlens.queries.wiki import fold_in_articles
 from textlens.runtime import cached, with_settings
@@ -149,3 +149,21 @@ def test_articles_are_rendered_and_folded_in_one_piece_at_a_time(spark, workers,
     assert_same_rows(folded, [*((doc, 48, 0, 1.0) for doc in range(400)), (400, 0, 8, None), (401, 0, 0, None)])
     assert max(workers) == 1
     assert [(small.value > 0, large.value) for small, large in seen] == [(True, 0)] * 2
+
+
+def test_retrieval_is_scored_one_piece_at_a_time(spark, matrix, arrivals, monkeypatch):
+    labellings = frame_of(spark, [(doc, f"topic {doc % 8}", None) for doc in range(len(TEXTS))], SCHEMAS["doc_topics"])
+    oversized, paired = spark.sparkContext.accumulator(0), matching.paired
+
+    def noted(*parts):
+        oversized.add(int((pairs := paired(*parts)).nbytes > 1.1 * PIECE_BYTES))
+        return pairs
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pieces, "PIECE_BYTES", 1 << 24)
+        at_once = retrieval.evaluate_retrieval(matrix, labellings, [2, 10, 25]).collect()
+    monkeypatch.setattr(matching, "paired", noted)
+    small, large = arrivals(sparse)
+    assert_same_rows(retrieval.evaluate_retrieval(matrix, labellings, [2, 10, 25]).collect(), at_once)
+    assert len(at_once) == 4 * 8 and small.value > 0
+    assert (large.value, oversized.value) == (0, 0)

@@ -14,6 +14,7 @@ from textlens.operators.joins import lookup_join
 from textlens.operators.lsa import MIN_NORM, ConceptModel
 from textlens.operators.ranking import rank_score
 from textlens.operators.topics import split_labels
+from textlens.pieces import small_batches
 from textlens.runtime import checkpoint, materialize
 
 CANDIDATE_SIZES = (10, 25, 50, 100, 200)
@@ -32,15 +33,16 @@ def evaluate_retrieval(
     """
     sizes = sorted(set(sizes) - {PLAIN})
     labelled = materialize(matrix.rows.select("doc_id", "term_ids", "weights").join(split_labels(labellings), "doc_id"))
-    scores = _scores_by_terms(labelled)
-    if sizes:
-        embedded = ConceptModel.fit(matrix, sizes[-1]).basis.project(labelled, ["doc_id"])
-        scores = scores.unionByName(_scores_by_concepts(materialize(embedded), sizes))
-
     counts = labelled.groupBy("topic").agg(F.count_if(_is_test()).alias("relevant"), F.count("*").alias("all"))
     topics = counts.where(F.col("relevant").between(1, F.col("all") - 1))
     queries = topics.select(F.explode(F.lit([PLAIN, *sizes])).alias("k"), "topic", "relevant")
-    return _average_precision(scores, checkpoint(queries), labelled.where(_is_test()).count())
+
+    scores = _scores_by_terms(labelled)
+    with small_batches(labelled.sparkSession):
+        if sizes:
+            embedded = ConceptModel.fit(matrix, sizes[-1]).basis.project(labelled, ["doc_id"])
+            scores = scores.unionByName(_scores_by_concepts(materialize(embedded), sizes))
+        return _average_precision(scores, checkpoint(queries), labelled.where(_is_test()).count())
 
 
 def best_size(evaluation: DataFrame) -> DataFrame:
